@@ -1,0 +1,77 @@
+"""Streams of applications, their corrections and their scores."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from classwright.datasets import applicants
+from classwright.datasets.applicants import APPLICANT_LINES, APPLICANTS, CLASS_NAMES, FEATURES, ID, LABEL
+from classwright.datasets.logs import CREDIT_PREDICTIONS, credit_outcomes
+from classwright.datasets.saved_models import TREE_NODES
+from classwright.functions.scalars import category_of, is_finite, predicted_class, sigmoid, utc_day
+from classwright.models.trees import Trees
+from classwright.operators.binary import binary_metrics
+from classwright.plans.ingest import applicant_table
+from classwright.session import concurrently
+from classwright.sources.keyed_table import KeyedTable
+from classwright.sources.runs import output_folder
+from classwright.streaming.runner import append_to_table, for_each_batch, keep_current
+
+
+def stream_applicant_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the table ``applicants`` at the latest valid line of each application.
+
+    An older line that arrives late never replaces a newer one. Invalid lines go to ``quarantine`` with their text.
+    """
+    folder = output_folder(spark, "stream_applicant_ingest", output_dir)
+    raw = APPLICANT_LINES.stream(spark, data_dir)
+    table, quarantine = applicant_table(spark, folder), KeyedTable(spark, f"{folder}/quarantine", raw.schema, ["line_id"])
+    is_loaded = F.col("status") == "loaded"
+
+    def merge(lines: DataFrame, _: int) -> None:
+        concurrently(spark, [partial(table.upsert, lines.where(is_loaded)), partial(quarantine.upsert, lines.where(~is_loaded))])
+
+    for_each_batch(applicants.parse_lines(raw), merge, folder, "applicants")
+    return table.read().drop("sent_at")
+
+
+def stream_credit_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the saved second-order boosted model's verdict on each new application to ``decisions``."""
+    trees = Trees(TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting"), FEATURES)
+    score = F.when(F.col("is_complete"), sigmoid(trees.leaf_sums("features")[0]))
+    arrivals = applicants.coded_forms(APPLICANTS.stream(spark, data_dir)).dropDuplicates([ID])
+    scored = applicants.with_features(arrivals).select(ID, score.alias("score"))
+    decision = F.coalesce(category_of(predicted_class("score"), CLASS_NAMES), F.lit("incomplete"))
+    folder = output_folder(spark, "stream_credit_scoring", output_dir)
+    return append_to_table(scored.withColumn("decision", decision), folder, "decisions")
+
+
+def stream_class_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the table ``daily_balance`` at the number of applications and their classes for each UTC day."""
+    arrivals = APPLICANTS.stream(spark, data_dir).select(ID, LABEL, utc_day("submitted_at").alias("day"))
+    good, bad = F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)
+    days = (
+        arrivals.dropDuplicates([ID])
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("n"),
+            good.alias("n_creditworthy"),
+            bad.alias("n_not_creditworthy"),
+            (F.count("*") - good - bad).alias("n_unlabelled"),
+            F.try_divide(good, good + bad).alias("creditworthy_share"),
+        )
+    )
+    return keep_current(days, ["day"], output_folder(spark, "stream_class_balance", output_dir), "daily_balance")
+
+
+def stream_binary_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the table ``daily_metrics`` at each credit model's outcome counts and rates for each UTC day."""
+    scores = CREDIT_PREDICTIONS.stream(spark, data_dir).where(is_finite("score")).dropDuplicates(["prediction_id"])
+    labelled = scores.join(credit_outcomes(spark, data_dir), ID)
+    predictions = labelled.withColumns({"day": utc_day("scored_at"), "prediction": predicted_class("score")})
+    key = ["model_id", "day"]
+    folder = output_folder(spark, "stream_binary_metrics", output_dir)
+    return keep_current(binary_metrics(predictions, key), key, folder, "daily_metrics")

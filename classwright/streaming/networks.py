@@ -1,0 +1,76 @@
+"""Streams of digit images and of the epoch logs of running trainings."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from classwright.datasets.logs import TRAINING_EPOCHS
+from classwright.datasets.samples import ENLARGED, IMAGES, enlarged_maximum, enlarged_pixels
+from classwright.datasets.saved_models import saved_network
+from classwright.functions.tensors import argmax
+from classwright.operators.histories import replay_early_stopping
+from classwright.session import concurrently, local_frame
+from classwright.sources.folders import Versions
+from classwright.sources.keyed_table import KeyedTable
+from classwright.sources.runs import output_folder
+from classwright.streaming.runner import append_to_table, for_each_batch
+
+_DECISION_SCHEMA = "run_id bigint, stopped boolean, last_epoch int, best_epoch int, best_val_loss double, batch bigint"
+
+
+def stream_digit_recognition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append what the saved simple network reads in each new image to ``predictions``.
+
+    Images that are not well-formed go to ``quarantine``.
+    """
+    folder = output_folder(spark, "stream_digit_recognition", output_dir)
+    maximum, network = concurrently(
+        spark, [partial(_fixed_maximum, spark, data_dir, folder), partial(saved_network, spark, data_dir, "simple_cnn")]
+    )
+    images = IMAGES.table.stream(spark, data_dir)
+    probabilities = network.probabilities(spark, enlarged_pixels(maximum, "double"), ENLARGED)
+    # An image is tiny beside the work of reading it, and a batch may be a single file.
+    well_formed = images.where(IMAGES.is_well_formed()).repartition(spark.sparkContext.defaultParallelism, "image_id")
+    tables = {
+        "predictions": well_formed.withColumn("probabilities", probabilities).select(
+            "image_id", argmax("probabilities").alias("prediction"), F.array_max("probabilities").alias("confidence")
+        ),
+        "quarantine": images.where(~IMAGES.is_well_formed()).withColumn("status", IMAGES.status()),
+    }
+    predictions, _ = concurrently(spark, [partial(append_to_table, rows, folder, name) for name, rows in tables.items()])
+    return predictions
+
+
+def stream_early_stopping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the table ``decisions`` at each run's early-stopping verdict and best epoch.
+
+    A late entry can revise a verdict. So the losses are kept in the table ``epochs``, and each batch replays the rule
+    over just the runs that it touches.
+    """
+    folder = output_folder(spark, "stream_early_stopping", output_dir)
+    entries = TRAINING_EPOCHS.stream(spark, data_dir).select("run_id", "epoch", "entry_id", "val_loss")
+    epochs = KeyedTable(spark, f"{folder}/epochs", entries.schema, ["run_id", "epoch"], ["entry_id"])
+    decisions = KeyedTable(spark, f"{folder}/decisions", StructType.fromDDL(_DECISION_SCHEMA), ["run_id"], ["batch"])
+
+    def revise(arrivals: DataFrame, batch: int) -> None:
+        epochs.upsert(arrivals)
+        touched = epochs.read(matching=arrivals.select("run_id").distinct())
+        decisions.upsert(replay_early_stopping(touched, "run_id").withColumn("batch", F.lit(batch)))
+
+    for_each_batch(entries, revise, folder, "decisions")
+    return decisions.read().drop("batch")
+
+
+def _fixed_maximum(spark: SparkSession, data_dir: str, folder: str) -> float:
+    """Measure the greatest enlarged pixel at the first start and keep it, so that a restart scales images alike."""
+    versions = Versions(spark, f"{folder}/maximum")
+    if stored := versions.latest():
+        return spark.read.parquet(stored).first().maximum
+    maximum = enlarged_maximum(IMAGES.well_formed(spark, data_dir))
+    with versions.new("maximum") as path:
+        local_frame(spark, [(maximum,)], "maximum double").write.parquet(path)
+    return maximum
