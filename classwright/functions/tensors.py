@@ -50,11 +50,10 @@ def squeeze(shape: ColumnOrName) -> Column:
     return F.array_remove(shape, 1)
 
 
-def transpose(shape: ColumnOrName, values: ColumnOrName) -> tuple[Column, Column]:
-    """Swap the two axes of a matrix, giving its new shape and values."""
+def transposed_values(shape: ColumnOrName, values: ColumnOrName) -> Column:
+    """Give the values of a matrix column by column."""
     rows, columns, cells = as_column(shape)[0], as_column(shape)[1], as_column(values)
-    swapped = F.transform(cells, lambda _, place: cells[place % rows * columns + (place / rows).cast("int")])
-    return F.reverse(shape), swapped
+    return F.transform(cells, lambda _, place: cells[place % rows * columns + (place / rows).cast("int")])
 
 
 def divide(values: ColumnOrName, divisor: ColumnOrName) -> Column:

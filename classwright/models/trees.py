@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwright.functions.arrow import to_lists, to_matrix
@@ -28,22 +29,57 @@ NODE_SCHEMA = "model_name string, tree_no int, node_no int, feature string, thre
 # At 36 bytes a node this is a broadcast of 72 MB. Larger tables are applied in several portions.
 MAX_BROADCAST_NODES = 2_000_000
 
+FOREST, BOOSTED = "forest", "boosted"
+
 _NODE_KEY = ["model_name", "tree_no", "node_no"]
 _ROWS_AT_ONCE = 4_096
 
 
+class TooManyNodes(ValueError):
+    """A table of nodes is too large to broadcast."""
+
+
+@dataclass(frozen=True, eq=False)
+class TreeModel:
+    """One trained ensemble. Its nodes carry the model name :data:`FOREST` or :data:`BOOSTED`."""
+
+    nodes: pa.Table
+    names: tuple[str, ...]
+    merits: np.ndarray | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, names: Sequence[str]) -> TreeModel:
+        """Read the trees that :meth:`save` stored."""
+        return cls(_collect(spark.read.schema(NODE_SCHEMA).parquet(path), MAX_BROADCAST_NODES), tuple(names))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(self.nodes).write.parquet(path)
+
+    def score(self, frame: DataFrame) -> DataFrame:
+        trees = Trees(frame.sparkSession, self.nodes, self.names)
+        total = trees.leaf_sums("features")[0]
+        return frame.withColumn("score", total / trees.tree_counts[0] if trees.models == [FOREST] else sigmoid(total))
+
+    def importances(self) -> dict[str, float] | None:
+        if self.merits is None:
+            return None
+        return dict(zip(self.names, (self.merits / (self.merits.sum() or 1)).tolist(), strict=True))
+
+
 class Trees:
     """Whole trees of one or more models, broadcast as flat arrays."""
 
-    def __init__(self, nodes: DataFrame, names: Sequence[str], max_nodes: int = MAX_BROADCAST_NODES):
-        table = nodes.limit(max_nodes + 1).toArrow()
-        if table.num_rows > max_nodes:
-            raise TooManyNodes(f"more than {max_nodes} nodes cannot be broadcast at once")
-        arrays = _flatten(table.sort_by([(name, "ascending") for name in _NODE_KEY]), names)
+    def __init__(self, spark: SparkSession, nodes: pa.Table, names: Sequence[str]):
+        arrays = _flatten(nodes.sort_by([(name, "ascending") for name in _NODE_KEY]), names)
         self.models = arrays.models
         self.tree_counts = np.bincount(arrays.tree_model).tolist()
         self._width = len(names)
-        self._arrays = nodes.sparkSession.sparkContext.broadcast(arrays)
+        self._arrays = spark.sparkContext.broadcast(arrays)
+
+    @classmethod
+    def from_frame(cls, nodes: DataFrame, names: Sequence[str], max_nodes: int = MAX_BROADCAST_NODES) -> Trees:
+        """Broadcast a table of nodes, or raise :class:`TooManyNodes`."""
+        return cls(nodes.sparkSession, _collect(nodes, max_nodes), names)
 
     def leaf_sums(self, vector: ColumnOrName) -> Column:
         """Give, for each of ``models``, the sum of the leaf values that a row reaches."""
@@ -84,10 +120,6 @@ class Trees:
         self._arrays.unpersist()
 
 
-class TooManyNodes(ValueError):
-    """A table of nodes is too large to broadcast."""
-
-
 def score_with_trees(
     frame: DataFrame,
     keep: Sequence[str],
@@ -144,12 +176,19 @@ def split_gains(rows: DataFrame, nodes: DataFrame, names: Sequence[str], max_nod
     return attach(features, totals, ["model_name"]).withColumn("importance", ratio_or_zero("gain", "total")).drop("total")
 
 
+def _collect(nodes: DataFrame, max_nodes: int) -> pa.Table:
+    table = nodes.limit(max_nodes + 1).toArrow()
+    if table.num_rows > max_nodes:
+        raise TooManyNodes(f"more than {max_nodes} nodes cannot be broadcast at once")
+    return table
+
+
 def _apply(
     nodes: DataFrame, names: Sequence[str], max_nodes: int, work: Callable[[Trees], DataFrame]
 ) -> tuple[DataFrame, bool]:
     """Run ``work`` with all trees at once if they can be broadcast, and otherwise with one portion after another."""
     try:
-        return work(Trees(nodes, names, max_nodes)), False
+        return work(Trees.from_frame(nodes, names, max_nodes)), False
     except TooManyNodes:
         sizes = nodes.groupBy("model_name", "tree_no").count()
     trees, largest = sizes.agg(F.count("*"), F.max("count")).first()
@@ -157,7 +196,7 @@ def _apply(
     numbered = nodes.join(number_rows(sizes.drop("count"), _NODE_KEY[:2], "tree"), _NODE_KEY[:2])
     results = []
     for first in range(0, trees, per_portion):
-        portion = Trees(numbered.where(F.col("tree").between(first, first + per_portion - 1)), names, max_nodes)
+        portion = Trees.from_frame(numbered.where(F.col("tree").between(first, first + per_portion - 1)), names, max_nodes)
         results.append(materialize(work(portion)))
         portion.release()
     return reduce(DataFrame.union, results), True

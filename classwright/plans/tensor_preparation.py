@@ -40,9 +40,8 @@ def emotion_label_encode(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def emotion_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every intact feature map, of any size, from feature-by-time into time-by-feature order."""
-    shape, cells = tensors.transpose("shape", "cells")
     matrices = CLIPS.spread(CLIPS.read(spark, data_dir)).where(tensors.is_matrix("shape", "cells"))
-    return matrices.select("clip_id", shape.alias("shape"), cells.alias("cells"))
+    return augmentation.transpose_tensors(matrices, "cells").select("clip_id", "shape", "cells")
 
 
 def emotion_band_gain(spark: SparkSession, data_dir: str) -> DataFrame:

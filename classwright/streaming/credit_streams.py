@@ -40,7 +40,7 @@ def stream_applicant_ingest(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_credit_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the saved second-order boosted model's verdict on each new application to ``decisions``."""
-    trees = Trees(TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting"), FEATURES)
+    trees = Trees.from_frame(TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting"), FEATURES)
     score = F.when(F.col("is_complete"), sigmoid(trees.leaf_sums("features")[0]))
     arrivals = applicants.coded_forms(APPLICANTS.stream(spark, data_dir)).dropDuplicates([ID])
     scored = applicants.with_features(arrivals).select(ID, score.alias("score"))

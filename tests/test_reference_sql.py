@@ -1,0 +1,92 @@
+"""Every query that SQL can state gives the rows and types that DuckDB gives: on ordinary, awkward and empty tables."""
+
+import pytest
+
+from classwright.plans import (
+    class_evaluation,
+    class_evaluation_sql,
+    credit_evaluation,
+    credit_evaluation_sql,
+    credit_features,
+    credit_features_sql,
+    credit_scoring,
+    credit_scoring_sql,
+    ingest,
+    ingest_sql,
+    profiles,
+    profiles_sql,
+    sampling,
+    sampling_sql,
+    scorecard,
+    scorecard_sql,
+    tensor_preparation,
+    tensor_preparation_sql,
+    training_logs,
+    training_logs_sql,
+)
+from classwright.streaming import credit_streams, credit_streams_sql, network_streams, network_streams_sql
+from tests.helpers import assert_same_rows, run_sql
+
+REFERENCE_SQL = {
+    ingest.applicant_csv_ingest: ingest_sql.TYPED_LINES,
+    ingest.applicant_upsert: ingest_sql.MERGED_APPLICATIONS,
+    ingest.applicant_csv_export: ingest_sql.EXPORTED_APPLICATIONS,
+    ingest.applicant_validation: ingest_sql.COLUMN_VALIDITY,
+    ingest.tensor_ingest: ingest_sql.SAMPLE_STATUSES,
+    credit_features.ratio_features: credit_features_sql.AFFORDABILITY_RATIOS,
+    credit_features.ordinal_encode: credit_features_sql.ORDINAL_CODES,
+    credit_features.max_normalize: credit_features_sql.SHARES_OF_MAXIMA,
+    credit_features.credit_feature_matrix: credit_features_sql.FEATURE_MATRIX,
+    credit_features.standard_scale: credit_features_sql.STANDARDISED_FEATURES,
+    scorecard.credit_scorecard: scorecard_sql.SCORECARD_VALUES,
+    scorecard.median_logistic: scorecard_sql.PROBABILITIES_AROUND_MEDIAN,
+    scorecard.scorecard_separation: scorecard_sql.SEPARATION_BY_EDUCATION,
+    profiles.dataset_summary: profiles_sql.DATASET_SIZES,
+    profiles.class_distribution: profiles_sql.CLASS_SHARES,
+    profiles.class_exemplars: profiles_sql.FIRST_SAMPLES_OF_CLASSES,
+    profiles.income_histogram: profiles_sql.INCOME_HISTOGRAM,
+    profiles.score_histogram_by_class: profiles_sql.SCORE_HISTOGRAMS,
+    profiles.debt_ratio_box_stats: profiles_sql.DEBT_RATIO_BOXES,
+    profiles.late_payment_crosstab: profiles_sql.LATE_PAYMENT_COUNTS,
+    profiles.correlation_matrix: profiles_sql.ATTRIBUTE_CORRELATIONS,
+    profiles.credit_profile_report: profiles_sql.PROFILE_PANELS,
+    tensor_preparation.emotion_label_encode: tensor_preparation_sql.LEARNED_EMOTION_CODES,
+    tensor_preparation.emotion_transpose: tensor_preparation_sql.TRANSPOSED_CLIPS,
+    tensor_preparation.image_resize: tensor_preparation_sql.ENLARGED_IMAGES,
+    tensor_preparation.image_normalize: tensor_preparation_sql.NORMALISED_IMAGES,
+    sampling.minority_knn: sampling_sql.MINORITY_NEIGHBOURS,
+    credit_evaluation.binary_metrics: credit_evaluation_sql.OUTCOMES_AND_RATES,
+    credit_evaluation.roc_auc: credit_evaluation_sql.ROC_AREAS,
+    credit_evaluation.roc_curve: credit_evaluation_sql.ROC_CURVES,
+    credit_evaluation.lender_roc_auc: credit_evaluation_sql.ROC_AREAS_BY_LENDER,
+    credit_evaluation.credit_evaluation_report: credit_evaluation_sql.ROUNDED_METRICS_AND_WINNERS,
+    class_evaluation.argmax_class: class_evaluation_sql.MOST_PROBABLE_EMOTIONS,
+    class_evaluation.align_predictions: class_evaluation_sql.ALIGNED_DIGIT_PREDICTIONS,
+    class_evaluation.confusion_matrix: class_evaluation_sql.DIGIT_CONFUSIONS,
+    class_evaluation.per_class_accuracy: class_evaluation_sql.ACCURACY_BY_DIGIT,
+    class_evaluation.classification_report: class_evaluation_sql.EMOTION_REPORTS,
+    class_evaluation.misclassified_samples: class_evaluation_sql.FIRST_DIGIT_MISTAKES,
+    class_evaluation.emotion_evaluation_report: class_evaluation_sql.EMOTION_MODEL_METRICS,
+    class_evaluation.digit_error_analysis: class_evaluation_sql.WINNERS_ACCURACY_BY_DIGIT,
+    class_evaluation.model_comparison: class_evaluation_sql.PLACED_MODEL_METRICS,
+    training_logs.early_stopping: training_logs_sql.STOPPING_DECISIONS,
+    training_logs.reduce_lr_on_plateau: training_logs_sql.PLATEAU_LEARNING_RATES,
+    training_logs.training_curves: training_logs_sql.LEARNING_CURVES,
+    training_logs.best_val_accuracy: training_logs_sql.BEST_VALIDATION_ACCURACIES,
+    credit_scoring.linear_batch_score: credit_scoring_sql.LINEAR_SCORES,
+    credit_scoring.tree_batch_score: credit_scoring_sql.TREE_SCORES,
+    credit_scoring.tree_feature_importance: credit_scoring_sql.SPLIT_GAINS,
+    credit_scoring.saved_model_comparison: credit_scoring_sql.SAVED_MODEL_METRICS,
+    credit_streams.stream_applicant_ingest: credit_streams_sql.CURRENT_FORMS,
+    credit_streams.stream_credit_scoring: credit_streams_sql.CREDIT_DECISIONS,
+    credit_streams.stream_class_balance: credit_streams_sql.DAILY_CLASS_BALANCE,
+    credit_streams.stream_binary_metrics: credit_streams_sql.DAILY_OUTCOMES_AND_RATES,
+    network_streams.stream_early_stopping: network_streams_sql.CURRENT_STOPPING_DECISIONS,
+}
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("query", REFERENCE_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, request, query, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(data_dir, REFERENCE_SQL[query]))
