@@ -6,11 +6,13 @@ needed columns are shuffled.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classwright.functions.scalars import ColumnOrName, as_double, clip, code_of, finite_or_null
-from classwright.functions.tensors import all_finite
+from classwright.functions.scalars import ColumnOrName, as_double, clip, code_of, finite_or_null, is_finite
 from classwright.operators.features import max_normalize
 from classwright.operators.groups import named
 from classwright.sources.csv import fits_schema, with_typed_fields
@@ -111,40 +113,43 @@ def codes() -> dict[str, Column]:
 
 
 def unusable_values() -> dict[str, Column]:
-    """Tell, for each column of the form, whether a non-null value would keep the row out of a model."""
-    rules = {
+    """Tell whether a non-null value would keep its row out of a model, for the columns that have such values."""
+    return {
         "income": F.col("income").isin(-1, -12),
-        "credit_utilisation": finite_or_null("credit_utilisation").isNull(),
+        "credit_utilisation": ~is_finite("credit_utilisation"),
         "total_debt": F.col("total_debt") == -1,
         "loan_duration_months": F.col("loan_duration_months") == 0,
         **{name: ~F.col(name).isin(*known) for name, known in CATEGORIES.items()},
         LABEL: ~is_labelled(),
     }
-    return {name: F.col(name).isNotNull() & rules.get(name, F.lit(False)) for name in FORM}
 
 
-def with_features(forms: DataFrame) -> DataFrame:
-    """Add the ratios, the vector of all ``features`` and ``is_complete``, which tells whether they are all finite.
+def is_complete() -> Column:
+    """Tell from a stored row whether all of its features will be finite. The answer is never null."""
+    unusable = unusable_values()
+    inputs = [name for name in FORM if name != LABEL]
+    filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in inputs))
+    return reduce(operator.and_, [~unusable[name] for name in inputs if name in unusable], filled)
 
-    ``forms`` are rows of :func:`coded_forms`.
-    """
-    vector = F.array(*FEATURES).cast("array<double>")
-    return forms.withColumns(ratios()).withColumn("features", vector).withColumn("is_complete", all_finite("features"))
 
+def coded_forms(stored: DataFrame, *columns: Column) -> DataFrame:
+    """Narrow stored rows to the id, the numbers, the codes, the label and further ``columns``. Copies stay."""
+    return stored.select(ID, *NUMBERS, *named(codes()), LABEL, *columns)
 
-def coded_forms(stored: DataFrame) -> DataFrame:
-    """Narrow stored rows to the id, the numbers, the codes and the label. Copies stay."""
-    return stored.select(ID, *NUMBERS, *named(codes()), LABEL)
+
+def with_features(forms: DataFrame) -> DataFrame:
+    """Add the ratios and the vector of all ``features`` to rows of :func:`coded_forms`."""
+    return forms.withColumns(ratios()).withColumn("features", F.array(*FEATURES).cast("array<double>"))
 
 
-def featured_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per application, :func:`with_features`."""
-    return with_features(coded_forms(APPLICANTS.read(spark, data_dir)).distinct())
+def complete_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one row per complete application, :func:`with_features`."""
+    return with_features(coded_forms(APPLICANTS.read(spark, data_dir).where(is_complete())).distinct())
 
 
 def trainable_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the id, label and ``features`` of the complete, labelled applications."""
-    return featured_applications(spark, data_dir).where(is_labelled() & F.col("is_complete")).select(ID, LABEL, "features")
+    return complete_applications(spark, data_dir).where(is_labelled()).select(ID, LABEL, "features")
 
 
 def with_base_score(forms: DataFrame) -> DataFrame:

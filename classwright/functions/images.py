@@ -1,8 +1,9 @@
-"""Image resampling and noise. Both are dense arithmetic, so they run on Arrow batches."""
+"""Resampling, transposing and noise. They run on Arrow batches, since Spark interprets array lambdas per element."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,21 @@ def resized_peak(pixels: ColumnOrName, source: Size, target: Size) -> Column:
     return peak(pixels)
 
 
+def transposed_values(shape: ColumnOrName, values: ColumnOrName) -> Column:
+    """Give the values of float matrices, of any sizes, column by column."""
+
+    @F.arrow_udf("array<float>")
+    def transposed(shapes: pa.Array, matrices: pa.Array) -> pa.Array:
+        sizes, cells = to_matrix(shapes, 2), matrices.flatten().to_numpy(zero_copy_only=False)
+        offsets = np.concatenate([[0], sizes.prod(axis=1).cumsum()])
+        swapped = np.empty_like(cells)
+        for size, (start, end) in zip(sizes, pairwise(offsets), strict=True):
+            swapped[start:end] = cells[start:end].reshape(size).T.ravel()
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), swapped)
+
+    return transposed(shape, values)
+
+
 def add_noise(pixels: ColumnOrName, length: int, sigma: ColumnOrName, seed: ColumnOrName) -> Column:
     """Add independent normal noise to each of ``length`` pixels and clip them to 0..1.
 

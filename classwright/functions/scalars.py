@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,18 @@ def as_double(column: ColumnOrName) -> Column:
     return as_column(column).cast("double")
 
 
+def number_literal(number: float | None) -> str:
+    """Write a finite number in SQL without losing a bit: an int as a bigint, a float as a double."""
+    if number is None:
+        return "NULL"
+    return f"{number}L" if isinstance(number, int) else f"{float(number)!r}D"
+
+
+def number_array(numbers: Iterable[float]) -> Column:
+    """Give a constant array. ``lit`` would call into the JVM several times for each element."""
+    return F.expr(f"array({', '.join(map(number_literal, numbers))})")
+
+
 def is_finite(column: ColumnOrName) -> Column:
     """Tell whether a number is neither null, NaN nor infinite. The answer is never null."""
     return (F.abs(as_double(column)) < math.inf).eqNullSafe(True)
@@ -30,9 +42,9 @@ def finite_or_null(column: ColumnOrName) -> Column:
 
 
 def clip(column: ColumnOrName, low: float = -math.inf, high: float = math.inf) -> Column:
-    """Clamp a number on one or both sides. Null and NaN stay what they are."""
+    """Clamp a number on one or both sides. Null and NaN give null."""
     value = as_double(column)
-    return F.when(F.isnan(value), value).when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(value <= math.inf, F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def truncate(column: ColumnOrName) -> Column:

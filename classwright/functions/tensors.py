@@ -50,12 +50,6 @@ def squeeze(shape: ColumnOrName) -> Column:
     return F.array_remove(shape, 1)
 
 
-def transposed_values(shape: ColumnOrName, values: ColumnOrName) -> Column:
-    """Give the values of a matrix column by column."""
-    rows, columns, cells = as_column(shape)[0], as_column(shape)[1], as_column(values)
-    return F.transform(cells, lambda _, place: cells[place % rows * columns + (place / rows).cast("int")])
-
-
 def divide(values: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Divide every element, giving floats. A zero divisor leaves the elements unchanged."""
     safe = F.when(as_column(divisor) == 0, 1.0).otherwise(as_column(divisor))

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classwright.functions.scalars import sigmoid
+from classwright.functions.scalars import number_literal, sigmoid
 from classwright.models.base import TrainingRows
 from classwright.operators.scaling import Scaling
 from classwright.session import local_frame
@@ -47,10 +47,11 @@ class LinearModel:
 
     def margin(self, vector: str = "features") -> Column:
         """Give the log odds of class 1."""
-        margin = F.lit(self.intercept)
-        for position, (_, center, spread, weight) in enumerate(self._terms()):
-            margin += weight * (F.col(vector)[position] - center) / spread
-        return margin
+        terms = [number_literal(self.intercept)]
+        for position, (_, *numbers) in enumerate(self._terms()):
+            center, spread, weight = map(number_literal, numbers)
+            terms.append(f"{weight} * (`{vector}`[{position}] - {center}) / {spread}")
+        return F.expr(" + ".join(terms))
 
     def score(self, frame: DataFrame) -> DataFrame:
         return frame.withColumn("score", sigmoid(self.margin()))

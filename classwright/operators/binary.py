@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classwright.functions.scalars import as_double, is_finite, ratio_or_zero
+from classwright.functions.scalars import as_double, is_finite, number_array, ratio_or_zero
 from classwright.operators.groups import named
 from classwright.operators.ordered import RANGE, WHOLE_TABLE, Tally
 
@@ -124,7 +124,7 @@ def sketch_roc_curve(predictions: DataFrame, by: Sequence[str], steps: int = 100
     Groups that lack a class give no rows.
     """
     size = steps * _QUANTILES_PER_STEP
-    levels = F.expr(f"array({', '.join(f'{(place + 0.5) / size:.12f}D' for place in range(size))})")
+    levels = number_array((place + 0.5) / size for place in range(size))
     label, positives, negatives = F.col("label"), F.col("positives"), F.col("negatives")
     stand_ins = (
         predictions.where(is_finite("score") & label.isin(0, 1))

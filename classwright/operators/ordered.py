@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classwright.functions.scalars import as_double, is_finite
+from classwright.functions.scalars import as_double, is_finite, number_array
 from classwright.operators.groups import attach, named
 from classwright.session import materialize
 
@@ -46,8 +46,8 @@ class Tally:
     def of(cls, frame: DataFrame, by: Sequence[str], value: str, **amounts: Column) -> Tally:
         """Aggregate ``amounts`` per value, or count rows as ``n``. This reads ``frame`` once, right away."""
         amounts = amounts or {"n": F.count("*")}
-        rows = frame.where(is_finite(value)).groupBy(*by, value).agg(*named(amounts))
-        rows = materialize(rows if by else rows.withColumn(WHOLE_TABLE, F.lit(True)))
+        rows = frame.groupBy(*by, value).agg(*named(amounts))
+        rows = materialize(rows if by else rows.withColumn(WHOLE_TABLE, F.lit(True))).where(is_finite(value))
         ranges = min(2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
         # The cuts only balance the work. Any others would give the same results.
         cuts = rows.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
@@ -127,5 +127,4 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
-    return placed.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))
+    return placed.withColumn(name, number_array(starts)[partition] + F.col(name) % (1 << _ROW_BITS))

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classwright.functions.scalars import number_array, number_literal
 from classwright.session import local_frame
 
 SCALING_SCHEMA = "position int, feature string, mean double, deviation double"
 
-# Shares of a feature's range are counted in steps of this size, which is finer than a double resolves near 1.
+# A share of a feature's range is counted in 2**62 steps, finer than a double resolves near 1. The count is summed
+# as three digits of 21 bits, so the sums stay exact for up to 2**42 rows.
 _STEPS = 2**62
+_DIGIT_BITS = 21
+_DIGIT_SHIFTS = (0, _DIGIT_BITS, 2 * _DIGIT_BITS)
 
 
 @dataclass(frozen=True)
@@ -43,11 +48,18 @@ class Scaling:
         lows = [low for _, low, _ in ranges]
         widths = [(high - low) or 1.0 for _, low, high in ranges]
 
-        share = (F.col("value") - F.lit(lows)[F.col("position")]) / F.lit(widths)[F.col("position")]
-        powers = [F.sum((power * float(_STEPS)).cast("long").cast("decimal(20,0)")) for power in (share, share * share)]
+        share = (F.col("value") - number_array(lows)[F.col("position")]) / number_array(widths)[F.col("position")]
+        steps = cells.select("position", share.alias("share")).selectExpr(
+            "position", f"bigint(share * {_STEPS}) AS first", f"bigint(share * share * {_STEPS}) AS second"
+        )
+        digit_sums = [
+            F.array(*[F.expr(f"sum({power} >> {shift} & {2**_DIGIT_BITS - 1})") for shift in _DIGIT_SHIFTS])
+            for power in ("first", "second")
+        ]
         means, deviations = [], []
-        for position, rows, *sums in sorted(cells.groupBy("position").agg(F.count("*"), *powers).collect()):
-            mean, mean_square = (Fraction(int(total), rows * _STEPS) for total in sums)
+        for position, rows, *sums in sorted(steps.groupBy("position").agg(F.count("*"), *digit_sums).collect()):
+            totals = (sum(map(operator.lshift, digits, _DIGIT_SHIFTS)) for digits in sums)
+            mean, mean_square = (Fraction(total, rows * _STEPS) for total in totals)
             means.append(float(Fraction(lows[position]) + Fraction(widths[position]) * mean))
             deviations.append(widths[position] * math.sqrt(max(mean_square - mean**2, 0)) or 1.0)
         return cls(tuple(names), tuple(means), tuple(deviations))
@@ -67,7 +79,7 @@ class Scaling:
     def apply(self, frame: DataFrame, vector: str = "features") -> DataFrame:
         """Replace the array column by its standardised values."""
         scaled = [
-            (F.col(vector)[position] - F.lit(mean)) / F.lit(deviation)
+            f"(`{vector}`[{position}] - {number_literal(mean)}) / {number_literal(deviation)}"
             for position, (mean, deviation) in enumerate(zip(self.means, self.deviations, strict=True))
         ]
-        return frame.withColumn(vector, F.array(*scaled))
+        return frame.withColumn(vector, F.expr(f"array({', '.join(scaled)})"))

@@ -33,7 +33,7 @@ def max_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write, as ``features``, the 21 features and the label of every complete, labelled application."""
-    usable = applicants.featured_applications(spark, data_dir).where(applicants.is_labelled() & F.col("is_complete"))
+    usable = applicants.complete_applications(spark, data_dir).where(applicants.is_labelled())
     with new_run(spark, "credit_feature_matrix", output_dir) as run:
         return run.store("features", usable.select(ID, *FEATURES, LABEL))
 
@@ -43,7 +43,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes those numbers as ``scaling``.
     """
-    complete = applicants.featured_applications(spark, data_dir).where("is_complete")
+    complete = applicants.complete_applications(spark, data_dir)
     complete = materialize(complete.select(ID, applicants.is_labelled().alias("in_fit"), "features"))
     scaling = Scaling.fit(complete.where("in_fit"), FEATURES)
     with new_run(spark, "standard_scale", output_dir) as run:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwright.datasets import applicants
-from classwright.datasets.applicants import FEATURES, ID, LABEL
+from classwright.datasets.applicants import APPLICANTS, FEATURES, ID, LABEL
 from classwright.datasets.saved_models import AVERAGED_MODELS, TREE_NODES, saved_linear_model
 from classwright.functions.scalars import code_of, predicted_class, sigmoid
 from classwright.models.trees import score_with_trees, split_gains
@@ -20,7 +20,8 @@ from classwright.sources.runs import new_run
 def linear_batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write, as ``scores``, the saved logistic model's verdict on every application; null if it is incomplete."""
     margin = F.when(F.col("is_complete"), saved_linear_model(spark, data_dir).margin())
-    margins = applicants.featured_applications(spark, data_dir).select(ID, margin.alias("margin"))
+    forms = applicants.coded_forms(APPLICANTS.read(spark, data_dir), applicants.is_complete().alias("is_complete"))
+    margins = applicants.with_features(forms.distinct()).select(ID, margin.alias("margin"))
     scores = margins.withColumns({"score": sigmoid("margin"), "prediction": predicted_class("margin", threshold=0)})
     with new_run(spark, "linear_batch_score", output_dir) as run:
         return run.store("scores", scores)
@@ -28,7 +29,7 @@ def linear_batch_score(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def tree_batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write, as ``scores``, every saved tree model's verdict on every complete application."""
-    complete = spread(applicants.featured_applications(spark, data_dir).where("is_complete"), ID)
+    complete = spread(applicants.complete_applications(spark, data_dir), ID)
     scores = score_with_trees(complete, [ID], TREE_NODES.read(spark, data_dir), FEATURES, AVERAGED_MODELS)
     with new_run(spark, "tree_batch_score", output_dir) as run:
         return run.store("scores", scores.withColumn("prediction", predicted_class("score")))
@@ -41,7 +42,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the five saved models on all trainable applications, and flag the highest area at 4 places."""
-    rows = _labelled_rows(spark, data_dir)
+    rows = materialize(_labelled_rows(spark, data_dir))
     linear = saved_linear_model(spark, data_dir).score(rows).withColumn("model_name", F.lit("logistic_regression"))
     trees = score_with_trees(rows, [ID, "label"], TREE_NODES.read(spark, data_dir), FEATURES, AVERAGED_MODELS)
     scores = binary.tally_scores(trees.union(linear.select(*trees.columns)), ["model_name"])

@@ -86,7 +86,7 @@ def model_save_and_score(spark: SparkSession, data_dir: str, output_dir: str | N
     with new_run(spark, "model_save_and_score", output_dir) as run:
         fitted.save(spark, run.path("model"))
     loaded = LinearModel.load(spark, run.path("model"), FEATURES)
-    undecided = applicants.featured_applications(spark, data_dir).where(~applicants.is_labelled() & F.col("is_complete"))
+    undecided = applicants.complete_applications(spark, data_dir).where(~applicants.is_labelled())
     scored = loaded.score(fitted.score(undecided).withColumnRenamed("score", "score_before_save"))
     return scored.select(ID, "score", "score_before_save", predicted_class("score").alias("prediction"))
 

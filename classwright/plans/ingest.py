@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+import operator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from classwright.datasets import applicants
 from classwright.datasets.applicants import APPLICANT_LINES, APPLICANTS, FORM, ID, LINE_RECENCY
 from classwright.datasets.samples import CLIPS, IMAGES, SampleSet
+from classwright.operators.groups import named
 from classwright.session import concurrently, materialize
 from classwright.sources.csv import read_csv
 from classwright.sources.keyed_table import KeyedTable
@@ -72,25 +74,27 @@ def applicant_validation(spark: SparkSession, data_dir: str, output_dir: str | N
     Writes the applications that have any null or unusable value to ``quarantine``, with their ``failing_columns``.
     """
     APPLICANTS.check_schema(spark, data_dir)
-    forms, unusable = applicants.applications(spark, data_dir, *FORM), applicants.unusable_values()
-    failing = F.array_compact(F.array(*[F.when(F.col(name).isNull() | unusable[name], name) for name in FORM]))
+    unusable = applicants.unusable_values()
+    fails = {name: F.isnull(name) | unusable[name] if name in unusable else F.isnull(name) for name in FORM}
+    failing = APPLICANTS.read(spark, data_dir).where(reduce(operator.or_, fails.values())).distinct()
+    failing_columns = F.array_compact(F.array(*[F.when(fails[name], name) for name in FORM]))
     with new_run(spark, "applicant_validation", output_dir) as run:
-        flagged = forms.withColumn("failing_columns", failing)
-        quarantine = run.store("quarantine", flagged.where(F.array_size("failing_columns") > 0))
+        quarantine = run.store("quarantine", failing.withColumn("failing_columns", failing_columns))
 
-    # Every fault lies in a quarantined row, so of the whole table only the ids are read again.
+    # Every fault lies in a quarantined row, so of the whole table only the ids are shuffled.
     faults = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(F.col(name).isNull()).alias("n_null"),
-            F.count_if(unusable[name]).alias("n_invalid"),
-        )
-        for name in FORM
+        F.struct(*named({"column_name": F.lit(name), "n_null": F.count_if(F.isnull(name)), "n_failing": F.count_if(fail)}))
+        for name, fail in fails.items()
     ]
     n_rows = applicants.applications(spark, data_dir).agg(F.count("*")).scalar()
     counts = quarantine.agg(F.array(*faults).alias("faults")).select(F.inline("faults"), n_rows.alias("n_rows"))
-    n_valid = F.col("n_rows") - F.col("n_null") - F.col("n_invalid")
-    return counts.select("column_name", "n_rows", "n_null", "n_invalid", n_valid.alias("n_valid"))
+    return counts.select(
+        "column_name",
+        "n_rows",
+        "n_null",
+        (F.col("n_failing") - F.col("n_null")).alias("n_invalid"),
+        (F.col("n_rows") - F.col("n_failing")).alias("n_valid"),
+    )
 
 
 def tensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

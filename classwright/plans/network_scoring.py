@@ -14,7 +14,7 @@ from classwright.functions.scalars import category_of
 from classwright.functions.tensors import argmax
 from classwright.operators.multiclass import loss_and_accuracy
 from classwright.plans.sampling import sample_exact
-from classwright.session import concurrently
+from classwright.session import concurrently, materialize
 from classwright.sources.runs import new_run
 
 SAVED_NETWORKS = {IMAGES: ("simple_cnn", "deep_cnn"), CLIPS: ("emotion_cnn", "emotion_bilstm")}
@@ -52,7 +52,8 @@ def network_validation_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show truth, prediction and correctness of the saved deep network on 16 random images."""
     (probabilities,) = network_outputs(spark, data_dir, IMAGES, ["deep_cnn"])
-    audited = sample_exact(spark, data_dir).withColumn("prediction", argmax(probabilities))
+    # Left lazy, the draw would be planned after the network, which would then read every image.
+    audited = materialize(sample_exact(spark, data_dir)).withColumn("prediction", argmax(probabilities))
     return audited.withColumn("is_correct", F.col("prediction") == F.col("digit"))
 
 

@@ -26,7 +26,7 @@ _SESSION_SETTINGS = {
 }
 
 # Below this many stored bytes per core, a scan has too few splits to keep every core busy.
-_BYTES_PER_BUSY_CORE = 8 << 20
+_BYTES_PER_BUSY_CORE = 3 << 20
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,8 +61,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large input is not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return frame.repartition(cores, *key) if estimated_bytes < cores * _BYTES_PER_BUSY_CORE else frame
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return frame.repartition(cores, *key) if stored_bytes < cores * _BYTES_PER_BUSY_CORE else frame
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -48,9 +48,10 @@ def fits_schema(text: Column, types: Mapping[str, str]) -> Column:
 
 def with_typed_fields(frame: DataFrame, text: Column, types: Mapping[str, str]) -> DataFrame:
     """Add one typed column per field of a record that :func:`fits_schema`. A null record gives nulls."""
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-    typed = {name: _unwrap(F.get("_fields", place)).cast(kind) for place, (name, kind) in enumerate(types.items())}
-    return frame.withColumn("_fields", fields).withColumns(typed).drop("_fields")
+    quoted_fields = F.regexp_extract_all(F.concat("_record", F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    fields = F.when(F.contains("_record", F.lit('"')), F.transform(quoted_fields, _unwrap)).otherwise(F.split("_record", ","))
+    typed = [f"CAST(nullif(_fields[{place}], '') AS {kind}) AS `{name}`" for place, (name, kind) in enumerate(types.items())]
+    return frame.withColumn("_record", text).withColumn("_fields", fields).selectExpr("*", *typed).drop("_record", "_fields")
 
 
 def _field_pattern(kind: str) -> str:
@@ -61,4 +62,4 @@ def _field_pattern(kind: str) -> str:
 
 def _unwrap(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

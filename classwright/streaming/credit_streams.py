@@ -42,8 +42,8 @@ def stream_credit_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     """Append the saved second-order boosted model's verdict on each new application to ``decisions``."""
     trees = Trees.from_frame(TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting"), FEATURES)
     score = F.when(F.col("is_complete"), sigmoid(trees.leaf_sums("features")[0]))
-    arrivals = applicants.coded_forms(APPLICANTS.stream(spark, data_dir)).dropDuplicates([ID])
-    scored = applicants.with_features(arrivals).select(ID, score.alias("score"))
+    forms = applicants.coded_forms(APPLICANTS.stream(spark, data_dir), applicants.is_complete().alias("is_complete"))
+    scored = applicants.with_features(forms.dropDuplicates([ID])).select(ID, score.alias("score"))
     decision = F.coalesce(category_of(predicted_class("score"), CLASS_NAMES), F.lit("incomplete"))
     folder = output_folder(spark, "stream_credit_scoring", output_dir)
     return append_to_table(scored.withColumn("decision", decision), folder, "decisions")
