@@ -13,6 +13,8 @@ from classwright.datasets import applicants
 from classwright.datasets.samples import CLIPS, IMAGES, SampleSet
 from classwright.functions.scalars import is_finite, predicted_class
 from classwright.functions.tensors import all_finite, argmax, has_length
+from classwright.operators.binary import tally_scores
+from classwright.operators.ordered import Tally
 from classwright.operators.selection import latest_rows
 from classwright.sources.tables import Table
 
@@ -59,6 +61,11 @@ def usable_credit_predictions(spark: SparkSession, data_dir: str, *applicant_col
     return labelled.withColumn("prediction", predicted_class("score"))
 
 
+def credit_score_tally(spark: SparkSession, data_dir: str) -> Tally:
+    """Tally the usable credit predictions by model and score."""
+    return tally_scores(usable_credit_predictions(spark, data_dir), ["model_id"])
+
+
 def has_intact_probabilities(samples: SampleSet) -> Column:
     """Tell whether a logged row has exactly one finite probability per class."""
     return has_length("probabilities", len(samples.classes)) & all_finite("probabilities")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwright.datasets.applicants import CLASS_NAMES
-from classwright.datasets.logs import CATALOG_ORDER, MODEL_CATALOG, usable_credit_predictions
+from classwright.datasets.logs import CATALOG_ORDER, MODEL_CATALOG, credit_score_tally, usable_credit_predictions
 from classwright.operators import binary, multiclass
 from classwright.operators.ordered import Tally
 from classwright.operators.selection import mark_best
@@ -23,12 +23,12 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model's exact area under the ROC curve."""
-    return binary.evaluate_scores(logged_scores(spark, data_dir)).select("model_id", "positives", "negatives", "roc_auc")
+    return binary.evaluate_scores(credit_score_tally(spark, data_dir)).select("model_id", "positives", "negatives", "roc_auc")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model's exact ROC curve."""
-    return binary.roc_curve(logged_scores(spark, data_dir))
+    return binary.roc_curve(credit_score_tally(spark, data_dir))
 
 
 def roc_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def credit_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes the tables of :func:`write_credit_reports`.
     """
-    scores = logged_scores(spark, data_dir)
+    scores = credit_score_tally(spark, data_dir)
     metrics = binary.round_metrics(binary.evaluate_scores(scores)).join(MODEL_CATALOG.read(spark, data_dir), "model_id")
     metrics = materialize(mark_best(materialize(metrics), ["experiment"], "roc_auc", CATALOG_ORDER))
     report = metrics.select("model_id", "experiment", "model_name", "n", *binary.METRICS, "is_best")
@@ -67,8 +67,3 @@ def write_credit_reports(run: Run, report: DataFrame, scores: Tally, winners: Da
         confusion_matrix=multiclass.confusion_matrix(counts, scores.by),
         classification_report=multiclass.classification_report(counts, scores.by),
     )
-
-
-def logged_scores(spark: SparkSession, data_dir: str) -> Tally:
-    """Tally the usable predictions by model and score."""
-    return binary.tally_scores(usable_credit_predictions(spark, data_dir), _MODEL)

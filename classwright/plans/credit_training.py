@@ -14,7 +14,6 @@ from classwright.models.base import Learner, TrainingRows, top_features
 from classwright.models.boosting import Boosting
 from classwright.models.forest import Forest
 from classwright.models.linear import INTERCEPT, LinearModel, Logistic
-from classwright.models.mllib import gini_tree
 from classwright.operators.splits import TRAIN, stratified_split
 from classwright.plans.sampling import CREDIT_HOLDOUTS
 from classwright.session import local_frame, materialize
@@ -23,7 +22,7 @@ from classwright.sources.runs import new_run
 # The models of the credit study, in the order that decides ties between them.
 CREDIT_MODELS: dict[str, Learner] = {
     "logistic_regression": Logistic(penalty=1.0, max_iterations=1_000),
-    "decision_tree": gini_tree(depth=8),
+    "decision_tree": Forest.single_tree(depth=8),
     "random_forest": Forest(trees=200, depth=10, features_per_split=4),
     "newton_boosting": Boosting(trees=200, depth=6, learning_rate=0.05, second_order=True, leaf_penalty=1.0),
     "gradient_boosting": Boosting(trees=150, depth=5, learning_rate=0.05, second_order=False, leaf_penalty=0.0),

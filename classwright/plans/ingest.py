@@ -7,7 +7,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from classwright.datasets import applicants
 from classwright.datasets.applicants import APPLICANT_LINES, APPLICANTS, FORM, ID, LINE_RECENCY
@@ -37,7 +36,7 @@ def applicant_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 def applicant_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the stored table of current forms. Each row names the line that it came from, if any."""
     columns = {ID: "bigint", "sent_at": "timestamp", "line_id": "bigint", **FORM}
-    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
     return KeyedTable(spark, f"{folder}/applicants", schema, [ID], LINE_RECENCY)
 
 

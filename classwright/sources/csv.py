@@ -32,9 +32,13 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, emptyValue="")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read files with a header against a declared schema. Other headers and malformed records are errors."""
-    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read files with a header. A header that differs from ``schema`` and a malformed record are errors.
+
+    Without a declared schema the files are read once more to infer it.
+    """
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_DIALECT, **strict).csv(path, schema, inferSchema=schema is None)
 
 
 def fits_schema(text: Column, types: Mapping[str, str]) -> Column:

@@ -27,14 +27,14 @@ class KeyedTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType,
+        schema: StructType | str,
         key: Sequence[str],
         recency: Sequence[str] = (),
         snapshot_every: int = 32,
     ):
         self._spark = spark
         self._versions = Versions(spark, folder)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = key
         self._recency = recency
         self._snapshot_every = snapshot_every

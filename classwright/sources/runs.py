@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from classwright.session import concurrently, shared_folder
-from classwright.sources.csv import write_csv
+from classwright.sources.csv import read_csv, write_csv
 from classwright.sources.folders import Versions
 
 
@@ -35,7 +35,9 @@ class Run:
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
     def read(self, name: str) -> DataFrame:
-        """Read one of the run's Parquet tables."""
+        """Read one of the run's tables. The column types of a CSV table are inferred."""
+        if name.endswith("_csv"):
+            return read_csv(self.spark, self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def _write_one(self, name: str, frame: DataFrame) -> None:

@@ -27,17 +27,21 @@ def stream_applicant_ingest(spark: SparkSession, data_dir: str, output_dir: str
     An older line that arrives late never replaces a newer one. Invalid lines go to ``quarantine`` with their text.
     """
     folder = output_folder(spark, "stream_applicant_ingest", output_dir)
-    raw = APPLICANT_LINES.stream(spark, data_dir)
-    table, quarantine = applicant_table(spark, folder), KeyedTable(spark, f"{folder}/quarantine", raw.schema, ["line_id"])
+    table, quarantine = applicant_table(spark, folder), line_quarantine(spark, folder)
     is_loaded = F.col("status") == "loaded"
 
     def merge(lines: DataFrame, _: int) -> None:
         concurrently(spark, [partial(table.upsert, lines.where(is_loaded)), partial(quarantine.upsert, lines.where(~is_loaded))])
 
-    for_each_batch(applicants.parse_lines(raw), merge, folder, "applicants")
+    for_each_batch(applicants.parse_lines(APPLICANT_LINES.stream(spark, data_dir)), merge, folder, "applicants")
     return table.read().drop("sent_at")
 
 
+def line_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
+    """Open the table of the streamed lines that were not valid."""
+    return KeyedTable(spark, f"{folder}/quarantine", APPLICANT_LINES.schema, ["line_id"])
+
+
 def stream_credit_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the saved second-order boosted model's verdict on each new application to ``decisions``."""
     trees = Trees.from_frame(TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting"), FEATURES)

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from classwright.datasets.logs import TRAINING_EPOCHS
 from classwright.datasets.samples import ENLARGED, IMAGES, enlarged_maximum, enlarged_pixels
@@ -54,7 +53,7 @@ def stream_early_stopping(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, "stream_early_stopping", output_dir)
     entries = TRAINING_EPOCHS.stream(spark, data_dir).select("run_id", "epoch", "entry_id", "val_loss")
     epochs = KeyedTable(spark, f"{folder}/epochs", entries.schema, ["run_id", "epoch"], ["entry_id"])
-    decisions = KeyedTable(spark, f"{folder}/decisions", StructType.fromDDL(_DECISION_SCHEMA), ["run_id"], ["batch"])
+    decisions = KeyedTable(spark, f"{folder}/decisions", _DECISION_SCHEMA, ["run_id"], ["batch"])
 
     def revise(arrivals: DataFrame, batch: int) -> None:
         epochs.upsert(arrivals)
