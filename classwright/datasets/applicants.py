@@ -167,12 +167,13 @@ def as_credit_score(points: ColumnOrName) -> Column:
     return clip(points, *SCORE_RANGE).cast("long")
 
 
+def is_valid_line() -> Column:
+    """Tell whether a line names its application and holds a well-formed record of the form. Never null."""
+    return F.col(ID).isNotNull() & fits_schema(F.col("csv_text"), FORM)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` ('loaded', 'header' or 'rejected') and, if it is loaded, the typed form."""
     text = F.col("csv_text")
-    status = (
-        F.when(text == ",".join(FORM), "header")
-        .when(F.col(ID).isNotNull() & fits_schema(text, FORM), "loaded")
-        .otherwise("rejected")
-    )
+    status = F.when(text == ",".join(FORM), "header").when(is_valid_line(), "loaded").otherwise("rejected")
     return with_typed_fields(lines.withColumn("status", status), F.when(F.col("status") == "loaded", text), FORM)

@@ -25,12 +25,30 @@ _QUANTILES_PER_STEP = 10
 
 
 def binary_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the four outcomes and derive their rates. This is one aggregation, so it also works on a stream."""
+    """Count the four outcomes and derive their rates, in one aggregation."""
+    return with_rates(count_outcomes(predictions, by))
+
+
+def count_outcomes(predictions: DataFrame, by: Sequence[str] = (), weight: Column | int = 1) -> DataFrame:
+    """Count true and false positives and negatives. Each row stands for ``weight`` predictions."""
     counts = {
-        outcome: F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
+        outcome: F.sum(F.when((F.col("label") == label) & (F.col("prediction") == prediction), weight).otherwise(0))
         for outcome, (label, prediction) in _CELLS.items()
     }
-    return _with_rates(predictions.groupBy(*by).agg(*named(counts)))
+    return predictions.groupBy(*by).agg(*named(counts))
+
+
+def with_rates(counts: DataFrame) -> DataFrame:
+    """Add accuracy, and the precision, recall and F1 of class 1. A zero denominator gives 0."""
+    tp, fp, fn, tn = (F.col(name) for name in OUTCOMES)
+    return counts.withColumns(
+        {
+            "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
+            "precision": ratio_or_zero(tp, tp + fp),
+            "recall": ratio_or_zero(tp, tp + fn),
+            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        }
+    )
 
 
 def outcome_cells(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -86,7 +104,7 @@ def evaluate_scores(scores: Tally, threshold: float = 0.5) -> DataFrame:
         "roc_auc": F.try_divide("ordered_pairs", as_double(positives) * negatives),
     }
     columns = [*scores.by, "n", "positives", "negatives", *OUTCOMES, *METRICS]
-    return _with_rates(groups.withColumns(derived)).select(*columns).drop(WHOLE_TABLE)
+    return with_rates(groups.withColumns(derived)).select(*columns).drop(WHOLE_TABLE)
 
 
 def round_metrics(metrics: DataFrame, places: int = 4) -> DataFrame:
@@ -161,15 +179,3 @@ def sketch_roc_curve(predictions: DataFrame, by: Sequence[str], steps: int = 100
             "roc_auc",
         )
     )
-
-
-def _with_rates(counts: DataFrame) -> DataFrame:
-    tp, fp, fn, tn = (F.col(name) for name in OUTCOMES)
-    return counts.withColumns(
-        {
-            "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
-            "precision": ratio_or_zero(tp, tp + fp),
-            "recall": ratio_or_zero(tp, tp + fn),
-            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-        }
-    )

@@ -1,14 +1,14 @@
 """Random splits of exact sizes that neither sort nor shuffle the rows.
 
-Every key gets a random 64-bit ticket, and a part of the split is a range of tickets. The ticket at which a part
-has its size is found from counts of ticket prefixes, one byte at a time. After that, a row's part is a comparison
-with a few constants, however wide the row is and however large its class.
+Every key gets a random 64-bit ticket, and a part of the split is a range of tickets. Once the ticket is known at
+which each part has its size, a row's part is a comparison with a few constants, however wide the row is and however
+large its class.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -18,18 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classwright.functions.draws import DEFAULT_SEED, random_bits
-from classwright.functions.scalars import ColumnOrName
-from classwright.session import materialize
+from classwright.functions.scalars import ColumnOrName, number_array
+from classwright.operators.ranks import RankFinder
 
 TRAIN, VALIDATION, TEST = "train", "val", "test"
-MAX_CLASSES = 1_000
-
-_TICKET_BITS = 64
-_STEP_BITS = 8
-
-# A prefix that at most this many tickets share is resolved in one last step.
-_LAST_STEP_TICKETS = 2_048
 
+# A number for each part and class.
 Sizes = dict[str, dict[Hashable, int]]
 
 
@@ -63,10 +57,8 @@ def allocate(class_sizes: Mapping[Hashable, int], holdouts: Mapping[str, float])
     """
     sizes, left = {}, dict(class_sizes)
     for part, fraction in holdouts.items():
-        if not 0 <= fraction <= 1:
-            raise ValueError(f"the fraction for {part!r} must lie between 0 and 1")
         total = sum(left.values())
-        places = total - math.ceil(Fraction(str(fraction)) * total)
+        places = total - math.ceil(_exactly(fraction) * total)
         shares = {label: Fraction(size * places, total or 1) for label, size in left.items()}
         kept = {label: math.floor(share) for label, share in shares.items()}
         by_remainder = sorted(shares, key=lambda label: (kept[label] - shares[label], label))
@@ -81,11 +73,11 @@ def stratified_split(
     frame: DataFrame, key: Sequence[str], label: str, holdouts: Mapping[str, float], seed: int = DEFAULT_SEED
 ) -> Split:
     """Split rows with a unique ``key`` into the ``holdouts`` and ``train``, with the sizes of :func:`allocate`."""
-    stratum, ticket = F.col(label), random_bits("split", *key, seed=seed)
-    tickets = _Tickets(frame, stratum, ticket)
+    ticket = random_bits("split", *key, seed=seed)
+    tickets = RankFinder(frame, F.col(label), ticket)
     sizes = allocate(tickets.sizes, holdouts)
     ends = dict(zip(holdouts, accumulate(Counter(sizes[part]) for part in holdouts), strict=True))
-    return Split(frame.withColumn("split", _part_of(stratum, ticket, tickets.at_ranks(ends))), label, sizes)
+    return Split(frame.withColumn("split", _part_of(F.col(label), ticket, tickets, ends)), label, sizes)
 
 
 def grouped_split(
@@ -95,86 +87,33 @@ def grouped_split(
 
     Groups are dealt out in random order, so a part misses its target by at most the size of the largest group.
     """
-    stratum, ticket = F.lit(0), random_bits("grouped split", *group, seed=seed)
-    tickets = _Tickets(frame, stratum, ticket)
+    only_class, ticket = F.lit(0), random_bits("grouped split", *group, seed=seed)
+    tickets = RankFinder(frame, only_class, ticket)
     total, left, ends = sum(tickets.sizes.values()), Fraction(1), {}
     for part, fraction in holdouts.items():
-        left *= 1 - Fraction(str(fraction))
+        left *= 1 - _exactly(fraction)
         ends[part] = {0: math.ceil(total * (1 - left))}
-    return frame.withColumn("split", _part_of(stratum, ticket, tickets.at_ranks(ends)))
+    return frame.withColumn("split", _part_of(only_class, ticket, tickets, ends))
+
+
+def _exactly(fraction: float) -> Fraction:
+    """Read a fraction as the decimal that it was written as; in doubles, 0.07 * 100 would round up to 8."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"a part of a split cannot take {fraction} of the rows")
+    return Fraction(str(fraction))
 
 
-def _part_of(stratum: Column, ticket: Column, last_tickets: Sizes) -> Column:
-    parts = [F.when(ticket <= _look_up(last, stratum), part) for part, last in last_tickets.items()]
+def _part_of(label: Column, ticket: Column, tickets: RankFinder, ends: Sizes) -> Column:
+    """Name the first part whose last ticket, found at the rank where the part ends, is not below the row's."""
+    found = tickets.values_at((value, rank) for ranks in ends.values() for value, rank in ranks.items() if rank)
+    parts = []
+    for part, ranks in ends.items():
+        last_tickets = {value: found[value, rank] for value, rank in ranks.items() if rank}
+        parts.append(F.when(ticket <= _look_up(last_tickets, label), part))
     return F.coalesce(*parts, F.lit(TRAIN))
 
 
 def _look_up(numbers: Mapping[Hashable, int], key: Column) -> Column:
     if not numbers:
         return F.lit(None).cast("long")
-    return F.try_element_at(F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values()))), key).cast("long")
-
-
-@dataclass
-class _Search:
-    """A wanted ticket: it starts with ``prefix`` and has ``rank``, from 1, among the rows of its stratum that do."""
-
-    part: str
-    stratum: Hashable
-    rank: int
-    prefix: int | None = None
-    candidates: int = 0
-
-
-class _Tickets:
-    """Finds the tickets at given ranks. Only prefix counts are collected, a bounded number per stratum."""
-
-    def __init__(self, frame: DataFrame, stratum: Column, ticket: Column):
-        self._tickets = frame.select(stratum.alias("stratum"), ticket.alias("ticket"), F.lit(1).alias("rows"))
-        counts = self._count(self._tickets, _TICKET_BITS - _STEP_BITS)
-        self._first_counts = self._by_stratum(counts.limit((MAX_CLASSES << _STEP_BITS) + 1))
-        if len(self._first_counts) > MAX_CLASSES or None in self._first_counts:
-            raise ValueError(f"a split needs non-null labels of at most {MAX_CLASSES} classes")
-        self.sizes = {stratum: sum(rows for _, rows, _ in bins) for stratum, bins in self._first_counts.items()}
-
-    def at_ranks(self, ranks: Sizes) -> Sizes:
-        """Map each part and stratum to the ticket at its rank. Rank 0 has no ticket."""
-        searches = [_Search(part, *wanted) for part in ranks for wanted in ranks[part].items() if wanted[1]]
-        tickets, shift = self._tickets, _TICKET_BITS - _STEP_BITS
-        self._narrow(searches, self._first_counts, 0)
-        while searches and shift:
-            prefixes = {search.prefix for search in searches}
-            wanted = {(search.stratum, search.prefix) for search in searches}
-            prefix = F.shiftright("ticket", shift)
-            pairs = F.array(*[F.struct(F.lit(s).alias("stratum"), F.lit(p).alias("prefix")) for s, p in wanted])
-            pair = F.struct("stratum", prefix.alias("prefix"))
-            tickets = tickets.where(prefix.isin(prefixes) & F.array_contains(pairs, pair))
-            step = shift
-            if max(search.candidates for search in searches) > _LAST_STEP_TICKETS:
-                tickets = materialize(tickets.groupBy("stratum", "ticket").agg(F.sum("rows").alias("rows")))
-                step = _STEP_BITS
-            shift -= step
-            self._narrow(searches, self._by_stratum(self._count(tickets, shift)), step)
-        return {part: {s.stratum: s.prefix for s in searches if s.part == part} for part in ranks}
-
-    @staticmethod
-    def _count(tickets: DataFrame, shift: int) -> DataFrame:
-        return tickets.groupBy("stratum", F.shiftright("ticket", shift)).agg(F.sum("rows"), F.count("*"))
-
-    @staticmethod
-    def _by_stratum(counts: DataFrame) -> dict[Hashable, list[tuple[int, int, int]]]:
-        bins = defaultdict(list)
-        for stratum, prefix, rows, candidates in counts.collect():
-            bins[stratum].append((prefix, rows, candidates))
-        return bins
-
-    @staticmethod
-    def _narrow(searches: list[_Search], counts: Mapping[Hashable, list[tuple[int, int, int]]], step: int) -> None:
-        for search in searches:
-            for prefix, rows, candidates in sorted(counts[search.stratum]):
-                if search.prefix not in (None, prefix >> step):
-                    continue
-                if search.rank <= rows:
-                    search.prefix, search.candidates = prefix, candidates
-                    break
-                search.rank -= rows
+    return F.try_element_at(F.map_from_arrays(F.lit(list(numbers)), number_array(numbers.values())), key)

@@ -12,8 +12,9 @@ from classwright.datasets import applicants
 from classwright.datasets.applicants import APPLICANT_LINES, APPLICANTS, FORM, ID, LINE_RECENCY
 from classwright.datasets.samples import CLIPS, IMAGES, SampleSet
 from classwright.operators.groups import named
-from classwright.session import concurrently, materialize
-from classwright.sources.csv import read_csv
+from classwright.operators.selection import latest_rows
+from classwright.session import concurrently
+from classwright.sources.csv import read_csv, with_typed_fields
 from classwright.sources.keyed_table import KeyedTable
 from classwright.sources.runs import Run, new_run, output_folder
 
@@ -21,39 +22,32 @@ from classwright.sources.runs import Run, new_run, output_folder
 def applicant_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the delivered CSV records, and give every distinct line with its status.
 
-    Writes the ``loaded`` forms, and the rejected lines with their text as ``quarantine``.
+    Writes ``lines`` with a folder per status: 'loaded' is the typed table, and 'rejected' is the quarantine, whose
+    lines keep their text.
     """
-    lines = materialize(applicants.parse_lines(APPLICANT_LINES.read(spark, data_dir).distinct()))
-    status = F.col("status")
+    lines = applicants.parse_lines(APPLICANT_LINES.read(spark, data_dir).distinct())
+    lines = lines.withColumn("csv_text", F.when(F.col("status") != "loaded", F.col("csv_text")))
     with new_run(spark, "applicant_csv_ingest", output_dir) as run:
-        run.write(
-            loaded=lines.where(status == "loaded").select("line_id", ID, "sent_at", *FORM),
-            quarantine=lines.where(status == "rejected").select("line_id", ID, "sent_at", "csv_text"),
-        )
-    return lines.select("line_id", ID, "status", *FORM)
-
-
-def applicant_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Open the stored table of current forms. Each row names the line that it came from, if any."""
-    columns = {ID: "bigint", "sent_at": "timestamp", "line_id": "bigint", **FORM}
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return KeyedTable(spark, f"{folder}/applicants", schema, [ID], LINE_RECENCY)
+        return run.store("lines", lines, ["status"]).select("line_id", ID, "status", *FORM)
 
 
 def applicant_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the applications and merge the valid lines into them: the latest line replaces or adds a whole form.
 
-    The result tells for each application whether it was kept, updated or inserted. Running the job again on the
-    same ``output_dir`` changes no stored value.
+    The stored table, ``applicants``, tells for each form whether it was kept, updated or inserted. Running the job
+    again on the same ``output_dir`` changes no stored value.
     """
-    table = applicant_table(spark, output_folder(spark, "applicant_upsert", output_dir))
-    originals = APPLICANTS.read(spark, data_dir)
-    table.upsert(originals.withColumns({"sent_at": F.lit(None).cast("timestamp"), "line_id": F.lit(None).cast("long")}))
-    table.upsert(applicants.parse_lines(APPLICANT_LINES.read(spark, data_dir)).where(F.col("status") == "loaded"))
-
-    known = applicants.applications(spark, data_dir).withColumn("was_known", F.lit(True))
-    action = F.when(F.col("line_id").isNull(), "kept").when(F.col("was_known"), "updated").otherwise("inserted")
-    return table.read().join(known, ID, "left").select(ID, action.alias("action"), "line_id", *FORM)
+    no_line = {"sent_at": F.lit(None).cast("timestamp"), "line_id": F.lit(None).cast("long")}
+    originals = APPLICANTS.read(spark, data_dir).select(ID, F.lit("kept").alias("action"), *named(no_line), *FORM)
+    folder = output_folder(spark, "applicant_upsert", output_dir)
+    table = KeyedTable(spark, f"{folder}/applicants", originals.schema, [ID], LINE_RECENCY)
+    table.upsert(originals)
+
+    valid = APPLICANT_LINES.read(spark, data_dir).where(applicants.is_valid_line())
+    known = applicants.applications(spark, data_dir).withColumn("action", F.lit("updated"))
+    latest = latest_rows(valid, [ID], LINE_RECENCY).join(known, ID, "left").fillna("inserted", "action")
+    table.upsert(with_typed_fields(latest, F.col("csv_text"), FORM))
+    return table.read().drop("sent_at")
 
 
 def applicant_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

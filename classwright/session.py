@@ -22,7 +22,14 @@ _SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Materialised frames are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task writes the few folders of a partitioned table side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The ids that a stream has seen are kept on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Below this many stored bytes per core, a scan has too few splits to keep every core busy.

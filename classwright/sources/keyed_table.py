@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classwright.operators.selection import latest_rows
+from classwright.session import local_frame
 from classwright.sources.folders import Versions
 
 _SNAPSHOT = "snapshot"
@@ -16,7 +17,7 @@ _CHANGES = "changes"
 
 
 class KeyedTable:
-    """One row per ``key``: of all rows ever upserted, the one that is greatest in ``recency``.
+    """One row per non-null ``key``: of all rows ever upserted, the one that is greatest in ``recency``.
 
     An upsert writes only the changed rows, and every ``snapshot_every``-th one folds them into a full snapshot.
     Because ``recency`` picks the winner, upserts can be repeated or arrive in any order, and one that stops midway
@@ -45,10 +46,15 @@ class KeyedTable:
         ``matching`` holds some of the key columns, and narrows the table to the rows that agree with one of its own.
         """
         paths = self._live_paths()
-        rows = self._scan(paths)
+        changes, snapshot = self._scan(paths[:-1]), self._scan(paths[-1:])
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi")
-        return self._resolve(rows) if len(paths) > 1 else rows
+            changes, snapshot = (rows.join(matching, matching.columns, "semi") for rows in (changes, snapshot))
+        if len(paths) > 1:
+            # Only the keys that have changed since the snapshot are ranked again.
+            keys = changes.select(*self._key).distinct()
+            touched, untouched = (snapshot.join(keys, keys.columns, how) for how in ("semi", "anti"))
+            snapshot = untouched.unionByName(self._resolve(touched.unionByName(changes)))
+        return snapshot.select(*self._schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows with new keys, and replace the stored rows for which there are more recent ones."""
@@ -70,7 +76,7 @@ class KeyedTable:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return local_frame(self._spark, [], self._schema.toDDL())
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:

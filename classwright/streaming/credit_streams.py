@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwright.datasets import applicants
-from classwright.datasets.applicants import APPLICANT_LINES, APPLICANTS, CLASS_NAMES, FEATURES, ID, LABEL
+from classwright.datasets.applicants import (
+    APPLICANT_LINES,
+    APPLICANTS,
+    CLASS_NAMES,
+    FEATURES,
+    FORM,
+    ID,
+    LABEL,
+    LINE_RECENCY,
+)
 from classwright.datasets.logs import CREDIT_PREDICTIONS, credit_outcomes
 from classwright.datasets.saved_models import TREE_NODES
 from classwright.functions.scalars import category_of, is_finite, predicted_class, sigmoid, utc_day
 from classwright.models.trees import Trees
-from classwright.operators.binary import binary_metrics
-from classwright.plans.ingest import applicant_table
+from classwright.operators import binary
 from classwright.session import concurrently
 from classwright.sources.keyed_table import KeyedTable
 from classwright.sources.runs import output_folder
-from classwright.streaming.runner import append_to_table, for_each_batch, keep_current
+from classwright.streaming.runner import append_to_table, first_arrivals, for_each_batch, keep_totals
 
 
 def stream_applicant_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,13 +35,16 @@ def stream_applicant_ingest(spark: SparkSession, data_dir: str, output_dir: str
     An older line that arrives late never replaces a newer one. Invalid lines go to ``quarantine`` with their text.
     """
     folder = output_folder(spark, "stream_applicant_ingest", output_dir)
-    table, quarantine = applicant_table(spark, folder), line_quarantine(spark, folder)
-    is_loaded = F.col("status") == "loaded"
+    parsed = applicants.parse_lines(APPLICANT_LINES.stream(spark, data_dir))
+    schema = parsed.select(ID, *LINE_RECENCY, *FORM).schema
+    table = KeyedTable(spark, f"{folder}/applicants", schema, [ID], LINE_RECENCY)
+    quarantine = line_quarantine(spark, folder)
 
     def merge(lines: DataFrame, _: int) -> None:
-        concurrently(spark, [partial(table.upsert, lines.where(is_loaded)), partial(quarantine.upsert, lines.where(~is_loaded))])
+        valid, invalid = lines.where("status = 'loaded'"), lines.where("status <> 'loaded'")
+        concurrently(spark, [partial(table.upsert, valid), partial(quarantine.upsert, invalid)])
 
-    for_each_batch(applicants.parse_lines(APPLICANT_LINES.stream(spark, data_dir)), merge, folder, "applicants")
+    for_each_batch(parsed, merge, folder, "applicants")
     return table.read().drop("sent_at")
 
 
@@ -47,7 +58,7 @@ def stream_credit_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     trees = Trees.from_frame(TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting"), FEATURES)
     score = F.when(F.col("is_complete"), sigmoid(trees.leaf_sums("features")[0]))
     forms = applicants.coded_forms(APPLICANTS.stream(spark, data_dir), applicants.is_complete().alias("is_complete"))
-    scored = applicants.with_features(forms.dropDuplicates([ID])).select(ID, score.alias("score"))
+    scored = applicants.with_features(first_arrivals(forms, ID)).select(ID, score.alias("score"))
     decision = F.coalesce(category_of(predicted_class("score"), CLASS_NAMES), F.lit("incomplete"))
     folder = output_folder(spark, "stream_credit_scoring", output_dir)
     return append_to_table(scored.withColumn("decision", decision), folder, "decisions")
@@ -55,27 +66,34 @@ def stream_credit_scoring(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_class_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``daily_balance`` at the number of applications and their classes for each UTC day."""
-    arrivals = APPLICANTS.stream(spark, data_dir).select(ID, LABEL, utc_day("submitted_at").alias("day"))
-    good, bad = F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)
-    days = (
-        arrivals.dropDuplicates([ID])
-        .groupBy("day")
-        .agg(
+
+    def count(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy("day").agg(
             F.count("*").alias("n"),
-            good.alias("n_creditworthy"),
-            bad.alias("n_not_creditworthy"),
-            (F.count("*") - good - bad).alias("n_unlabelled"),
-            F.try_divide(good, good + bad).alias("creditworthy_share"),
+            F.count_if(F.col(LABEL) == 1).alias("n_creditworthy"),
+            F.count_if(F.col(LABEL) == 0).alias("n_not_creditworthy"),
+            F.count_if(~applicants.is_labelled()).alias("n_unlabelled"),
         )
-    )
-    return keep_current(days, ["day"], output_folder(spark, "stream_class_balance", output_dir), "daily_balance")
+
+    def with_share(days: DataFrame) -> DataFrame:
+        return days.withColumn("creditworthy_share", F.try_divide("n_creditworthy", F.col("n") - F.col("n_unlabelled")))
+
+    stream = APPLICANTS.stream(spark, data_dir).select(ID, LABEL, utc_day("submitted_at").alias("day"))
+    folder = output_folder(spark, "stream_class_balance", output_dir)
+    return keep_totals(first_arrivals(stream, ID), ["day"], count, with_share, folder, "daily_balance")
 
 
 def stream_binary_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``daily_metrics`` at each credit model's outcome counts and rates for each UTC day."""
-    scores = CREDIT_PREDICTIONS.stream(spark, data_dir).where(is_finite("score")).dropDuplicates(["prediction_id"])
-    labelled = scores.join(credit_outcomes(spark, data_dir), ID)
-    predictions = labelled.withColumns({"day": utc_day("scored_at"), "prediction": predicted_class("score")})
-    key = ["model_id", "day"]
+    key, outcomes = ["model_id", "day"], credit_outcomes(spark, data_dir)
+
+    def count(arrivals: DataFrame) -> DataFrame:
+        # Spark doesn't split skewed joins in streams, so an application's predictions are counted before the join.
+        verdicts = arrivals.groupBy(ID, *key, "prediction").agg(F.count("*").alias("n"))
+        return binary.count_outcomes(verdicts.join(outcomes, ID), key, weight=F.col("n"))
+
+    scores = CREDIT_PREDICTIONS.stream(spark, data_dir).where(is_finite("score"))
+    verdict, day = predicted_class("score").alias("prediction"), utc_day("scored_at").alias("day")
+    stream = first_arrivals(scores.select("prediction_id", "model_id", ID, verdict, day), "prediction_id")
     folder = output_folder(spark, "stream_binary_metrics", output_dir)
-    return keep_current(binary_metrics(predictions, key), key, folder, "daily_metrics")
+    return keep_totals(stream, key, count, binary.with_rates, folder, "daily_metrics")

@@ -1,15 +1,34 @@
-"""Running streaming queries until they have caught up."""
+"""The steps that streams share: dropping repeats, the kinds of sink, and running until caught up."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from classwright.operators.groups import attach
 from classwright.sources.keyed_table import KeyedTable
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Let each non-null key pass once, however late its repeats come. The state store holds one entry per key.
+
+    Spark shuffles all of a stream's rows before it drops repeats. So each Arrow batch is thinned out first, and a
+    row that makes up a large share of the stream doesn't flood one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
 
 def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
     """Append a stream's rows to a Parquet table exactly once, and return the table."""
@@ -18,20 +37,28 @@ def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def keep_current(aggregates: DataFrame, key: Sequence[str], folder: str, name: str) -> DataFrame:
-    """Upsert the groups that each batch changes into a stored table, and return the table."""
-    schema = aggregates.withColumn("batch", F.lit(0).cast("long")).schema
-    table = KeyedTable(aggregates.sparkSession, f"{folder}/{name}", schema, key, ["batch"])
+def keep_totals(stream: DataFrame, key: Sequence[str], count: Step, derive: Step, folder: str, name: str) -> DataFrame:
+    """Keep a stored table of running totals current, and return it.
+
+    ``count`` turns a batch into one row of counts per ``key``. They are added to the stored ones, and ``derive`` adds
+    the columns that follow from the totals. Each row names the last batch in it, so no batch is added twice.
+    """
+    counts = [column for column in count(stream).columns if column not in key]
+    schema = derive(count(stream)).withColumn("batch", F.lit(0).cast("long")).schema
+    table = KeyedTable(stream.sparkSession, f"{folder}/{name}", schema, key, ["batch"])
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed.withColumn("batch", F.lit(batch)))
+    def add(batch: DataFrame, number: int) -> None:
+        rows = attach(count(batch), table.read().select(*key, F.struct(*counts, "batch").alias("stored")), key, "left")
+        totals = {column: F.col(column) + F.coalesce(f"stored.{column}", F.lit(0)) for column in counts}
+        is_new = ~F.col("stored.batch").eqNullSafe(number)
+        table.upsert(derive(rows.where(is_new).withColumns(totals)).withColumn("batch", F.lit(number)))
 
-    _catch_up(aggregates.writeStream.outputMode("update").foreachBatch(upsert), folder, name)
+    _catch_up(stream.writeStream.foreachBatch(add), folder, name)
     return table.read().drop("batch")
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, name: str) -> None:
-    """Hand every batch and its number to ``apply``. After a crash it gets the last batch again, so that must do no harm."""
+    """Hand every batch, cached, and its number to ``apply``. After a crash it gets the last batch once more."""
 
     def apply_cached(batch: DataFrame, number: int) -> None:
         try:

@@ -12,8 +12,9 @@ pytest.register_assert_rewrite("tests.helpers")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session that, like a cluster, gives a failed task another try."""
     session = get_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

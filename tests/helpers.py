@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from tests.awkward_tables import FIXED_TABLES
 
@@ -76,6 +77,18 @@ def area_under_curve(labels, scores):
     return np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2
 
 
+def failing_at_first(work):
+    """Wrap a task's generator so that its first attempt is lost after it has produced its output."""
+
+    def attempt(*arguments):
+        yield from work(*arguments)
+        task = TaskContext.get()
+        if task.partitionId() == 0 and task.attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return attempt
+
+
 def final_plan(frame):
     """Run a frame and give the physical plan that Spark ended up with."""
     frame.collect()

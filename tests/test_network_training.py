@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from classwright.functions.tensors import argmax
-from classwright.models.neural import architectures, network
+from classwright.models.neural import architectures, network, training
 from classwright.models.neural.network import Network, Stack
 from classwright.models.neural.training import Training
 from classwright.operators import histories
 from classwright.session import local_frame
-from tests.helpers import to_pandas
+from tests.helpers import failing_at_first, to_pandas
 
 SHAPE = (7, 6)
 CONVOLUTIONAL = (("conv", 4), "norm", "pool", ("dropout", 0.2), ("conv", 5), "flatten", ("dense", 12), ("softmax", 3))
@@ -88,6 +88,13 @@ def test_a_pause_the_partitioning_and_the_test_rows_change_nothing(tmp_path, sam
         fit(replace(QUICK, architecture=RECURRENT), samples, state_dir=str(tmp_path))
 
 
+def test_lost_tasks_change_nothing(monkeypatch, samples):
+    settings = replace(QUICK, max_epochs=1)
+    undisturbed = fit(settings, samples).network.parameters
+    monkeypatch.setattr(training, "_train_blocks", failing_at_first(training._train_blocks))
+    np.testing.assert_array_equal(fit(settings, samples).network.parameters, undisturbed)
+
+
 def test_training_halves_stops_and_keeps_as_the_replayed_rules_say(spark, samples):
     misleading = samples.withColumn("label", (F.col("label") + (F.col("split") == "val").cast("int")) % 3)
     trained = fit(replace(QUICK, max_epochs=40, local_steps=64), misleading)

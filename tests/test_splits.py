@@ -8,7 +8,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from classwright.operators import splits
+from classwright.operators.ranks import MAX_CLASSES
 from classwright.operators.splits import allocate, grouped_split, stratified_split
 from classwright.plans import sampling
 from classwright.plans.common_sql import APPLICATIONS, IMAGES
@@ -64,7 +64,7 @@ def test_a_group_with_a_third_of_the_rows_stays_whole(spark):
 
 @pytest.mark.parametrize("label", ["nullif(id % 2, 0)", "id"])
 def test_null_labels_and_countless_classes_are_refused(spark, label):
-    rows = spark.range(splits.MAX_CLASSES + 1).withColumn("label", F.expr(label))
+    rows = spark.range(MAX_CLASSES + 1).withColumn("label", F.expr(label))
     with pytest.raises(ValueError, match="non-null labels"):
         stratified_split(rows, ["id"], "label", THREE_WAYS)
 

@@ -8,6 +8,7 @@ from pyspark.ml.classification import LinearSVC
 
 from classwright.datasets import applicants
 from classwright.datasets.saved_models import AVERAGED_MODELS, TREE_NODES
+from classwright.models import boosting, forest
 from classwright.models.base import TrainingRows
 from classwright.models.boosting import Boosting
 from classwright.models.forest import Forest
@@ -18,7 +19,7 @@ from classwright.models.trees import TreeModel, Trees, score_with_trees, split_g
 from classwright.plans import credit_training
 from classwright.plans.common_sql import APPLICATIONS
 from classwright.session import local_frame
-from tests.helpers import area_under_curve, assert_same_rows, run_sql, to_pandas
+from tests.helpers import area_under_curve, assert_same_rows, failing_at_first, run_sql, to_pandas
 
 NAMES = ("strong", "coarse", "noise", "constant")
 RNG = np.random.default_rng(8)
@@ -132,8 +133,18 @@ def test_a_saved_model_scores_as_before(spark, tmp_path, frame, rows, learner, k
 
 
 def test_a_fit_does_not_depend_on_the_partitioning_of_its_input(frame, rows):
-    forest = Forest(trees=5, depth=3)
-    assert forest.fit(rows).nodes == forest.fit(TrainingRows.of(frame.repartition(5), "label", NAMES)).nodes
+    learner = Forest(trees=5, depth=3)
+    assert learner.fit(rows).nodes == learner.fit(TrainingRows.of(frame.repartition(5), "label", NAMES)).nodes
+
+
+@pytest.mark.parametrize(
+    ("learner", "module", "task"),
+    [(Forest(trees=3, depth=2), forest, "_count_blocks"), (Boosting(trees=2, depth=2), boosting, "_sum_blocks")],
+)
+def test_lost_tasks_change_nothing(monkeypatch, rows, learner, module, task):
+    undisturbed = learner.fit(rows).nodes
+    monkeypatch.setattr(module, task, failing_at_first(getattr(module, task)))
+    assert learner.fit(rows).nodes == undisturbed
 
 
 def test_training_refuses_odd_labels_and_a_single_class(frame):
