@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from classwright.functions.scalars import ColumnOrName, as_double, clip, code_of, finite_or_null, is_finite
 from classwright.operators.features import max_normalize
 from classwright.operators.groups import named
+from classwright.operators.selection import latest_rows
 from classwright.sources.csv import fits_schema, with_typed_fields
 from classwright.sources.tables import Table
 
@@ -177,3 +178,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     status = F.when(text == ",".join(FORM), "header").when(is_valid_line(), "loaded").otherwise("rejected")
     return with_typed_fields(lines.withColumn("status", status), F.when(F.col("status") == "loaded", text), FORM)
+
+
+def latest_forms(valid_lines: DataFrame) -> DataFrame:
+    """Keep the latest of each application's valid lines, and add its typed form."""
+    return with_typed_fields(latest_rows(valid_lines, [ID], LINE_RECENCY), F.col("csv_text"), FORM)

@@ -7,7 +7,6 @@ but a sample that was scored twice counts twice.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from classwright.datasets import applicants
 from classwright.datasets.samples import CLIPS, IMAGES, SampleSet
@@ -79,7 +78,7 @@ def predicted_classes(spark: SparkSession, data_dir: str, samples: SampleSet) ->
 
 def usable_class_predictions(spark: SparkSession, data_dir: str, samples: SampleSet) -> DataFrame:
     """Give each usable digit or emotion prediction with the class codes ``prediction`` and ``label``."""
-    truth = samples.read(spark, data_dir).where(samples.is_labelled()).select(samples.key, samples.code().alias("label"))
+    truth = samples.labelled(spark, data_dir).select(samples.key, samples.code().alias("label"))
     return predicted_classes(spark, data_dir, samples).join(truth, samples.key)
 
 

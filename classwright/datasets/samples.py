@@ -53,6 +53,10 @@ class SampleSet:
         """Read all samples."""
         return self.table.read(spark, data_dir)
 
+    def labelled(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the samples whose class is known, whatever their values are."""
+        return self.read(spark, data_dir).where(self.is_labelled())
+
     def well_formed(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the samples that a model can be applied to."""
         return self.read(spark, data_dir).where(self.is_well_formed())

@@ -94,7 +94,7 @@ class Trees:
         return sums(vector)
 
     def leaf_traffic(self, rows: DataFrame) -> DataFrame:
-        """Count, in each task, the rows (``label``, ``features``) that reach each leaf, and the positives among them."""
+        """Count, in each task, the rows (``label``, ``features``) and the positives that reach each leaf."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trees = self._arrays.value
@@ -149,7 +149,9 @@ def score_with_trees(
     return sums.select(*keep, "model_name", score.alias("score"))
 
 
-def split_gains(rows: DataFrame, nodes: DataFrame, names: Sequence[str], max_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
+def split_gains(
+    rows: DataFrame, nodes: DataFrame, names: Sequence[str], max_nodes: int = MAX_BROADCAST_NODES
+) -> DataFrame:
     """Measure on rows (``label``, ``features``) the Gini ``gain`` and ``importance`` of each model's features.
 
     Only leaves are counted while the rows are read. Their counts then go to all of their ancestors.
@@ -173,7 +175,8 @@ def split_gains(rows: DataFrame, nodes: DataFrame, names: Sequence[str], max_nod
         .agg(F.count("*").alias("n_splits"), F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"))
     )
     totals = features.groupBy("model_name").agg(F.sum("gain").alias("total"))
-    return attach(features, totals, ["model_name"]).withColumn("importance", ratio_or_zero("gain", "total")).drop("total")
+    importance = ratio_or_zero("gain", "total").alias("importance")
+    return attach(features, totals, ["model_name"]).select(*features.columns, importance)
 
 
 def _collect(nodes: DataFrame, max_nodes: int) -> pa.Table:
@@ -196,14 +199,15 @@ def _apply(
     numbered = nodes.join(number_rows(sizes.drop("count"), _NODE_KEY[:2], "tree"), _NODE_KEY[:2])
     results = []
     for first in range(0, trees, per_portion):
-        portion = Trees.from_frame(numbered.where(F.col("tree").between(first, first + per_portion - 1)), names, max_nodes)
+        own_nodes = numbered.where(F.col("tree").between(first, first + per_portion - 1))
+        portion = Trees.from_frame(own_nodes, names, max_nodes)
         results.append(materialize(work(portion)))
         portion.release()
     return reduce(DataFrame.union, results), True
 
 
 def _flatten(nodes: pa.Table, names: Sequence[str]) -> SimpleNamespace:
-    """Link sorted nodes by position. A leaf leads to itself, so every row can take as many steps as its tree is deep."""
+    """Link sorted nodes by position. A leaf leads to itself, so all rows can take the same number of steps."""
     node_no = nodes["node_no"].to_numpy()
     is_leaf = nodes["feature"].is_null().to_numpy()
     feature = pc.index_in(nodes["feature"], pa.array(names))

@@ -45,7 +45,8 @@ class RankFinder:
     """Knows the ``sizes`` of a frame's classes, and finds values by their rank within a class."""
 
     def __init__(self, frame: DataFrame, label: Column, value: Column):
-        self._values = materialize(frame.select(label.alias("label"), value.alias("value"))).withColumn("rows", F.lit(1))
+        values = materialize(frame.select(label.alias("label"), value.alias("value")))
+        self._values = values.withColumn("rows", F.lit(1))
         self._bins = _collect(_count(self._values, _FIRST_SHIFT).limit((MAX_CLASSES << _STEP_BITS) + 1))
         if len(self._bins) > MAX_CLASSES or None in self._bins:
             raise ValueError(f"the rows must have non-null labels of at most {MAX_CLASSES} classes")

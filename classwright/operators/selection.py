@@ -31,7 +31,9 @@ def sample_exact(frame: DataFrame, key: Sequence[str], count: int, seed: int = D
     return frame.orderBy(random_bits("sample", *key, seed=seed), *key).limit(count)
 
 
-def mark_best(frame: DataFrame, by: Sequence[str], metric: str, ties: Sequence[str], flag: str = "is_best") -> DataFrame:
+def mark_best(
+    frame: DataFrame, by: Sequence[str], metric: str, ties: Sequence[str], flag: str = "is_best"
+) -> DataFrame:
     """Flag the row with the highest ``metric`` in each group. A metric that is not finite never wins.
 
     Among equals the row lowest in ``ties`` wins; those columns must tell the rows of a group apart.

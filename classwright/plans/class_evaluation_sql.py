@@ -52,7 +52,8 @@ FROM (SELECT DISTINCT *, {holds_finite("probabilities", 8)} AS is_intact FROM em
 """
 
 ALIGNED_DIGIT_PREDICTIONS = f"""
-SELECT prediction_id, model_id, image_id, writer_id, label AS digit, prediction, label = prediction AS is_correct, pixels
+SELECT prediction_id, model_id, image_id, writer_id, label AS digit, prediction,
+    label = prediction AS is_correct, pixels
 FROM {_DIGITS}
 """
 

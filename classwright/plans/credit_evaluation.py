@@ -23,7 +23,8 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model's exact area under the ROC curve."""
-    return binary.evaluate_scores(credit_score_tally(spark, data_dir)).select("model_id", "positives", "negatives", "roc_auc")
+    metrics = binary.evaluate_scores(credit_score_tally(spark, data_dir))
+    return metrics.select("model_id", "positives", "negatives", "roc_auc")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def credit_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def write_credit_reports(run: Run, report: DataFrame, scores: Tally, winners: DataFrame) -> None:
-    """Write ``metrics_csv``, all ``roc_curves``, and the winners' ``confusion_matrix`` and ``classification_report``."""
+    """Write ``metrics_csv``, ``roc_curves``, and the winners' ``confusion_matrix`` and ``classification_report``."""
     counts = multiclass.name_classes(binary.outcome_cells(winners, scores.by), CLASS_NAMES)
     run.write(
         metrics_csv=report,

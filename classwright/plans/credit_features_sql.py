@@ -14,7 +14,9 @@ SELECT application_id,
 FROM {APPLICATIONS}
 """
 
-FEATURE_MATRIX = f"SELECT application_id, {FEATURES}, creditworthy FROM {APPLICATIONS} WHERE is_complete AND is_labelled"
+FEATURE_MATRIX = f"""
+SELECT application_id, {FEATURES}, creditworthy FROM {APPLICATIONS} WHERE is_complete AND is_labelled
+"""
 
 _STANDARDISED = ", ".join(
     f"""({name} - avg({name}) FILTER (is_labelled) OVER ())

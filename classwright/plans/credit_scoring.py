@@ -49,7 +49,8 @@ def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = materialize(binary.evaluate_scores(scores)).withColumns(
         {"rounded_auc": F.bround("roc_auc", 4), "model_no": code_of("model_name", CREDIT_MODELS)}
     )
-    return mark_best(metrics, [], "rounded_auc", ["model_no", "model_name"]).select("model_name", "n", *binary.METRICS, "is_best")
+    flagged = mark_best(metrics, [], "rounded_auc", ["model_no", "model_name"])
+    return flagged.select("model_name", "n", *binary.METRICS, "is_best")
 
 
 def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:

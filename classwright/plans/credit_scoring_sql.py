@@ -3,7 +3,8 @@
 from classwright.plans.common_sql import APPLICATIONS, FEATURE_NAMES, binary_evaluation
 
 _CELLS = f"""(
-    SELECT application_id, unnest({FEATURE_NAMES}) AS feature, unnest(features) AS x FROM {APPLICATIONS} WHERE is_complete
+    SELECT application_id, unnest({FEATURE_NAMES}) AS feature, unnest(features) AS x
+    FROM {APPLICATIONS} WHERE is_complete
 )"""
 
 LINEAR_SCORES = f"""

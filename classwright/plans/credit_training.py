@@ -79,6 +79,12 @@ def trained_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_features(spark, forest.importances(), TOP_FEATURES)
 
 
+def boosted_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the 15 features whose splits gain most, on average, in second-order boosting on the same applications."""
+    model = CREDIT_MODELS["newton_boosting"].fit(_all_training_rows(spark, data_dir))
+    return top_features(spark, model.importances(), TOP_FEATURES)
+
+
 def model_save_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the logistic model, save it with its scaling as ``model``, load it, and score the undecided applications."""
     fitted = Logistic().fit(_all_training_rows(spark, data_dir))

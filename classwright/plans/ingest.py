@@ -12,9 +12,8 @@ from classwright.datasets import applicants
 from classwright.datasets.applicants import APPLICANT_LINES, APPLICANTS, FORM, ID, LINE_RECENCY
 from classwright.datasets.samples import CLIPS, IMAGES, SampleSet
 from classwright.operators.groups import named
-from classwright.operators.selection import latest_rows
 from classwright.session import concurrently
-from classwright.sources.csv import read_csv, with_typed_fields
+from classwright.sources.csv import read_csv
 from classwright.sources.keyed_table import KeyedTable
 from classwright.sources.runs import Run, new_run, output_folder
 
@@ -45,8 +44,7 @@ def applicant_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 
     valid = APPLICANT_LINES.read(spark, data_dir).where(applicants.is_valid_line())
     known = applicants.applications(spark, data_dir).withColumn("action", F.lit("updated"))
-    latest = latest_rows(valid, [ID], LINE_RECENCY).join(known, ID, "left").fillna("inserted", "action")
-    table.upsert(with_typed_fields(latest, F.col("csv_text"), FORM))
+    table.upsert(applicants.latest_forms(valid).join(known, ID, "left").fillna("inserted", "action"))
     return table.read().drop("sent_at")
 
 
@@ -75,12 +73,10 @@ def applicant_validation(spark: SparkSession, data_dir: str, output_dir: str | N
         quarantine = run.store("quarantine", failing.withColumn("failing_columns", failing_columns))
 
     # Every fault lies in a quarantined row, so of the whole table only the ids are shuffled.
-    faults = [
-        F.struct(*named({"column_name": F.lit(name), "n_null": F.count_if(F.isnull(name)), "n_failing": F.count_if(fail)}))
-        for name, fail in fails.items()
-    ]
+    faults = [F.struct(F.lit(name), F.count_if(F.isnull(name)), F.count_if(fail)) for name, fail in fails.items()]
+    per_column = F.inline("faults").alias("column_name", "n_null", "n_failing")
     n_rows = applicants.applications(spark, data_dir).agg(F.count("*")).scalar()
-    counts = quarantine.agg(F.array(*faults).alias("faults")).select(F.inline("faults"), n_rows.alias("n_rows"))
+    counts = quarantine.agg(F.array(*faults).alias("faults")).select(per_column, n_rows.alias("n_rows"))
     return counts.select(
         "column_name",
         "n_rows",
@@ -112,4 +108,5 @@ def _ingest_tensors(run: Run, data_dir: str, samples: SampleSet) -> DataFrame:
     is_ok = F.col("status") == "ok"
     parts = {samples.name: checked.where(is_ok), f"{samples.name}_quarantine": checked.where(~is_ok)}
     good, bad = concurrently(run.spark, [partial(run.store, name, part) for name, part in parts.items()])
-    return good.union(bad).select(F.lit(samples.name).alias("dataset"), F.col("id").alias("sample_id"), "n_values", "status")
+    dataset = F.lit(samples.name).alias("dataset")
+    return good.union(bad).select(dataset, F.col("id").alias("sample_id"), "n_values", "status")

@@ -68,15 +68,17 @@ def network_outputs(spark: SparkSession, data_dir: str, samples: SampleSet, name
             return F.col(CLIPS.values), CLIPS.shape
         return enlarged_pixels(enlarged_maximum(IMAGES.well_formed(spark, data_dir)), "double"), ENLARGED
 
-    tensor, *networks = concurrently(spark, [network_input, *[partial(saved_network, spark, data_dir, name) for name in names]])
-    return [network.probabilities(spark, *tensor) for network in networks]
+    loads = [partial(saved_network, spark, data_dir, name) for name in names]
+    (values, shape), *networks = concurrently(spark, [network_input, *loads])
+    return [network.probabilities(spark, values, shape) for network in networks]
 
 
 def _with_all_networks(spark: SparkSession, data_dir: str, samples: SampleSet, rows: DataFrame) -> DataFrame:
     """Repeat each row for every saved network of its task, with ``model_name`` and ``probabilities``."""
     names = SAVED_NETWORKS[samples]
     outputs = dict(zip(names, network_outputs(spark, data_dir, samples, names), strict=True))
-    return samples.spread(rows).withColumns(outputs).unpivot([samples.key, samples.label], names, "model_name", "probabilities")
+    scored = samples.spread(rows).withColumns(outputs)
+    return scored.unpivot([samples.key, samples.label], names, "model_name", "probabilities")
 
 
 def _recognise_emotions(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:

@@ -6,7 +6,8 @@ _SAMPLES = f"""(
     SELECT 'credit' AS dataset, application_id AS sample_id, CASE WHEN is_labelled THEN creditworthy::TEXT END AS label,
         is_complete AS is_usable, NULL::INT[] AS shape, NULL::FLOAT[] AS cells
     FROM {APPLICATIONS}
-    UNION ALL SELECT 'emotion', clip_id, CASE WHEN label >= 0 THEN emotion END, is_well_formed, shape, cells FROM {CLIPS}
+    UNION ALL SELECT 'emotion', clip_id, CASE WHEN label >= 0 THEN emotion END, is_well_formed, shape, cells
+    FROM {CLIPS}
     UNION ALL SELECT 'digit', image_id, label::TEXT, is_well_formed, shape, pixels FROM {IMAGES}
 )"""
 
@@ -39,7 +40,8 @@ def _histogram(values: str, bins: int) -> str:
     return f"""(
     WITH observed AS (SELECT * FROM ({values}) v(series, x) WHERE x IS NOT NULL),
     ranges AS (
-        SELECT series, 2 * min(x)::HUGEINT - (min(x) = max(x))::INT AS lo, 2 * max(x)::HUGEINT + (min(x) = max(x))::INT AS hi
+        SELECT series, 2 * min(x)::HUGEINT - (min(x) = max(x))::INT AS lo,
+            2 * max(x)::HUGEINT + (min(x) = max(x))::INT AS hi
         FROM observed GROUP BY series
     ), counts AS (
         SELECT series, least({bins} * (2 * x::HUGEINT - lo) // (hi - lo), {bins - 1}) AS bin, count(*) AS n
@@ -104,7 +106,8 @@ SELECT panel, series::TEXT AS series, item::TEXT AS item, value::DOUBLE AS value
     SELECT 'classes', label, 'count', n FROM ({CLASS_SHARES}) WHERE dataset = 'credit'
     UNION ALL SELECT 'score', series, bin, n FROM {_SCORE_BINS}
     UNION ALL SELECT 'income', series, bin, n FROM {_INCOME_BINS}
-    UNION ALL SELECT 'debt_ratio', creditworthy, unnest(['q1', 'median', 'q3', 'whisker_low', 'whisker_high', 'outliers']),
+    UNION ALL SELECT 'debt_ratio', creditworthy,
+        unnest(['q1', 'median', 'q3', 'whisker_low', 'whisker_high', 'outliers']),
         unnest([q1, median, q3, whisker_low, whisker_high, outliers]) FROM ({DEBT_RATIO_BOXES})
     UNION ALL SELECT 'late', unnest([0, 1]), num_late_payments, unnest([not_creditworthy, creditworthy])
         FROM ({LATE_PAYMENT_COUNTS})

@@ -35,7 +35,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled images three ways, with exact sizes and equal class shares in all parts."""
-    labelled = IMAGES.read(spark, data_dir).where(IMAGES.is_labelled())
+    labelled = IMAGES.labelled(spark, data_dir)
     split = splits.stratified_split(labelled, ["image_id"], "digit", DIGIT_HOLDOUTS)
     sizes = [split.class_size(part).alias(f"class_{part}_rows") for part in (TRAIN, VALIDATION, TEST)]
     return split.rows.select("image_id", "digit", *sizes, "split")
@@ -43,7 +43,7 @@ def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled images three ways by writer. An image without a writer is a group of its own."""
-    labelled = IMAGES.read(spark, data_dir).where(IMAGES.is_labelled()).select("image_id", "writer_id", "digit")
+    labelled = IMAGES.labelled(spark, data_dir).select("image_id", "writer_id", "digit")
     group = [F.col("writer_id").isNull(), F.coalesce("writer_id", "image_id")]
     return splits.grouped_split(labelled, group, DIGIT_HOLDOUTS)
 

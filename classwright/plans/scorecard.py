@@ -42,12 +42,13 @@ def credit_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | N
     forms = applicants.with_base_score(applicants.applications(spark, data_dir, *FORM)).dropna(subset="base_score")
     noisy = F.col("base_score") + SCORE_NOISE * draws.normal("score noise", ID)
     scored = materialize(forms.withColumn("new_score", applicants.as_credit_score(noisy)))
-    labelled = features.median_logistic(scored, "new_score").withColumn("label", draws.bernoulli("probability", "outcome", ID))
+    outcome = draws.bernoulli("probability", "outcome", ID)
+    labelled = features.median_logistic(scored, "new_score").withColumn("label", outcome)
+    new_forms = labelled.withColumns({"credit_score": F.col("new_score"), LABEL: F.col("label")}).select(*FORM)
+    balance = profiling.class_distribution(labelled, "label")
     with new_run(spark, "credit_dataset_build", output_dir) as run:
-        balance = profiling.class_distribution(labelled, "label")
         run.write(
-            credit_dataset_csv=labelled.withColumns({"credit_score": F.col("new_score"), LABEL: F.col("label")}).select(*FORM),
-            class_balance=balance.withColumn("n_rows", balance.agg(F.sum("n")).scalar()),
+            credit_dataset_csv=new_forms, class_balance=balance.withColumn("n_rows", balance.agg(F.sum("n")).scalar())
         )
     return labelled.select(ID, "base_score", "new_score", "probability", "label")
 
@@ -60,7 +61,7 @@ def scorecard_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     level = F.when(F.col("education").isin(*CATEGORIES["education"]), F.col("education")).otherwise("other")
     forms = applicants.applications(spark, data_dir, *SCORECARD, LABEL, level.alias("education_level"))
     scored = applicants.with_base_score(forms).where(applicants.is_labelled())
-    scored = scored.select("education_level", F.col(LABEL).alias("label"), applicants.as_credit_score("base_score").alias("score"))
+    scored = scored.withColumns({"label": F.col(LABEL), "score": applicants.as_credit_score("base_score")})
     scores = binary.tally_scores(scored, ["education_level"])
     median = exact_median(scores.rows, "score", weight=F.col("positives") + F.col("negatives"))
     return binary.evaluate_scores(scores, threshold=median).select("education_level", "n", *binary.METRICS)

@@ -35,7 +35,8 @@ def emotion_label_encode(spark: SparkSession, data_dir: str, output_dir: str | N
     classes = features.learn_classes(clips, "emotion")
     with new_run(spark, "emotion_label_encode", output_dir) as run:
         run.write(classes=classes)
-    return features.decode_labels(features.encode_labels(clips, "emotion", classes), "code", classes, "decoded").drop("emotion")
+    coded = features.encode_labels(clips, "emotion", classes).drop("emotion")
+    return features.decode_labels(coded, "code", classes, "decoded")
 
 
 def emotion_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def emotion_band_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         "delta_gain": 1 + MAX_DELTA_GAIN * draws.uniform("delta gain", "clip_id"),
     }
     cells = tensors.scale_bands("cells", CLIPS.shape[1], [(*CEPSTRAL_ROWS, "class_gain"), (*DELTA_ROWS, "delta_gain")])
-    return CLIPS.spread(CLIPS.trainable(spark, data_dir)).withColumns(gains).select("clip_id", *gains, cells.alias("cells"))
+    clips = CLIPS.spread(CLIPS.trainable(spark, data_dir))
+    return clips.withColumns(gains).select("clip_id", *gains, cells.alias("cells"))
 
 
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,8 @@ def write_emotion_sets(run: Run, data_dir: str) -> Split:
     clips = CLIPS.trainable(spark, data_dir).withColumn("label", CLIPS.code())
     split = stratified_split(clips, ["clip_id"], "label", EMOTION_HOLDOUTS)
     rows = split.rows.select("clip_id", "label", "split", tensors.add_channel_axis("shape").alias("shape"), "cells")
-    run.write(rejected=CLIPS.rejected(spark, data_dir), classes=local_frame(spark, enumerate(EMOTIONS), "code int, name string"))
+    classes = local_frame(spark, enumerate(EMOTIONS), "code int, name string")
+    run.write(rejected=CLIPS.rejected(spark, data_dir), classes=classes)
     return replace(split, rows=run.store("sets", CLIPS.spread(rows), ["split"]))
 
 

@@ -26,7 +26,8 @@ WITH knots AS (
     FROM (SELECT target, unnest(range(-1, 9)) AS knot FROM range(28) targets(target))
 ), weights AS (
     SELECT target, 7 - abs(7 - abs(knot + lag) % 14) AS source,
-        sum(if(gap < 1, 2 / 3 - gap ^ 2 + gap ^ 3 / 2, (2 - gap) ^ 3 / 6) * sqrt(3) * (sqrt(3) - 2) ^ abs(lag)) AS weight
+        sum(if(gap < 1, 2 / 3 - gap ^ 2 + gap ^ 3 / 2, (2 - gap) ^ 3 / 6) * sqrt(3) * (sqrt(3) - 2) ^ abs(lag))
+        AS weight
     FROM (SELECT *, unnest(range(-40, 41)) AS lag FROM knots WHERE gap < 2) GROUP BY ALL
 ), taller AS (
     SELECT image_id, target AS new_row, place % 8 AS old_column, sum(weight * pixel) AS pixel

@@ -52,10 +52,15 @@ def fits_schema(text: Column, types: Mapping[str, str]) -> Column:
 
 def with_typed_fields(frame: DataFrame, text: Column, types: Mapping[str, str]) -> DataFrame:
     """Add one typed column per field of a record that :func:`fits_schema`. A null record gives nulls."""
-    quoted_fields = F.regexp_extract_all(F.concat("_record", F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-    fields = F.when(F.contains("_record", F.lit('"')), F.transform(quoted_fields, _unwrap)).otherwise(F.split("_record", ","))
-    typed = [f"CAST(nullif(_fields[{place}], '') AS {kind}) AS `{name}`" for place, (name, kind) in enumerate(types.items())]
-    return frame.withColumn("_record", text).withColumn("_fields", fields).selectExpr("*", *typed).drop("_record", "_fields")
+    record = F.col("_record")
+    unwrapped = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),")), _unwrap)
+    typed = [f"{kind}(nullif(_fields[{place}], '')) AS `{name}`" for place, (name, kind) in enumerate(types.items())]
+    return (
+        frame.withColumn("_record", text)
+        .withColumn("_fields", F.when(record.contains('"'), unwrapped).otherwise(F.split(record, ",")))
+        .selectExpr("*", *typed)
+        .drop("_record", "_fields")
+    )
 
 
 def _field_pattern(kind: str) -> str:

@@ -77,7 +77,9 @@ class KeyedTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return local_frame(self._spark, [], self._schema.toDDL())
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        # A semi join would add this filter by itself. Stated here, it lets the anti join share the same shuffle.
+        has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in self._key)
+        return self._spark.read.schema(self._schema).parquet(*paths).where(has_key)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self._key, self._recency) if self._recency else rows.distinct()

@@ -35,16 +35,16 @@ def stream_applicant_ingest(spark: SparkSession, data_dir: str, output_dir: str
     An older line that arrives late never replaces a newer one. Invalid lines go to ``quarantine`` with their text.
     """
     folder = output_folder(spark, "stream_applicant_ingest", output_dir)
-    parsed = applicants.parse_lines(APPLICANT_LINES.stream(spark, data_dir))
-    schema = parsed.select(ID, *LINE_RECENCY, *FORM).schema
+    lines = APPLICANT_LINES.stream(spark, data_dir).withColumn("is_valid", applicants.is_valid_line())
+    schema = applicants.parse_lines(lines).select(ID, *LINE_RECENCY, *FORM).schema
     table = KeyedTable(spark, f"{folder}/applicants", schema, [ID], LINE_RECENCY)
     quarantine = line_quarantine(spark, folder)
 
-    def merge(lines: DataFrame, _: int) -> None:
-        valid, invalid = lines.where("status = 'loaded'"), lines.where("status <> 'loaded'")
-        concurrently(spark, [partial(table.upsert, valid), partial(quarantine.upsert, invalid)])
+    def merge(batch: DataFrame, _: int) -> None:
+        forms, invalid = applicants.latest_forms(batch.where("is_valid")), batch.where("NOT is_valid")
+        concurrently(spark, [partial(table.upsert, forms), partial(quarantine.upsert, invalid)])
 
-    for_each_batch(parsed, merge, folder, "applicants")
+    for_each_batch(lines, merge, folder, "applicants")
     return table.read().drop("sent_at")
 
 

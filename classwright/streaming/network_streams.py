@@ -34,14 +34,15 @@ def stream_digit_recognition(spark: SparkSession, data_dir: str, output_dir: str
     probabilities = network.probabilities(spark, enlarged_pixels(maximum, "double"), ENLARGED)
     # An image is tiny beside the work of reading it, and a batch may be a single file.
     well_formed = images.where(IMAGES.is_well_formed()).repartition(spark.sparkContext.defaultParallelism, "image_id")
-    tables = {
-        "predictions": well_formed.withColumn("probabilities", probabilities).select(
-            "image_id", argmax("probabilities").alias("prediction"), F.array_max("probabilities").alias("confidence")
-        ),
-        "quarantine": images.where(~IMAGES.is_well_formed()).withColumn("status", IMAGES.status()),
-    }
-    predictions, _ = concurrently(spark, [partial(append_to_table, rows, folder, name) for name, rows in tables.items()])
-    return predictions
+    predictions = well_formed.withColumn("probabilities", probabilities).select(
+        "image_id", argmax("probabilities").alias("prediction"), F.array_max("probabilities").alias("confidence")
+    )
+    broken = images.where(~IMAGES.is_well_formed()).withColumn("status", IMAGES.status())
+    queries = [
+        partial(append_to_table, predictions, folder, "predictions"),
+        partial(append_to_table, broken, folder, "quarantine"),
+    ]
+    return concurrently(spark, queries)[0]
 
 
 def stream_early_stopping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

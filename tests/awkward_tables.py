@@ -23,7 +23,8 @@ ODD_TEXT = (
 GOOD_RECORD = "40,52000,7,5,0.25,1,0,30000,2100,9000,15000,36,680,PhD,Employed,Single,1"
 ODD_FIELDS = (
     *("", '""', '"7"', "-0", "007", "+7", " 7", "7 ", "7.5", "7.", ".5", "1e3", "NaN", "-", "٧", "7\n"),
-    *("9" * 18, "9" * 19, '"a,b"', '"a""b"', 'a"b', '"a"b', '"open', '"two\nlines"', "bare\nbreak", '"' + "x," * 9000 + '"'),
+    *("9" * 18, "9" * 19, '"a,b"', '"a""b"', 'a"b', '"a"b', '"open', '"two\nlines"', "bare\nbreak"),
+    '"' + "x," * 9000 + '"',
 )
 
 
@@ -74,7 +75,8 @@ def _with_copies(rng, rows):
 
 
 def _moment(rng):
-    return datetime(2026, 1, 2, tzinfo=UTC) + timedelta(hours=rng.choice([-24, 0, 11, 13]), microseconds=rng.choice([-1, 0]))
+    offset = timedelta(hours=rng.choice([-24, 0, 11, 13]), microseconds=rng.choice([-1, 0]))
+    return datetime(2026, 1, 2, tzinfo=UTC) + offset
 
 
 def _applicants(rng):
@@ -83,9 +85,11 @@ def _applicants(rng):
         form = {name: rng.randrange(1, 12) for name in FORM}
         form |= {name: rng.randrange(500, 90_000, 500) for name in ("income", "total_debt", "savings", "loan_amount")}
         form |= {name: rng.choice(known) for name, known in CATEGORIES.items()}
-        form |= {"credit_utilisation": rng.random(), "num_defaults": rng.randrange(2), "creditworthy": rng.choice([0, 0, 1])}
+        form |= {"credit_utilisation": rng.random(), "num_defaults": rng.randrange(2)}
+        form["creditworthy"] = rng.choice([0, 0, 1])
         form["credit_score"] = 700 if form["creditworthy"] else rng.randrange(300, 901, 20)
-        rows.append({"application_id": number, "lender_id": rng.choice([None, 1, 2]), "submitted_at": _moment(rng), **form})
+        origin = {"application_id": number, "lender_id": rng.choice([None, 1, 2]), "submitted_at": _moment(rng)}
+        rows.append(origin | form)
     for row in rows[1:40]:
         row.update({name: rows[1][name] for name in FORM} | {"creditworthy": 1, "credit_score": 700})
     faults = [
@@ -104,7 +108,8 @@ def _applicants(rng):
 
 def _lines(rng):
     fields = GOOD_RECORD.split(",")
-    texts = [GOOD_RECORD] * 20 + [None, "", ",".join(FORM), "," * 16, "," * 17, GOOD_RECORD[:-2], GOOD_RECORD.replace(",", ";")]
+    texts = [GOOD_RECORD] * 20
+    texts += [None, "", ",".join(FORM), "," * 16, "," * 17, GOOD_RECORD[:-2], GOOD_RECORD.replace(",", ";")]
     texts += [",".join([*fields[:place], odd, *fields[place + 1 :]]) for place in (0, 4, 13, 16) for odd in ODD_FIELDS]
     targets = [None, *range(345, 375)]
     return [
@@ -121,7 +126,8 @@ def _samples(rng, names, shape, classes, odd_labels, count):
         cells = (number, rng.choice([None, 1, 1, 2, 3]), _moment(rng), classes[number % len(classes)], values)
         rows.append({**dict(zip(names, cells, strict=True)), "shape": list(shape)})
     *_, label, values = names
-    odd_shapes = (None, [], [size], [2, size // 2], [shape[0], None], [-shape[0], -shape[1]], [2**30, 2**30], [*shape, 1])
+    height, width = shape
+    odd_shapes = (None, [], [size], [2, size // 2], [height, None], [-height, -width], [2**30, 2**30], [*shape, 1])
     faults = [
         *((label, odd) for odd in odd_labels),
         *(("shape", odd) for odd in odd_shapes),
@@ -136,13 +142,11 @@ def _samples(rng, names, shape, classes, odd_labels, count):
 
 def _credit_predictions(rng):
     scores = [*NOT_FINITE, 0.0, -0.0, 0.5, 0.5, 1.0, -3.0, 7.0, *(1 - rng.random() * 1e-12 for _ in range(20))]
-    rows = [(rng.choice([101, 102, 106, 999]), rng.choice([0, rng.randrange(380)]), rng.choice(scores)) for _ in range(600)]
+    models = [101, 102, 106, 999]
+    rows = [(rng.choice(models), rng.choice([0, rng.randrange(380)]), rng.choice(scores)) for _ in range(600)]
     rows += [(103, application, score) for model, application, score in rows if model == 102]
     rows += [(104, 1, 0.2), (111, 2, 0.9)]
-    return [
-        {"prediction_id": number, "model_id": model, "application_id": application, "scored_at": _moment(rng), "score": score}
-        for number, (model, application, score) in enumerate([(101, 3, 0.7), *rows])
-    ]
+    return _logged(rng, [(101, 3, 0.7), *rows], "application_id", "score")
 
 
 def _class_predictions(rng, key, classes, samples):
@@ -150,9 +154,13 @@ def _class_predictions(rng, key, classes, samples):
     outputs = [[rng.choice([0.0, 0.1, 0.1, 0.3]) for _ in range(classes)] for _ in range(300)] + broken
     rows = [(rng.choice([201, 203, 301, 303, 999]), rng.randrange(samples), output) for output in outputs]
     rows += [(model + 1, sample, output) for model, sample, output in rows if model in (201, 301)]
+    return _logged(rng, rows, key, "probabilities")
+
+
+def _logged(rng, rows, key, output):
     return [
-        {"prediction_id": number, "model_id": model, key: sample, "scored_at": _moment(rng), "probabilities": output}
-        for number, (model, sample, output) in enumerate(rows)
+        {"prediction_id": number, "model_id": model, key: sample, "scored_at": _moment(rng), output: value}
+        for number, (model, sample, value) in enumerate(rows)
     ]
 
 

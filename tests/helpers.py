@@ -27,7 +27,8 @@ def assert_same_rows(actual, expected):
     assert [_type_name(kind) for kind in actual.schema.types] == [_type_name(kind) for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     sortable = [field for field in actual.schema if not pa.types.is_list(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in sortable]
     for name, got, wanted in zip(actual.column_names, actual.sort_by(order), expected.sort_by(order), strict=True):
         if pa.types.is_list(got.type):
             assert pc.list_value_length(got).to_pylist() == pc.list_value_length(wanted).to_pylist(), name

@@ -60,7 +60,8 @@ def test_days_are_utc_in_any_session_zone(evaluate):
 
 
 def test_ratios(spark):
-    schema = "income long, total_debt long, monthly_expenses long, savings long, loan_amount long, loan_duration_months long"
+    names = ["income", "total_debt", "monthly_expenses", "savings", "loan_amount", "loan_duration_months"]
+    schema = ", ".join(f"{name} long" for name in names)
     forms = local_frame(spark, [(11988, 23978, 500, 23979, 35967, 12), (-1, 5, 11, None, 7, 0)], schema)
     ordinary, odd = forms.select(*applicants.ratios().values()).collect()
     assert list(ordinary) == [2, 0.5, 1, 3, 2997.25]

@@ -44,10 +44,12 @@ def test_validation_pass(spark, data_dir, expected):
     found = {row.model_name: row[1:] for row in network_scoring.network_validation_pass(spark, data_dir).collect()}
     for name, outputs in expected.items():
         key, table = ("image_id", IMAGES) if name in DIGIT_NETWORKS else ("clip_id", CLIPS)
-        keys, labels = run_sql(data_dir, f"SELECT {key}, label FROM {table} WHERE is_well_formed AND label >= 0").columns
+        trainable = f"SELECT {key}, label FROM {table} WHERE is_well_formed AND label >= 0"
+        keys, labels = run_sql(data_dir, trainable).columns
         probabilities, labels = np.array([outputs[key] for key in keys.to_pylist()]), labels.to_numpy()
         loss = -np.log(np.maximum(probabilities[np.arange(len(labels)), labels], 1e-7)).mean()
-        assert found[name] == pytest.approx((len(labels), loss, (probabilities.argmax(axis=1) == labels).mean()), rel=1e-5)
+        accuracy = (probabilities.argmax(axis=1) == labels).mean()
+        assert found[name] == pytest.approx((len(labels), loss, accuracy), rel=1e-5)
 
 
 def test_audit(spark, data_dir, expected):
@@ -61,6 +63,6 @@ def test_audit(spark, data_dir, expected):
 def test_streamed_images(spark, tmp_path, data_dir, expected):
     outputs = expected["simple_cnn"]
     rows = sorted(stream_digit_recognition(spark, data_dir, str(tmp_path)).collect())
-    assert rows == [(key, outputs[key].argmax(), pytest.approx(outputs[key].max(), rel=1e-4)) for key in sorted(outputs)]
+    assert rows == [(key, own.argmax(), pytest.approx(own.max(), rel=1e-4)) for key, own in sorted(outputs.items())]
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).count()
     assert quarantined == run_sql(data_dir, f"SELECT 1 FROM {IMAGES} WHERE NOT is_well_formed").num_rows

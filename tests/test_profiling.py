@@ -97,7 +97,8 @@ def test_scaling_gives_the_same_bits_for_any_partitioning(spark):
     rows = local_frame(spark, zip(matrix), "features array<double>")
     scaling = Scaling.fit(rows, "ab")
     assert scaling == Scaling.fit(rows.repartition(13), "ab")
-    np.testing.assert_allclose([scaling.means, scaling.deviations], [matrix.mean(axis=0), matrix.std(axis=0)], rtol=1e-13)
+    np.testing.assert_allclose(scaling.means, matrix.mean(axis=0), rtol=1e-13)
+    np.testing.assert_allclose(scaling.deviations, matrix.std(axis=0), rtol=1e-13)
 
 
 def test_blank_images_stay_and_a_fitted_maximum_is_used(spark):

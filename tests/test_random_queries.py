@@ -15,6 +15,9 @@ from classwright.plans.tensor_preparation_sql import ENLARGED_IMAGES, NORMALISED
 from classwright.sources.runs import latest_run
 from tests.helpers import reshuffled, run_sql, to_pandas
 
+TRAINABLE_CLIPS = f"SELECT * FROM {CLIPS} WHERE is_well_formed AND label >= 0 ORDER BY clip_id"
+TRAINABLE_IMAGES = f"SELECT image_id, digit, pixels FROM {IMAGES} WHERE is_well_formed AND label >= 0"
+
 RANDOM_QUERIES = [
     scorecard.bernoulli_label,
     scorecard.credit_dataset_build,
@@ -110,14 +113,15 @@ def test_the_built_credit_dataset(spark, tmp_path, small_dir):
     run = latest_run(spark, str(tmp_path))
     exported = to_pandas(run.read("credit_dataset_csv"))
     assert exported.shape == (len(rows), 17)
-    assert sorted(exported[["credit_score", "creditworthy"]].values.tolist()) == sorted(rows[["new_score", "label"]].values.tolist())
+    in_place = exported[["credit_score", "creditworthy"]].values.tolist()
+    assert sorted(in_place) == sorted(rows[["new_score", "label"]].values.tolist())
     balance = {row.label: (row.n, row.n_rows) for row in run.read("class_balance").collect()}
     assert balance == {label: (count, len(rows)) for label, count in rows.label.value_counts().items()}
 
 
 def test_band_gains(spark, small_dir):
     rows = to_pandas(tensor_preparation.emotion_band_gain(spark, small_dir), "clip_id")
-    clips = run_sql(small_dir, f"SELECT * FROM {CLIPS} WHERE is_well_formed AND label >= 0 ORDER BY clip_id").to_pandas()
+    clips = run_sql(small_dir, TRAINABLE_CLIPS).to_pandas()
     tenths = {"neutral": 0, "calm": 1, "happy": 2, "sad": 3, "angry": 4, "fearful": 5, "disgust": 6, "surprised": 7}
     np.testing.assert_allclose(rows.class_gain, 1 + clips.emotion.map(tenths) / 10)
     assert rows.delta_gain.between(1, 1.3).all()
@@ -128,18 +132,20 @@ def test_band_gains(spark, small_dir):
 
 def test_noise_augment(spark, small_dir):
     originals = run_sql(small_dir, NORMALISED_IMAGES).sort_by("image_id")["pixels"].to_numpy()
-    assert_noisy_copies(to_pandas(tensor_preparation.noise_augment(spark, small_dir), "image_id", "variant"), np.stack(originals))
+    rows = to_pandas(tensor_preparation.noise_augment(spark, small_dir), "image_id", "variant")
+    assert_noisy_copies(rows, np.stack(originals))
 
 
 def test_sixteen_trainable_images_are_drawn(spark, awkward_dir):
     drawn = sampling.sample_exact(spark, awkward_dir).toArrow().to_pylist()
-    trainable = run_sql(awkward_dir, f"SELECT image_id, digit, pixels FROM {IMAGES} WHERE is_well_formed AND label >= 0")
+    trainable = run_sql(awkward_dir, TRAINABLE_IMAGES)
     assert len({row["image_id"] for row in drawn}) == 16 and all(row in trainable.to_pylist() for row in drawn)
 
 
 def test_digit_sets(spark, tmp_path, small_dir):
-    rows = to_pandas(tensor_preparation.digit_training_set_build(spark, small_dir, str(tmp_path)), "image_id", "variant")
-    labelled = f"SELECT e.* FROM ({ENLARGED_IMAGES}) e JOIN {IMAGES} USING (image_id) WHERE label >= 0 ORDER BY image_id"
+    sets = tensor_preparation.digit_training_set_build(spark, small_dir, str(tmp_path))
+    rows = to_pandas(sets, "image_id", "variant")
+    labelled = f"FROM ({ENLARGED_IMAGES}) SEMI JOIN ({TRAINABLE_IMAGES}) USING (image_id) ORDER BY image_id"
     enlarged = np.stack(run_sql(small_dir, labelled)["pixels"].to_numpy())
     assert_noisy_copies(rows, enlarged / enlarged.max())
     assert_stratified(rows, "digit", {"test": 0.15, "val": 0.12})
@@ -159,7 +165,7 @@ def test_digit_sets_by_image_keep_copies_together(spark, awkward_dir):
 
 def test_emotion_sets(spark, tmp_path, small_dir):
     rows = to_pandas(tensor_preparation.emotion_training_set_build(spark, small_dir, str(tmp_path)), "clip_id")
-    clips = run_sql(small_dir, f"SELECT * FROM {CLIPS} WHERE is_well_formed AND label >= 0 ORDER BY clip_id").to_pandas()
+    clips = run_sql(small_dir, TRAINABLE_CLIPS).to_pandas()
     assert rows[["clip_id", "label"]].equals(clips[["clip_id", "label"]])
     np.testing.assert_array_equal(np.stack(rows.cells), np.stack(clips.cells))
     assert_stratified(rows, "label", {"test": 0.2, "val": 0.15})
@@ -180,5 +186,6 @@ def test_credit_sets(spark, tmp_path, small_dir):
     np.testing.assert_allclose([matrix.mean(axis=0), matrix.std(axis=0) - 1], 0, atol=1e-9)
 
     age = latest_run(spark, str(tmp_path)).read("scaling").where("feature = 'age'").first()
-    test = rows[rows.split == "test"].merge(run_sql(small_dir, "SELECT application_id, age FROM applicants").to_pandas())
+    ages = run_sql(small_dir, "SELECT application_id, age FROM applicants").to_pandas()
+    test = rows[rows.split == "test"].merge(ages)
     np.testing.assert_allclose(np.stack(test.features)[:, 0], (test.age - age.mean) / age.deviation)

@@ -28,7 +28,11 @@ def test_leftover_places_go_to_the_largest_remainder_then_the_lower_class():
 
 @pytest.mark.parametrize(
     ("rows", "holdouts", "sizes"),
-    [(7188, THREE_WAYS, [1079, 734, 5375]), (960, {"test": 0.2, "val": 0.15}, [192, 116, 652]), (100, {"test": 0.07}, [7, 93])],
+    [
+        (7188, THREE_WAYS, [1079, 734, 5375]),
+        (960, {"test": 0.2, "val": 0.15}, [192, 116, 652]),
+        (100, {"test": 0.07}, [7, 93]),
+    ],
 )
 def test_holdouts_round_up_in_exact_arithmetic(rows, holdouts, sizes):
     assert [part[0] for part in allocate({0: rows}, holdouts).values()] == sizes

@@ -25,7 +25,7 @@ def inbox(tmp_path, awkward_dir):
 
 
 @pytest.mark.parametrize("stream", UPSERTING, ids=lambda stream: stream.__name__)
-def test_the_table_is_current_after_every_delivery_and_a_crash(spark, monkeypatch, tmp_path, inbox, awkward_dir, stream):
+def test_the_table_stays_current_through_a_crash(spark, monkeypatch, tmp_path, inbox, awkward_dir, stream):
     (table, sql), output, upsert = UPSERTING[stream], str(tmp_path / "output"), KeyedTable.upsert
     if table == "credit_predictions":
         copy_tables(awkward_dir, inbox, "applicants")
@@ -60,7 +60,8 @@ def test_each_invalid_line_is_quarantined_once(spark, tmp_path, inbox, awkward_d
     for piece, rows in enumerate(shuffled_pieces(awkward_dir, "applicant_lines", 2)):
         deliver(inbox, "applicant_lines", piece, rows)
         credit_streams.stream_applicant_ingest(spark, str(inbox), str(tmp_path / "output"))
-    invalid = f"SELECT DISTINCT line_id, csv_text FROM applicant_lines JOIN ({TYPED_LINES}) USING (line_id) WHERE status <> 'loaded'"
+    lines = f"applicant_lines JOIN ({TYPED_LINES}) USING (line_id)"
+    invalid = f"SELECT DISTINCT line_id, csv_text FROM {lines} WHERE status <> 'loaded'"
     quarantine = credit_streams.line_quarantine(spark, str(tmp_path / "output")).read()
     assert_same_rows(quarantine.select("line_id", "csv_text").toArrow(), run_sql(awkward_dir, invalid))
 
@@ -73,6 +74,7 @@ def test_a_brighter_image_after_a_restart_does_not_change_the_scale(spark, tmp_p
     (seen,) = (row for row in images.to_pylist() if row["image_id"] == before[0].image_id)
     late = [seen | {"image_id": -1}, seen | {"image_id": -2, "pixels": [200.0] * 64}]
     deliver(inbox, "digit_images", 1, pa.Table.from_pylist(late, images.schema))
-    _, twin, *after = sorted(network_streams.stream_digit_recognition(spark, str(inbox), str(tmp_path / "output")).collect())
+    restarted = network_streams.stream_digit_recognition(spark, str(inbox), str(tmp_path / "output"))
+    _, twin, *after = sorted(restarted.collect())
     assert after == sorted(before)
     assert twin[1:] == pytest.approx(before[0][1:], rel=1e-12)

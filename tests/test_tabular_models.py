@@ -1,6 +1,7 @@
 """Linear and tree models: against direct solutions, on held-out rows, and after saving and loading."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -30,7 +31,8 @@ LABELS = (MATRIX[:, 0] + 0.5 * (MATRIX[:, 1] == 1) + RNG.normal(0, 0.3, 600) > 0
 
 @pytest.fixture(scope="module")
 def frame(spark):
-    return local_frame(spark, zip(range(600), LABELS, MATRIX, strict=True), "id long, label int, features array<double>")
+    rows = zip(range(600), LABELS, MATRIX, strict=True)
+    return local_frame(spark, rows, "id long, label int, features array<double>")
 
 
 @pytest.fixture(scope="module")
@@ -167,9 +169,9 @@ def test_partial_sums_are_added_directly_or_on_the_executors(spark, max_bytes):
 def test_trees_too_many_to_broadcast_are_applied_in_portions(spark, awkward_dir):
     forms = applicants.trainable_applications(spark, awkward_dir).withColumnRenamed("creditworthy", "label")
     nodes, names = TREE_NODES.read(spark, awkward_dir), applicants.FEATURES
-    limits = (30_000, 10**6)
-    assert_same_rows(*(score_with_trees(forms, ["application_id"], nodes, names, AVERAGED_MODELS, n).toArrow() for n in limits))
-    assert_same_rows(*(split_gains(forms, nodes, names, n).toArrow() for n in limits))
+    scores = partial(score_with_trees, forms, ["application_id"], nodes, names, AVERAGED_MODELS)
+    for work in (scores, partial(split_gains, forms, nodes, names)):
+        assert_same_rows(work(max_nodes=30_000).toArrow(), work().toArrow())
 
 
 def test_a_broken_tree_is_refused(spark, tiny_dir):
@@ -203,3 +205,9 @@ def test_the_bureau_score_and_the_debt_ratio_matter_most(spark, small_dir):
     top = to_pandas(credit_training.trained_top_features(spark, small_dir), "place")
     assert top.place.tolist() == list(range(1, 16)) and top.importance.is_monotonic_decreasing
     assert {"credit_score", "debt_to_income"} <= set(top.feature[:4])
+
+
+def test_the_bureau_score_gains_most_in_boosting(spark, tiny_dir):
+    top = to_pandas(credit_training.boosted_top_features(spark, tiny_dir), "place")
+    assert top.feature.nunique() == 15 and top.importance.is_monotonic_decreasing and top.importance.sum() <= 1
+    assert top.feature[0] == "credit_score"
