@@ -20,10 +20,13 @@ _UNFOLDED_AT_ONCE = 2**18
 
 
 class Layer:
-    """A step of a network, working on views of the network's parameters and gradients."""
+    """A step of a network, working on views of the network's parameters and gradients.
 
-    def __init__(self, weights: np.ndarray, bias: np.ndarray, is_first: bool = False):
-        self.weights, self.bias, self.is_first = weights, bias, is_first
+    ``rate`` is a dropout's. The first layer of a network passes no gradient on.
+    """
+
+    def __init__(self, weights: np.ndarray, bias: np.ndarray, rate: float = 0.0, is_first: bool = False):
+        self.weights, self.bias, self.rate, self.is_first = weights, bias, rate, is_first
         self.weight_gradient = self.bias_gradient = None
         self._buffers: dict[str, np.ndarray] = {}
 
@@ -172,8 +175,6 @@ class Flatten(Layer):
 class Dropout(Layer):
     """In training, zeroes a random share of the values and scales up the rest."""
 
-    rate = 0.0
-
     def forward(self, x, rng):
         if rng is None:
             return x

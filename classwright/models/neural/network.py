@@ -132,9 +132,8 @@ class Stack:
         self._first_kind, self._classes = specs[0].kind, specs[-1].biases
         self.layers = []
         for (spec, *own), (_, *gradients) in zip(_views(specs, parameters), _views(specs, self.gradient), strict=True):
-            layer = _LAYER_TYPES[spec.kind](*own, is_first=not self.layers)
+            layer = _LAYER_TYPES[spec.kind](*own, spec.rate, is_first=not self.layers)
             layer.weight_gradient, layer.bias_gradient = gradients
-            layer.rate = spec.rate
             self.layers.append(layer)
 
     def predict(self, tensors: np.ndarray) -> np.ndarray:

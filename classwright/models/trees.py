@@ -237,11 +237,12 @@ def _walk(trees: SimpleNamespace, matrix: np.ndarray) -> Iterator[tuple[slice, i
     """Yield (rows, tree, the leaf that each of those rows reaches), for few enough rows to stay in the cache."""
     for start in range(0, len(matrix), _ROWS_AT_ONCE):
         rows = slice(start, start + _ROWS_AT_ONCE)
-        values = matrix[rows].ravel()
-        row_start = np.arange(0, len(values), matrix.shape[1])
+        row = np.arange(len(matrix[rows]))
+        values, column_start = matrix[rows].T.ravel(), trees.feature * len(row)
         for tree, (root, depth) in enumerate(zip(trees.root, trees.depth, strict=True)):
-            node = np.full(len(row_start), root)
+            # The indices were checked when the trees were linked, and "wrap" skips checking them again.
+            node = root
             for _ in range(depth):
-                goes_right = values.take(row_start + trees.feature.take(node)) > trees.threshold.take(node)
-                node = trees.left.take(node) + goes_right
+                value = values.take(column_start.take(node, mode="wrap") + row, mode="wrap")
+                node = trees.left.take(node, mode="wrap") + (value > trees.threshold.take(node, mode="wrap"))
             yield rows, tree, node

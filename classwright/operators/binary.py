@@ -165,17 +165,14 @@ def sketch_roc_curve(predictions: DataFrame, by: Sequence[str], steps: int = 100
         .where(F.col("has_positives") & (negatives > 0))
     )
 
-    # A segment answers from its left end up to its right one, which only the last segment includes.
-    x, right = F.col("x"), left + negatives
-    height = F.when(x == size, size).otherwise(bottom + positives * (x - left) / negatives)
+    # A segment answers for the points from its left end up to its right one, which only the last segment includes.
+    point_no, right = F.col("point_no"), left + negatives
+    first = F.ceil(left / _QUANTILES_PER_STEP)
+    last = F.when(right == size, steps).otherwise(F.ceil(right / _QUANTILES_PER_STEP) - 1)
+    height = bottom + positives * (point_no * _QUANTILES_PER_STEP - left) / negatives
+    tpr = F.when(point_no == steps, 1.0).otherwise(height / size)
     return (
-        segments.withColumn("x", F.explode(F.sequence(left, F.when(right == size, right).otherwise(right - 1))))
-        .where(x % _QUANTILES_PER_STEP == 0)
-        .select(
-            *by,
-            (x / _QUANTILES_PER_STEP).cast("int").alias("point_no"),
-            (x / size).alias("fpr"),
-            (height / size).alias("tpr"),
-            "roc_auc",
-        )
+        segments.where(first <= last)
+        .withColumn("point_no", F.explode(F.sequence(first, last).cast("array<int>")))
+        .select(*by, point_no, (point_no / steps).alias("fpr"), tpr.alias("tpr"), "roc_auc")
     )

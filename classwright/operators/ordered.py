@@ -28,6 +28,7 @@ RANGE = "_range"
 WHOLE_TABLE = "_whole_table"
 
 _MAX_RANGES = 16_384
+_FEW_VALUES = 10_000
 
 # monotonically_increasing_id() keeps the row's place within its partition in this many low bits.
 _ROW_BITS = 33
@@ -35,12 +36,16 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Tally:
-    """One row per group and distinct finite value, with the amounts at that value and the range it lies in."""
+    """One row per group and distinct finite value, with the amounts at that value and the range it lies in.
+
+    ``size`` is an upper bound on the number of those rows.
+    """
 
     rows: DataFrame
     by: tuple[str, ...]
     value: str
     amounts: tuple[str, ...]
+    size: int
 
     @classmethod
     def of(cls, frame: DataFrame, by: Sequence[str], value: str, **amounts: Column) -> Tally:
@@ -50,10 +55,12 @@ class Tally:
         rows = materialize(rows if by else rows.withColumn(WHOLE_TABLE, F.lit(True))).where(is_finite(value))
         ranges = min(2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
         # The cuts only balance the work. Any others would give the same results.
-        cuts = rows.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
-        ranger = Bucketizer(splits=[-math.inf, *sorted({0.0, *cuts}), math.inf], inputCol=value, outputCol=RANGE)
-        rows = ranger.transform(rows).withColumn(RANGE, F.col(RANGE).cast("int"))
-        return cls(rows, tuple(by) or (WHOLE_TABLE,), value, tuple(amounts))
+        levels = number_array(step / ranges for step in range(1, ranges))
+        size, cuts = rows.agg(F.count("*"), F.percentile_approx(as_double(value), levels, 4 * ranges)).first()
+        splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+        rows = Bucketizer(splits=splits, inputCol=value, outputCol=RANGE).transform(rows)
+        rows = rows.withColumn(RANGE, F.col(RANGE).cast("int"))
+        return cls(rows, tuple(by) or (WHOLE_TABLE,), value, tuple(amounts), size)
 
     def regroup(self, by: Sequence[str]) -> Tally:
         """Merge the groups that agree in ``by``, which names some of the present grouping columns."""
@@ -89,8 +96,17 @@ class Tally:
         return rows.select(*self.by, self.value, *self.amounts, *named(per_value))
 
 
-def quantiles(counts: Tally, probabilities: Mapping[str, float]) -> DataFrame:
-    """Give each group's size ``n`` and its exact quantiles, interpolated at position p*(n-1) of the sorted values."""
+def quantiles(counts: Tally, probabilities: Mapping[str, float], few_values: int = _FEW_VALUES) -> DataFrame:
+    """Give each group's size ``n`` and its exact quantiles, interpolated at position p*(n-1) of the sorted values.
+
+    Spark's own exact percentile holds a group's distinct values in memory, so it serves only up to ``few_values``.
+    Beyond that, just the ranges that hold a wanted position are sorted.
+    """
+    if counts.size <= few_values:
+        found = F.percentile(counts.value, number_array(map(float, probabilities.values())), F.col("n"))
+        columns = [found[place].alias(name) for place, name in enumerate(probabilities)]
+        return counts.rows.groupBy(*counts.by).agg(F.sum("n").alias("n"), *columns).drop(WHOLE_TABLE)
+
     positions = {name: (F.col("n_total") - 1) * p for name, p in probabilities.items()}
     start, end = F.col("n_before"), F.col("n_before") + F.col("n_within")
     needed = reduce(operator.or_, [(start <= F.ceil(at)) & (F.floor(at) < end) for at in positions.values()])

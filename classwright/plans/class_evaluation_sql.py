@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.class_evaluation`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.class_evaluation`."""
 
 from classwright.plans.common_sql import CLIPS, EMOTIONS, IMAGES, holds_finite
 from classwright.plans.credit_evaluation_sql import MODEL_EVALUATIONS

@@ -1,6 +1,6 @@
-"""DuckDB subqueries that the reference SQL of several modules builds on.
+"""DuckDB subqueries that the ``*_sql`` modules build on.
 
-The reference SQL favours the plainest statement of a result over speed, and shares no code with the Spark plans.
+This SQL favours the plainest statement of a result over speed, and shares no code with the Spark plans.
 It expects the stored tables as views under their names.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.credit_evaluation`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.credit_evaluation`."""
 
 from classwright.plans.common_sql import USABLE_CREDIT_PREDICTIONS, binary_evaluation
 

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.credit_features`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.credit_features`."""
 
 from classwright.plans.common_sql import APPLICATIONS, CODES, FEATURE_NAMES, FEATURES, RATIOS
 

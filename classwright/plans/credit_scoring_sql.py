@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.credit_scoring`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.credit_scoring`."""
 
 from classwright.plans.common_sql import APPLICATIONS, FEATURE_NAMES, binary_evaluation
 

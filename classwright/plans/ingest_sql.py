@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.ingest`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.ingest`."""
 
 from classwright.plans.common_sql import (
     APPLICATIONS,

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.profiles`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.profiles`."""
 
 from classwright.plans.common_sql import APPLICATIONS, CLIPS, FEATURE_NAMES, IMAGES
 

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.sampling`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.sampling`."""
 
 from classwright.plans.common_sql import APPLICATIONS
 

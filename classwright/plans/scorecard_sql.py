@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.scorecard`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.scorecard`."""
 
 from classwright.plans.common_sql import APPLICATIONS, binary_evaluation
 

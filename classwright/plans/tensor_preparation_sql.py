@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.tensor_preparation`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.tensor_preparation`."""
 
 from classwright.plans.common_sql import IMAGES, holds_finite
 

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`classwright.plans.training_logs`."""
+"""DuckDB SQL that states the results of :mod:`classwright.plans.training_logs`."""
 
 _EPOCHS = """(
     SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS step

@@ -21,7 +21,7 @@ class KeyedTable:
 
     An upsert writes only the changed rows, and every ``snapshot_every``-th one folds them into a full snapshot.
     Because ``recency`` picks the winner, upserts can be repeated or arrive in any order, and one that stops midway
-    is never seen. Null is older than any value. Without ``recency``, rows that share a key must be copies.
+    is never seen. Null is older than any value. Rows that agree in key and recency must be copies.
     """
 
     def __init__(

@@ -1,4 +1,4 @@
-"""Reference SQL for the final tables of :mod:`classwright.streaming.credit_streams`."""
+"""DuckDB SQL that states the final tables of :mod:`classwright.streaming.credit_streams`."""
 
 from classwright.plans.common_sql import APPLICATIONS, USABLE_CREDIT_PREDICTIONS, binary_evaluation
 from classwright.plans.credit_scoring_sql import TREE_SCORES

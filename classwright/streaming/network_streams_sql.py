@@ -1,4 +1,4 @@
-"""Reference SQL for the final tables of :mod:`classwright.streaming.network_streams`."""
+"""DuckDB SQL that states the final tables of :mod:`classwright.streaming.network_streams`."""
 
 from classwright.plans.training_logs_sql import STOPPING_DECISIONS
 

@@ -1,4 +1,4 @@
-"""Running reference SQL, comparing tables, and dividing tables differently."""
+"""Running DuckDB SQL, comparing tables, and dividing tables differently."""
 
 import shutil
 from pathlib import Path

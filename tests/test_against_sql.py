@@ -27,7 +27,7 @@ from classwright.plans import (
 from classwright.streaming import credit_streams, credit_streams_sql, network_streams, network_streams_sql
 from tests.helpers import assert_same_rows, run_sql
 
-REFERENCE_SQL = {
+SQL_OF_QUERY = {
     ingest.applicant_csv_ingest: ingest_sql.TYPED_LINES,
     ingest.applicant_upsert: ingest_sql.MERGED_APPLICATIONS,
     ingest.applicant_csv_export: ingest_sql.EXPORTED_APPLICATIONS,
@@ -86,7 +86,7 @@ REFERENCE_SQL = {
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", REFERENCE_SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(data_dir, REFERENCE_SQL[query]))
+    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(data_dir, SQL_OF_QUERY[query]))

@@ -45,9 +45,10 @@ def test_a_hot_group_is_cut_into_small_ranges(tally):
     assert sizes.max() < sizes.sum() / 8
 
 
-def test_quantiles(tally, values):
+@pytest.mark.parametrize("few_values", [0, 10_000])
+def test_quantiles(tally, values, few_values):
     levels = {"least": 0.0, "low": 0.1, "middle": 0.5, "high": 0.937, "most": 1.0}
-    found = {row.g: row for row in quantiles(tally, levels).collect()}
+    found = {row.g: row for row in quantiles(tally, levels, few_values).collect()}
     assert found.keys() == values.keys()
     for group, own in values.items():
         assert found[group].n == len(own)
