@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from classwright.functions.scalars import as_double, is_finite, number_array
 from classwright.operators.groups import attach, named
-from classwright.session import materialize
+from classwright.session import materialize, shuffle_partitions
 
 RANGE = "_range"
 
@@ -53,7 +53,7 @@ class Tally:
         amounts = amounts or {"n": F.count("*")}
         rows = frame.groupBy(*by, value).agg(*named(amounts))
         rows = materialize(rows if by else rows.withColumn(WHOLE_TABLE, F.lit(True))).where(is_finite(value))
-        ranges = min(2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+        ranges = min(2 * shuffle_partitions(frame.sparkSession), _MAX_RANGES)
         # The cuts only balance the work. Any others would give the same results.
         levels = number_array(step / ranges for step in range(1, ranges))
         size, cuts = rows.agg(F.count("*"), F.percentile_approx(as_double(value), levels, 4 * ranges)).first()
