@@ -116,10 +116,9 @@ class Network:
         specs, parameters = self.specs, spark.sparkContext.broadcast(self.parameters)
 
         @F.arrow_udf("array<double>")
-        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def predict(tensors: pa.Array) -> pa.Array:
             stack = Stack(specs, parameters.value.astype(precision))
-            for tensors in batches:
-                yield to_lists(stack.predict(to_matrix(tensors, math.prod(input_shape)).reshape(-1, *input_shape)))
+            return to_lists(stack.predict(to_matrix(tensors, math.prod(input_shape)).reshape(-1, *input_shape)))
 
         return predict(values)
 

@@ -15,13 +15,13 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a table of narrow rows now and mark it for broadcast, if it turns out to be small enough.
 
     A larger table is returned as it came, and joins with it shuffle.
     """
-    rows = summary.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
+    rows = summary.limit(BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > BROADCAST_ROWS:
         return summary
     return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classwright.functions.scalars import as_double, is_finite, number_array
-from classwright.operators.groups import attach, named
+from classwright.operators.groups import attach, broadcast_if_small, named
 from classwright.session import materialize, shuffle_partitions
 
 RANGE = "_range"
@@ -72,28 +72,41 @@ class Tally:
 
         ``ranges_where`` skips whole ranges unsorted. It can use ``a_before``, ``a_within`` and ``a_total``.
         """
+        keys = [*self.by, RANGE]
+        values, ranges = self.rows, self._range_totals(descending)
+        if ranges_where is not None:
+            ranges = materialize(ranges.where(ranges_where))
+            values = attach(values, broadcast_if_small(ranges.select(*keys)), keys)
+
+        # Each range is led by a row without a value that brings in the sums of the others, so no join is needed.
+        leaders = ranges.withColumnsRenamed({f"{name}_before": name for name in self.amounts})
+        leader_first = F.desc_nulls_first if descending else F.asc_nulls_first
+        inside = Window.partitionBy(*keys).orderBy(leader_first(self.value))
+        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added = {}
+        for name in self.amounts:
+            added[f"{name}_running"] = F.sum(name).over(so_far)
+            added[f"{name}_total"] = F.max(f"{name}_total").over(so_far)
+            added[f"{name}_next"] = F.coalesce(F.lead(name).over(inside), F.max(f"{name}_beyond").over(so_far))
+        return (
+            values.unionByName(leaders, allowMissingColumns=True)
+            .select(*self.by, self.value, *self.amounts, *named(added))
+            .where(F.col(self.value).isNotNull())
+        )
+
+    def _range_totals(self, descending: bool) -> DataFrame:
+        """Sum each amount within a range, before it and in the whole group, and find its first value beyond it."""
         direction, first_by = (F.desc, F.max_by) if descending else (F.asc, F.min_by)
         group = Window.partitionBy(*self.by)
         across = group.orderBy(direction(RANGE))
-        inside = Window.partitionBy(*self.by, RANGE).orderBy(direction(self.value))
-        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-        per_range, carried, per_value = {}, {}, {}
+        own, others = {}, {}
         for name in self.amounts:
-            per_range[f"{name}_within"] = F.sum(name)
-            per_range[f"{name}_first"] = first_by(name, self.value)
-            carried[f"{name}_before"] = F.sum(f"{name}_within").over(across) - F.col(f"{name}_within")
-            carried[f"{name}_total"] = F.sum(f"{name}_within").over(group)
-            carried[f"{name}_beyond"] = F.lead(f"{name}_first").over(across)
-            per_value[f"{name}_running"] = F.col(f"{name}_before") + F.sum(name).over(so_far)
-            per_value[f"{name}_total"] = F.col(f"{name}_total")
-            per_value[f"{name}_next"] = F.coalesce(F.lead(name).over(inside), F.col(f"{name}_beyond"))
-
-        ranges = self.rows.groupBy(*self.by, RANGE).agg(*named(per_range)).withColumns(carried)
-        if ranges_where is not None:
-            ranges = ranges.where(ranges_where)
-        rows = attach(self.rows, ranges, [*self.by, RANGE])
-        return rows.select(*self.by, self.value, *self.amounts, *named(per_value))
+            own[f"{name}_within"] = F.sum(name)
+            own[f"{name}_first"] = first_by(name, self.value)
+            others[f"{name}_before"] = F.sum(f"{name}_within").over(across) - F.col(f"{name}_within")
+            others[f"{name}_total"] = F.sum(f"{name}_within").over(group)
+            others[f"{name}_beyond"] = F.lead(f"{name}_first").over(across)
+        return self.rows.groupBy(*self.by, RANGE).agg(*named(own)).withColumns(others)
 
 
 def quantiles(counts: Tally, probabilities: Mapping[str, float], few_values: int = _FEW_VALUES) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from classwright.functions.draws import DEFAULT_SEED, random_bits
 from classwright.functions.scalars import ColumnOrName, is_finite
-from classwright.operators.groups import attach
+from classwright.operators.groups import attach, broadcast_if_small
+from classwright.session import materialize
 
 
 def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -37,10 +38,11 @@ def mark_best(
     """Flag the row with the highest ``metric`` in each group. A metric that is not finite never wins.
 
     Among equals the row lowest in ``ties`` wins; those columns must tell the rows of a group apart.
+    ``frame`` is computed once, right away, so the result is cheap to use in several reports.
     """
-    identity = F.struct(*ties)
+    frame, identity = materialize(frame), F.struct(*ties)
     standing = F.when(is_finite(metric), F.struct((-F.col(metric)).alias("lead"), identity.alias("identity")))
-    winners = frame.groupBy(*by).agg(F.min(standing)["identity"].alias("_winner"))
+    winners = broadcast_if_small(frame.groupBy(*by).agg(F.min(standing)["identity"].alias("_winner")))
     return attach(frame, winners, by).withColumn(flag, identity.eqNullSafe(F.col("_winner"))).drop("_winner")
 
 

@@ -10,7 +10,6 @@ from classwright.datasets.logs import CATALOG_ORDER, MODEL_CATALOG, credit_score
 from classwright.operators import binary, multiclass
 from classwright.operators.ordered import Tally
 from classwright.operators.selection import mark_best
-from classwright.session import materialize
 from classwright.sources.runs import Run, new_run
 
 _MODEL = ["model_id"]
@@ -52,7 +51,7 @@ def credit_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str
     """
     scores = credit_score_tally(spark, data_dir)
     metrics = binary.round_metrics(binary.evaluate_scores(scores)).join(MODEL_CATALOG.read(spark, data_dir), "model_id")
-    metrics = materialize(mark_best(materialize(metrics), ["experiment"], "roc_auc", CATALOG_ORDER))
+    metrics = mark_best(metrics, ["experiment"], "roc_auc", CATALOG_ORDER)
     report = metrics.select("model_id", "experiment", "model_name", "n", *binary.METRICS, "is_best")
     with new_run(spark, "credit_evaluation_report", output_dir) as run:
         write_credit_reports(run, report, scores, metrics.where("is_best"))

@@ -46,7 +46,7 @@ def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     linear = saved_linear_model(spark, data_dir).score(rows).withColumn("model_name", F.lit("logistic_regression"))
     trees = score_with_trees(rows, [ID, "label"], TREE_NODES.read(spark, data_dir), FEATURES, AVERAGED_MODELS)
     scores = binary.tally_scores(trees.union(linear.select(*trees.columns)), ["model_name"])
-    metrics = materialize(binary.evaluate_scores(scores)).withColumns(
+    metrics = binary.evaluate_scores(scores).withColumns(
         {"rounded_auc": F.bround("roc_auc", 4), "model_no": code_of("model_name", CREDIT_MODELS)}
     )
     flagged = mark_best(metrics, [], "rounded_auc", ["model_no", "model_name"])

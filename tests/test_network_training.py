@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from classwright.functions.tensors import argmax
-from classwright.models.neural import architectures, network, training
+from classwright.models.neural import architectures, network
 from classwright.models.neural.network import Network, Stack
 from classwright.models.neural.training import Training
+from classwright.models.neural.worker import Worker
 from classwright.operators import histories
 from classwright.session import local_frame
 from tests.helpers import failing_at_first, to_pandas
@@ -91,7 +92,7 @@ def test_a_pause_the_partitioning_and_the_test_rows_change_nothing(tmp_path, sam
 def test_lost_tasks_change_nothing(monkeypatch, samples):
     settings = replace(QUICK, max_epochs=1)
     undisturbed = fit(settings, samples).network.parameters
-    monkeypatch.setattr(training, "_train_blocks", failing_at_first(training._train_blocks))
+    monkeypatch.setattr(Worker, "train", failing_at_first(Worker.train))
     np.testing.assert_array_equal(fit(settings, samples).network.parameters, undisturbed)
 
 

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from classwright.operators import groups
 from classwright.operators.groups import attach, broadcast_if_small
 from classwright.operators.ordered import RANGE, Tally, exact_median, number_rows, quantiles
 from classwright.operators.selection import first_rows, latest_rows, mark_best, sample_exact, with_place
@@ -95,9 +96,10 @@ def test_samples_have_an_exact_size_and_follow_their_seed(spark):
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(5, True), (4, False)])
-def test_a_summary_is_broadcast_only_if_it_is_small(spark, settings, max_rows, is_broadcast):
+def test_a_summary_is_broadcast_only_if_it_is_small(spark, settings, monkeypatch, max_rows, is_broadcast):
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", max_rows)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(100).withColumn("g", F.nullif(F.col("id") % 5, F.lit(0)))
-    joined = attach(rows, broadcast_if_small(rows.groupBy("g").count(), max_rows), ["g"])
+    joined = attach(rows, broadcast_if_small(rows.groupBy("g").count()), ["g"])
     assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
     assert to_pandas(joined)["count"].tolist() == [20] * 100

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classwright.datasets import logs
+from classwright.operators import groups
 from classwright.plans import (
     class_evaluation,
     credit_evaluation,
@@ -41,7 +42,9 @@ from tests.helpers import copy_tables, final_plan
         training_logs.best_val_accuracy,
     ],
 )
-def test_no_cross_join_global_window_forced_broadcast_or_python(spark, settings, tiny_dir, query):
+def test_no_cross_join_global_window_forced_broadcast_or_python(spark, settings, monkeypatch, tiny_dir, query):
+    """With both size limits at nothing, these are the plans that the largest tables get."""
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = final_plan(query(spark, tiny_dir))
     assert not re.search("CartesianProduct|NestedLoop|BroadcastHashJoin|Python|InArrow", plan)
