@@ -106,6 +106,14 @@ def test_a_forest_of_stumps_finds_the_best_cut_on_differing_samples(rows):
     np.testing.assert_allclose(shares, [LABELS[MATRIX[:, 0] > cut].mean() for cut in roots.threshold], atol=0.08)
 
 
+@pytest.mark.parametrize("rare_value", [-1.0, 1.0])
+def test_a_tree_separates_a_rare_value_on_either_side_of_a_common_one(spark, rare_value):
+    features = f"array(if(id < 3, {rare_value}D, 0D)) AS features"
+    rows = spark.range(3000).selectExpr("id", "int(id < 3) AS label", features)
+    scored = to_pandas(Forest.single_tree(depth=2).fit(TrainingRows.of(rows, "label", ["x"])).score(rows))
+    assert (scored.score == scored.label).all()
+
+
 @pytest.mark.parametrize("learner", [Forest(trees=5, depth=2), Boosting(trees=2, depth=2)])
 def test_trees_that_cannot_split_give_the_share_of_positives(spark, learner):
     alike = spark.range(4000).selectExpr("id", "int(id % 4 = 0) AS label", "array(1.0D) AS features")
