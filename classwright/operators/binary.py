@@ -138,7 +138,7 @@ def sketch_roc_curve(predictions: DataFrame, by: Sequence[str], steps: int = 100
     """Estimate ``tpr`` at ``steps + 1`` evenly spaced false positive rates, and the area, in one pass.
 
     Each class's scores are replaced by ten quantiles per step from a mergeable sketch, and the curve of those
-    stand-ins is drawn exactly. Both rates are off by well under a tenth of a step, whatever the scores' scale.
+    stand-ins is drawn exactly. Both rates are off by less than a tenth of a step, whatever the scores' scale.
     Groups that lack a class give no rows.
     """
     size = steps * _QUANTILES_PER_STEP
@@ -147,7 +147,7 @@ def sketch_roc_curve(predictions: DataFrame, by: Sequence[str], steps: int = 100
     stand_ins = (
         predictions.where(is_finite("score") & label.isin(0, 1))
         .groupBy(*by, label)
-        .agg(F.percentile_approx("score", levels, 10 * size).alias("scores"))
+        .agg(F.percentile_approx("score", levels, 4 * size).alias("scores"))
         .select(*by, label, F.explode("scores").alias("score"))
         .repartition(*by)
         .groupBy(*by, "score")

@@ -36,14 +36,14 @@ def median_logistic(frame: DataFrame, score: str, scale: float = 40.0) -> DataFr
 def learn_classes(frame: DataFrame, column: str) -> DataFrame:
     """List the distinct non-null values as (``name``, ``code``), coded from 0 in the order of Unicode code points."""
     names = frame.select(F.col(column).alias("name")).dropna().distinct()
-    return broadcast_if_small(number_rows(names, ["name"], "code").withColumn("code", F.col("code").cast("int")))
+    return number_rows(names, ["name"], "code").withColumn("code", F.col("code").cast("int"))
 
 
 def encode_labels(frame: DataFrame, column: str, classes: DataFrame, output: str = "code") -> DataFrame:
     """Add each label's code from a class list. Labels that are not listed give null."""
-    return attach(frame, classes.select(F.col("name").alias(column), F.col("code").alias(output)), [column], "left")
+    return attach(frame, broadcast_if_small(classes.select("name", "code").toDF(column, output)), [column], "left")
 
 
 def decode_labels(frame: DataFrame, column: str, classes: DataFrame, output: str = "name") -> DataFrame:
     """Add the name that each code stands for in a class list."""
-    return attach(frame, classes.select(F.col("code").alias(column), F.col("name").alias(output)), [column], "left")
+    return attach(frame, broadcast_if_small(classes.select("code", "name").toDF(column, output)), [column], "left")

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ RANGE = "_range"
 WHOLE_TABLE = "_whole_table"
 
 _MAX_RANGES = 16_384
+_SAMPLE_PER_RANGE = 64
 _FEW_VALUES = 10_000
 
 # monotonically_increasing_id() keeps the row's place within its partition in this many low bits.
@@ -53,11 +55,8 @@ class Tally:
         amounts = amounts or {"n": F.count("*")}
         rows = frame.groupBy(*by, value).agg(*named(amounts))
         rows = materialize(rows if by else rows.withColumn(WHOLE_TABLE, F.lit(True))).where(is_finite(value))
-        ranges = min(2 * shuffle_partitions(frame.sparkSession), _MAX_RANGES)
-        # The cuts only balance the work. Any others would give the same results.
-        levels = number_array(step / ranges for step in range(1, ranges))
-        size, cuts = rows.agg(F.count("*"), F.percentile_approx(as_double(value), levels, 4 * ranges)).first()
-        splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+        size = rows.count()
+        splits = [-math.inf, *_range_cuts(rows, value, size), math.inf]
         rows = Bucketizer(splits=splits, inputCol=value, outputCol=RANGE).transform(rows)
         rows = rows.withColumn(RANGE, F.col(RANGE).cast("int"))
         return cls(rows, tuple(by) or (WHOLE_TABLE,), value, tuple(amounts), size)
@@ -157,3 +156,11 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     return placed.withColumn(name, number_array(starts)[partition] + F.col(name) % (1 << _ROW_BITS))
+
+
+def _range_cuts(rows: DataFrame, value: str, size: int) -> list[float]:
+    """Place the cuts by a sample of bounded size. They only balance the work; any others give the same results."""
+    ranges = min(2 * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
+    share = min(_SAMPLE_PER_RANGE * ranges / max(size, 1), 1.0)
+    sample = rows.select(as_double(value)).sample(share, seed=0).toArrow()[0].to_numpy()
+    return np.unique(np.quantile(sample, np.arange(1, ranges) / ranges, method="lower")).tolist() if size else [0.0]

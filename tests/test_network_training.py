@@ -12,6 +12,7 @@ from classwright.models.neural.network import Network, Stack
 from classwright.models.neural.training import Training
 from classwright.models.neural.worker import Worker
 from classwright.operators import histories
+from classwright.plans.network_training import emotion_bilstm_train
 from classwright.session import local_frame
 from tests.helpers import failing_at_first, to_pandas
 
@@ -77,6 +78,11 @@ def test_training_in_waves_learns_and_the_saved_network_agrees(spark, tmp_path,
     assert (test.prediction == test.label).mean() >= 0.9
 
 
+def test_the_recurrent_emotion_network_recognises_held_out_clips(spark, large_dir):
+    test = to_pandas(emotion_bilstm_train(spark, large_dir).where("split = 'test'"))
+    assert (test.prediction == test.label).mean() >= 0.8
+
+
 def test_a_pause_the_partitioning_and_the_test_rows_change_nothing(tmp_path, samples):
     unbroken = fit(QUICK, samples)
     others = samples.where("split <> 'test'").repartition(5)
