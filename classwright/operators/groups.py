@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classwright.functions.scalars import ColumnOrName
+from classwright.session import materialize, shuffle_partitions
+
 BROADCAST_ROWS = 10_000
 
+# Hot keys are found in a sample of this many rows per partition, and split into parts of a quarter of a partition.
+_SAMPLE_PER_PARTITION = 64
+_SAMPLE_PER_PART = 16
+_MAX_PARTITIONS = 100_000
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Alias each expression by its key."""
     return [column.alias(name) for name, column in columns.items()]
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """Name a working column so that it clashes with none of the frame's own, in any letter case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a table of narrow rows now and mark it for broadcast, if it turns out to be small enough.
 
@@ -38,3 +54,36 @@ def attach(frame: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "
     keyed = summary.withColumnsRenamed({name: f"_key_{name}" for name in by})
     same_group = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in by]
     return frame.join(keyed, same_group, how).select(*frame.columns, *added)
+
+
+def salted_join(
+    frame: DataFrame, table: DataFrame, by: Sequence[str], spread_by: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """Join ``table`` to a frame in which one key may hold most of the rows. ``how`` keeps no unmatched table rows.
+
+    The rows of a hot key are dealt out by ``spread_by``, and only such keys' rows of ``table`` are copied. They are
+    found right away in a sample of bounded size, which balances the work and has no bearing on the result. That
+    reads the keys of ``frame`` twice more, so pass a frame that is stored or cheap.
+    """
+    partitions = min(shuffle_partitions(frame.sparkSession), _MAX_PARTITIONS)
+    share = min(_SAMPLE_PER_PARTITION * partitions / max(frame.count(), 1), 1.0)
+    parts, salt = unused_name(frame, "_parts"), unused_name(frame, "_salt")
+    sampled = frame.select(*by).sample(share, seed=0).groupBy(*by)
+    hot = sampled.agg(F.ceil(F.count("*") / _SAMPLE_PER_PART).cast("int").alias(parts)).where(F.col(parts) > 1)
+    hot = F.broadcast(materialize(hot.coalesce(1)))
+
+    def salted(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        return side.join(hot, list(by), "left").withColumn(salt, choose(F.coalesce(parts, F.lit(1)))).drop(parts)
+
+    dealt = salted(frame, lambda count: F.pmod(F.hash(spread_by), count))
+    copied = salted(table, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied, [*by, salt], how).drop(salt)
+
+
+def look_up(
+    frame: DataFrame, table: DataFrame, by: Sequence[str], spread_by: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """Join a stored table of narrow rows: by broadcast if it proves small enough, else by :func:`salted_join`."""
+    if table.count() <= BROADCAST_ROWS:
+        return frame.join(F.broadcast(table), list(by), how)
+    return salted_join(frame, table, by, spread_by, how)

@@ -6,9 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from classwright.session import shared_folder
+from classwright.session import releasing_shuffles, shared_folder
 
 _MARKER = "_COMPLETE"
 _DIGITS = 8
@@ -69,6 +69,13 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         files.delete(as_path(folder), True)
 
 
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write a large intermediate result compressed, release the shuffles behind it, and return the stored rows."""
+    with releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _file_system(spark: SparkSession, folder: str):
     as_path = spark._jvm.org.apache.hadoop.fs.Path
     return as_path, as_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
