@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from classwright.llm.arrays import GOLDEN, offsets_of, ranges
+from classwright.llm.arrays import GOLDEN, offsets_of, ranges, scramble
 from classwright.llm.words import Words
 
 SHORTEST, LONGEST = 3, 6
@@ -34,7 +34,10 @@ class SubwordBags:
 
     @classmethod
     def of(cls, texts: pa.Array) -> SubwordBags:
-        """Hash the n-grams of every word: in lower case, without punctuation around it, with a mark at each end."""
+        """Hash the n-grams of every word, and the word itself as one more.
+
+        Words are taken in lower case, without the punctuation around them, and with a mark at each end.
+        """
         words = Words.of(texts, lower=True)
         distinct, places = words.distinct()
         spaced, _ = replace(words, flat=pc.ascii_trim(distinct, string.punctuation)).spaced()
@@ -43,7 +46,10 @@ class SubwordBags:
         spelling = np.cumsum(is_mark[:-1], dtype=np.int32) - 1
         room = np.flatnonzero(is_mark)[1:].take(spelling) - np.arange(len(spelling)) + 1
 
-        hashes, subwords, spelling_of = np.zeros(len(spelling), np.uint64), [], []
+        first = np.flatnonzero(is_mark[:-1])
+        whole = np.add.reduceat(scramble((room << 32 | letters[:-1]).view(np.uint64)), first)
+        longer = np.flatnonzero(room[first] > LONGEST)
+        hashes, subwords, spelling_of = np.zeros(len(spelling), np.uint64), [whole[longer]], [spelling[first[longer]]]
         letters = np.pad(letters, (0, LONGEST))
         for length in range(1, LONGEST + 1):
             hashes = (hashes + letters[length - 1 :][: len(hashes)]) * GOLDEN

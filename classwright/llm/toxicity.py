@@ -29,10 +29,11 @@ from classwright.session import materialize
 
 THRESHOLD = 0.5
 
-# The G statistic that an n-gram needs to get a vector. Chance alone exceeds it once in 130,000 n-grams.
-_MIN_EVIDENCE = 20.0
-# A telling n-gram is about a thousandth of a bag. Training magnifies the averages so that weights stay near 1.
-_GAIN = 1000.0
+# The G statistic that an n-gram needs to get a vector. Chance alone exceeds it once in 600 n-grams.
+_MIN_EVIDENCE = 10.0
+# A telling n-gram is under a thousandth of a bag, so its vector has to grow long. It is trained in units of this
+# length times the n-gram's log count ratio (Wang and Manning, 2012), which lets the most one-sided ones learn fastest.
+_UNIT = 400.0
 _SAMPLE_TASK_ROWS = 1000
 _SAMPLE_CHUNK_BYTES = 1 << 20
 
@@ -93,9 +94,10 @@ class SubwordLearner:
         if positives in (0, rows):
             bias = np.log([rows - positives + 1, positives + 0.5])
             return SubwordClassifier(np.zeros(0, np.uint64), np.zeros((0, 1)), np.zeros((1, 2)), bias)
-        vocabulary = self._telling_subwords(sample, rows, positives)
+        vocabulary, ratios = self._telling_subwords(sample, rows, positives)
         schema = "doc_id long, label int, subwords array<int>, shares array<float>"
-        return self._train(vocabulary, sample.mapInArrow(partial(_bags, vocabulary), schema).toArrow().sort_by("doc_id"))
+        bags = sample.mapInArrow(partial(_bags, vocabulary), schema).toArrow().sort_by("doc_id")
+        return self._train(vocabulary, _UNIT * np.abs(ratios), bags)
 
     def _sample(self, docs: DataFrame, labels: DataFrame, label: str, id_column: str, text: str) -> DataFrame:
         doc_id = column(id_column).cast("long").alias("doc_id")
@@ -108,8 +110,8 @@ class SubwordLearner:
         single = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
         return materialize(single.repartition(shard_count(2 * self.max_rows_per_label, _SAMPLE_TASK_ROWS), "doc_id"))
 
-    def _telling_subwords(self, sample: DataFrame, rows: int, positives: int) -> np.ndarray:
-        """Rank the n-grams by the likelihood-ratio test of their presence against the label (Dunning, 1993)."""
+    def _telling_subwords(self, sample: DataFrame, rows: int, positives: int) -> tuple[np.ndarray, np.ndarray]:
+        """Choose n-grams by a likelihood-ratio test (Dunning, 1993). Give their hashes and log count ratios."""
 
         def log_likelihood(hits: Column, trials: Column) -> Column:
             terms = (F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
@@ -119,11 +121,15 @@ class SubwordLearner:
         hits, texts = F.sum("positives"), F.sum("texts")
         apart = log_likelihood(hits, texts) + log_likelihood(positives - hits, rows - texts)
         evidence = 2 * (apart - log_likelihood(F.lit(positives), F.lit(rows)))
-        tested = presence.groupBy("subword").agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-        best = tested.orderBy(F.desc("evidence"), "subword").limit(self.max_subwords).collect()
-        return np.sort(np.array([row.subword for row in best], np.int64).view(np.uint64))
-
-    def _train(self, vocabulary: np.ndarray, bags: pa.Table) -> SubwordClassifier:
+        prior = positives / rows
+        ratio = F.log((hits + prior) / positives) - F.log((texts - hits + (1 - prior)) / (rows - positives))
+        tested = presence.groupBy("subword").agg(evidence.alias("evidence"), ratio.alias("ratio"))
+        telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "subword")
+        best = telling.limit(self.max_subwords).toArrow()
+        hashes = best["subword"].to_numpy().view(np.uint64)
+        return np.sort(hashes), best["ratio"].to_numpy()[np.argsort(hashes)]
+
+    def _train(self, vocabulary: np.ndarray, units: np.ndarray, bags: pa.Table) -> SubwordClassifier:
         """Minimise the cross-entropy over mini-batches, with gradients for the embeddings and the layer alike."""
         rng = np.random.default_rng(self.seed)
         lists = bags["subwords"].combine_chunks()
@@ -137,7 +143,8 @@ class SubwordLearner:
             batch = rng.integers(len(targets), size=self.batch_rows)
             lengths = offsets[batch + 1] - offsets[batch]
             entries, row = ranges(offsets[batch], lengths), np.repeat(np.arange(len(batch)), lengths)
-            subword, share = subwords.take(entries), _GAIN * shares.take(entries)
+            subword = subwords.take(entries)
+            share = shares.take(entries) * units.take(subword)
             logits = [np.bincount(row, share * own.take(subword), len(batch)) for own in (embeddings @ weights).T]
             errors = (_softmax(np.column_stack(logits) + bias) - targets[batch]) / len(batch)
             blame = np.column_stack([np.bincount(subword, share * own.take(row), len(vocabulary)) for own in errors.T])
@@ -148,7 +155,7 @@ class SubwordLearner:
             ]
 
         minimise([embeddings, weights, bias], gradients, self.steps, self.learning_rate)
-        return SubwordClassifier(vocabulary, _GAIN * embeddings, weights, bias)
+        return SubwordClassifier(vocabulary, units[:, None] * embeddings, weights, bias)
 
 
 def score_toxicity(
