@@ -5,19 +5,30 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# A comment, an element of raw text, a tag, or a declaration. Each may be cut off by the end of the page, so that
+# broken markup is read in linear time. The standard library's parser is slower, and raises on some of it.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>script|style|title|textarea)(?=[\s>])[^>]*+(?<!/)>.*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are already beyond the last code point, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Elements that end a run of text. Any other element is part of the text around it.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table
     tbody td tfoot th thead tr ul""".split()
 )
-# Elements whose content is code, media or a control, and not text of the page.
-_TEXTLESS_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+# Elements whose content is media or a control, and not text of the page.
+_TEXTLESS_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # The open elements that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -72,10 +83,18 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """List a page's blocks in order, with character references decoded and white space collapsed."""
-    parser = _BlockParser()
-    parser.feed(html or "")
-    parser.close()
-    return parser.blocks
+    page, html, position = _Page(), (html or "").removeprefix("\ufeff"), 0
+    for markup in _MARKUP.finditer(html):
+        page.add_text(html[position : markup.start()])
+        position = markup.end()
+        is_end, tag, attributes = markup.group("end", "tag", "attributes")
+        if is_end:
+            page.close(tag.lower())
+        elif tag:
+            page.open(tag.lower(), attributes)
+    page.add_text(html[position:])
+    page.end_block()
+    return page.blocks
 
 
 def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
@@ -129,11 +148,10 @@ class _Element:
     containers: tuple[int, ...]
 
 
-class _BlockParser(HTMLParser):
+class _Page:
     """Follows the open block elements, also where end tags are missing or stray."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Element(Ancestry("body", frozenset(), frozenset(), frozenset()), (0, 0, 0))]
         self._opened = 0
@@ -141,8 +159,8 @@ class _BlockParser(HTMLParser):
         self._parts: list[str] = []
         self._in_link, self._link_length = False, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _TEXTLESS_TAGS:
+    def open(self, tag: str, attributes: str) -> None:
+        if tag in _TEXTLESS_TAGS and not attributes.endswith("/"):
             self._textless.append(tag)
         elif self._textless:
             return
@@ -151,13 +169,13 @@ class _BlockParser(HTMLParser):
         elif tag == "br":
             self._parts.append(" ")
         elif tag in _BLOCK_TAGS:
-            self._end_block()
+            self.end_block()
             while (current := self._open[-1].ancestry.tag) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
                 self._open.pop()
             if tag not in ("html", "body", "hr"):
-                self._enter(tag, _cues(tag, attrs))
+                self._enter(tag, _cues(tag, attributes))
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if self._textless:
             if tag in self._textless:
                 while self._textless.pop() != tag:
@@ -165,20 +183,22 @@ class _BlockParser(HTMLParser):
         elif tag == "a":
             self._in_link = False
         elif tag in self._open[-1].ancestry.tags:
-            self._end_block()
+            self.end_block()
             while self._open.pop().ancestry.tag != tag:
                 continue
         elif tag == "p":
-            self._end_block()
+            self.end_block()
 
-    def handle_data(self, data: str) -> None:
-        if not self._textless:
-            self._parts.append(data)
-            self._link_length += len(data.strip()) if self._in_link else 0
+    def add_text(self, text: str) -> None:
+        if text and not self._textless:
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._link_length += len(self._parts[-1].strip()) if self._in_link else 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def end_block(self) -> None:
+        if text := " ".join("".join(self._parts).split()):
+            element = self._open[-1]
+            self.blocks.append(Block(text, min(self._link_length / len(text), 1), element.ancestry, element.containers))
+        self._parts, self._link_length = [], 0
 
     def _enter(self, tag: str, cues: frozenset[str]) -> None:
         parent, self._opened = self._open[-1], self._opened + 1
@@ -186,20 +206,15 @@ class _BlockParser(HTMLParser):
         ancestry = Ancestry(tag, above.tags | {tag}, above.cues | cues, cues or above.nearest_cues)
         self._open.append(_Element(ancestry, (self._opened, *parent.containers[:2])))
 
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            element = self._open[-1]
-            self.blocks.append(Block(text, min(self._link_length / len(text), 1), element.ancestry, element.containers))
-        self._parts, self._link_length = [], 0
-
 
-def _cues(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+def _cues(tag: str, attributes: str) -> frozenset[str]:
     cues = {_CUES.get(tag)}
-    for name, value in attributes:
-        if name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             cues.add("hidden")
         # The id of a heading repeats its text.
         elif name in ("class", "role") or (name == "id" and not tag[-1].isdigit()):
-            names = " ".join(part for part in (value or "").split() if not _QUALIFIED.search(part))
+            names = " ".join(part for part in value.strip("\"'").split() if not _QUALIFIED.search(part))
             cues.update(_CUES.get(word.lower()) for word in _NAME_WORD.findall(names))
     return frozenset(cues - {None})
