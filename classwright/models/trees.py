@@ -7,7 +7,9 @@ to 2k + 1, until it reaches a node without a feature. The trees are broadcast an
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
+import operator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 from types import SimpleNamespace
@@ -23,6 +25,7 @@ from classwright.functions.scalars import ColumnOrName, ratio_or_zero, sigmoid
 from classwright.operators.groups import attach
 from classwright.operators.ordered import number_rows
 from classwright.session import materialize
+from classwright.sources.folders import read_note, write_note
 
 NODE_SCHEMA = "model_name string, tree_no int, node_no int, feature string, threshold double, node_value double"
 
@@ -41,35 +44,51 @@ class TooManyNodes(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """One trained ensemble. Its nodes carry the model name :data:`FOREST` or :data:`BOOSTED`."""
+    """One trained ensemble, with its features' ``merits`` in training.
 
-    nodes: pa.Table
+    Its nodes carry the model name :data:`FOREST` or :data:`BOOSTED`. Those of a loaded model that are too many to
+    collect stay a stored table.
+    """
+
+    nodes: pa.Table | DataFrame
     names: tuple[str, ...]
-    merits: np.ndarray | None = None
+    merits: np.ndarray
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, names: Sequence[str]) -> TreeModel:
-        """Read the trees that :meth:`save` stored."""
-        return cls(_collect(spark.read.schema(NODE_SCHEMA).parquet(path), MAX_BROADCAST_NODES), tuple(names))
+    def load(cls, spark: SparkSession, path: str, names: Sequence[str] | None = None) -> TreeModel:
+        """Read a model that :meth:`save` stored, for features in the order of ``names`` or else that of training."""
+        merits, nodes = read_note(spark, path, "merits"), spark.read.schema(NODE_SCHEMA).parquet(path)
+        with suppress(TooManyNodes):
+            nodes = _collect(nodes, MAX_BROADCAST_NODES)
+        names = tuple(names or merits)
+        return cls(nodes, names, np.array([merits.get(name, 0.0) for name in names]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame(self.nodes).write.parquet(path)
+        self._frame(spark).write.parquet(path)
+        write_note(spark, path, "merits", dict(zip(self.names, self.merits.tolist(), strict=True)))
 
     def score(self, frame: DataFrame) -> DataFrame:
-        trees = Trees(frame.sparkSession, self.nodes, self.names)
-        total = trees.leaf_sums("features")[0]
-        return frame.withColumn("score", total / trees.tree_counts[0] if trees.models == [FOREST] else sigmoid(total))
-
-    def importances(self) -> dict[str, float] | None:
-        if self.merits is None:
-            return None
+        spark = frame.sparkSession
+        if isinstance(self.nodes, pa.Table) and len(self.nodes) <= MAX_BROADCAST_NODES:
+            portions = [Trees(spark, self.nodes, self.names)]
+        else:
+            portions = list(in_portions(self._frame(spark), self.names, MAX_BROADCAST_NODES))
+        total, trees = total_of_leaves(portions), sum(portion.tree_counts[0] for portion in portions)
+        return frame.withColumn("score", total / trees if portions[0].models == [FOREST] else sigmoid(total))
+
+    def importances(self) -> dict[str, float]:
         return dict(zip(self.names, (self.merits / (self.merits.sum() or 1)).tolist(), strict=True))
 
+    def _frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.nodes) if isinstance(self.nodes, pa.Table) else self.nodes
+
 
 class Trees:
     """Whole trees of one or more models, broadcast as flat arrays."""
 
     def __init__(self, spark: SparkSession, nodes: pa.Table, names: Sequence[str]):
+        if len(nodes) > MAX_BROADCAST_NODES:
+            raise TooManyNodes(f"more than {MAX_BROADCAST_NODES} nodes cannot be broadcast at once")
         arrays = _flatten(nodes.sort_by([(name, "ascending") for name in _NODE_KEY]), names)
         self.models = arrays.models
         self.tree_counts = np.bincount(arrays.tree_model).tolist()
@@ -120,6 +139,19 @@ class Trees:
         self._arrays.unpersist()
 
 
+def in_portions(nodes: DataFrame, names: Sequence[str], max_nodes: int = MAX_BROADCAST_NODES) -> Iterator[Trees]:
+    """Broadcast a table of nodes at once if it is small enough, and otherwise in portions of whole trees."""
+    try:
+        yield Trees.from_frame(nodes, names, max_nodes)
+    except TooManyNodes:
+        yield from _divided(nodes, names, max_nodes)
+
+
+def total_of_leaves(portions: Iterable[Trees]) -> Column:
+    """Sum the leaf values that ``features`` reach in all portions of one model. This also works on a stream."""
+    return reduce(operator.add, [portion.leaf_sums("features")[0] for portion in portions])
+
+
 def score_with_trees(
     frame: DataFrame,
     keep: Sequence[str],
@@ -141,8 +173,8 @@ def score_with_trees(
             "leaf_sum",
         )
 
-    sums, in_portions = _apply(nodes, names, max_nodes, leaf_sums)
-    if in_portions:
+    sums, is_divided = _apply(nodes, names, max_nodes, leaf_sums)
+    if is_divided:
         sums = sums.groupBy(*keep, "model_name").agg(F.sum("trees").alias("trees"), F.sum("leaf_sum").alias("leaf_sum"))
     mean = F.col("leaf_sum") / F.col("trees")
     score = F.when(F.col("model_name").isin(list(averaged)), mean).otherwise(sigmoid("leaf_sum"))
@@ -190,22 +222,24 @@ def _apply(
     nodes: DataFrame, names: Sequence[str], max_nodes: int, work: Callable[[Trees], DataFrame]
 ) -> tuple[DataFrame, bool]:
     """Run ``work`` with all trees at once if they can be broadcast, and otherwise with one portion after another."""
-    try:
+    with suppress(TooManyNodes):
         return work(Trees.from_frame(nodes, names, max_nodes)), False
-    except TooManyNodes:
-        sizes = nodes.groupBy("model_name", "tree_no").count()
-    trees, largest = sizes.agg(F.count("*"), F.max("count")).first()
-    per_portion = max(max_nodes // largest, 1)
-    numbered = nodes.join(number_rows(sizes.drop("count"), _NODE_KEY[:2], "tree"), _NODE_KEY[:2])
     results = []
-    for first in range(0, trees, per_portion):
-        own_nodes = numbered.where(F.col("tree").between(first, first + per_portion - 1))
-        portion = Trees.from_frame(own_nodes, names, max_nodes)
+    for portion in _divided(nodes, names, max_nodes):
         results.append(materialize(work(portion)))
         portion.release()
     return reduce(DataFrame.union, results), True
 
 
+def _divided(nodes: DataFrame, names: Sequence[str], max_nodes: int) -> Iterator[Trees]:
+    sizes = nodes.groupBy("model_name", "tree_no").count()
+    trees, largest = sizes.agg(F.count("*"), F.max("count")).first()
+    per_portion = max(max_nodes // largest, 1)
+    numbered = nodes.join(number_rows(sizes.drop("count"), _NODE_KEY[:2], "tree"), _NODE_KEY[:2])
+    for first in range(0, trees, per_portion):
+        yield Trees.from_frame(numbered.where(F.col("tree").between(first, first + per_portion - 1)), names, max_nodes)
+
+
 def _flatten(nodes: pa.Table, names: Sequence[str]) -> SimpleNamespace:
     """Link sorted nodes by position. A leaf leads to itself, so all rows can take the same number of steps."""
     node_no = nodes["node_no"].to_numpy()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def stacked(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Append tables to each other, each row with its table's name in a first ``column``."""
+    return reduce(DataFrame.union, [frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items()])
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """Name a working column so that it clashes with none of the frame's own, in any letter case."""
     taken = {column.lower() for column in frame.columns}
@@ -65,9 +71,18 @@ def salted_join(
     found right away in a sample of bounded size, which balances the work and has no bearing on the result. That
     reads the keys of ``frame`` twice more, so pass a frame that is stored or cheap.
     """
+    salt = unused_name(frame, "_salt")
+    dealt, copied = with_salt(frame, table, by, spread_by, salt)
+    return dealt.join(copied, [*by, salt], how).drop(salt)
+
+
+def with_salt(
+    frame: DataFrame, table: DataFrame, by: Sequence[str], spread_by: ColumnOrName, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a :func:`salted_join`, each with the added key column ``salt``."""
     partitions = min(shuffle_partitions(frame.sparkSession), _MAX_PARTITIONS)
     share = min(_SAMPLE_PER_PARTITION * partitions / max(frame.count(), 1), 1.0)
-    parts, salt = unused_name(frame, "_parts"), unused_name(frame, "_salt")
+    parts = unused_name(frame, "_parts")
     sampled = frame.select(*by).sample(share, seed=0).groupBy(*by)
     hot = sampled.agg(F.ceil(F.count("*") / _SAMPLE_PER_PART).cast("int").alias(parts)).where(F.col(parts) > 1)
     hot = F.broadcast(materialize(hot.coalesce(1)))
@@ -76,8 +91,7 @@ def salted_join(
         return side.join(hot, list(by), "left").withColumn(salt, choose(F.coalesce(parts, F.lit(1)))).drop(parts)
 
     dealt = salted(frame, lambda count: F.pmod(F.hash(spread_by), count))
-    copied = salted(table, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [*by, salt], how).drop(salt)
+    return dealt, salted(table, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
 
 
 def look_up(

@@ -1,10 +1,12 @@
-"""Folders on any file system that Spark can write to: numbered versions, and scratch space."""
+"""Folders on any file system that Spark can write to: numbered versions, scratch space and small notes."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +78,46 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_note(spark: SparkSession, folder: str, name: str, content: Any) -> None:
+    """Store a little JSON in a folder, under a name that Spark's table readers pass over."""
+    as_path, files = _file_system(spark, folder)
+    stream = files.create(as_path(folder, f"_{name}.json"), False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> Any:
+    """Read what :func:`write_note` stored."""
+    as_path, files = _file_system(spark, folder)
+    stream = files.open(as_path(folder, f"_{name}.json"))
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def subfolder_bytes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Give the name and stored size of each folder inside a folder."""
+    as_path, files = _file_system(spark, folder)
+    paths = [entry.getPath() for entry in files.listStatus(as_path(folder)) if entry.isDirectory()]
+    return {path.getName(): files.getContentSummary(path).getLength() for path in paths}
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system."""
+    as_path, files = _file_system(spark, path)
+    return files.makeQualified(as_path(path)).toString()
+
+
+def change_stamp(spark: SparkSession, path: str) -> str:
+    """Give a name that changes when a file, or the files of a folder, are replaced or added to."""
+    as_path, files = _file_system(spark, path)
+    summary, status = files.getContentSummary(as_path(path)), files.getFileStatus(as_path(path))
+    return f"{summary.getFileCount()}-{summary.getLength()}-{status.getModificationTime()}"
+
+
 def _file_system(spark: SparkSession, folder: str):
     as_path = spark._jvm.org.apache.hadoop.fs.Path
     return as_path, as_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
