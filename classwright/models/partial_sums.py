@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +53,17 @@ def add_up(
         start = collected["piece"][row].as_py() * _PIECE_BYTES // result.itemsize
         result[start : start + len(numbers)] += numbers
     return result
+
+
+def add_histograms(
+    blocks: RDD, count: Callable[[Iterable], Iterator[np.ndarray]], size: int, max_bytes: int = MAX_COLLECTED_BYTES
+) -> np.ndarray:
+    """Sum the one array of whole numbers, of ``size`` bytes, that ``count`` yields for each partition.
+
+    Whole numbers add up to the same in any order. If they are too many to collect, the executors merge them first.
+    """
+    histograms, tasks = blocks.mapPartitions(count), blocks.getNumPartitions()
+    at_once = max(max_bytes // size, 2)
+    if tasks <= at_once:
+        return sum(histograms.collect())
+    return histograms.treeReduce(np.add, depth=math.ceil(math.log(tasks, at_once)))

@@ -1,6 +1,7 @@
 """Linear and tree models: against direct solutions, on held-out rows, and after saving and loading."""
 
 import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -9,14 +10,17 @@ from pyspark.ml.classification import LinearSVC
 
 from classwright.datasets import applicants
 from classwright.datasets.saved_models import AVERAGED_MODELS, TREE_NODES
-from classwright.models import boosting, forest
+from classwright.models import base, boosting, forest, trees
 from classwright.models.base import TrainingRows
+from classwright.models.binned import Binning
 from classwright.models.boosting import Boosting
 from classwright.models.forest import Forest
 from classwright.models.linear import LinearModel, Logistic
 from classwright.models.mllib import MllibLearner, MllibModel
-from classwright.models.partial_sums import PIECE_SCHEMA, add_up, as_pieces
-from classwright.models.trees import TreeModel, Trees, score_with_trees, split_gains
+from classwright.models.packaged import PackagedClassifier
+from classwright.models.partial_sums import PIECE_SCHEMA, add_histograms, add_up, as_pieces
+from classwright.models.trees import TooManyNodes, TreeModel, Trees, score_with_trees, split_gains
+from classwright.operators.scaling import Scaling
 from classwright.plans import credit_training
 from classwright.plans.common_sql import APPLICATIONS
 from classwright.session import local_frame
@@ -97,6 +101,58 @@ def test_every_boosted_leaf_is_the_newton_step_after_all_earlier_trees(frame, ro
     np.testing.assert_allclose(to_pandas(model.score(frame), "id").score, sigmoid(margins))
 
 
+@pytest.mark.parametrize(("second_order", "penalty"), [(True, 1.0), (False, 0.0)])
+def test_every_boosted_split_is_the_best_for_the_current_residuals(monkeypatch, rows, second_order, penalty):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 10)
+    learner = Boosting(trees=12, depth=3, learning_rate=0.5, second_order=second_order, leaf_penalty=penalty)
+    nodes = learner.fit(rows).nodes.to_pandas()
+    edges = Binning.fit(rows, learner.bins).edges
+    cuts = (MATRIX.T[:, None] <= edges[:, :, None]).reshape(-1, len(MATRIX))
+
+    def gains(goes_left, here, p):
+        sides = np.array(np.broadcast_arrays(goes_left & here, ~goes_left & here, here))
+        weights = sides @ (p * (1 - p) if second_order else np.ones(len(p)))
+        merits = (sides @ (LABELS - p)) ** 2 / np.maximum(weights + penalty, 1e-9)
+        return (merits[0] + merits[1] - merits[2]) * (weights[:2].min(axis=0) >= 1)
+
+    p, margins = np.full(600, LABELS.mean()), np.zeros(600)
+    for _, tree in nodes.set_index("node_no").groupby("tree_no"):
+        reached = leaves_reached(tree)
+        for node, feature, threshold in tree[tree.index < 2**3][["feature", "threshold"]].itertuples():
+            here = np.any([reached >> up == node for up in range(4)], axis=0)
+            taken = 0 if feature is None else gains(MATRIX[:, NAMES.index(feature)] <= threshold, here, p)
+            assert taken == pytest.approx(max(gains(cuts, here, p).max(), 0), abs=1e-7)
+        margins += tree.node_value[reached].to_numpy()
+        p = sigmoid(margins)
+    assert nodes[nodes.node_no == 1].threshold.nunique() > 3
+
+
+def test_trees_use_all_rows_whatever_the_batches_and_the_tasks(spark, settings, monkeypatch):
+    features = "array(hash(id) / 1e9, double(id % 7), exp(hash(id, 1) / 3e8), 1e12 + id) AS features"
+    many = spark.range(60_000).selectExpr("id", "int(hash(id) / 1e9 + hash(id, 2) / 1e9 > id % 7 - 3) AS label", features)
+    exact = np.quantile(np.stack(to_pandas(many).features), np.arange(1, 257) / 256, axis=0, method="inverted_cdf")
+
+    def fitted(batch_rows, task_rows):
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+        monkeypatch.setattr(base, "_MAX_TASK_ROWS", task_rows)
+        laid_out = TrainingRows.of(many, "label", NAMES)
+        np.testing.assert_array_equal(laid_out.quantiles(), exact.T)
+        learners = Forest.single_tree(depth=5), Forest(trees=6, depth=4, features_per_split=2), Boosting(3, 3)
+        return laid_out.partitions, [learner.fit(laid_out).nodes for learner in learners]
+
+    (few_tasks, first), (many_tasks, second) = fitted(11_000, 10**6), fitted(1_700, 9_000)
+    assert few_tasks < many_tasks and first == second
+
+
+def test_a_tiny_memory_budget_gives_the_same_forest(monkeypatch, rows):
+    learner, sizes = Forest(trees=4, depth=4, features_per_split=2), []
+    roomy = learner.fit(rows)
+    monkeypatch.setattr(forest, "add_histograms", lambda *given: sizes.append(given[2]) or add_histograms(*given))
+    tight = replace(learner, histogram_bytes=1600).fit(rows)
+    assert tight.nodes == roomy.nodes and tight.importances() == pytest.approx(roomy.importances())
+    assert max(sizes) <= 1600 and len(sizes) > 10
+
+
 def test_a_forest_of_stumps_finds_the_best_cut_on_differing_samples(rows):
     nodes = Forest(trees=30, depth=1, features_per_split=4).fit(rows).nodes.to_pandas()
     roots = nodes[nodes.node_no == 1]
@@ -133,10 +189,14 @@ def test_trees_that_cannot_split_give_the_share_of_positives(spark, learner):
 )
 def test_a_saved_model_scores_as_before(spark, tmp_path, frame, rows, learner, kind):
     model = learner.fit(rows)
-    model.save(spark, str(tmp_path / "model"))
+    PackagedClassifier("mine", model, Scaling(NAMES, (0.0,) * 4, (2.0,) * 4)).save(spark, str(tmp_path / "model"))
     scores = to_pandas(model.score(frame), "id").score
     assert scores.equals(to_pandas(kind.load(spark, str(tmp_path / "model"), NAMES).score(frame), "id").score)
     assert area_under_curve(LABELS, scores) > 0.95
+    package = PackagedClassifier.load(spark, str(tmp_path / "model"))
+    unscaled = frame.selectExpr("id", "transform(features, value -> 2 * value) AS features")
+    assert package.name == "mine" and scores.equals(to_pandas(package.score(unscaled), "id").score)
+    assert package.model.importances() == model.importances()
     if shares := model.importances():
         assert max(shares, key=shares.get) == "strong" and shares["constant"] == 0
         assert sum(shares.values()) == pytest.approx(1)
@@ -174,6 +234,24 @@ def test_partial_sums_are_added_directly_or_on_the_executors(spark, max_bytes):
     np.testing.assert_array_equal(total, np.arange(70_000) * sum(range(70)))
 
 
+@pytest.mark.parametrize("max_bytes", [2**30, 240])
+def test_histograms_are_added_directly_or_on_the_executors(spark, max_bytes):
+    blocks = spark.sparkContext.parallelize(range(30), 12)
+    total = add_histograms(blocks, lambda own: [np.arange(10) * sum(own)], 80, max_bytes)
+    np.testing.assert_array_equal(total, np.arange(10) * sum(range(30)))
+
+
+def test_a_model_too_large_for_one_broadcast_is_scored_and_loaded_in_portions(spark, tmp_path, monkeypatch, frame, rows):
+    model = Forest(trees=6, depth=2).fit(rows)
+    scores = to_pandas(model.score(frame), "id").score
+    monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", 15)
+    with pytest.raises(TooManyNodes):
+        Trees(spark, model.nodes, NAMES)
+    model.save(spark, str(tmp_path / "model"))
+    for large in (model, TreeModel.load(spark, str(tmp_path / "model"))):
+        np.testing.assert_allclose(to_pandas(large.score(frame), "id").score, scores)
+
+
 def test_trees_too_many_to_broadcast_are_applied_in_portions(spark, awkward_dir):
     forms = applicants.trainable_applications(spark, awkward_dir).withColumnRenamed("creditworthy", "label")
     nodes, names = TREE_NODES.read(spark, awkward_dir), applicants.FEATURES
