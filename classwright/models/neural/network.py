@@ -65,6 +65,10 @@ class Network:
     specs: tuple[LayerSpec, ...]
     parameters: np.ndarray
 
+    def __post_init__(self) -> None:
+        if len(self.parameters) > MAX_PARAMETERS:
+            raise ValueError(f"a network must have 1 to {MAX_PARAMETERS} parameters, not {len(self.parameters)}")
+
     @classmethod
     def fresh(cls, architecture: Architecture, input_shape: Sequence[int], seed: int = DEFAULT_SEED) -> Network:
         """Draw starting weights for tensors of ``input_shape``."""

@@ -4,15 +4,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from classwright.functions.tensors import argmax
 from classwright.models.neural import architectures, network
+from classwright.models.neural.blocks import Blocks, unpack
 from classwright.models.neural.network import Network, Stack
 from classwright.models.neural.training import Training
 from classwright.models.neural.worker import Worker
 from classwright.operators import histories
-from classwright.plans.network_training import emotion_bilstm_train
+from classwright.plans import network_training
 from classwright.session import local_frame
 from tests.helpers import failing_at_first, to_pandas
 
@@ -78,9 +80,58 @@ def test_training_in_waves_learns_and_the_saved_network_agrees(spark, tmp_path,
     assert (test.prediction == test.label).mean() >= 0.9
 
 
-def test_the_recurrent_emotion_network_recognises_held_out_clips(spark, large_dir):
-    test = to_pandas(emotion_bilstm_train(spark, large_dir).where("split = 'test'"))
-    assert (test.prediction == test.label).mean() >= 0.8
+@pytest.mark.slow
+@pytest.mark.parametrize(
+    ("query", "label", "floor"),
+    [
+        (network_training.emotion_bilstm_train, "label", 0.8),
+        (network_training.emotion_cnn_train, "label", 0.8),
+        (network_training.digit_simple_cnn_train, "digit", 0.9),
+        (network_training.digit_deep_cnn_train, "digit", 0.9),
+    ],
+)
+def test_every_network_recognises_held_out_samples(spark, large_dir, query, label, floor):
+    test = to_pandas(query(spark, large_dir).where("split = 'test'"))
+    assert (test.prediction == test[label]).mean() >= floor
+
+
+def test_no_step_is_longer_than_the_logged_learning_rate_allows(samples):
+    """While a gradient keeps its sign and size, Adam moves a weight by the rate in every step, and never much further."""
+    settings = replace(QUICK, architecture=("flatten", ("softmax", 3)), learning_rate=1e-5, workers=4, batch_size=60)
+    moved = fit(settings, samples).network.parameters - Network.fresh(settings.architecture, SHAPE).parameters
+    assert np.abs(moved).max() == pytest.approx(4 * 1e-5, rel=0.02)
+
+
+@pytest.mark.parametrize("waves", [1, 3])
+def test_every_epoch_deals_all_rows_into_other_even_blocks(spark, waves):
+    rows = spark.range(100).selectExpr("xxhash64(id) AS ticket", "int(id) AS label", "array(float(id)) AS values")
+    blocks = Blocks.of(rows, 100, 3, waves)
+
+    def dealt(epoch):
+        stored = (wave.toArrow().to_batches() for wave in blocks.epoch(np.random.default_rng(epoch)))
+        return {frozenset(labels.tolist()) for batches in stored for _, labels, _ in unpack(batches, [1])}
+
+    first, second = dealt(1), dealt(2)
+    assert sorted(row for block in first for row in block) == list(range(100)) and not first & second
+    assert len(first) == 3 * waves and np.ptp([len(block) for block in first]) == 1
+
+
+def test_a_restart_on_other_cores_gives_the_same_history(monkeypatch, tmp_path, samples):
+    settings = replace(QUICK, workers=None, max_epochs=2)
+    unbroken = fit(settings, samples).history
+    for cores, pause_after in [(1, 1), (5, None)]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        resumed = fit(settings, samples, state_dir=str(tmp_path), pause_after=pause_after).history
+    assert resumed == unbroken
+
+
+def test_the_state_of_other_rows_or_settings_is_refused(tmp_path, samples):
+    fit(QUICK, samples, state_dir=str(tmp_path), pause_after=1)
+    changes = {"label": "1", "split": "'val'", "cells": "reverse(cells)", "id": "999"}
+    others = [samples.withColumn(name, F.expr(f"if(id = 0, {value}, {name})")) for name, value in changes.items()]
+    for settings, rows in [(replace(QUICK, learning_rate=0.02), samples), *((QUICK, other) for other in others)]:
+        with pytest.raises(ValueError, match="other settings or other rows"):
+            fit(settings, rows, state_dir=str(tmp_path))
 
 
 def test_a_pause_the_partitioning_and_the_test_rows_change_nothing(tmp_path, samples):
@@ -129,3 +180,5 @@ def test_a_network_too_large_for_a_task_is_not_collected(spark, tmp_path, monkey
     monkeypatch.setattr(network, "MAX_PARAMETERS", 10)
     with pytest.raises(ValueError, match="1 to 10 parameters"):
         Network.load(spark, str(tmp_path / "network"))
+    with pytest.raises(ValueError, match="1 to 10 parameters"):
+        Network.fresh(AVERAGING, SHAPE)
