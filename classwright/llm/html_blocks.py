@@ -203,7 +203,9 @@ class _Page:
     def _enter(self, tag: str, cues: frozenset[str]) -> None:
         parent, self._opened = self._open[-1], self._opened + 1
         above = parent.ancestry
-        ancestry = Ancestry(tag, above.tags | {tag}, above.cues | cues, cues or above.nearest_cues)
+        # Whatever holds the main element is a wrapper, however it is named. So is a form around an article.
+        inherited = frozenset() if tag == "main" else above.cues - {"form"} if tag == "article" else above.cues
+        ancestry = Ancestry(tag, above.tags | {tag}, inherited | cues, cues or above.nearest_cues)
         self._open.append(_Element(ancestry, (self._opened, *parent.containers[:2])))
 
 
