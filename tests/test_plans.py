@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classwright.datasets import logs
+from classwright.datasets.samples import IMAGES
 from classwright.operators import groups
 from classwright.plans import (
     class_evaluation,
@@ -18,7 +19,15 @@ from classwright.plans import (
     tensor_preparation,
     training_logs,
 )
-from tests.helpers import copy_tables, final_plan
+from tests.helpers import assert_same_rows, copy_tables, final_plan
+
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+}
 
 
 @pytest.mark.parametrize(
@@ -39,6 +48,7 @@ from tests.helpers import copy_tables, final_plan
         class_evaluation.confusion_matrix,
         class_evaluation.model_comparison,
         training_logs.early_stopping,
+        training_logs.reduce_lr_on_plateau,
         training_logs.best_val_accuracy,
     ],
 )
@@ -75,13 +85,27 @@ def test_an_application_with_a_third_of_the_predictions_is_split_among_tasks(spa
         F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 359).alias("application_id"),
         F.rand(1).alias("score"),
     ).write.parquet(str(tmp_path / "credit_predictions.parquet"))
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        }
-    )
+    settings(SKEW_AT_SMALL_SIZES)
     assert "skew=true" in final_plan(credit_evaluation.binary_metrics(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("query", [class_evaluation.align_predictions, class_evaluation.per_class_accuracy])
+def test_an_image_with_a_third_of_the_predictions_is_split_among_tasks(spark, settings, tmp_path, tiny_dir, query):
+    copy_tables(tiny_dir, tmp_path, "digit_images")
+    hot_image = IMAGES.labelled(spark, tiny_dir).first().image_id
+    spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("prediction_id"),
+        F.xxhash64("id").alias("model_id"),
+        F.when(F.col("id") % 3 == 0, hot_image).otherwise(F.col("id")).alias("image_id"),
+        F.array_repeat(F.lit(0.1).cast("float"), 10).alias("probabilities"),
+    ).write.parquet(str(tmp_path / "digit_predictions.parquet"))
+    settings(SKEW_AT_SMALL_SIZES)
+    assert "skew=true" in final_plan(query(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    frame = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 100, 7)) AS key", "1 AS _salt")
+    table = spark.range(60).selectExpr("id % 50 AS key", "id AS value")
+    salted = groups.salted_join(frame, table, ["key"], "id", how)
+    assert_same_rows(salted.toArrow(), frame.join(table, "key", how).toArrow())
