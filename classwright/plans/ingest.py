@@ -34,17 +34,19 @@ def applicant_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the applications and merge the valid lines into them: the latest line replaces or adds a whole form.
 
     The stored table, ``applicants``, tells for each form whether it was kept, updated or inserted. Running the job
-    again on the same ``output_dir`` changes no stored value.
+    again on the same ``output_dir`` changes no stored value, and writes only what the table lacks.
     """
     no_line = {"sent_at": F.lit(None).cast("timestamp"), "line_id": F.lit(None).cast("long")}
     originals = APPLICANTS.read(spark, data_dir).select(ID, F.lit("kept").alias("action"), *named(no_line), *FORM)
     folder = output_folder(spark, "applicant_upsert", output_dir)
     table = KeyedTable(spark, f"{folder}/applicants", originals.schema, [ID], LINE_RECENCY)
-    table.upsert(originals)
+    stored = table.read()
+    table.upsert(originals.join(stored, ID, "anti"))
 
     valid = APPLICANT_LINES.read(spark, data_dir).where(applicants.is_valid_line())
     known = applicants.applications(spark, data_dir).withColumn("action", F.lit("updated"))
-    table.upsert(applicants.latest_forms(valid).join(known, ID, "left").fillna("inserted", "action"))
+    unapplied = applicants.latest_forms(valid).join(stored, [ID, "line_id"], "anti")
+    table.upsert(unapplied.join(known, ID, "left").fillna("inserted", "action"))
     return table.read().drop("sent_at")
 
 

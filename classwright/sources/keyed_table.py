@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classwright.operators.selection import latest_rows
-from classwright.session import local_frame
-from classwright.sources.folders import Versions
+from classwright.session import local_frame, shuffle_partitions
+from classwright.sources.folders import Versions, read_note, subfolder_bytes, write_note
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# A folder, relative to the table's, that holds rows of one bucket, and its size in bytes.
+_Part = tuple[str, int]
+
+_MAX_BUCKETS = 1024
 
 
 class KeyedTable:
     """One row per non-null ``key``: of all rows ever upserted, the one that is greatest in ``recency``.
 
-    An upsert writes only the changed rows, and every ``snapshot_every``-th one folds them into a full snapshot.
+    Rows lie in buckets by the first column of their key. An upsert adds a part to just the buckets that it touches.
+    A bucket with more than ``max_parts`` merges its newest ones, and an older part joins in only once those amount
+    to half its size. So what is rewritten follows the volume of the changes, not the size of the table.
+
     Because ``recency`` picks the winner, upserts can be repeated or arrive in any order, and one that stops midway
     is never seen. Null is older than any value. Rows that agree in key and recency must be copies.
     """
@@ -31,51 +36,66 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         recency: Sequence[str] = (),
-        snapshot_every: int = 32,
+        max_parts: int = 16,
     ):
         self._spark = spark
+        self._folder = folder
         self._versions = Versions(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = key
         self._recency = recency
-        self._snapshot_every = snapshot_every
+        self._max_parts = max_parts
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Return the table as it is now; later upserts don't change the returned frame.
 
-        ``matching`` holds some of the key columns, and narrows the table to the rows that agree with one of its own.
+        ``matching`` holds the first column of the key, and narrows the table to its values. Only their buckets are
+        opened, and within those only the row groups between the least and the greatest of them.
         """
-        paths = self._live_paths()
-        changes, snapshot = self._scan(paths[:-1]), self._scan(paths[-1:])
+        buckets, first, in_range = self._buckets(), self._key[0], F.lit(True)
+        if matching is not None:
+            touched, low, high = matching.agg(F.collect_set(self._bucket(buckets)), F.min(first), F.max(first)).first()
+            buckets, in_range = [buckets[number] for number in touched], F.col(first).between(low, high)
+        newer = [part for parts in buckets for part in parts[1:]]
+        changes, oldest = self._scan(newer), self._scan(part for parts in buckets for part in parts[:1])
         if matching is not None:
-            changes, snapshot = (rows.join(matching, matching.columns, "semi") for rows in (changes, snapshot))
-        if len(paths) > 1:
-            # Only the keys that have changed since the snapshot are ranked again.
+            changes, oldest = (rows.where(in_range).join(matching, first, "semi") for rows in (changes, oldest))
+        if newer:
+            # Only the keys that have changed since the oldest part are ranked again.
             keys = changes.select(*self._key).distinct()
-            touched, untouched = (snapshot.join(keys, keys.columns, how) for how in ("semi", "anti"))
-            snapshot = untouched.unionByName(self._resolve(touched.unionByName(changes)))
-        return snapshot.select(*self._schema.names)
+            changed, unchanged = (oldest.join(keys, keys.columns, how) for how in ("semi", "anti"))
+            oldest = unchanged.unionByName(self._resolve(changed.unionByName(changes)))
+        return oldest.select(*self._schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows with new keys, and replace the stored rows for which there are more recent ones."""
         rows = rows.select(*[F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema])
-        paths = self._live_paths()
-        is_due = len(paths) >= self._snapshot_every
-        if is_due:
-            rows = rows.union(self._scan(paths))
-        with self._versions.new(_SNAPSHOT if is_due or not paths else _CHANGES) as path:
-            self._resolve(rows).write.parquet(path)
-
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for path in self._versions.newest_first():
-            paths.append(path)
-            if path.endswith(_SNAPSHOT):
-                break
-        return paths
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+        buckets = self._buckets()
+        with self._versions.new("upsert") as path:
+            self._add_parts(buckets, rows, f"{path}/changes")
+            merging = [part for parts in buckets if len(parts) > self._max_parts for part in _take_newest(parts)]
+            if merging:
+                self._add_parts(buckets, self._scan(merging), f"{path}/merged")
+            write_note(self._spark, path, "buckets", buckets)
+
+    def _buckets(self) -> list[list[_Part]]:
+        """List each bucket's live parts, oldest first. The first upsert fixes the number of buckets."""
+        if latest := self._versions.latest():
+            return read_note(self._spark, latest, "buckets")
+        return [[] for _ in range(min(shuffle_partitions(self._spark), _MAX_BUCKETS))]
+
+    def _bucket(self, buckets: Sequence) -> Column:
+        first = self._schema[self._key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(len(buckets)))
+
+    def _add_parts(self, buckets: list[list[_Part]], rows: DataFrame, path: str) -> None:
+        placed = self._resolve(rows).withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        placed.sortWithinPartitions("bucket", *self._key).write.partitionBy("bucket").parquet(path)
+        for name, size in subfolder_bytes(self._spark, path).items():
+            buckets[int(name.partition("=")[2])].append((f"{path.removeprefix(self._folder)}/{name}", size))
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+        if not (paths := [self._folder + path for path, _ in parts]):
             return local_frame(self._spark, [], self._schema.toDDL())
         # A semi join would add this filter by itself. Stated here, it lets the anti join share the same shuffle.
         has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in self._key)
@@ -83,3 +103,11 @@ class KeyedTable:
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self._key, self._recency) if self._recency else rows.distinct()
+
+
+def _take_newest(parts: list[_Part]) -> list[_Part]:
+    """Remove the two newest parts from the list, and older ones as long as they are not much larger."""
+    taken = [parts.pop(), parts.pop()]
+    while parts and parts[-1][1] <= 2 * sum(size for _, size in taken):
+        taken.append(parts.pop())
+    return taken

@@ -21,9 +21,11 @@ from classwright.datasets.applicants import (
 from classwright.datasets.logs import CREDIT_PREDICTIONS, credit_outcomes
 from classwright.datasets.saved_models import TREE_NODES
 from classwright.functions.scalars import category_of, is_finite, predicted_class, sigmoid, utc_day
-from classwright.models.trees import Trees
+from classwright.models.trees import in_portions, total_of_leaves
 from classwright.operators import binary
 from classwright.session import concurrently
+from classwright.sources.bucketed import bucketed_copy
+from classwright.sources.folders import change_stamp
 from classwright.sources.keyed_table import KeyedTable
 from classwright.sources.runs import output_folder
 from classwright.streaming.runner import append_to_table, first_arrivals, for_each_batch, keep_totals
@@ -55,8 +57,8 @@ def line_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
 
 def stream_credit_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the saved second-order boosted model's verdict on each new application to ``decisions``."""
-    trees = Trees.from_frame(TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting"), FEATURES)
-    score = F.when(F.col("is_complete"), sigmoid(trees.leaf_sums("features")[0]))
+    nodes = TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting")
+    score = F.when(F.col("is_complete"), sigmoid(total_of_leaves(in_portions(nodes, FEATURES))))
     forms = applicants.coded_forms(APPLICANTS.stream(spark, data_dir), applicants.is_complete().alias("is_complete"))
     scored = applicants.with_features(first_arrivals(forms, ID)).select(ID, score.alias("score"))
     decision = F.coalesce(category_of(predicted_class("score"), CLASS_NAMES), F.lit("incomplete"))
@@ -84,8 +86,13 @@ def stream_class_balance(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_binary_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the table ``daily_metrics`` at each credit model's outcome counts and rates for each UTC day."""
-    key, outcomes = ["model_id", "day"], credit_outcomes(spark, data_dir)
+    """Keep the table ``daily_metrics`` at each credit model's outcome counts and rates for each UTC day.
+
+    The applications' ``outcomes`` are stored once, in buckets of their ids, so a batch shuffles only its own rows.
+    """
+    key, folder = ["model_id", "day"], output_folder(spark, "stream_binary_metrics", output_dir)
+    stamp = change_stamp(spark, APPLICANTS.path(data_dir))
+    outcomes = bucketed_copy(credit_outcomes(spark, data_dir), ID, f"{folder}/outcomes", stamp)
 
     def count(arrivals: DataFrame) -> DataFrame:
         # Spark doesn't split skewed joins in streams, so an application's predictions are counted before the join.
@@ -95,5 +102,4 @@ def stream_binary_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     scores = CREDIT_PREDICTIONS.stream(spark, data_dir).where(is_finite("score"))
     verdict, day = predicted_class("score").alias("prediction"), utc_day("scored_at").alias("day")
     stream = first_arrivals(scores.select("prediction_id", "model_id", ID, verdict, day), "prediction_id")
-    folder = output_folder(spark, "stream_binary_metrics", output_dir)
     return keep_totals(stream, key, count, binary.with_rates, folder, "daily_metrics")

@@ -9,18 +9,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from classwright.session import local_frame, shared_folder, spread
+from classwright.sources.bucketed import bucketed_copy
 from classwright.sources.csv import read_csv, write_csv
 from classwright.sources.folders import Versions, scratch_folder
 from classwright.sources.keyed_table import KeyedTable
 from classwright.sources.runs import latest_run, new_run
 from classwright.sources.tables import SchemaMismatch, Table
 from tests.awkward_tables import ODD_TEXT
+from tests.helpers import final_plan
 
 ROWS = "k long, version long, payload string"
 
 
 def keyed_table(spark, folder):
-    return KeyedTable(spark, str(folder), ROWS, ["k"], ["version"], snapshot_every=3)
+    return KeyedTable(spark, str(folder), ROWS, ["k"], ["version"], max_parts=3)
 
 
 def test_csv_reads_back_what_was_written(spark, tmp_path):
@@ -63,7 +65,33 @@ def test_upserts_may_repeat_and_come_in_any_order(spark, tmp_path):
     table = keyed_table(spark, tmp_path)
     assert sorted(table.read().collect()) == [(1, 1, None), (2, 5, "new"), (3, 1, "c")]
     assert table.read(matching=local_frame(spark, [(2,)], "k long")).collect() == [(2, 5, "new")]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert len(table.read(matching=local_frame(spark, [(2,)], "k long")).inputFiles()) <= 3
+
+
+def test_small_upserts_neither_read_nor_rewrite_the_rest_of_the_table(spark, tmp_path):
+    table = keyed_table(spark, tmp_path)
+    table.upsert(spark.range(40_000).selectExpr("id AS k", "0 AS version", "md5(string(id)) AS payload"))
+    original = set(table.read().inputFiles())
+    for version in range(1, 8):
+        table.upsert(local_frame(spark, [(5, version, "changed")], ROWS))
+    added = set(table.read().inputFiles()) - original
+    assert original <= set(table.read().inputFiles()) and len(added) <= 2
+    assert len({file.parent.name for file in tmp_path.glob("0000000[2-8]-upsert/*/*/*.parquet")}) == 1
+
+    narrowed = table.read(matching=local_frame(spark, [(5,)], "k long"))
+    assert narrowed.collect() == [(5, 7, "changed")] and table.read().count() == 40_000
+    assert len(set(narrowed.inputFiles()) & original) == 1 < len(original)
+    assert table.read(matching=local_frame(spark, [], "k long")).count() == 0
+
+
+def test_a_bucketed_copy_is_written_once_and_joined_without_being_shuffled(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder, tables = str(tmp_path / "it's here"), spark.catalog.listTables()
+    for rows, stamp, expected in [(1000, "first", 1000), (0, "first", 1000), (500, "second", 500)]:
+        copy = bucketed_copy(spark.range(rows), "id", folder, stamp)
+        plan = final_plan(spark.range(0, 10, 1, 2).join(copy, "id"))
+        assert copy.count() == expected and plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert spark.catalog.listTables() == tables
 
 
 def test_an_upsert_that_stops_midway_is_never_seen(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Streams end in the same table whatever the arrival order, the batches and the crashes in between."""
 
+from functools import partial
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -44,6 +46,22 @@ def test_the_table_stays_current_through_a_crash(spark, monkeypatch, tmp_path, i
             assert_same_rows(stream(spark, str(inbox), output).toArrow(), run_sql(inbox, sql))
 
 
+def test_a_later_batch_of_scores_does_not_read_the_applications_again(spark, monkeypatch, tmp_path, inbox, awkward_dir):
+    copy_tables(awkward_dir, inbox, "applicants")
+    unreadable = credit_streams.credit_outcomes(spark, awkward_dir).where("assert_true(application_id IS NULL) IS NULL")
+    for piece, rows in enumerate(shuffled_pieces(awkward_dir, "credit_predictions", 2)):
+        deliver(inbox, "credit_predictions", piece, rows)
+        metrics = credit_streams.stream_binary_metrics(spark, str(inbox), str(tmp_path / "output"))
+        monkeypatch.setattr(credit_streams, "credit_outcomes", lambda *_: unreadable)
+    assert_same_rows(metrics.toArrow(), run_sql(inbox, credit_streams_sql.DAILY_OUTCOMES_AND_RATES))
+
+
+def test_a_streamed_model_may_need_several_broadcasts(spark, monkeypatch, awkward_dir):
+    monkeypatch.setattr(credit_streams, "in_portions", partial(credit_streams.in_portions, max_nodes=5000))
+    decisions = credit_streams.stream_credit_scoring(spark, awkward_dir)
+    assert_same_rows(decisions.toArrow(), run_sql(awkward_dir, credit_streams_sql.CREDIT_DECISIONS))
+
+
 def test_every_application_is_decided_once_also_if_a_batch_runs_twice(spark, tmp_path, inbox, awkward_dir):
     output = tmp_path / "output"
     for piece, rows in enumerate(shuffled_pieces(awkward_dir, "applicants", 3)):
