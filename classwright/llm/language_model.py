@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from classwright.llm.arrays import GOLDEN, ranges, run_starts, window_hashes
 from classwright.llm.log_bloom import LogBloom
-from classwright.llm.rows import column, shard_count, shard_of, text_bytes
-from classwright.llm.segments import SegmentedMap, answered, by_segment, read_locally
+from classwright.llm.rows import column, document_key, in_shards, shard_count, shard_of, text_bytes
+from classwright.llm.segments import Reader, SegmentedMap, answered, by_segment, read_locally
 from classwright.llm.words import Words, chunks
 from classwright.session import materialize, releasing_shuffles
 
+_RESULT_TYPE = "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
+_PACKED_COUNTS = pa.struct({"segment": pa.int64(), "is_word": pa.bool_(), "keys": pa.binary(), "counts": pa.binary()})
 _END = GOLDEN
 _COUNTING_CHUNK_BYTES = 8 << 20
 _KEYS_BEFORE_MERGING = 2_000_000
@@ -96,23 +98,25 @@ class NgramModel:
         Null and empty texts are one end token. Null ids and repeated rows are scored like any others, other columns
         are ignored, and an empty table gives an empty result.
         """
-        texts = docs.select(column(id_column).cast("long").alias("doc_id"), column(text).alias("text"))
-        shard = shard_of(shard_count(text_bytes(texts, "text"), shard_bytes), "doc_id", "text")
-        shards = texts.withColumn("shard", shard).groupBy("shard")
+        words, bloom = self._part("words", _read_counts), self._part("filter", self.settings.layout.read)
+        everywhere = bloom.broadcast(max_broadcast_bytes)
+        scorer = _Scorer(self.settings, self.segments, self.tokens + self.types + 1, everywhere)
 
-        def part(name: str, read) -> SegmentedMap:
-            return SegmentedMap(self.table.select("segment", F.col(name).alias("payload")), self.segments, read)
+        def score_shards(rows: DataFrame, count: int) -> DataFrame:
+            shards = rows.withColumn("shard", shard_of(count, "key")).groupBy("shard")
+            answers = words.answers(shards, partial(_distinct_ngrams, 1)).withColumn("is_exact", F.lit(True))
+            if everywhere is None:
+                probed = bloom.answers(shards, partial(_distinct_ngrams, self.settings.order))
+                answers = answers.union(probed.withColumn("is_exact", F.lit(False)))
+            schema = rows.select("key", F.lit(None).cast(_RESULT_TYPE).alias("result")).schema
+            return shards.cogroup(answers.groupBy("shard")).applyInArrow(partial(_Scorer.score, scorer), schema)
 
-        def asked(table: SegmentedMap, order: int, is_exact: bool) -> DataFrame:
-            return table.answers(shards, partial(_distinct_ngrams, order)).withColumn("is_exact", F.lit(is_exact))
+        key = document_key(column(id_column).cast("long"), column(text))
+        scored = in_shards(docs.select(key.alias("key"), column(text).alias("text")), shard_bytes, score_shards)
+        return scored.select(F.col("key.id").alias("doc_id"), "result.*")
 
-        bloom = part("filter", self.settings.layout.read)
-        answers, everywhere = asked(part("words", _read_counts), 1, True), bloom.broadcast(max_broadcast_bytes)
-        if everywhere is None:
-            answers = answers.union(asked(bloom, self.settings.order, False))
-        scorer = _Scorer(self.settings, self.segments, self.tokens + self.types + 1, everywhere)
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return shards.cogroup(answers.groupBy("shard")).applyInArrow(partial(_Scorer.score, scorer), schema)
+    def _part(self, name: str, read: Reader) -> SegmentedMap:
+        return SegmentedMap(self.table.select("segment", F.col(name).alias("payload")), self.segments, read)
 
 
 @dataclass(frozen=True)
@@ -140,15 +144,13 @@ class _Scorer:
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(np.where(position > 0, values, 0), np.flatnonzero(position == 0))
 
-        return pa.table(
-            {
-                "doc_id": docs["doc_id"],
-                "n_tokens": per_text(np.ones_like(position)),
-                "n_known": per_text(exact > 0),
-                "base_score": per_text(np.log10((exact + 1) / self.outcomes)),
-                "score": per_text(np.log10(np.minimum(probability, 1))),
-            }
-        )
+        result = {
+            "n_tokens": per_text(np.ones_like(position)),
+            "n_known": per_text(exact > 0),
+            "base_score": per_text(np.log10((exact + 1) / self.outcomes)),
+            "score": per_text(np.log10(np.minimum(probability, 1))),
+        }
+        return pa.table({"key": docs["key"], "result": pa.table(result).to_struct_array()})
 
     def _counts(self, ngrams: np.ndarray, answers: pa.Table) -> np.ndarray:
         layout = self.settings.layout
@@ -187,7 +189,7 @@ def _count(order: int, segments: int, batches: Iterator[pa.RecordBatch]) -> Iter
                 (segment, history == 0, keys[part].tobytes(), counts[part].tobytes())
                 for segment, part in by_segment(keys, segments)
             ]
-            yield pa.record_batch(list(zip(*rows, strict=True)), names=["segment", "is_word", "keys", "counts"])
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _PACKED_COUNTS))
 
 
 class _Tally:

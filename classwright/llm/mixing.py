@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classwright.functions.draws import DEFAULT_SEED, uniform
-from classwright.llm.rows import column, document_key, repeat_number, shard_count, shard_of
+from classwright.llm.rows import column, document_key, numbered_rows, repeat_number, shard_count, shard_of
 from classwright.llm.words import word_count
 from classwright.operators.groups import attach, unused_name
 from classwright.session import local_frame, materialize
@@ -58,8 +58,7 @@ class Mix:
 
     def plan(self, docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
         """Give each row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``."""
-        planned = self._planned(docs, id_column, source, text)
-        numbered = planned.withColumn("number", F.explode(F.sequence(F.lit(1), "rows")))
+        numbered = numbered_rows(self._planned(docs, id_column, source, text), "rows")
         copies = _own_copies(F.col("copies"), F.col("rows"), F.col("number")).alias("copies")
         return numbered.select(F.col("key.id").alias("doc_id"), "source", "size", "source_size", "target", "rate", copies)
 

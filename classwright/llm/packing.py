@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classwright.llm.arrays import offsets_of
-from classwright.llm.rows import shard_count, shard_of
+from classwright.llm.rows import numbered_rows, shard_count, shard_of
 from classwright.session import materialize
 
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -35,7 +35,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 32_
     described = pieces.withColumn("ids_crc32", F.crc32("ids")).groupBy(*_PIECE_COLUMNS)
     described = materialize(described.agg(F.count("*").alias("rows")))
     shards = shard_count(described.agg(F.sum("rows")).first()[0] or 0, shard_pieces)
-    single = described.withColumn("number", F.explode(F.sequence(F.lit(1), "rows")))
+    single = numbered_rows(described, "rows")
     dealt = single.select(*_PIECE_COLUMNS, shard_of(shards, *_PIECE_COLUMNS, "number").alias("shard"))
     schema = dealt.drop("shard").schema.add("sequence_id", "long").add("offset", "long")
 

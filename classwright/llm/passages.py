@@ -28,8 +28,8 @@ from classwright.session import materialize, releasing_shuffles
 from classwright.sources.folders import scratch_folder, store
 
 # ``length`` windows from the word ``start`` on. ``edition`` tells apart different texts that share an id.
-_RUN_SCHEMA = "doc_id long, edition int, start int, length int, digest long"
-_PASSAGE_KEY = ["first_doc_id", "first_start", "n_words"]
+_RUN_SCHEMA = "doc_id long, edition long, start int, length int, digest long"
+_PASSAGE_KEY = ["first_doc_id", "first_edition", "first_start", "n_words"]
 
 
 def recurring_passages(texts: DataFrame, window: int, shard: Column) -> DataFrame:
@@ -43,9 +43,9 @@ def recurring_passages(texts: DataFrame, window: int, shard: Column) -> DataFram
         stretches = texts.mapInArrow(partial(_stretches, window), f"{_RUN_SCHEMA}, anchor long")
         stretches = _with_earliest(stretches, "anchor", f"{folder}/stretches")
         is_later, is_equal = F.col("doc_id") > F.col("earliest.doc_id"), F.col("digest") == F.col("earliest.digest")
-        is_earliest = is_equal & ~is_later & (F.col("start") == F.col("earliest.start"))
+        is_earliest = F.struct("doc_id", "edition", "start", "digest") == F.col("earliest")
 
-        # The documents that passages come from or that need a closer look are set aside, and the rest is not read again.
+        # Only the documents that passages come from, or that need a closer look, are read again.
         unsettled = F.collect_set(F.when(F.col("varies"), F.struct("start", "length")))
         needed = stretches.where(is_earliest | ~is_equal).groupBy("doc_id", "edition").agg(unsettled.alias("unsettled"))
         involved = store(texts.join(needed, ["doc_id", "edition"]), f"{folder}/texts")
@@ -57,9 +57,9 @@ def recurring_passages(texts: DataFrame, window: int, shard: Column) -> DataFram
         repeated = store(repeated, f"{folder}/repeated")
 
         spans = F.collect_set(F.struct("first_start", "n_words")).alias("spans")
-        sources = involved.join(repeated.groupBy(F.col("first_doc_id").alias("doc_id")).agg(spans), "doc_id")
-        schema = "first_doc_id long, first_start int, n_words int, passage string"
-        passages = sources.select("doc_id", "text", "spans").mapInArrow(_cut, schema)
+        wanted = repeated.groupBy("first_doc_id", "first_edition").agg(spans).toDF("doc_id", "edition", "spans")
+        schema = "first_doc_id long, first_edition long, first_start int, n_words int, passage string"
+        passages = involved.drop("unsettled").join(wanted, ["doc_id", "edition"]).mapInArrow(_cut, schema)
         routed = salted_join(repeated, passages, _PASSAGE_KEY, "shard")
         with releasing_shuffles(spark):
             return materialize(routed.select("shard", "first_doc_id", "passage"))
@@ -71,7 +71,7 @@ def _with_earliest(runs: DataFrame, key: str, path: str) -> DataFrame:
         runs = store(runs, f"{folder}/runs")
         owners = runs.groupBy(key).agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
         shared = store(salted_join(runs, owners.where("is_shared"), [key], "doc_id", "left_semi"), f"{folder}/shared")
-        earliest, varies = F.min(F.struct("doc_id", "start", "digest")), F.min("digest") != F.max("digest")
+        earliest, varies = F.min(F.struct("doc_id", "edition", "start", "digest")), F.min("digest") != F.max("digest")
         summary = shared.groupBy(key).agg(earliest.alias("earliest"), varies.alias("varies"))
         return store(salted_join(shared, summary, [key], "doc_id"), path)
 
@@ -79,13 +79,13 @@ def _with_earliest(runs: DataFrame, key: str, path: str) -> DataFrame:
 def _joined(confirmed: DataFrame, window: int) -> DataFrame:
     """Join the runs that follow each other in both documents. A passage starts where no other run of it ends."""
     start = F.col("earliest.start")
-    alignment = F.col("earliest.doc_id").alias("first_doc_id"), F.col("start") - start
+    source = F.col("earliest.doc_id").alias("first_doc_id"), F.col("earliest.edition").alias("first_edition")
     starts, ends = F.collect_set(start), F.collect_set(start + F.col("length"))
-    aligned = confirmed.groupBy("doc_id", "edition", *alignment).agg(
-        F.sort_array(F.array_except(starts, ends)).alias("first_start"),
-        F.sort_array(F.array_except(ends, starts)).alias("end"),
+    aligned = confirmed.groupBy("doc_id", "edition", *source, F.col("start") - start).agg(
+        F.sort_array(F.array_except(starts, ends)).alias("starts"),
+        F.sort_array(F.array_except(ends, starts)).alias("ends"),
     )
-    passages = aligned.select("doc_id", "edition", "first_doc_id", F.inline(F.arrays_zip("first_start", "end")))
+    passages = aligned.select("*", F.inline(F.arrays_zip("starts", "ends")).alias("first_start", "end"))
     return passages.withColumn("n_words", F.col("end") - F.col("first_start") + (window - 1))
 
 
@@ -122,15 +122,13 @@ def _runs(
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the spans out of every text of their document that is long enough."""
     for chunk in chunks(batches):
         words, spans = Words.of(chunk["text"]), chunk["spans"]
         rows = spans.value_parent_indices().to_numpy()
         starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
-        inside = starts + lengths <= words.counts[rows]
-        rows, starts, lengths = rows[inside], starts[inside], lengths[inside]
         spaced, spaces = words.spaced()
         first = words.bounds[rows] + starts
-        passages = [spaced[left + 1 : right] for left, right in zip(spaces[first], spaces[first + lengths], strict=True)]
-        columns = chunk["doc_id"].take(rows), starts, lengths, pa.array(passages, pa.binary()).view(pa.string())
-        yield pa.record_batch(list(columns), names=[*_PASSAGE_KEY, "passage"])
+        edges = zip(spaces[first], spaces[first + lengths], strict=True)
+        passages = pa.array([spaced[left + 1 : right] for left, right in edges], pa.binary()).view(pa.string())
+        owners = chunk.select(["doc_id", "edition"]).take(rows).columns
+        yield pa.record_batch([*owners, starts, lengths, passages], names=[*_PASSAGE_KEY, "passage"])

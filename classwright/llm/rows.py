@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classwright.functions.scalars import ColumnOrName
+from classwright.operators.groups import look_up, salted_join
+from classwright.session import materialize
 
 # What a row costs in a task besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 32
+_NUMBERED_AT_ONCE = 1 << 16
 
 
 def column(name: str) -> Column:
@@ -29,9 +33,16 @@ def repeat_number(frame: DataFrame, key: str, text: str) -> Column:
     return F.row_number().over(Window.partitionBy(key).orderBy(others.cast("string")))
 
 
+def numbered_rows(counted: DataFrame, rows: str) -> DataFrame:
+    """Repeat each row as often as its column ``rows`` says, with a ``number`` from 1. No array grows with that."""
+    firsts = counted.withColumn("number", F.explode(F.sequence(F.lit(1), rows, F.lit(_NUMBERED_AT_ONCE))))
+    last = F.least(F.col("number") + (_NUMBERED_AT_ONCE - 1), rows)
+    return firsts.withColumn("number", F.explode(F.sequence("number", last)))
+
+
 def text_bytes(frame: DataFrame, text: ColumnOrName) -> int:
     """Measure how much a table's texts take in a task."""
-    return frame.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    return frame.agg(F.sum(_row_bytes(text))).first()[0] or 0
 
 
 def shard_count(total: int, per_shard: int) -> int:
@@ -42,3 +53,32 @@ def shard_count(total: int, per_shard: int) -> int:
 def shard_of(shards: int | Column, *key: ColumnOrName) -> Column:
     """Deal rows out by their content, so that a rerun or a retried task deals them alike."""
     return F.pmod(F.xxhash64(*key), F.lit(shards))
+
+
+def in_shards(texts: DataFrame, shard_bytes: int, work: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Run ``work`` on rows of a :func:`document_key` ``key`` and a ``text``, with a number of shards to deal them into.
+
+    ``work`` answers each row with its ``key``, a ``result`` that depends on nothing else of the row, and its other
+    columns. Rows that share a key would all fall into one shard. So a crowd of them that fills a shard by itself
+    is represented by one row, and the others get its result by a join.
+    """
+    sizes = materialize(texts.groupBy("key").agg(F.count("*").alias("rows"), F.sum(_row_bytes("text")).alias("bytes")))
+    is_crowd = (F.col("rows") > 1) & (F.col("bytes") > shard_bytes)
+    needed = F.when(is_crowd, F.col("bytes") / F.col("rows")).otherwise(F.col("bytes"))
+    total, has_crowds = sizes.agg(F.sum(needed), F.bool_or(is_crowd)).first()
+    shards = shard_count(total or 0, shard_bytes)
+    if not has_crowds:
+        return work(texts, shards)
+
+    def divided(rows: DataFrame) -> list[DataFrame]:
+        crowds, anywhere = sizes.where(is_crowd).select("key"), F.spark_partition_id()
+        return [look_up(rows, crowds, ["key"], anywhere, how) for how in ("left_anti", "left_semi")]
+
+    ordinary, crowded = divided(texts)
+    answered, representatives = divided(materialize(work(ordinary.union(crowded.dropDuplicates(["key"])), shards)))
+    others = salted_join(crowded.drop("text"), representatives.select("key", "result"), ["key"], F.spark_partition_id())
+    return answered.unionByName(others)
+
+
+def _row_bytes(text: ColumnOrName) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES

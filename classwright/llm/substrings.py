@@ -16,15 +16,15 @@ from itertools import batched
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from classwright.llm.passages import recurring_passages
-from classwright.llm.rows import column, shard_count, shard_of, text_bytes
+from classwright.llm.rows import column, document_key, in_shards, shard_of
 from classwright.llm.words import Words
 
-_RESULT_SCHEMA = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+_RESULT_TYPE = "struct<text: string, n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
@@ -56,26 +56,25 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window needs at least one word")
     others = {name: f"other_{place}" for place, name in enumerate(docs.columns) if name != text}
-    texts = docs.select(
-        column(id_column).cast("long").alias("doc_id"),
-        F.hash(column(text)).alias("edition"),
-        column(text).alias("text"),
-        *[column(name).alias(alias) for name, alias in others.items()],
-    )
-    shard = shard_of(shard_count(text_bytes(texts, "text"), shard_bytes), "doc_id", "edition")
-    passages = recurring_passages(texts.select("doc_id", "edition", "text").dropna(), window, shard)
-
-    schema = StructType([*StructType.fromDDL(_RESULT_SCHEMA), *[texts.schema[alias] for alias in others.values()]])
-    shards = texts.withColumn("shard", shard).groupBy("shard").cogroup(passages.groupBy("shard"))
-    edited = shards.applyInArrow(partial(_edit_shard, window, keep_layout), schema)
-    document = F.struct(*[F.col(others.get(name, "text")).alias(name) for name in docs.columns])
-    return edited.select(document.alias("document"), "n_words", "n_removed", "removed")
+    key = document_key(column(id_column).cast("long"), column(text)).alias("key")
+    texts = docs.select(key, column(text).alias("text"), *[column(name).alias(alias) for name, alias in others.items()])
+
+    def edit(rows: DataFrame, shards: int) -> DataFrame:
+        identified = rows.select(F.col("key.id").alias("doc_id"), F.col("key.digest").alias("edition"), "text")
+        passages = recurring_passages(identified.dropna(), window, shard_of(shards, "doc_id", "edition"))
+        dealt = rows.withColumn("shard", shard_of(shards, "key.id", "key.digest")).groupBy("shard")
+        schema = rows.withColumn("result", F.lit(None).cast(_RESULT_TYPE)).drop("text").schema
+        return dealt.cogroup(passages.groupBy("shard")).applyInArrow(partial(_edit_shard, window, keep_layout), schema)
+
+    document = F.struct(*[F.col(others.get(name, "result.text")).alias(name) for name in docs.columns])
+    edited = in_shards(texts, shard_bytes, edit)
+    return edited.select(document.alias("document"), "result.n_words", "result.n_removed", "result.removed")
 
 
 def _edit_shard(window: int, keep_layout: bool, docs: pa.Table, passages: pa.Table) -> pa.Table:
     texts = docs["text"].combine_chunks()
     words = Words.of(pa.concat_arrays([texts, passages["passage"].combine_chunks()]))
-    ids = docs["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+    ids = pc.struct_field(docs["key"], "id").fill_null(np.iinfo(np.int64).min).to_numpy()
     is_removed = _covered(words, ids, passages["first_doc_id"].to_numpy(), window)
     bounds = words.bounds[: len(texts) + 1]
     losses = np.diff(np.searchsorted(np.flatnonzero(is_removed), bounds))
@@ -97,7 +96,7 @@ def _edit_shard(window: int, keep_layout: bool, docs: pa.Table, passages: pa.Tab
         "n_removed": losses,
         "removed": pa.array(spans, _SPANS),
     }
-    return pa.table(columns | {name: docs[name] for name in docs.column_names if name.startswith("other_")})
+    return docs.drop(["text", "shard"]).append_column("result", pa.table(columns).to_struct_array())
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:

@@ -68,6 +68,12 @@ def test_a_passage_in_a_third_of_the_documents_and_a_third_of_copies(spark):
     assert edit(documents(spark, rows), shard_bytes=5000) == brute_force(rows, 50)
 
 
+def test_one_row_repeated_as_a_third_of_the_table_and_one_id_with_a_third_of_the_texts(spark):
+    rows = [(5, f"{prose(1, 60)} again")] * 80 + [(2, prose(number, 60)) for number in range(80)]
+    rows += [(10 + number, prose(number, 55) + " again" * (number % 2)) for number in range(80)]
+    assert edit(with_clashing_columns(documents(spark, rows)), shard_bytes=5000) == brute_force(rows, 50)
+
+
 def test_the_layout_and_other_columns_are_kept(spark):
     rows = [(1, " a b\tc \n"), (2, "x\n\ny a b c\nz  w a b c\n")]
     docs = with_clashing_columns(documents(spark, rows))
