@@ -22,6 +22,8 @@ from classwright.functions.scalars import ColumnOrName, number_array
 from classwright.operators.ranks import RankFinder
 
 TRAIN, VALIDATION, TEST = "train", "val", "test"
+# What a report shows for the rows that are in no part of a split.
+UNLABELLED = "unlabelled"
 
 # A number for each part and class.
 Sizes = dict[str, dict[Hashable, int]]
@@ -80,6 +82,22 @@ def stratified_split(
     return Split(frame.withColumn("split", _part_of(F.col(label), ticket, tickets, ends)), label, sizes)
 
 
+def stratified_folds(
+    frame: DataFrame, key: Sequence[str], label: str, folds: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add a ``fold`` from 1 to rows with a unique ``key``. Sizes differ by one at most, overall and in each class."""
+    ticket = random_bits("fold", *key, seed=seed)
+    tickets = RankFinder(frame, F.col(label), ticket)
+    ends, dealt = {fold: {} for fold in range(1, folds)}, 0
+    for value, size in sorted(tickets.sizes.items()):
+        # The classes are dealt out in turn, each starting at the fold where the one before it stopped.
+        sizes = [len(range((fold - dealt) % folds, size, folds)) for fold in range(folds - 1)]
+        for fold, end in enumerate(accumulate(sizes), start=1):
+            ends[fold][value] = end
+        dealt += size
+    return frame.withColumn("fold", _part_of(F.col(label), ticket, tickets, ends, last=folds))
+
+
 def grouped_split(
     frame: DataFrame, group: Sequence[ColumnOrName], holdouts: Mapping[str, float], seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -103,14 +121,14 @@ def _exactly(fraction: float) -> Fraction:
     return Fraction(str(fraction))
 
 
-def _part_of(label: Column, ticket: Column, tickets: RankFinder, ends: Sizes) -> Column:
+def _part_of(label: Column, ticket: Column, tickets: RankFinder, ends: Mapping, last: Hashable = TRAIN) -> Column:
     """Name the first part whose last ticket, found at the rank where the part ends, is not below the row's."""
     found = tickets.values_at((value, rank) for ranks in ends.values() for value, rank in ranks.items() if rank)
     parts = []
     for part, ranks in ends.items():
         last_tickets = {value: found[value, rank] for value, rank in ranks.items() if rank}
         parts.append(F.when(ticket <= _look_up(last_tickets, label), part))
-    return F.coalesce(*parts, F.lit(TRAIN))
+    return F.coalesce(*parts, F.lit(last))
 
 
 def _look_up(numbers: Mapping[Hashable, int], key: Column) -> Column:

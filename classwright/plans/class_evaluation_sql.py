@@ -43,6 +43,18 @@ def _per_model(predictions: str) -> str:
 )"""
 
 
+def _reports(predictions: str, label: str) -> str:
+    return f"""
+WITH classes AS {_per_class(predictions)}
+SELECT model_id, {label} AS label, "precision", recall, f1, support FROM classes
+UNION ALL SELECT model_id, 'accuracy', accuracy, accuracy, accuracy, n FROM {_per_model(predictions)}
+UNION ALL SELECT model_id, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
+    FROM classes GROUP BY model_id
+UNION ALL SELECT model_id, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
+    weighted_avg(f1, support), sum(support)::BIGINT FROM classes GROUP BY model_id
+"""
+
+
 MOST_PROBABLE_EMOTIONS = f"""
 SELECT prediction_id, model_id, clip_id,
     CASE WHEN is_intact THEN {_LEADER} END AS prediction,
@@ -72,15 +84,9 @@ SELECT model_id, label AS digit, count(*) AS n, count(*) FILTER (label = predict
 FROM {_DIGITS} GROUP BY model_id, label
 """
 
-EMOTION_REPORTS = f"""
-WITH classes AS {_per_class(_EMOTIONS)}
-SELECT model_id, {EMOTIONS}[class + 1] AS label, "precision", recall, f1, support FROM classes
-UNION ALL SELECT model_id, 'accuracy', accuracy, accuracy, accuracy, n FROM {_per_model(_EMOTIONS)}
-UNION ALL SELECT model_id, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
-    FROM classes GROUP BY model_id
-UNION ALL SELECT model_id, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
-    weighted_avg(f1, support), sum(support)::BIGINT FROM classes GROUP BY model_id
-"""
+EMOTION_REPORTS = _reports(_EMOTIONS, f"{EMOTIONS}[class + 1]")
+
+DIGIT_REPORTS = _reports(_DIGITS, "class::VARCHAR")
 
 FIRST_DIGIT_MISTAKES = f"""
 SELECT model_id, (row_number() OVER (PARTITION BY model_id ORDER BY image_id, prediction_id))::INT AS place,

@@ -72,19 +72,28 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CreditSets:
-    """Balanced training rows and untouched test rows, both standardised by the ``scaling`` of the training rows."""
+    """Balanced training rows and untouched test rows, both standardised by the ``scaling`` of the training rows.
 
+    ``rows`` are the applications as they came, each with its ``split``.
+    """
+
+    rows: DataFrame
     train: DataFrame
     test: DataFrame
     scaling: Scaling
 
     @classmethod
     def prepare(cls, spark: SparkSession, data_dir: str) -> CreditSets:
+        """Hold out a fifth of the trainable applications."""
         trainable = materialize(applicants.trainable_applications(spark, data_dir))
-        rows = splits.stratified_split(trainable, [ID], LABEL, CREDIT_HOLDOUTS).rows
+        return cls.of(splits.stratified_split(trainable, [ID], LABEL, CREDIT_HOLDOUTS).rows)
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> CreditSets:
+        """Balance and standardise applications that already have a ``split``."""
         train = materialize(_balance(rows.where(F.col("split") == TRAIN)))
         scaling = Scaling.fit(train, FEATURES)
-        return cls(scaling.apply(train), scaling.apply(rows.where(F.col("split") == TEST)), scaling)
+        return cls(rows, scaling.apply(train), scaling.apply(rows.where(F.col("split") == TEST)), scaling)
 
 
 def credit_training_set_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

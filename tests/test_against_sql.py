@@ -65,6 +65,7 @@ SQL_OF_QUERY = {
     class_evaluation.confusion_matrix: class_evaluation_sql.DIGIT_CONFUSIONS,
     class_evaluation.per_class_accuracy: class_evaluation_sql.ACCURACY_BY_DIGIT,
     class_evaluation.classification_report: class_evaluation_sql.EMOTION_REPORTS,
+    class_evaluation.digit_classification_report: class_evaluation_sql.DIGIT_REPORTS,
     class_evaluation.misclassified_samples: class_evaluation_sql.FIRST_DIGIT_MISTAKES,
     class_evaluation.emotion_evaluation_report: class_evaluation_sql.EMOTION_MODEL_METRICS,
     class_evaluation.digit_error_analysis: class_evaluation_sql.WINNERS_ACCURACY_BY_DIGIT,

@@ -14,7 +14,7 @@ from classwright.models.neural.network import Network, Stack
 from classwright.models.neural.training import Training
 from classwright.models.neural.worker import Worker
 from classwright.operators import histories
-from classwright.plans import network_training
+from classwright.plans.network_training import DIGIT_TASK, EMOTION_TASK, train_and_predict
 from classwright.session import local_frame
 from tests.helpers import failing_at_first, to_pandas
 
@@ -82,17 +82,19 @@ def test_training_in_waves_learns_and_the_saved_network_agrees(spark, tmp_path,
 
 @pytest.mark.slow
 @pytest.mark.parametrize(
-    ("query", "label", "floor"),
+    ("task", "name", "epochs", "floor"),
     [
-        (network_training.emotion_bilstm_train, "label", 0.8),
-        (network_training.emotion_cnn_train, "label", 0.8),
-        (network_training.digit_simple_cnn_train, "digit", 0.9),
-        (network_training.digit_deep_cnn_train, "digit", 0.9),
+        (EMOTION_TASK, "emotion_bilstm", 40, 0.8),
+        (EMOTION_TASK, "emotion_cnn", 7, 0.8),
+        (DIGIT_TASK, "simple_cnn", 3, 0.9),
+        (DIGIT_TASK, "deep_cnn", 5, 0.9),
     ],
 )
-def test_every_network_recognises_held_out_samples(spark, large_dir, query, label, floor):
-    test = to_pandas(query(spark, large_dir).where("split = 'test'"))
-    assert (test.prediction == test[label]).mean() >= floor
+def test_every_network_recognises_held_out_samples(spark, monkeypatch, large_dir, task, name, epochs, floor):
+    """The convolutional networks have to reach their floors within their first few epochs on all rows."""
+    monkeypatch.setitem(task.networks, name, replace(task.networks[name], max_epochs=epochs))
+    test = to_pandas(train_and_predict(spark, large_dir, None, task, name).where("split = 'test'"))
+    assert (test.prediction == test[task.label]).mean() >= floor
 
 
 def test_no_step_is_longer_than_the_logged_learning_rate_allows(samples):

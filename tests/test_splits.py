@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from classwright.operators.ranks import MAX_CLASSES
-from classwright.operators.splits import allocate, grouped_split, stratified_split
+from classwright.operators.splits import allocate, grouped_split, stratified_folds, stratified_split
 from classwright.plans import sampling
 from classwright.plans.common_sql import APPLICATIONS, IMAGES
 from tests.helpers import final_plan, run_sql, to_pandas
@@ -101,3 +101,13 @@ def test_no_writer_is_in_two_parts(spark, request, tables):
     assert rows.groupby("writer_id").split.nunique().max() == 1
     for part, share in (("test", 0.15), ("val", 0.12 * 0.85)):
         assert abs((rows.split == part).sum() - share * len(rows)) <= rows.writer_id.value_counts().max()
+
+
+@pytest.mark.parametrize("sizes", [(13, 4, 103), (2, 1, 0)])
+def test_folds_differ_by_one_row_at_most_overall_and_in_each_class(spark, sizes):
+    rows = spark.range(sum(sizes)).selectExpr("id", f"int(id >= {sizes[0]}) + int(id >= {sum(sizes[:2])}) AS label")
+    dealt = sorted(stratified_folds(rows, ["id"], "label", 5).collect())
+    for labels in ({0}, {1}, {2}, {0, 1, 2}):
+        counts = [sum(row.fold == fold and row.label in labels for row in dealt) for fold in range(1, 6)]
+        assert max(counts) - min(counts) <= 1 and sum(counts) == sum(sizes[label] for label in labels)
+    assert sorted(stratified_folds(rows.repartition(3), ["id"], "label", 5).collect()) == dealt
