@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -46,9 +45,8 @@ class BlockLabeller:
         """
         own = column(id_column).alias("page_id"), column(url).alias("url"), column(html).alias("text")
         markup = pages.select(*own)
-        return markup.mapInArrow(partial(_extract, self), markup.schema).withColumn(
-            "n_chars", F.length("text").cast("long")
-        )
+        extracted = markup.mapInArrow(partial(_extract, self), markup.schema)
+        return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 @dataclass(frozen=True)
@@ -118,7 +116,7 @@ def _labels(blocks: list[Block], main_text: str) -> list[int]:
     """Find the blocks of the main text. Where a text also occurs elsewhere on the page, plain blocks claim it first."""
     unclaimed = Counter(" ".join(text.split()) for text in main_text.split(BLOCK_SEPARATOR))
     labels = [0] * len(blocks)
-    for place in np.lexsort([[block.link_share for block in blocks], [not block.ancestry.is_plain for block in blocks]]):
+    for place in sorted(range(len(blocks)), key=lambda at: (not blocks[at].ancestry.is_plain, blocks[at].link_share)):
         labels[place] = int(unclaimed[blocks[place].text] > 0)
         unclaimed[blocks[place].text] -= 1
     return labels

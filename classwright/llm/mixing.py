@@ -60,7 +60,8 @@ class Mix:
         """Give each row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``."""
         numbered = numbered_rows(self._planned(docs, id_column, source, text), "rows")
         copies = _own_copies(F.col("copies"), F.col("rows"), F.col("number")).alias("copies")
-        return numbered.select(F.col("key.id").alias("doc_id"), "source", "size", "source_size", "target", "rate", copies)
+        doc_id = F.col("key.id").alias("doc_id")
+        return numbered.select(doc_id, "source", "size", "source_size", "target", "rate", copies)
 
     def apply(
         self, docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text"
@@ -120,7 +121,8 @@ class Mix:
         scale = np.maximum(sizes / rows, 1) ** -self.size_power
         tilts[active] = np.log(targets[active] / sizes[active]) * scale[active]
         # The solution lies between these. From the upper one on, even a single word is taken to the limit.
-        low, high = np.log(targets.clip(1e-300) / sizes.clip(1)).clip(max=0), np.full(len(names), np.log(self.max_copies))
+        low = np.log(targets.clip(1e-300) / sizes.clip(1)).clip(max=0)
+        high = np.full(len(names), np.log(self.max_copies))
 
         words = F.col("rows") * F.col("size") * self._rate()
         curvature = F.when(self._rate() < self.max_copies, words * self._feature()).otherwise(0.0)
@@ -166,7 +168,8 @@ def round_together(wanted: np.ndarray, sizes: np.ndarray, draws: np.ndarray) ->
     places = np.flatnonzero(fractions * sizes > 0)
     owed = planned = float(fractions @ sizes)
     room = int(sizes[places].sum())
-    for place, size, fraction, draw in zip(places, *(v[places].tolist() for v in (sizes, fractions, draws)), strict=True):
+    undecided = (values[places].tolist() for values in (sizes, fractions, draws))
+    for place, size, fraction, draw in zip(places, *undecided, strict=True):
         chance = fraction + (owed - planned) / room
         room, planned = room - size, planned - fraction * size
         excess, shortfall = max(size - owed, 0), max(owed - room, 0)

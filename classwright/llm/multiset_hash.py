@@ -38,7 +38,7 @@ def fingerprint_documents(
 def fingerprint(text: ColumnOrName, lanes: int = LANES) -> Column:
     """Sum the vectors of all paragraphs, repeats included. A null or empty text gives zero in every lane."""
     lines = F.split(F.coalesce(text, F.lit("")), r"[\r\n]")
-    seeds = F.transform(F.array_remove(lines, ""), lambda paragraph: F.unhex(F.md5(paragraph)))
+    seeds = F.transform(F.array_remove(lines, ""), lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
 
     def add_vector(sums: Column, seed: Column) -> Column:
         return F.transform(sums, lambda lane, place: lane + F.shiftright(F.xxhash64(place, seed), 64 - _ENTRY_BITS))

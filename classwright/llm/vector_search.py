@@ -29,9 +29,10 @@ from classwright.session import materialize
 
 _NODE_SCHEMA = "shard long, dimensions int, node int, vector array<double>, vec_ids array<long>, edges array<int>"
 _SCORED_AT_ONCE = 128
+_ROUNDING = 1e-12
 
-# Given a shard's unit vectors, its edges and some unit queries, name the nodes to score for each query.
-Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Given a shard's unit vectors, its edges, some unit queries and how many nodes each needs, name those to score.
+Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -77,8 +78,8 @@ class VectorIndex:
         The score is the cosine of the original vectors in double precision. Ties go to the smaller id.
         """
 
-        def propose(units: np.ndarray, edges: np.ndarray, asked: np.ndarray) -> np.ndarray:
-            return beam_search(units.astype(np.float32), edges, asked.astype(np.float32), max(beam_width, k + 1))
+        def propose(units: np.ndarray, edges: np.ndarray, asked: np.ndarray, needed: int) -> np.ndarray:
+            return beam_search(units.astype(np.float32), edges, asked.astype(np.float32), max(beam_width, needed))
 
         return self._nearest(_usable(queries, id_column, vector), propose, k, block_rows)
 
@@ -87,13 +88,12 @@ class VectorIndex:
     ) -> DataFrame:
         """Answer like :meth:`search`, but by scoring every node. This is the yardstick for :func:`recall`."""
 
-        def propose(units: np.ndarray, _: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        def propose(units: np.ndarray, _: np.ndarray, asked: np.ndarray, needed: int) -> np.ndarray:
             cosines = asked @ units.T
-            # The query's own id may hold any number of nodes; the margin covers those of all but contrived tables.
-            keep = min(len(units), 4 * k + 64)
-            return np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
+            lowest = np.partition(cosines, -needed, axis=1)[:, [-needed]] - _ROUNDING
+            return np.where(cosines >= lowest, np.arange(len(units), dtype=np.int32), NO_NODE)
 
-        return self._nearest(_usable(queries, id_column, vector), propose, k, block_rows=1024)
+        return self._nearest(_usable(queries, id_column, vector), propose, k, block_rows=512)
 
     def _nearest(self, queries: DataFrame, propose: Proposer, k: int, block_rows: int) -> DataFrame:
         blocks, cell = shard_count(queries.count(), block_rows), ("shard", "block", "dimensions")
@@ -158,10 +158,11 @@ def _search(propose: Proposer, k: int, nodes: pa.Table, queries: pa.Table) -> pa
     vectors, asked, query_ids = _vectors(nodes), _vectors(queries), queries["vec_id"].to_numpy()
     norms, asked_norms = _norms(vectors), _norms(asked)
     edges = to_matrix(nodes["edges"], len(nodes["edges"][0]))
-    proposed = propose(vectors / norms[:, None], edges, asked / asked_norms[:, None])
     # Of the copies of a vector, only the smallest ids can be among the nearest. One of them may be the query's own.
     members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
     offsets, ids = members.offsets.to_numpy(), members.flatten().to_numpy()
+    needed = min((k + 1) * np.unique_counts(ids).counts.max(), len(vectors))
+    proposed = propose(vectors / norms[:, None], edges, asked / asked_norms[:, None], needed)
 
     for first in range(0, len(asked), _SCORED_AT_ONCE):
         query, slot = np.nonzero(proposed[first : first + _SCORED_AT_ONCE] != NO_NODE)

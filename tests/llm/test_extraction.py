@@ -89,7 +89,7 @@ def test_held_out_pages_give_exactly_their_articles(spark, small_dir, labeller):
 
     extracted = labeller.extract(PAGES.read(spark, small_dir).where("page_id % 2 = 1"))
     pages = [row for row in stored(small_dir, "pages", "page_id", "url", "html") if row[0] % 2]
-    assert sorted(extracted.collect()) == sorted((key, url, article(page), len(article(page))) for key, url, page in pages)
+    assert bag(extracted) == Counter((key, url, article(page), len(article(page))) for key, url, page in pages)
     assert "Exchange" not in final_plan(extracted)
 
 
@@ -107,7 +107,8 @@ def test_the_field_learns_whatever_the_labels_say(spark):
 
 def test_odd_rows_and_an_empty_table(spark, labeller):
     paragraphs = [f"{prose(number, 30)} 😀." for number in range(5000)]
-    texts = {None: "", "": "", "<script>x</script>": "", f"<article><p>{'<p>'.join(paragraphs)}": "\n\n".join(paragraphs)}
+    long_page = f"<article><p>{'<p>'.join(paragraphs)}"
+    texts = {None: "", "": "", "<script>x</script>": "", long_page: "\n\n".join(paragraphs)}
     rows = [(key, url, markup) for markup in texts for key, url in [(1, "u"), (1, "u"), (None, None)]]
     pages = with_clashing_columns(local_frame(spark, rows, PAGES.schema)).selectExpr("*", "1 AS text", "2 AS n_chars")
     assert bag(labeller.extract(pages)) == Counter((*row[:2], texts[row[2]], len(texts[row[2]])) for row in rows)

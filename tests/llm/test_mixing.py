@@ -23,12 +23,14 @@ def test_excess_is_shared_again_until_no_limit_is_exceeded():
 
 
 def test_weights_rotate_in_code_point_order_with_null_last():
-    assert queries.rotating_weights([None, "😀", "b", "\uffff", "B"]) == {"B": 1, "b": 2, "\uffff": 3, "😀": 1, None: 2}
+    weights = queries.rotating_weights([None, "😀", "b", "\uffff", "B"])
+    assert weights == {"B": 1, "b": 2, "\uffff": 3, "😀": 1, None: 2}
 
 
 def test_the_query_meets_every_target(spark, small_dir):
     mix = to_pandas(queries.source_mix(spark, small_dir), "doc_id")
-    assert mix["size"].tolist() == [len(words(text)) for _, text in sorted(stored(small_dir, "documents", "doc_id", "text"))]
+    texts = sorted(stored(small_dir, "documents", "doc_id", "text"))
+    assert mix["size"].tolist() == [len(words(text)) for _, text in texts]
     sources = mix.groupby("source").agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})
     weights = np.resize([1, 2, 3], len(sources))
     np.testing.assert_allclose(sources.target, weights / weights.sum() * mix["size"].sum())
@@ -59,7 +61,8 @@ def test_rounding_keeps_the_total_and_follows_the_rates():
 
 
 def test_order_and_partitioning_change_nothing(spark):
-    assert bag(Mix(WEIGHTS).plan(documents(spark, ROWS))) == bag(Mix(WEIGHTS).plan(documents(spark, ROWS[::-1]).repartition(7)))
+    shuffled = documents(spark, ROWS[::-1]).repartition(7)
+    assert bag(Mix(WEIGHTS).plan(documents(spark, ROWS))) == bag(Mix(WEIGHTS).plan(shuffled))
 
 
 def test_odd_rows_are_repeated_as_planned(spark):

@@ -17,7 +17,7 @@ from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_colu
 def plain_fingerprint(text):
     sums = [0] * 64
     for paragraph, count in Counter(filter(None, re.split("[\r\n]", text or ""))).items():
-        digest = hashlib.md5(paragraph.encode()).digest()
+        digest = hashlib.sha256(paragraph.encode()).digest()
         for lane in range(64):
             entry = xxhash.xxh64_digest(digest, xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42))[:2]
             sums[lane] += count * int.from_bytes(entry, signed=True)
@@ -43,7 +43,8 @@ def test_order_does_not_matter_but_repeats_and_content_do(spark):
 
 def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
     updated, extreme = subtract(add(of("a\nb\nc"), of("d\na")), of("b")), F.array(F.lit(2**31 - 1), F.lit(-(2**31)))
-    row = spark.range(1).select(updated, of("a\na\nc\nd"), add(extreme, extreme), subtract(extreme, F.reverse(extreme))).first()
+    wrapping = add(extreme, extreme), subtract(extreme, F.reverse(extreme))
+    row = spark.range(1).select(updated, of("a\na\nc\nd"), *wrapping).first()
     assert row[0] == row[1] and row[2:] == ([-2, 0], [-1, 1])
 
 

@@ -50,7 +50,7 @@ def cloud(seed, centres, size, flips):
     rng = np.random.default_rng(seed)
     values = np.repeat(rng.integers(2**64, size=centres, dtype=np.uint64), size)
     for _ in range(flips):
-        values ^= rng.integers(2, size=len(values), dtype=np.uint64) << 4 * rng.integers(16, size=len(values), dtype="u8")
+        values ^= rng.integers(2, size=len(values), dtype="u8") << 4 * rng.integers(16, size=len(values), dtype="u8")
     return np.unique(values)
 
 

@@ -84,6 +84,6 @@ def test_wildcard_rules_match_brute_force(spark, max_broadcast_bytes):
 
 
 def test_a_url_fetches_only_the_rules_of_its_rare_tokens(spark):
-    sites = spark.range(2000).select(F.format_string("s%d.example.com", "id").alias("host"), F.lit("/news/").alias("path"))
+    sites = spark.range(2000).selectExpr("concat('s', id, '.example.com') AS host", "'/news/' AS path")
     candidates = candidate_rules(sites, sites.withColumn("verdict", F.lit(BLOCK)))
     assert candidates.count() == candidates.where(F.col("rule").startswith(F.col("host"))).count() == 2000

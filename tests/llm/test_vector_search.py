@@ -71,8 +71,8 @@ def test_a_third_of_copies_and_a_tight_cluster_in_a_stored_index_of_many_shards(
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [3e300, 4e300]), (2, [-1e-300, 0.0]), (None, [1.0, 0.0])]
-    rows += [(3, [1.0] * 5000), (4, [2.0] * 5000), (5, [1.0]), *enumerate(unusable, start=10)]
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [3e300, 4e300]), (2, [-1e-300, 0.0])]
+    rows += [(None, [1.0, 0.0]), (3, [1.0] * 5000), (4, [2.0] * 5000), (5, [1.0]), *enumerate(unusable, start=10)]
     table = with_clashing_columns(local_frame(spark, rows, "vec_id long, embedding array<double>"))
     expected = [(0, 1, 1, 0.6), (0, 2, 2, -1.0), (1, 1, 0, 0.6), (1, 2, 2, 0.0), (2, 1, 1, 0.0), (2, 2, 0, -1.0)]
     expected = local_frame(spark, [*expected, (3, 1, 4, 1.0), (4, 1, 3, 1.0)], RESULT_SCHEMA)
