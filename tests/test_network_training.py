@@ -98,7 +98,7 @@ def test_every_network_recognises_held_out_samples(spark, monkeypatch, large_dir
 
 
 def test_no_step_is_longer_than_the_logged_learning_rate_allows(samples):
-    """While a gradient keeps its sign and size, Adam moves a weight by the rate in every step, and never much further."""
+    """While a gradient stays the same, Adam moves a weight by the rate in every step, and never much further."""
     settings = replace(QUICK, architecture=("flatten", ("softmax", 3)), learning_rate=1e-5, workers=4, batch_size=60)
     moved = fit(settings, samples).network.parameters - Network.fresh(settings.architecture, SHAPE).parameters
     assert np.abs(moved).max() == pytest.approx(4 * 1e-5, rel=0.02)

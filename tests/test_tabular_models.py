@@ -129,7 +129,8 @@ def test_every_boosted_split_is_the_best_for_the_current_residuals(monkeypatch,
 
 def test_trees_use_all_rows_whatever_the_batches_and_the_tasks(spark, settings, monkeypatch):
     features = "array(hash(id) / 1e9, double(id % 7), exp(hash(id, 1) / 3e8), 1e12 + id) AS features"
-    many = spark.range(60_000).selectExpr("id", "int(hash(id) / 1e9 + hash(id, 2) / 1e9 > id % 7 - 3) AS label", features)
+    label = "int(hash(id) / 1e9 + hash(id, 2) / 1e9 > id % 7 - 3) AS label"
+    many = spark.range(60_000).selectExpr("id", label, features)
     exact = np.quantile(np.stack(to_pandas(many).features), np.arange(1, 257) / 256, axis=0, method="inverted_cdf")
 
     def fitted(batch_rows, task_rows):
@@ -241,7 +242,7 @@ def test_histograms_are_added_directly_or_on_the_executors(spark, max_bytes):
     np.testing.assert_array_equal(total, np.arange(10) * sum(range(30)))
 
 
-def test_a_model_too_large_for_one_broadcast_is_scored_and_loaded_in_portions(spark, tmp_path, monkeypatch, frame, rows):
+def test_a_model_too_large_for_one_broadcast_is_used_in_portions(spark, tmp_path, monkeypatch, frame, rows):
     model = Forest(trees=6, depth=2).fit(rows)
     scores = to_pandas(model.score(frame), "id").score
     monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", 15)
