@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classwright.functions.scalars import ColumnOrName
-from classwright.session import materialize, shuffle_partitions
+from classwright.functions.scalars import ColumnOrName, number_literal
+from classwright.session import shuffle_partitions
 
 BROADCAST_ROWS = 10_000
 
 # Hot keys are found in a sample of this many rows per partition, and split into parts of a quarter of a partition.
 _SAMPLE_PER_PARTITION = 64
 _SAMPLE_PER_PART = 16
-_MAX_PARTITIONS = 100_000
+_MAX_PARTITIONS = 25_000
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -80,18 +82,20 @@ def with_salt(
     frame: DataFrame, table: DataFrame, by: Sequence[str], spread_by: ColumnOrName, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a :func:`salted_join`, each with the added key column ``salt``."""
+    key = F.xxhash64(*[F.col(name).cast(frame.schema[name].dataType.simpleString()) for name in by])
     partitions = min(shuffle_partitions(frame.sparkSession), _MAX_PARTITIONS)
     share = min(_SAMPLE_PER_PARTITION * partitions / max(frame.count(), 1), 1.0)
-    parts = unused_name(frame, "_parts")
-    sampled = frame.select(*by).sample(share, seed=0).groupBy(*by)
-    hot = sampled.agg(F.ceil(F.count("*") / _SAMPLE_PER_PART).cast("int").alias(parts)).where(F.col(parts) > 1)
-    hot = F.broadcast(materialize(hot.coalesce(1)))
-
-    def salted(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-        return side.join(hot, list(by), "left").withColumn(salt, choose(F.coalesce(parts, F.lit(1)))).drop(parts)
-
-    dealt = salted(frame, lambda count: F.pmod(F.hash(spread_by), count))
-    return dealt, salted(table, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    sampled = frame.select(key.alias("key")).sample(share, seed=0).groupBy("key").count()
+    keys_by_parts = defaultdict(list)
+    for value, count in sampled.where(F.col("count") > _SAMPLE_PER_PART).collect():
+        keys_by_parts[2 ** math.ceil(math.log2(count / _SAMPLE_PER_PART))].append(number_literal(value))
+    # A few tests of set membership, which cost far less than joining every row to the list of hot keys.
+    choices = [f"if(`{salt}` IN ({', '.join(keys)}), {parts}, NULL)" for parts, keys in keys_by_parts.items()]
+    parts = F.coalesce(*map(F.expr, choices), F.lit(1))
+    return (
+        frame.withColumn(salt, key).withColumn(salt, F.pmod(F.hash(spread_by), parts)),
+        table.withColumn(salt, key).withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
+    )
 
 
 def look_up(
