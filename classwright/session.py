@@ -35,13 +35,17 @@ _SESSION_SETTINGS = {
     ),
 }
 
+# Local sockets save some 30 ms for every Python task. A cluster's temporary folders may have too long a path for them.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 # Below this many stored bytes per core, a scan has too few splits to keep every core busy.
 _BYTES_PER_BUSY_CORE = 3 << 20
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` override the library's defaults."""
-    builder = SparkSession.builder.appName("classwright").config(map={**_SESSION_SETTINGS, **(settings or {})})
+    defaults = _SESSION_SETTINGS | (_LOCAL_SETTINGS if (master or "").startswith("local[") else {})
+    builder = SparkSession.builder.appName("classwright").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
