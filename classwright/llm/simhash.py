@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classwright.llm.arrays import ranges
 from classwright.llm.components import connected_components
@@ -52,7 +53,8 @@ def drop_near_duplicates(
     leaders = groups.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key)).distinct()
     keyed = docs.withColumn(key, document_key(column(id_column).cast("long"), column(text)))
     single = keyed.withColumn(number, repeat_number(keyed, key, text)).where(F.col(number) == 1)
-    return single.join(leaders, key, "left_semi").drop(key, number)
+    # Spark would move a semi join ahead of the window, and so shuffle the texts twice.
+    return single.join(leaders, key).drop(key, number)
 
 
 def fingerprints_of(words: Words, shingle: int) -> np.ndarray:
@@ -80,7 +82,7 @@ def _groups(docs: DataFrame, id_column: str, text: str, shingle: int, max_distan
         raise ValueError("a shingle needs at least one word")
     key = document_key(column(id_column).cast("long"), column(text))
     texts = docs.select(key.alias("key"), column(text).alias("text"))
-    schema = "key struct<id: long, digest: long>, fingerprint long"
+    schema = StructType([texts.schema["key"]]).add("fingerprint", "long")
     rows = materialize(texts.mapInArrow(partial(_fingerprint, shingle), schema))
 
     roots = connected_components(link_fingerprints(rows, max_distance)).withColumnRenamed("node", "fingerprint")
