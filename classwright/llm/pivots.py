@@ -39,9 +39,9 @@ def link_fingerprints(
     """Give edges that connect the same values of ``fingerprint`` as all links of up to ``max_distance`` bits do."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
-    references = np.random.default_rng(seed).integers(2**BITS, size=pivots, dtype=np.uint64)
+    chosen = np.random.default_rng(seed).integers(2**BITS, size=pivots, dtype=np.uint64)
     cells = _cells(materialize(fingerprints.select("fingerprint").distinct()), max_distance, cell_size)
-    search = partial(_link_cells, references, max_distance)
+    search = partial(_link_cells, chosen, max_distance)
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, EDGE_SCHEMA)
 
 
