@@ -97,7 +97,8 @@ def stream_binary_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     def count(arrivals: DataFrame) -> DataFrame:
         # Spark doesn't split skewed joins in streams, so an application's predictions are counted before the join.
         verdicts = arrivals.groupBy(ID, *key, "prediction").agg(F.count("*").alias("n"))
-        return binary.count_outcomes(verdicts.join(outcomes, ID), key, weight=F.col("n"))
+        # A batch has a bounded size. Hashing it lets the outcomes stream past without being sorted.
+        return binary.count_outcomes(verdicts.hint("shuffle_hash").join(outcomes, ID), key, weight=F.col("n"))
 
     scores = CREDIT_PREDICTIONS.stream(spark, data_dir).where(is_finite("score"))
     verdict, day = predicted_class("score").alias("prediction"), utc_day("scored_at").alias("day")

@@ -269,6 +269,7 @@ def test_a_broken_tree_is_refused(spark, tiny_dir):
         Trees.from_frame(nodes, NAMES)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     ("query", "floor"),
     [
@@ -294,6 +295,7 @@ def test_the_bureau_score_and_the_debt_ratio_matter_most(spark, small_dir):
     assert {"credit_score", "debt_to_income"} <= set(top.feature[:4])
 
 
+@pytest.mark.slow
 def test_the_bureau_score_gains_most_in_boosting(spark, tiny_dir):
     top = to_pandas(credit_training.boosted_top_features(spark, tiny_dir), "place")
     assert top.feature.nunique() == 15 and top.importance.is_monotonic_decreasing and top.importance.sum() <= 1
