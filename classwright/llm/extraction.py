@@ -56,7 +56,7 @@ class BlockLearner:
     max_pages: int = 1000
     max_page_bytes: int = 128 << 10
     steps: int = 120
-    penalty: float = 0.05
+    penalty: float = 0.3
     seed: int = DEFAULT_SEED
 
     def sample(self, pages: DataFrame, size: int) -> DataFrame:

@@ -57,6 +57,8 @@ _QUALIFIED = re.compile(r"(?:^|[-_])(?:has|with|no|is|category|tag)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_CONTAINERS = 7
+
 
 class Ancestry(NamedTuple):
     """A block's own element, the tags and cues of that and all its ancestors, and the cues of the nearest with any."""
@@ -71,9 +73,14 @@ class Ancestry(NamedTuple):
         """Whether nothing around the block marks it as boilerplate."""
         return self.cues <= {"content"}
 
+    @property
+    def may_be_title(self) -> bool:
+        """Whether this is a first-level heading, and not just the site's name in the page's header."""
+        return self.tag == "h1" and (self.is_plain or self.cues == {"content", "header"})
+
 
 class Block(NamedTuple):
-    """A run of text. ``containers`` are the numbers of its element and that element's parent and grandparent."""
+    """A run of text. ``containers`` are the numbers of its element and of that element's nearest ancestors."""
 
     text: str
     link_share: float
@@ -102,12 +109,12 @@ def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
     plain = [block for block in blocks if block.ancestry.is_plain]
     mass: Counter[int] = Counter()
     for block in plain:
-        for closeness, container in zip((1.0, 1.1, 0.6), block.containers, strict=True):
+        for closeness, container in zip((1.0, 1.1, 0.6), block.containers, strict=False):
             mass[container] += closeness * len(block.text) * (1 - block.link_share)
     densest = max(mass, key=mass.get, default=None)
     marker = next((tag for tag in ("article", "main") if any(tag in block.ancestry.tags for block in plain)), None)
     is_named = any(block.ancestry.cues for block in plain)
-    title = next((place for place, block in enumerate(blocks) if block.ancestry.tag == "h1"), 0)
+    title = max((place for place, block in enumerate(blocks) if block.ancestry.may_be_title), default=-1)
 
     def features(place: int, block: Block) -> tuple[str, ...]:
         text, ancestry = block.text, block.ancestry
@@ -118,13 +125,16 @@ def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
         # The text matters most where the markup says least, so each kind of page has its own weights for it.
         return (
             f"{page} inside={inside}",
-            f"{page} inside={inside} headline={ancestry.tag == 'h1'}",
+            f"{page} inside={inside} title={place == title}",
             f"{page} densest={densest in block.containers}",
+            f"{page} densest={densest in block.containers} tag={ancestry.tag}",
             f"{page} before_title={place < title}",
+            f"{page} with_title={blocks[title].containers[1] in block.containers if title >= 0 else None}",
             f"{page} length={min(len(text).bit_length(), 10)}",
             f"{page} links={round(3 * block.link_share)}",
             f"{page} sentence={text[-1] in '.!?'}",
             f"{page} copyright={'©' in text}",
+            f"alone={len(plain) == 1 and ancestry.is_plain}",
         )
 
     return [(block.ancestry, features(place, block)) for place, block in enumerate(blocks)]
@@ -153,7 +163,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element(Ancestry("body", frozenset(), frozenset(), frozenset()), (0, 0, 0))]
+        self._open = [_Element(Ancestry("body", frozenset(), frozenset(), frozenset()), (0,) * _CONTAINERS)]
         self._opened = 0
         self._textless: list[str] = []
         self._parts: list[str] = []
@@ -206,7 +216,7 @@ class _Page:
         # Whatever holds the main element is a wrapper, however it is named. So is a form around an article.
         inherited = frozenset() if tag == "main" else above.cues - {"form"} if tag == "article" else above.cues
         ancestry = Ancestry(tag, above.tags | {tag}, inherited | cues, cues or above.nearest_cues)
-        self._open.append(_Element(ancestry, (self._opened, *parent.containers[:2])))
+        self._open.append(_Element(ancestry, (self._opened, *parent.containers[:-1])))
 
 
 def _cues(tag: str, attributes: str) -> frozenset[str]:
