@@ -28,14 +28,17 @@ def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataF
     end at one node.
     """
     edges = materialize(edges)
+    size = edges.count()
     while True:
-        tasks = shard_count(edges.count(), task_edges)
-        edges = materialize(edges.repartition(tasks, "node").mapInArrow(_contract, EDGE_SCHEMA))
-        if _are_stars(edges):
+        dealt = edges.repartition(shard_count(size, task_edges), "node")
+        edges = materialize(dealt.mapInArrow(_contract, EDGE_SCHEMA))
+        leading = materialize(_leading_nodes(edges))
+        size, degree = leading.agg(F.sum("leads"), F.max("degree")).first()
+        # In a set of stars, a node that leads to a root lies on no other edge.
+        if not size or degree == 1:
             return edges
-        parents = materialize(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent")))
-        moved = look_up(edges, parents, ["root"], "node", "left")
-        edges = materialize(moved.select("node", F.coalesce("parent", "root").alias("root")))
+        moved = look_up(edges, leading.select(F.col("end").alias("root"), "parent"), ["root"], "node", "left")
+        edges = moved.select("node", F.coalesce("parent", "root").alias("root"))
 
 
 def merge_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -62,8 +65,9 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield star_edges(nodes, roots)
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Tell whether every node that leads to a root lies on no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("leads", "end"))
-    degrees = ends.groupBy("end").agg(F.max("leads").alias("leads"), F.count("*").alias("degree"))
-    return degrees.where("leads = 1 AND degree > 1").count() == 0
+def _leading_nodes(edges: DataFrame) -> DataFrame:
+    """Give each ``end`` that ``leads`` to smaller nodes, the smallest as its ``parent``, and its ``degree``."""
+    ends = edges.select("root", F.explode(F.array("node", "root")).alias("end"))
+    smaller = F.when(F.col("root") < F.col("end"), F.col("root"))
+    figures = F.count(smaller).alias("leads"), F.min(smaller).alias("parent"), F.count("*").alias("degree")
+    return ends.groupBy("end").agg(*figures).where("leads > 0")
