@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classwright.functions.draws import DEFAULT_SEED, uniform
-from classwright.llm.rows import column, document_key, numbered_rows, repeat_number, shard_count, shard_of
+from classwright.llm.rows import column, copy_rows, numbered_rows, row_key, shard_count, shard_of
 from classwright.llm.words import word_count
 from classwright.operators.groups import attach, unused_name
 from classwright.session import local_frame, materialize
@@ -44,9 +44,9 @@ class Mix:
     documents are lost or repeated. With 0 it is that of words, and all documents of a source have the same rate.
 
     A null source is a source of its own, and one without a weight has weight 0. Null and empty texts have size 0
-    and are kept once. Long texts count in full and are never cut. Rows that agree in id, source and text share
-    their copies out evenly, and null ids are ids like any other. The same rows give the same mix however they are
-    ordered or partitioned. An empty table gives an empty result.
+    and are kept once. Long texts count in full and are never cut. Rows that agree in every column share their
+    copies out evenly, however many they are, and null ids are ids like any other. The same rows give the same mix
+    however they are ordered or partitioned. An empty table gives an empty result.
     """
 
     weights: Weights | Callable[[Sequence[str | None]], Weights]
@@ -59,25 +59,21 @@ class Mix:
     def plan(self, docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
         """Give each row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``."""
         numbered = numbered_rows(self._planned(docs, id_column, source, text), "rows")
-        copies = _own_copies(F.col("copies"), F.col("rows"), F.col("number")).alias("copies")
+        copies = F.floor((F.col("copies") + F.col("rows") - F.col("number")) / F.col("rows")).cast("int")
         doc_id = F.col("key.id").alias("doc_id")
-        return numbered.select(doc_id, "source", "size", "source_size", "target", "rate", copies)
+        return numbered.select(doc_id, "source", "size", "source_size", "target", "rate", copies.alias("copies"))
 
     def apply(
         self, docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text"
     ) -> DataFrame:
         """Repeat each row, with all of its columns, as often as :meth:`plan` says."""
-        key, quota, number = (unused_name(docs, name) for name in ("_key", "_quota", "_number"))
-        planned = self._planned(docs, id_column, source, text).where("copies > 0")
-        quotas = planned.select(F.col("key").alias(key), F.struct("copies", "rows").alias(quota))
-        joined = docs.withColumn(key, _key(id_column, source, text)).join(quotas, key)
-        numbered = joined.withColumn(number, repeat_number(joined, key, text))
-        copies = _own_copies(F.col(quota)["copies"], F.col(quota)["rows"], F.col(number))
-        return numbered.withColumn(number, F.explode(F.array_repeat(F.lit(0), copies))).drop(key, quota, number)
+        key = unused_name(docs, "_key")
+        quotas = materialize(self._planned(docs, id_column, source, text).select("key", "copies"))
+        return copy_rows(docs.withColumn(key, row_key(docs, id_column)), key, quotas).drop(key)
 
     def _planned(self, docs: DataFrame, id_column: str, source: str, text: str) -> DataFrame:
         """Give one row per distinct document, with its number of ``rows`` and the ``copies`` of them all."""
-        key, name = _key(id_column, source, text).alias("key"), column(source).cast("string").alias("source")
+        key, name = row_key(docs, id_column).alias("key"), column(source).cast("string").alias("source")
         sized = docs.select(key, name, word_count(column(text)).alias("size"))
         documents = materialize(sized.groupBy("key", "source", "size").agg(F.count("*").alias("rows")))
         histogram = materialize(documents.groupBy("source", "size").agg(F.sum("rows").alias("rows")))
@@ -188,12 +184,3 @@ def _round_block(block: pa.Table) -> pa.Table:
 def _exact_sum(values: Column) -> Column:
     """Sum in fixed point, so that the order of the rows cannot change the last bits."""
     return F.sum(values.cast("decimal(38, 9)")).cast("double")
-
-
-def _key(id_column: str, source: str, text: str) -> Column:
-    return document_key(column(id_column), column(source), column(text))
-
-
-def _own_copies(copies: Column, rows: Column, number: Column) -> Column:
-    """Share a document's copies among its rows, which are numbered from 1."""
-    return F.floor((copies + rows - number) / rows).cast("int")

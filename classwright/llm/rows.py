@@ -7,14 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from classwright.functions.scalars import ColumnOrName
-from classwright.operators.groups import look_up, salted_join
-from classwright.session import materialize
+from classwright.operators.groups import look_up, salted_join, unused_name
+from classwright.session import materialize, shuffle_partitions
 
 # What a row costs in a task besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 32
 _NUMBERED_AT_ONCE = 1 << 16
+_COPIED_AT_ONCE = 1024
 
 
 def column(name: str) -> Column:
@@ -27,6 +29,36 @@ def document_key(id_column: ColumnOrName, *content: ColumnOrName) -> Column:
     return F.named_struct(F.lit("id"), id_column, F.lit("digest"), F.xxhash64(*content))
 
 
+def row_key(frame: DataFrame, id_column: str) -> Column:
+    """Give a :func:`document_key` that is equal only for rows that agree in every column, of whatever type."""
+    content = []
+    for field in frame.schema:
+        value = column(field.name)
+        # Hashing skips nulls and refuses maps. JSON keeps nested values apart, and their text form keeps microseconds.
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+        content += [value.isNull(), *([F.to_json(value), value.cast("string")] if is_nested else [value])]
+    return document_key(column(id_column), *content)
+
+
+def copy_rows(rows: DataFrame, key: str, quotas: DataFrame) -> DataFrame:
+    """Give one row of each ``key`` as often as the ``copies`` of a stored table of ``key`` and ``copies`` say.
+
+    Rows that share a key are reduced to one in every task before they are shuffled, and a large quota is cut into
+    portions that are dealt out again. So no task reads or writes a whole crowd.
+    """
+    quota, portion = unused_name(rows, "_quota"), unused_name(rows, "_portion")
+    quotas = quotas.select(F.col("key").alias(key), F.col("copies").alias(quota)).where(F.col(quota) > 0)
+    single, is_large = rows.dropDuplicates([key]), F.col(quota) > _COPIED_AT_ONCE
+    portions = single.join(quotas.where(~is_large), key)
+    if not quotas.where(is_large).isEmpty():
+        starts = F.sequence(F.lit(0), F.col(quota) - 1, F.lit(_COPIED_AT_ONCE))
+        crowds = single.join(quotas.where(is_large), key).withColumn(portion, F.explode(starts))
+        dealt = crowds.repartition(shuffle_partitions(rows.sparkSession), key, portion)
+        size = F.least(F.col(quota) - F.col(portion), F.lit(_COPIED_AT_ONCE))
+        portions = portions.union(dealt.withColumn(quota, size).drop(portion))
+    return portions.withColumn(quota, F.explode(F.array_repeat(F.lit(0), F.col(quota).cast("int")))).drop(quota)
+
+
 def repeat_number(frame: DataFrame, key: str, text: str) -> Column:
     """Number the rows that share a key from 1, in an order that their other columns decide."""
     others = F.struct(*[column(name) for name in frame.columns if name != text])

@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from classwright.llm import mixing, queries
 from classwright.llm.mixing import Mix, capped_shares, round_together
+from classwright.session import local_frame
 from tests.helpers import to_pandas
 from tests.llm.corpus import bag, documents, odd_rows, stored, with_clashing_columns, words
 
@@ -83,3 +85,25 @@ def test_an_empty_table_and_too_many_sources(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
     with pytest.raises(ValueError, match="2 sources at most"):
         Mix(WEIGHTS).plan(documents(spark, ROWS))
+
+
+def test_a_null_source_is_not_mistaken_for_a_null_text(spark):
+    rows = [(7, "web", None), (7, None, "web")]
+    assert bag(Mix({None: 1.0}).apply(documents(spark, rows)), "doc_id", "text", "source") == Counter(rows)
+
+
+def test_a_crowd_of_repeated_rows_is_shared_among_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    crowd = spark.range(30_000).selectExpr("cast(NULL AS long) AS doc_id", "'the same row' AS text", "'hot' AS source")
+    docs = crowd.union(spark.range(2000).selectExpr("id", "repeat('w ', 30)", "'up'"))
+    mixed = to_pandas(Mix({"hot": 2.0, "up": 1.0}).apply(docs).withColumn("task", F.spark_partition_id()))
+    assert mixed.source.value_counts().to_dict() == {"hot": 33_333, "up": 1667}
+    assert mixed.task.value_counts().max() < 33_333 / 3
+
+
+def test_rows_that_differ_only_in_other_columns_keep_their_values(spark):
+    others = [(None, ["a, b"]), ("null", ["a, b"]), (None, ["a", "b"]), (None, [None]), (None, ["null"]), (None, None)]
+    schema = "doc_id long, text string, source string, note string, tags array<string>"
+    docs = local_frame(spark, [(1, "one text", "web", *other) for other in others * 2], schema)
+    mixed = Mix({"web": 1.0}, share=3.0).apply(docs).select("note", "tags").collect()
+    assert Counter(str(tuple(row)) for row in mixed) == Counter(map(str, others * 6))
