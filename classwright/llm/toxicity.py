@@ -4,7 +4,9 @@ Character n-grams have embedding vectors. A text's vectors are averaged and go t
 layers are trained together. A misspelling that was never seen still shares most of its n-grams with the word.
 
 Insults are a small share of a toxic text, so a vector for every n-gram would mostly learn the topics of the
-sample. Spark therefore first finds the n-grams whose presence depends on the label. All others keep a zero vector.
+sample. Spark therefore first finds the n-grams that toxic texts use more than chance explains. All others keep a zero
+vector. In that test a repeat adds evidence, and a long text, which holds many rare n-grams by accident, counts no
+more than one of median length.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from classwright.functions.draws import DEFAULT_SEED, random_bits
 from classwright.functions.scalars import ColumnOrName
 from classwright.llm.adam import minimise
-from classwright.llm.arrays import offsets_of, ranges, run_starts
+from classwright.llm.arrays import offsets_of, ranges
 from classwright.llm.rows import column, shard_count
 from classwright.llm.subwords import SubwordBags
 from classwright.llm.words import chunks
@@ -29,8 +31,11 @@ from classwright.session import materialize
 
 THRESHOLD = 0.5
 
-# The G statistic that an n-gram needs to get a vector. Chance alone exceeds it once in 600 n-grams.
+# The G statistic that an n-gram needs to get a vector, and how many uses of it one text can add to that test.
 _MIN_EVIDENCE = 10.0
+_USES_PER_TEXT = 5
+# Weights of texts are multiples of one over this, so their sums are exact in any order.
+_WEIGHT_STEPS = 1024
 # A telling n-gram is under a thousandth of a bag, so its vector has to grow long. It is trained in units of this
 # length times the n-gram's log count ratio (Wang and Manning, 2012), which lets the most one-sided ones learn fastest.
 _UNIT = 400.0
@@ -94,7 +99,7 @@ class SubwordLearner:
         if positives in (0, rows):
             bias = np.log([rows - positives + 1, positives + 0.5])
             return SubwordClassifier(np.zeros(0, np.uint64), np.zeros((0, 1)), np.zeros((1, 2)), bias)
-        vocabulary, ratios = self._telling_subwords(sample, rows, positives)
+        vocabulary, ratios = self._telling_subwords(sample)
         schema = "doc_id long, label int, subwords array<int>, shares array<float>"
         bags = sample.mapInArrow(partial(_bags, vocabulary), schema).toArrow().sort_by("doc_id")
         return self._train(vocabulary, _UNIT * np.abs(ratios), bags)
@@ -110,20 +115,22 @@ class SubwordLearner:
         single = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
         return materialize(single.repartition(shard_count(2 * self.max_rows_per_label, _SAMPLE_TASK_ROWS), "doc_id"))
 
-    def _telling_subwords(self, sample: DataFrame, rows: int, positives: int) -> tuple[np.ndarray, np.ndarray]:
+    def _telling_subwords(self, sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Choose n-grams by a likelihood-ratio test (Dunning, 1993). Give their hashes and log count ratios."""
-
-        def log_likelihood(hits: Column, trials: Column) -> Column:
-            terms = (F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
-            return sum(terms)
-
-        presence = sample.mapInArrow(_presence, "subword long, texts long, positives long")
-        hits, texts = F.sum("positives"), F.sum("texts")
-        apart = log_likelihood(hits, texts) + log_likelihood(positives - hits, rows - texts)
-        evidence = 2 * (apart - log_likelihood(F.lit(positives), F.lit(rows)))
-        prior = positives / rows
-        ratio = F.log((hits + prior) / positives) - F.log((texts - hits + (1 - prior)) / (rows - positives))
-        tested = presence.groupBy("subword").agg(evidence.alias("evidence"), ratio.alias("ratio"))
+        length = F.length(F.coalesce("text", F.lit(""))) + 1
+        median = sample.agg(F.median(length)).first()[0]
+        weight = F.least(F.ceil(_WEIGHT_STEPS * median / length) / _WEIGHT_STEPS, F.lit(1.0))
+        exposure = F.least(length, F.lit(median))
+        prior = sample.agg(F.sum(exposure * F.col("label")) / F.sum(exposure)).first()[0]
+        uses = sample.withColumn("weight", weight).mapInArrow(_uses, "subword long, toxic double, clean double")
+        toxic, clean = F.sum("toxic"), F.sum("clean")
+
+        def surprise(count: Column, share: float) -> Column:
+            return F.when(count > 0, count * F.log(count / (share * (toxic + clean)))).otherwise(0.0)
+
+        evidence = 2 * (surprise(toxic, prior) + surprise(clean, 1 - prior))
+        ratio = F.log1p(toxic / prior) - F.log1p(clean / (1 - prior))
+        tested = uses.groupBy("subword").agg(evidence.alias("evidence"), ratio.alias("ratio")).where("ratio > 0")
         telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "subword")
         best = telling.limit(self.max_subwords).toArrow()
         hashes = best["subword"].to_numpy().view(np.uint64)
@@ -180,16 +187,18 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the texts, and those of label 1, that hold each n-gram."""
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up how often the weighted texts of each label use each n-gram."""
     for chunk in chunks(batches, size=_SAMPLE_CHUNK_BYTES):
         bags = SubwordBags.of(chunk["text"])
         hashes, slots = np.unique(bags.subwords, return_inverse=True)
-        numbers, slots, _ = replace(bags, subwords=slots).entries()
-        pairs = np.sort(slots * len(chunk) + numbers)
-        slots, numbers = np.divmod(pairs[run_starts(pairs)], len(chunk))
-        positives = np.bincount(slots, chunk["label"].to_numpy().take(numbers)).astype(np.int64)
-        yield pa.record_batch({"subword": hashes.view(np.int64), "texts": np.bincount(slots), "positives": positives})
+        numbers, slots, counts = replace(bags, subwords=slots).entries()
+        pairs, places = np.unique(slots * len(chunk) + numbers, return_inverse=True)
+        slots, numbers = np.divmod(pairs, len(chunk))
+        uses = np.minimum(np.bincount(places, counts) * chunk["weight"].to_numpy().take(numbers), _USES_PER_TEXT)
+        labels = chunk["label"].to_numpy().take(numbers)
+        toxic, clean = (np.bincount(slots, uses * own).astype(float) for own in (labels, 1 - labels))
+        yield pa.record_batch({"subword": hashes.view(np.int64), "toxic": toxic, "clean": clean})
 
 
 def _bags(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
