@@ -12,7 +12,7 @@ from classwright.llm.components import EDGE_SCHEMA, connected_components
 from classwright.llm.simhash import drop_near_duplicates, near_duplicates
 from classwright.operators import groups
 from classwright.session import local_frame
-from tests.helpers import failing_at_first
+from tests.helpers import failing_at_first, final_plan
 from tests.llm.corpus import bag, documents, odd_rows, prose, stored, with_clashing_columns, words
 
 
@@ -69,6 +69,12 @@ def test_odd_rows_and_a_lost_task(spark, monkeypatch):
     assert bag(kept, "doc_id") == Counter((key,) for key in [1, 4, 5, 6, 7, 7, 8, 9, None, -(2**63)])
 
 
+def test_a_crowd_of_repeated_rows_is_thinned_before_its_texts_are_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [(None, "the same row")] * 600 + [(1, prose(1, 9))]))
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in final_plan(kept).splitlines())
+    assert bag(kept, "doc_id") == {(None,): 1, (1,): 1}
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
 
