@@ -3,7 +3,8 @@
 import random
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
+from os.path import commonprefix
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -69,3 +70,29 @@ def stored(data_dir, table, *columns):
 def bag(frame, *columns):
     """Give a frame's rows as a multiset."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def is_one_edit(left, right):
+    shorter, longer = sorted((left, right), key=len)
+    same = len(commonprefix([left, right]))
+    return left != right and longer[same + 1 :] == shorter[same + (len(left) == len(right)) :]
+
+
+def plain_spellings(counts):
+    """Relate counted words by comparing all that share their first or last two letters, as near words must."""
+    counts = {word: n for word, n in counts.items() if len(word or "") >= 5 and n >= 3}
+    alike = defaultdict(set)
+    for word in counts:
+        alike[word[:2], ""].add(word)
+        alike["", word[-2:]].add(word)
+    near, forms = {}, {}
+    for word, n in counts.items():
+        near[word] = [other for other in alike[word[:2], ""] | alike["", word[-2:]] if is_one_edit(word, other)]
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if counts.get(best, 0) >= 2 * n else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    rows = [(word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in forms.items()]
+    return Counter(rows)
