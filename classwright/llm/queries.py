@@ -9,6 +9,8 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classwright.llm.clustering import KMeans
+from classwright.llm.jaccard import jaccard_groups
 from classwright.llm.language_model import NgramLearner
 from classwright.llm.mixing import Mix, Weights
 from classwright.llm.packing import pack_pieces
@@ -30,6 +32,7 @@ URL_RULES = (
 )
 TOKENIZER = "word_bpe_49k.json"
 QUERY_EVERY = 50
+EMBEDDING_CLUSTERS = KMeans(clusters=16, dimensions=64, rounds=3, scale=64, seed=1)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorIndex.build(rows).search(rows.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the embeddings around 16 centroids, and report each one's cluster and how tight the clusters are."""
+    rows = EMBEDDINGS.read(spark, data_dir)
+    return EMBEDDING_CLUSTERS.fit(rows).describe(rows)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles, directly or through others."""
+    return jaccard_groups(_documents(spark, data_dir), shingle=3, threshold=0.9)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
     """Fit the toxicity classifier on the folder's labelled documents, except the fifth that is kept for testing."""
     labels = LABELS.read(spark, data_dir).where(~_in_fold(0, of=5))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from classwright.functions.scalars import ColumnOrName
+from classwright.llm.arrays import run_starts
 from classwright.operators.groups import look_up, salted_join, unused_name
 from classwright.session import materialize, shuffle_partitions
 
@@ -112,5 +115,21 @@ def in_shards(texts: DataFrame, shard_bytes: int, work: Callable[[DataFrame, int
     return answered.unionByName(others)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:
+    """Cut a task's rows, which are sorted by ``key``, into groups. Yield those that each batch completes."""
+    pieces: list[pa.RecordBatch] = []
+    for batch in batches:
+        complete = []
+        for first, end in pairwise([*run_starts(batch[key].to_numpy()), len(batch)]):
+            if pieces and (first or pieces[0][key][0] != batch[key][0]):
+                complete.append(pa.concat_batches(pieces))
+                pieces = []
+            pieces.append(batch.slice(first, end - first))
+        if complete:
+            yield complete
+    if pieces:
+        yield [pa.concat_batches(pieces)]
+
+
 def _row_bytes(text: ColumnOrName) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES
