@@ -9,8 +9,9 @@ from classwright.datasets import applicants
 from classwright.datasets.applicants import APPLICANTS, FEATURES, ID, LABEL
 from classwright.datasets.saved_models import AVERAGED_MODELS, TREE_NODES, saved_linear_model
 from classwright.functions.scalars import code_of, predicted_class, sigmoid
-from classwright.models.trees import score_with_trees, split_gains
+from classwright.models.trees import in_portions, score_with_trees, split_gains, total_of_leaves
 from classwright.operators import binary
+from classwright.operators.imputation import MedianFill
 from classwright.operators.selection import mark_best
 from classwright.plans.credit_training import CREDIT_MODELS
 from classwright.session import materialize, spread
@@ -35,6 +36,23 @@ def tree_batch_score(spark: SparkSession, data_dir: str, output_dir: str | None
         return run.store("scores", scores.withColumn("prediction", predicted_class("score")))
 
 
+def credit_impute_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every application, incomplete ones too, the verdict of the saved second-order boosted model.
+
+    A missing feature is replaced by its median over the labelled applications; ratios are not computed again. Writes
+    the ``scores``, and the ``fill_values``, which :meth:`MedianFill.from_frame` reads for later applications.
+    """
+    forms = applicants.with_features(applicants.coded_forms(APPLICANTS.read(spark, data_dir)).distinct())
+    rows = materialize(forms.select(ID, LABEL, "features"))
+    fill = MedianFill.fit(rows.where(applicants.is_labelled()), FEATURES)
+    nodes = TREE_NODES.read(spark, data_dir).where(F.col("model_name") == "newton_boosting")
+    score = sigmoid(total_of_leaves(in_portions(nodes, FEATURES))).alias("score")
+    scores = fill.apply(spread(rows, ID)).select(ID, "features", "imputed", score)
+    with new_run(spark, "credit_impute_and_score", output_dir) as run:
+        run.write(fill_values=fill.to_frame(spark))
+        return run.store("scores", scores.withColumn("prediction", predicted_class("score")))
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure on the trainable applications how much each feature's splits gain in each saved tree model."""
     return split_gains(_labelled_rows(spark, data_dir), TREE_NODES.read(spark, data_dir), FEATURES)

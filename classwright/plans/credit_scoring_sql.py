@@ -16,9 +16,11 @@ FROM {APPLICATIONS} LEFT JOIN (
 ) USING (application_id)
 """
 
-# Every node that every complete application passes.
-_VISITS = f"""(
-    WITH RECURSIVE cells AS MATERIALIZED {_CELLS},
+
+def _visits(cells: str) -> str:
+    """Every node that every application of the ``cells`` passes."""
+    return f"""(
+    WITH RECURSIVE cells AS MATERIALIZED {cells},
     visits AS (
         SELECT application_id, root.model_name, root.tree_no, 1 AS node_no
         FROM (
@@ -32,6 +34,27 @@ _VISITS = f"""(
     SELECT * FROM visits
 )"""
 
+
+_VISITS = _visits(_CELLS)
+
+SCORES_AFTER_IMPUTING = f"""
+WITH given AS (
+    SELECT application_id, is_labelled, generate_subscripts(features, 1) AS position,
+        unnest({FEATURE_NAMES}) AS feature, unnest([if(isfinite(x), x, NULL) FOR x IN features]) AS known
+    FROM {APPLICATIONS}
+), filled AS MATERIALIZED (
+    SELECT *, coalesce(known, median(known) FILTER (is_labelled) OVER (PARTITION BY feature), 0) AS x FROM given
+), scores AS (
+    SELECT application_id, 1 / (1 + exp(-sum(node_value))) AS score
+    FROM {_visits("(FROM filled)")} JOIN tree_nodes USING (model_name, tree_no, node_no)
+    WHERE feature IS NULL AND model_name = 'newton_boosting' GROUP BY application_id
+)
+SELECT application_id, list(x ORDER BY position) AS features,
+    coalesce(list(feature ORDER BY position) FILTER (known IS NULL), []) AS imputed,
+    score, (score > 0.5)::INT AS prediction
+FROM filled JOIN scores USING (application_id) GROUP BY application_id, score
+"""
+
 TREE_SCORES = f"""
 SELECT application_id, model_name,
     if(model_name IN ('decision_tree', 'random_forest'), avg(node_value), 1 / (1 + exp(-sum(node_value)))) AS score,

@@ -13,9 +13,12 @@ from classwright.functions.scalars import predicted_class
 from classwright.models.base import Learner, TrainingRows, top_features
 from classwright.models.boosting import Boosting
 from classwright.models.forest import Forest
+from classwright.models.kernel import SupportVectorMachine
 from classwright.models.linear import INTERCEPT, LinearModel, Logistic
-from classwright.operators.splits import TRAIN, stratified_split
-from classwright.plans.sampling import CREDIT_HOLDOUTS
+from classwright.models.packaged import PackagedClassifier
+from classwright.operators import binary
+from classwright.operators.splits import TEST, TRAIN, stratified_split
+from classwright.plans.sampling import CREDIT_HOLDOUTS, CreditSets
 from classwright.session import local_frame, materialize
 from classwright.sources.runs import new_run
 
@@ -63,6 +66,22 @@ def train_and_score(spark: SparkSession, data_dir: str, learner: Learner) -> Dat
     return model.score(rows).select(ID, LABEL, "split", "score", predicted_class("score").alias("prediction"))
 
 
+def support_vector_machine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train a kernel machine on the balanced, standardised training rows, and give every trainable one its margin.
+
+    ``test_roc_auc`` is the area under the curve of the held-out fifth. Writes the ``model`` and the ``margins``.
+    """
+    sets = CreditSets.prepare(spark, data_dir)
+    model = SupportVectorMachine().fit(TrainingRows.of(sets.train, LABEL, FEATURES))
+    with new_run(spark, "support_vector_machine", output_dir) as run:
+        PackagedClassifier("support_vector_machine", model, sets.scaling).save(spark, run.path("model"))
+        margins = sets.scaling.apply(sets.rows).select(ID, LABEL, "split", model.margin().alias("margin"))
+        margins = run.store("margins", margins.withColumn("prediction", predicted_class("margin", threshold=0)))
+    test = margins.where(F.col("split") == TEST).select(F.col(LABEL).alias("label"), F.col("margin").alias("score"))
+    area = binary.evaluate_scores(binary.tally_scores(test)).first().roc_auc
+    return margins.withColumn("test_roc_auc", F.lit(area).cast("double"))
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the weight and odds ratio of each standardised feature, fitted on all trainable applications."""
     rows, terms = _all_training_rows(spark, data_dir), []

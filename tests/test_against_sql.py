@@ -13,6 +13,8 @@ from classwright.plans import (
     credit_scoring_sql,
     ingest,
     ingest_sql,
+    precedents,
+    precedents_sql,
     profiles,
     profiles_sql,
     sampling,
@@ -55,6 +57,7 @@ SQL_OF_QUERY = {
     tensor_preparation.image_resize: tensor_preparation_sql.ENLARGED_IMAGES,
     tensor_preparation.image_normalize: tensor_preparation_sql.NORMALISED_IMAGES,
     sampling.minority_knn: sampling_sql.MINORITY_NEIGHBOURS,
+    precedents.nearest_decided_applications: precedents_sql.NEAREST_DECIDED,
     credit_evaluation.binary_metrics: credit_evaluation_sql.OUTCOMES_AND_RATES,
     credit_evaluation.roc_auc: credit_evaluation_sql.ROC_AREAS,
     credit_evaluation.roc_curve: credit_evaluation_sql.ROC_CURVES,
@@ -76,6 +79,7 @@ SQL_OF_QUERY = {
     training_logs.best_val_accuracy: training_logs_sql.BEST_VALIDATION_ACCURACIES,
     credit_scoring.linear_batch_score: credit_scoring_sql.LINEAR_SCORES,
     credit_scoring.tree_batch_score: credit_scoring_sql.TREE_SCORES,
+    credit_scoring.credit_impute_and_score: credit_scoring_sql.SCORES_AFTER_IMPUTING,
     credit_scoring.tree_feature_importance: credit_scoring_sql.SPLIT_GAINS,
     credit_scoring.saved_model_comparison: credit_scoring_sql.SAVED_MODEL_METRICS,
     credit_streams.stream_applicant_ingest: credit_streams_sql.CURRENT_FORMS,
