@@ -105,7 +105,8 @@ def _across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
 def _link(tiled: DataFrame, partitioning: Partitioning) -> DataFrame:
     rows = tiled.select("tile", "node", "root", "probes", "filed", "text")
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile")
-    return dealt.mapInArrow(partial(_link_tiles, partitioning), EDGE_SCHEMA)
+    # Edges are tiny beside the texts, and would be stored as thousands of nearly empty files.
+    return dealt.mapInArrow(partial(_link_tiles, partitioning), EDGE_SCHEMA).hint("rebalance", "node")
 
 
 def _link_tiles(partitioning: Partitioning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
