@@ -5,9 +5,11 @@ A word is a run of characters other than the space and the controls 9 to 13. A n
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from classwright.llm.arrays import offsets_of, run_starts
 # Working arrays take some 20 bytes per byte of text, so a task works through its texts in chunks of this size.
 CHUNK_BYTES = 2 << 20
 
+_WORD_START = re.compile(rb"\s\S")
+
 
 @dataclass(frozen=True)
 class Words:
@@ -69,20 +73,55 @@ class Words:
         return b" " + joined.as_buffer().to_pybytes() + b" ", spaces
 
 
+class Section(NamedTuple):
+    """Some ``words``, the number in its text of the ``first``, and whether the texts end here."""
+
+    words: Words
+    first: int
+    is_last: bool
+
+
 def chunks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``size`` bytes of text. No text is ever cut, and no slice is empty."""
+    """Cut batches into slices with about ``size`` bytes of text. No text is ever cut, and no slice is empty.
+
+    A text of more than :data:`CHUNK_BYTES` is a slice by itself, which :func:`sections` can then divide.
+    """
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())[:-1]
-        for first, end in pairwise([*run_starts(starts // size), len(batch)]):
+        lengths = pc.binary_length(batch[text]).fill_null(0).to_numpy()
+        long_texts = np.where(lengths > CHUNK_BYTES, np.arange(len(lengths)), -1)
+        for first, end in pairwise([*run_starts(offsets_of(lengths)[:-1] // size, long_texts), len(batch)]):
             yield batch.slice(first, end - first)
 
 
+def sections(texts: pa.Array, overlap: int = 0, lower: bool = False) -> Iterator[Section]:
+    """Yield the words of a chunk at once, or, if it is one long text, in sections of about :data:`CHUNK_BYTES`.
+
+    A section starts with the last ``overlap`` words of the one before and has at least one more. So every run of
+    ``overlap + 1`` words lies in exactly one section.
+    """
+    if len(texts) != 1 or not texts[0].is_valid:
+        yield Section(Words.of(texts, lower), 0, True)
+        return
+    raw, start, first, flat = texts[0].as_buffer(), 0, 0, pa.array([], pa.string())
+    while True:
+        cut = _WORD_START.search(raw, start + CHUNK_BYTES)
+        end = cut.start() if cut else raw.size
+        piece = pa.array([raw[start:end].to_pybytes()], pa.binary()).view(pa.string())
+        flat, start = pa.concat_arrays([flat, Words.of(piece, lower).flat]), end
+        if len(flat) > overlap or not cut:
+            yield Section(Words(flat, np.array([0, len(flat)])), first, not cut)
+            if not cut:
+                return
+            first, flat = first + len(flat) - overlap, flat[len(flat) - overlap :]
+
+
 def word_count(text: ColumnOrName) -> Column:
     """Count the words of a text, several times faster than a regular expression does."""
 
     @F.arrow_udf("long")
     def count_words(texts: pa.Array) -> pa.Array:
-        counts = [Words.of(chunk["text"]).counts for chunk in chunks([pa.record_batch({"text": texts})])]
+        pieces = chunks([pa.record_batch({"text": texts})])
+        counts = [sum(section.words.counts for section in sections(chunk["text"])) for chunk in pieces]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return count_words(text)

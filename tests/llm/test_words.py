@@ -1,12 +1,14 @@
 """The array helpers that tasks use, against plain Python."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from classwright.llm.arrays import window_hashes, window_minima
-from classwright.llm.words import Words, chunks, word_count
+from classwright.llm.words import Words, chunks, sections, word_count
 from tests.llm.corpus import documents, odd_rows, words
 
 TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x00\xa0aBÉ😀", max_size=12), max_size=6)
@@ -29,6 +31,18 @@ def test_chunks_keep_every_text_whole(texts, size):
     assert all(map(len, pieces)) and [text for piece in pieces for text in piece["text"].to_pylist()] == texts
 
 
+@given(st.text(" \n\x1caÉ", max_size=60), st.integers(0, 4), st.integers(1, 12))
+@settings(deadline=None, max_examples=300)
+def test_every_window_lies_in_exactly_one_section(text, overlap, size):
+    with patch("classwright.llm.words.CHUNK_BYTES", size):
+        found = list(sections(pa.array([text]), overlap))
+    assert [section.is_last for section in found] == [False] * (len(found) - 1) + [True]
+    assert all(own.flat.to_pylist() == words(text)[first : first + len(own.flat)] for own, first, _ in found)
+    starts = [first + step for own, first, _ in found for step in range(len(own.flat) - overlap)]
+    assert starts == list(range(len(words(text)) - overlap))
+    assert len(found) == 1 or all(len(section.words.flat) > overlap for section in found)
+
+
 @given(st.lists(st.sampled_from([3, 2**63 + 11, 2**64 - 5]), max_size=30), st.integers(1, 7))
 @settings(deadline=None)
 def test_windows_are_hashed_by_content_and_give_their_minima(values, width):
