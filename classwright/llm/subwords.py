@@ -1,87 +1,104 @@
-"""Texts as bags of character n-grams, for use inside tasks."""
+"""Texts as bags of hashed character n-grams, for use inside tasks and on bounded samples."""
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from classwright.llm.arrays import GOLDEN, offsets_of, ranges, scramble
+from classwright.llm.arrays import GOLDEN, scramble
 from classwright.llm.words import Words
 
 SHORTEST, LONGEST = 3, 6
 
-_SIEVE_BITS = 20
+_SPELLINGS_AT_ONCE = 1 << 15
+
+
+class _Portion(NamedTuple):
+    """The ``buckets`` of the n-grams of so many ``spellings``, and which of those each comes from."""
+
+    buckets: np.ndarray
+    spelling_of: np.ndarray
+    spellings: int
 
 
 @dataclass(frozen=True)
 class SubwordBags:
-    """The character n-grams of some texts. Each distinct word is taken apart only once.
+    """The character n-grams of some texts. Each distinct word, a *spelling*, is taken apart only once.
 
-    ``subwords`` lists the n-grams and ``spelling_of`` the distinct word that each comes from. ``places`` gives the
-    distinct word at every position of the texts, and ``sizes`` each text's number of n-grams.
+    Text ``text_numbers[i]`` uses the spelling ``places[i]`` ``uses[i]`` times, and has ``sizes`` n-grams in all.
     """
 
-    subwords: np.ndarray
-    spelling_of: np.ndarray
-    spellings: int
+    portions: list[_Portion]
     places: np.ndarray
     text_numbers: np.ndarray
+    uses: np.ndarray | int
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> SubwordBags:
-        """Hash the n-grams of every word, and the word itself as one more.
+    def of(cls, words: Words, bucket_bits: int) -> SubwordBags:
+        """Hash the n-grams of every word, and the word itself as one more, into ``2 ** bucket_bits`` buckets.
 
         Words are taken in lower case, without the punctuation around them, and with a mark at each end.
         """
-        words = Words.of(texts, lower=True)
         distinct, places = words.distinct()
-        spaced, _ = replace(words, flat=pc.ascii_trim(distinct, string.punctuation)).spaced()
-        letters = np.frombuffer(spaced.decode(errors="replace").lower().encode("utf-32-le"), "<u4")
-        is_mark = letters == ord(" ")
-        spelling = np.cumsum(is_mark[:-1], dtype=np.int32) - 1
-        room = np.flatnonzero(is_mark)[1:].take(spelling) - np.arange(len(spelling)) + 1
-
-        first = np.flatnonzero(is_mark[:-1])
-        whole = np.add.reduceat(scramble((room << 32 | letters[:-1]).view(np.uint64)), first)
-        longer = np.flatnonzero(room[first] > LONGEST)
-        hashes, subwords, spelling_of = np.zeros(len(spelling), np.uint64), [whole[longer]], [spelling[first[longer]]]
-        letters = np.pad(letters, (0, LONGEST))
-        for length in range(1, LONGEST + 1):
-            hashes = (hashes + letters[length - 1 :][: len(hashes)]) * GOLDEN
-            if length >= SHORTEST:
-                fitting = np.flatnonzero(room >= length)
-                subwords.append(hashes.take(fitting))
-                spelling_of.append(spelling.take(fitting))
-        spelling_of, numbers = np.concatenate(spelling_of), words.text_numbers()
-        sizes = np.bincount(numbers, np.bincount(spelling_of, minlength=len(distinct)).take(places), len(texts))
-        return cls(np.concatenate(subwords), spelling_of, len(distinct), places, numbers, sizes)
-
-    def within(self, vocabulary: np.ndarray) -> SubwordBags:
-        """Replace the hashes by their places in a sorted vocabulary. Other n-grams still count in ``sizes``."""
-        sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[vocabulary >> (64 - _SIEVE_BITS)] = True
-        likely = np.flatnonzero(sieve.take((self.subwords >> (64 - _SIEVE_BITS)).view(np.int64)))
-        slots = np.searchsorted(vocabulary, self.subwords[likely]).clip(max=len(vocabulary) - 1)
-        known = vocabulary[slots] == self.subwords[likely]
-        return replace(self, subwords=slots[known], spelling_of=self.spelling_of[likely[known]])
-
-    def mean(self, values: np.ndarray) -> np.ndarray:
-        """Average, over each text, a value given for every entry of ``subwords``. An empty bag gives zero."""
-        by_spelling = np.bincount(self.spelling_of, values, self.spellings)
-        sums = np.bincount(self.text_numbers, by_spelling.take(self.places), len(self.sizes))
-        return sums / np.maximum(self.sizes, 1)
-
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """List a text number, a subword and a count for every n-gram of every distinct word of each text."""
-        pairs, counts = np.unique(self.text_numbers * self.spellings + self.places, return_counts=True)
-        numbers, spelling = np.divmod(pairs, max(self.spellings, 1))
-        lengths = np.bincount(self.spelling_of, minlength=self.spellings)
-        by_spelling = self.subwords.take(np.argsort(self.spelling_of, kind="stable"))
-        own = lengths.take(spelling)
-        subwords = by_spelling.take(ranges(offsets_of(lengths).take(spelling), own))
-        return np.repeat(numbers, own), subwords, np.repeat(counts, own)
+        portions = [
+            _take_apart(distinct.slice(first, _SPELLINGS_AT_ONCE), bucket_bits)
+            for first in range(0, max(len(distinct), 1), _SPELLINGS_AT_ONCE)
+        ]
+        lengths = np.concatenate([np.bincount(own.spelling_of, minlength=own.spellings) for own in portions])
+        numbers = words.text_numbers()
+        return cls(portions, places, numbers, 1, np.bincount(numbers, lengths.take(places), len(words.counts)))
+
+    def merged(self) -> SubwordBags:
+        """List each spelling once per text, which pays where the bags are used many times."""
+        pairs, uses = np.unique_counts(self.text_numbers << 32 | self.places)
+        return replace(self, text_numbers=pairs >> 32, places=pairs % 2**32, uses=uses)
+
+    def renumbered(self, buckets: int) -> tuple[np.ndarray, SubwordBags]:
+        """Give the buckets that occur, and bags that name each by its place among those."""
+        is_met = self.credit(np.ones(len(self.sizes)), buckets) > 0
+        places = np.cumsum(is_met, dtype=np.int32) - 1
+        portions = [own._replace(buckets=places.take(own.buckets)) for own in self.portions]
+        return np.flatnonzero(is_met), replace(self, portions=portions)
+
+    def sums(self, by_bucket: np.ndarray) -> np.ndarray:
+        """Add up, over each text's n-grams, a value that is given for every bucket."""
+        by_word = [np.bincount(own.spelling_of, by_bucket.take(own.buckets), own.spellings) for own in self.portions]
+        by_use = np.concatenate(by_word).take(self.places) * self.uses
+        return np.bincount(self.text_numbers, by_use, len(self.sizes))
+
+    def credit(self, by_text: np.ndarray, buckets: int, power: int = 1) -> np.ndarray:
+        """Add each text's value to the buckets of its n-grams, times a ``power`` of their word's uses there."""
+        by_spelling = np.bincount(self.places, by_text.take(self.text_numbers) * self.uses**power)
+        shares = np.split(by_spelling, range(_SPELLINGS_AT_ONCE, len(by_spelling), _SPELLINGS_AT_ONCE))
+        totals = np.zeros(buckets)
+        for own, share in zip(self.portions, shares, strict=True):
+            np.add.at(totals, own.buckets, share.take(own.spelling_of))
+        return totals
+
+
+def _take_apart(spellings: pa.Array, bucket_bits: int) -> _Portion:
+    spaced, _ = Words(pc.ascii_trim(spellings, string.punctuation), np.array([0, len(spellings)])).spaced()
+    letters = np.frombuffer(spaced.decode(errors="replace").lower().encode("utf-32-le"), "<u4")
+    is_mark = letters == ord(" ")
+    spelling = np.cumsum(is_mark[:-1], dtype=np.int32) - 1
+    room = np.flatnonzero(is_mark)[1:].take(spelling) - np.arange(len(spelling)) + 1
+
+    first = np.flatnonzero(is_mark[:-1])
+    whole = np.add.reduceat(scramble((room << 32 | letters[:-1]).view(np.uint64)), first)
+    longer = np.flatnonzero(room[first] > LONGEST)
+    hashes, subwords, spelling_of = np.zeros(len(spelling), np.uint64), [whole[longer]], [spelling[first[longer]]]
+    letters = np.pad(letters, (0, LONGEST))
+    for length in range(1, LONGEST + 1):
+        hashes = (hashes + letters[length - 1 :][: len(hashes)]) * GOLDEN
+        if length >= SHORTEST:
+            fitting = np.flatnonzero(room >= length)
+            subwords.append(hashes.take(fitting))
+            spelling_of.append(spelling.take(fitting))
+    buckets = (np.concatenate(subwords) >> (64 - bucket_bits)).astype(np.int32)
+    return _Portion(buckets, np.concatenate(spelling_of), len(spellings))

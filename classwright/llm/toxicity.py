@@ -1,88 +1,120 @@
 """A toxicity classifier over bags of subwords (Joulin et al., 2017; Bojanowski et al., 2017).
 
-Character n-grams have embedding vectors. A text's vectors are averaged and go through a linear softmax, and both
-layers are trained together. A misspelling that was never seen still shares most of its n-grams with the word.
+Every character n-gram is hashed to a bucket that has an embedding vector. A text's vectors are averaged and go
+through a linear softmax, and both layers are trained together. A misspelling that was never seen still shares most of
+its n-grams with the word.
 
-Insults are a small share of a toxic text, so a vector for every n-gram would mostly learn the topics of the
-sample. Spark therefore first finds the n-grams that toxic texts use more than chance explains. All others keep a zero
-vector. In that test a repeat adds evidence, and a long text, which holds many rare n-grams by accident, counts no
-more than one of median length.
+Insults are a small share of a toxic text, and plain gradient steps would mostly learn the topics of the sample. So the
+embeddings take exponentiated steps (Ghai, Hazan and Singer, 2020), each gradient measured in its own standard errors.
+A vector that is pushed the same way again and again then grows geometrically, and outgrows those that fit by accident.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classwright.functions.arrow import to_lists, to_matrix
 from classwright.functions.draws import DEFAULT_SEED, random_bits
 from classwright.functions.scalars import ColumnOrName
-from classwright.llm.adam import minimise
-from classwright.llm.arrays import offsets_of, ranges
-from classwright.llm.rows import column, shard_count
+from classwright.llm.rows import column
 from classwright.llm.subwords import SubwordBags
-from classwright.llm.words import chunks
-from classwright.session import materialize
+from classwright.llm.words import Words, chunks, sections
+from classwright.session import local_frame, materialize
+from classwright.sources.folders import read_note, write_note
 
 THRESHOLD = 0.5
+# One number per bucket is broadcast, so 64 MB at most.
+MAX_BUCKET_BITS = 24
 
-# The G statistic that an n-gram needs to get a vector, and how many uses of it one text can add to that test.
-_MIN_EVIDENCE = 10.0
-_USES_PER_TEXT = 5
-# Weights of texts are multiples of one over this, so their sums are exact in any order.
-_WEIGHT_STEPS = 1024
-# A telling n-gram is under a thousandth of a bag, so its vector has to grow long. It is trained in units of this
-# length times the n-gram's log count ratio (Wang and Manning, 2012), which lets the most one-sided ones learn fastest.
-_UNIT = 400.0
-_SAMPLE_TASK_ROWS = 1000
-_SAMPLE_CHUNK_BYTES = 1 << 20
+_EMBEDDING_SCHEMA = "bucket long, embedding array<float>"
+# The length from which an embedding's growth turns from additive to geometric.
+_SEED_LENGTH = 0.05
+# Steps shrink once no gradient lies this many standard errors from zero.
+_SIGNIFICANT = 2.0
+# Every standard error includes that of this many uses, so that one lucky use proves nothing.
+_PRIOR_USES = 3.0
+_BIAS_STEPS = 4
+
+
+class Gradients(NamedTuple):
+    """The gradients of the cross-entropy. That of a bucket's embedding is its ``pull`` times the ``direction``."""
+
+    pull: np.ndarray
+    direction: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
 
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """The sorted hashes of the n-grams that have a vector, their ``embeddings``, and the softmax layer."""
+    """The ``embeddings`` of a power of two of buckets, and the softmax layer."""
 
-    vocabulary: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SubwordClassifier:
+        """Read what :meth:`save` stored."""
+        layer, table = read_note(spark, path, "layer"), spark.read.schema(_EMBEDDING_SCHEMA).parquet(path).toArrow()
+        embeddings = np.zeros((layer["buckets"], len(layer["weights"])), np.float32)
+        embeddings[table["bucket"].to_numpy()] = to_matrix(table["embedding"], embeddings.shape[1])
+        return cls(embeddings, np.array(layer["weights"], np.float32), np.array(layer["bias"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. Buckets that training never met are zero, and take no room."""
+        used = np.flatnonzero(self.embeddings.any(axis=1))
+        table = pa.table({"bucket": used, "embedding": to_lists(self.embeddings[used])})
+        spark.createDataFrame(table, _EMBEDDING_SCHEMA).write.parquet(path)
+        layer = {"buckets": len(self.embeddings), "weights": self.weights.tolist(), "bias": self.bias.tolist()}
+        write_note(spark, path, "layer", layer)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Give the probability of label 1. The layer is linear, so it is applied before the vectors are averaged."""
-        bags = SubwordBags.of(texts).within(self.vocabulary)
-        logits = [bags.mean(by_subword.take(bags.subwords)) for by_subword in (self.embeddings @ self.weights).T]
-        return _softmax(np.column_stack(logits) + self.bias)[:, 1]
+        return _probabilities(self.log_odds(), self.bias, texts)
 
     def score(self, text: ColumnOrName) -> Column:
         """Score a column of whole texts. Null and empty texts get the probability that the bias alone gives."""
+        by_bucket, bias = SparkSession.active().sparkContext.broadcast(self.log_odds()), self.bias
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            scores = [self.probabilities(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
-            return pa.array(np.concatenate([np.zeros(0), *scores]))
+            return pa.array(_probabilities(by_bucket.value, bias, texts))
 
         return toxicity(text)
 
+    def log_odds(self) -> np.ndarray:
+        """Give the difference of each bucket's two logits, which is all that a softmax of two labels depends on."""
+        return np.einsum("bd,d->b", self.embeddings, self.weights[:, 1] - self.weights[:, 0])
+
+    def gradients(self, bags: SubwordBags, errors: np.ndarray) -> Gradients:
+        """Propagate back each text's weighted probability of label 1 less its label."""
+        pull = bags.credit(errors / np.maximum(bags.sizes, 1), len(self.embeddings)).astype(self.embeddings.dtype)
+        by_label = np.outer(np.einsum("b,bd->d", pull, self.embeddings), [-1, 1]), errors.sum() * np.array([-1, 1])
+        return Gradients(pull, self.weights[:, 1] - self.weights[:, 0], *by_label)
+
 
 @dataclass(frozen=True)
 class SubwordLearner:
-    """Settings of a fit. It sees ``max_rows_per_label`` texts of each label at most, chosen by a hash of their ids.
+    """Settings of a fit, which gathers a bounded sample of the labelled texts, chosen by a hash of their ids.
 
-    The texts stay on the executors. What is gathered is at most ``max_subwords`` numbers for each of them.
+    Of each label it takes ``max_rows_per_label`` whole texts at most, as long as they fit ``max_bytes_per_label``.
+    The bias is corrected for that, so scores follow the share of toxic texts among all labels.
     """
 
     max_rows_per_label: int = 5000
-    max_subwords: int = 4096
-    dimensions: int = 16
-    steps: int = 800
-    batch_rows: int = 128
-    learning_rate: float = 0.02
-    weight_decay: float = 1e-4
+    max_bytes_per_label: int = 8 << 20
+    bucket_bits: int = 20
+    dimensions: int = 8
+    steps: int = 50
+    embedding_rate: float = 0.65
+    layer_rate: float = 0.01
     seed: int = DEFAULT_SEED
 
     def fit(
@@ -94,75 +126,66 @@ class SubwordLearner:
         its texts in sort order. Without both labels there is nothing to learn, and every text gets the same score,
         which is below the threshold unless all labels are 1.
         """
-        sample = self._sample(docs, labels, label, id_column, text)
-        rows, positives = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positives in (0, rows):
-            bias = np.log([rows - positives + 1, positives + 0.5])
-            return SubwordClassifier(np.zeros(0, np.uint64), np.zeros((0, 1)), np.zeros((1, 2)), bias)
-        vocabulary, ratios = self._telling_subwords(sample)
-        schema = "doc_id long, label int, subwords array<int>, shares array<float>"
-        bags = sample.mapInArrow(partial(_bags, vocabulary), schema).toArrow().sort_by("doc_id")
-        return self._train(vocabulary, _UNIT * np.abs(ratios), bags)
-
-    def _sample(self, docs: DataFrame, labels: DataFrame, label: str, id_column: str, text: str) -> DataFrame:
+        if not 1 <= self.bucket_bits <= MAX_BUCKET_BITS:
+            raise ValueError(f"bucket_bits must lie between 1 and {MAX_BUCKET_BITS}")
         doc_id = column(id_column).cast("long").alias("doc_id")
         usable = labels.where(column(label).isin(0, 1) & column(id_column).isNotNull())
-        by_id = usable.groupBy(doc_id).agg(F.max(column(label)).cast("int").alias("label"))
-        order = random_bits("subword sample", "doc_id", seed=self.seed)
-        clean, toxic = (by_id.where(F.col("label") == value).orderBy(order) for value in (0, 1))
-        chosen = clean.limit(self.max_rows_per_label).union(toxic.limit(self.max_rows_per_label))
-        texts = docs.select(doc_id, column(text).alias("text")).join(F.broadcast(chosen), "doc_id")
-        single = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-        return materialize(single.repartition(shard_count(2 * self.max_rows_per_label, _SAMPLE_TASK_ROWS), "doc_id"))
-
-    def _telling_subwords(self, sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Choose n-grams by a likelihood-ratio test (Dunning, 1993). Give their hashes and log count ratios."""
-        length = F.length(F.coalesce("text", F.lit(""))) + 1
-        median = sample.agg(F.median(length)).first()[0]
-        weight = F.least(F.ceil(_WEIGHT_STEPS * median / length) / _WEIGHT_STEPS, F.lit(1.0))
-        exposure = F.least(length, F.lit(median))
-        prior = sample.agg(F.sum(exposure * F.col("label")) / F.sum(exposure)).first()[0]
-        uses = sample.withColumn("weight", weight).mapInArrow(_uses, "subword long, toxic double, clean double")
-        toxic, clean = F.sum("toxic"), F.sum("clean")
-
-        def surprise(count: Column, share: float) -> Column:
-            return F.when(count > 0, count * F.log(count / (share * (toxic + clean)))).otherwise(0.0)
-
-        evidence = 2 * (surprise(toxic, prior) + surprise(clean, 1 - prior))
-        ratio = F.log1p(toxic / prior) - F.log1p(clean / (1 - prior))
-        tested = uses.groupBy("subword").agg(evidence.alias("evidence"), ratio.alias("ratio")).where("ratio > 0")
-        telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "subword")
-        best = telling.limit(self.max_subwords).toArrow()
-        hashes = best["subword"].to_numpy().view(np.uint64)
-        return np.sort(hashes), best["ratio"].to_numpy()[np.argsort(hashes)]
-
-    def _train(self, vocabulary: np.ndarray, units: np.ndarray, bags: pa.Table) -> SubwordClassifier:
-        """Minimise the cross-entropy over mini-batches, with gradients for the embeddings and the layer alike."""
-        rng = np.random.default_rng(self.seed)
-        lists = bags["subwords"].combine_chunks()
-        offsets, subwords = lists.offsets.to_numpy(), lists.flatten().to_numpy()
-        shares = bags["shares"].combine_chunks().flatten().to_numpy()
-        targets = np.eye(2)[bags["label"].to_numpy()]
-        embeddings = rng.normal(0, 0.01, (len(vocabulary), self.dimensions))
-        weights, bias = rng.normal(0, 0.1, (self.dimensions, 2)), np.log(targets.mean(axis=0))
-
-        def gradients() -> list[np.ndarray]:
-            batch = rng.integers(len(targets), size=self.batch_rows)
-            lengths = offsets[batch + 1] - offsets[batch]
-            entries, row = ranges(offsets[batch], lengths), np.repeat(np.arange(len(batch)), lengths)
-            subword = subwords.take(entries)
-            share = shares.take(entries) * units.take(subword)
-            logits = [np.bincount(row, share * own.take(subword), len(batch)) for own in (embeddings @ weights).T]
-            errors = (_softmax(np.column_stack(logits) + bias) - targets[batch]) / len(batch)
-            blame = np.column_stack([np.bincount(subword, share * own.take(row), len(vocabulary)) for own in errors.T])
-            return [
-                blame @ weights.T + self.weight_decay * embeddings,
-                embeddings.T @ blame + self.weight_decay * weights,
-                errors.sum(axis=0),
-            ]
-
-        minimise([embeddings, weights, bias], gradients, self.steps, self.learning_rate)
-        return SubwordClassifier(vocabulary, units[:, None] * embeddings, weights, bias)
+        by_id = materialize(usable.groupBy(doc_id).agg(F.max(column(label)).cast("int").alias("label")))
+        sample = self.sample(docs.select(doc_id, column(text).alias("text")), by_id)
+        sampled = np.bincount(sample["label"].to_numpy(), minlength=2)
+        if not sampled.all():
+            bias = np.log(sampled + [1, 0.5])
+            return SubwordClassifier(np.zeros((2, 1), np.float32), np.zeros((1, 2), np.float32), bias)
+        bags = SubwordBags.of(Words.of(sample["text"].combine_chunks(), lower=True), self.bucket_bits).merged()
+        model = self.train(bags, sample["label"].to_numpy())
+        model.bias[:] += np.log(by_id.agg(*[F.count_if(F.col("label") == value) for value in (0, 1)]).first() / sampled)
+        return model
+
+    def sample(self, texts: DataFrame, labels: DataFrame) -> pa.Table:
+        """Gather the ``doc_id``, ``label`` and ``text`` of the bounded sample, given one label per id."""
+        ticket = random_bits("subword sample", "doc_id", seed=self.seed)
+        clean, toxic = (labels.where(F.col("label") == value).orderBy(ticket) for value in (0, 1))
+        drawn = clean.limit(self.max_rows_per_label).union(toxic.limit(self.max_rows_per_label))
+        drawn = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+        drawn, room, fitting = materialize(drawn), [self.max_bytes_per_label] * 2, []
+        for _, key, value, size in sorted(drawn.select(ticket, "doc_id", "label", F.octet_length("text")).collect()):
+            # One long text must not crowd out all others.
+            if (size or 0) <= min(room[value], self.max_bytes_per_label // 8):
+                room[value] -= size or 0
+                fitting.append((key,))
+        chosen = F.broadcast(local_frame(texts.sparkSession, fitting, "doc_id long"))
+        return drawn.join(chosen, "doc_id").toArrow().sort_by("doc_id")
+
+    def train(self, bags: SubwordBags, labels: np.ndarray) -> SubwordClassifier:
+        """Descend the cross-entropy, with a step for the embeddings, the layer and the bias in every pass."""
+        weights = np.random.default_rng(self.seed).normal(size=(self.dimensions, 2)).astype(np.float32)
+        met, bags = bags.renumbered(2**self.bucket_bits)
+        embeddings = np.zeros((len(met), self.dimensions), np.float32, "F")
+        model = SubwordClassifier(embeddings, weights, np.log(np.bincount(labels)))
+        sizes = np.maximum(bags.sizes, 1)
+        # The average of a short text is noisy, so it counts by its length, up to the median.
+        importance = np.minimum(sizes / np.median(sizes), 1)
+
+        for step in range(self.steps + 1):
+            averages = bags.sums(model.log_odds()) / sizes
+            for _ in range(_BIAS_STEPS):
+                chance = _softmax(averages, model.bias)
+                errors, spread = importance * (chance - labels), importance * chance * (1 - chance)
+                model.bias[1] -= np.clip(errors.sum() / max(spread.sum(), 1e-12), -1, 1)
+            if step == self.steps:
+                break
+            gradients = model.gradients(bags, errors)
+            # Half of the noise is what the errors show, and half what the model expects of them.
+            noise = bags.credit((errors**2 + importance * spread) / (2 * sizes**2), len(met), power=2)
+            evidence = gradients.pull / np.sqrt(noise + _PRIOR_USES * np.mean(errors**2) / np.median(sizes) ** 2)
+            stride = np.float32(self.embedding_rate * evidence / np.abs(evidence).max(initial=_SIGNIFICANT))
+            for axis, share in zip(embeddings.T, _to_unit(gradients.direction), strict=True):
+                axis -= share * stride * np.sqrt(axis**2 + _SEED_LENGTH**2)
+            weights -= self.layer_rate * _to_unit(gradients.weights)
+
+        every_bucket = np.zeros((2**self.bucket_bits, self.dimensions), np.float32)
+        every_bucket[met] = embeddings
+        return replace(model, embeddings=every_bucket)
 
 
 def score_toxicity(
@@ -170,8 +193,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Give each row's ``doc_id``, its ``score``, and ``predicted``, which is 1 from a score of 0.5 on.
 
-    Every row is scored on its whole text, also with a null id, a null or empty text, or as a repeat. Other columns
-    are ignored, and an empty table gives an empty result. Nothing is shuffled.
+    Every row is scored on its whole text, also with a null id, a null or empty text, or as a repeat. A long text is
+    worked through in sections of bounded size. Other columns are ignored, and an empty table gives an empty result.
+    Nothing is shuffled.
     """
     scored = docs.select(column(id_column).alias("doc_id"), model.score(column(text)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -182,35 +206,20 @@ def drop_toxic(docs: DataFrame, model: SubwordClassifier, text: str = "text") ->
     return docs.where(model.score(column(text)) < THRESHOLD)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up how often the weighted texts of each label use each n-gram."""
-    for chunk in chunks(batches, size=_SAMPLE_CHUNK_BYTES):
-        bags = SubwordBags.of(chunk["text"])
-        hashes, slots = np.unique(bags.subwords, return_inverse=True)
-        numbers, slots, counts = replace(bags, subwords=slots).entries()
-        pairs, places = np.unique(slots * len(chunk) + numbers, return_inverse=True)
-        slots, numbers = np.divmod(pairs, len(chunk))
-        uses = np.minimum(np.bincount(places, counts) * chunk["weight"].to_numpy().take(numbers), _USES_PER_TEXT)
-        labels = chunk["label"].to_numpy().take(numbers)
-        toxic, clean = (np.bincount(slots, uses * own).astype(float) for own in (labels, 1 - labels))
-        yield pa.record_batch({"subword": hashes.view(np.int64), "toxic": toxic, "clean": clean})
-
-
-def _bags(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the share that each n-gram of the vocabulary has in each text's bag."""
-    width = max(len(vocabulary), 1)
-    for chunk in chunks(batches, size=_SAMPLE_CHUNK_BYTES):
-        bags = SubwordBags.of(chunk["text"]).within(vocabulary)
-        numbers, slots, counts = bags.entries()
-        pairs, places = np.unique(numbers * width + slots, return_inverse=True)
-        numbers, slots = np.divmod(pairs, width)
-        shares = np.bincount(places, counts) / bags.sizes.take(numbers)
-        offsets = pa.array(offsets_of(np.bincount(numbers, minlength=len(chunk))), pa.int32())
-        lists = {"subwords": slots.astype(np.int32), "shares": shares.astype(np.float32)}
-        columns = {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], **columns})
+def _probabilities(by_bucket: np.ndarray, bias: np.ndarray, texts: pa.Array) -> np.ndarray:
+    averages = [np.zeros(0)]
+    for chunk in chunks([pa.record_batch({"text": texts})]):
+        sums, sizes = np.zeros((2, len(chunk)))
+        for section in sections(chunk["text"], lower=True):
+            bags = SubwordBags.of(section.words, len(by_bucket).bit_length() - 1)
+            sums, sizes = sums + bags.sums(by_bucket), sizes + bags.sizes
+        averages.append(sums / np.maximum(sizes, 1))
+    return _softmax(np.concatenate(averages), bias)
+
+
+def _softmax(log_odds: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, bias[0] - bias[1] - log_odds))
+
+
+def _to_unit(values: np.ndarray) -> np.ndarray:
+    return values / (np.abs(values).max() or 1)
