@@ -7,24 +7,28 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwright.functions.draws import DEFAULT_SEED, random_bits
 from classwright.llm.arrays import ranges
 from classwright.llm.chain_crf import Chains, viterbi
+from classwright.llm.composed_pages import composed_page
 from classwright.llm.html_blocks import Ancestry, Block, ancestry_features, are_siblings, describe, leaf_blocks
 from classwright.llm.rows import column
 from classwright.llm.words import chunks
+from classwright.session import local_frame
+from classwright.sources.folders import read_note, write_note
 
 BLOCK_SEPARATOR = "\n\n"
 
+_LABELLED_SCHEMA = "html string, main_text string"
 _EXAMPLE = pa.struct({"label": pa.int32(), "link": pa.int32(), "features": pa.list_(pa.string())})
 
 
@@ -35,6 +39,15 @@ class BlockLabeller:
     weights: Mapping[str, float]
     transitions: list
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BlockLabeller:
+        """Read what :meth:`save` stored."""
+        return cls(**read_note(spark, path, "field"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the field in a new folder."""
+        write_note(spark, path, "field", asdict(self))
+
     def extract(self, pages: DataFrame, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
         """Give each row's ``page_id``, ``url``, main ``text`` and that text's ``n_chars``.
 
@@ -53,7 +66,7 @@ class BlockLabeller:
 class BlockLearner:
     """Settings of a fit. It sees ``max_pages`` labelled pages at most, chosen by hash, of up to ``max_page_bytes``."""
 
-    max_pages: int = 1000
+    max_pages: int = 1200
     max_page_bytes: int = 128 << 10
     steps: int = 120
     penalty: float = 0.3
@@ -64,6 +77,13 @@ class BlockLearner:
         usable = pages.where(F.octet_length("html") <= self.max_page_bytes)
         return usable.orderBy(random_bits("labelled pages", "html", seed=self.seed)).limit(size)
 
+    def fit_unlabelled(self, pages: DataFrame, html: str = "html") -> BlockLabeller:
+        """Learn without annotation: from pages that mark their own article, and three times as many made-up ones."""
+        marked = label_by_markup(self.sample(pages.select(column(html).alias("html")), self.max_pages // 4))
+        composed = map(composed_page, range(self.max_pages - self.max_pages // 4))
+        rows = [(markup, BLOCK_SEPARATOR.join(blocks)) for markup, blocks in composed]
+        return self.fit(marked.union(local_frame(pages.sparkSession, rows, _LABELLED_SCHEMA)))
+
     def fit(self, labelled: DataFrame) -> BlockLabeller:
         """Learn from labelled pages. Rows with a null in either column are ignored, and having none is an error."""
         pages = self.sample(labelled.select("html", "main_text").dropna(), self.max_pages)
@@ -86,15 +106,17 @@ class BlockLearner:
 def label_by_markup(pages: DataFrame, html: str = "html") -> DataFrame:
     """Turn the pages whose authors marked an ``article`` into labelled pages, at no cost of annotation.
 
-    The main text is that of the article, without the parts of it that are marked as something else.
+    The main text is that of the article, without the parts of it that are marked as something else. A page on which
+    a name leaves that in doubt is not used.
     """
-    return pages.select(column(html).alias("html")).mapInArrow(_label, "html string, main_text string")
+    return pages.select(column(html).alias("html")).mapInArrow(_label, _LABELLED_SCHEMA)
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def article(html: str | None) -> str:
-        blocks = leaf_blocks(html)
-        return BLOCK_SEPARATOR.join(text for text, _, place, _ in blocks if "article" in place.tags and place.is_plain)
+        blocks = [block for block in leaf_blocks(html) if "article" in block.ancestry.tags]
+        is_clear = not any(block.ancestry.doubts for block in blocks)
+        return BLOCK_SEPARATOR.join(block.text for block in blocks if is_clear and block.ancestry.is_plain)
 
     for chunk in chunks(batches, "html"):
         texts = pa.array(map(article, chunk["html"].to_pylist()), pa.string())

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+from classwright.llm.html_marks import CONTENT, Mark, Naming, read_marks, read_names
+
 # A comment, an element of raw text, a tag, or a declaration. Each may be cut off by the end of the page, so that
 # broken markup is read in linear time. The standard library's parser is slower, and raises on some of it.
 _MARKUP = re.compile(
@@ -17,11 +19,10 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Eight digits are already beyond the last code point, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# Elements that end a run of text. Any other element is part of the text around it.
+# Elements that end a run of text. Any other is part of the text around it, unless it is named as boilerplate.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table
@@ -29,6 +30,7 @@ _BLOCK_TAGS = frozenset(
 )
 # Elements whose content is media or a control, and not text of the page.
 _TEXTLESS_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_VOID_TAGS = frozenset("area base col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -39,44 +41,30 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# What an element seems to be for, by its tag and by the words of its class, id and role.
-_CUE_WORDS = {
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pager pagination toolbar topbar",
-    "header": "header masthead banner",
-    "footer": "footer foot contentinfo copyright colophon legal",
-    "sidebar": "aside sidebar side complementary widget widgets rail related recommended trending share social",
-    "notice": "notice cookie cookies consent gdpr alert dialog modal popup disclaimer",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion",
-    "form": "form search newsletter subscribe signup login",
-    "comments": "comment comments commentlist reply replies respond responses discussion feedback",
-    "content": "article main content post entry story prose",
-}
-_CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
-# Class names like "has-sidebar" or "tag-social" say something about an element, but not what it is.
-_QUALIFIED = re.compile(r"(?:^|[-_])(?:has|with|no|is|category|tag)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 _CONTAINERS = 7
 
 
 class Ancestry(NamedTuple):
-    """A block's own element, the tags and cues of that and all its ancestors, and the cues of the nearest with any."""
+    """A block's own element, the tags and cues of that and all its ancestors, and the cues of the nearest mark.
+
+    ``doubts`` describe an ancestor whose name may or may not mean boilerplate.
+    """
 
     tag: str
     tags: frozenset[str]
     cues: frozenset[str]
     nearest_cues: frozenset[str]
+    doubts: tuple[str, ...]
 
     @property
     def is_plain(self) -> bool:
         """Whether nothing around the block marks it as boilerplate."""
-        return self.cues <= {"content"}
+        return self.cues <= {CONTENT} and not self.doubts
 
     @property
     def may_be_title(self) -> bool:
         """Whether this is a first-level heading, and not just the site's name in the page's header."""
-        return self.tag == "h1" and (self.is_plain or self.cues == {"content", "header"})
+        return self.tag == "h1" and (self.is_plain or self.cues == {CONTENT, "header"})
 
 
 class Block(NamedTuple):
@@ -90,7 +78,8 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """List a page's blocks in order, with character references decoded and white space collapsed."""
-    page, html, position = _Page(), (html or "").removeprefix("\ufeff"), 0
+    html = (html or "").removeprefix("\ufeff")
+    page, position = _Page(html), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -98,10 +87,9 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if is_end:
             page.close(tag.lower())
         elif tag:
-            page.open(tag.lower(), attributes)
+            page.open(tag.lower(), attributes, position)
     page.add_text(html[position:])
-    page.end_block()
-    return page.blocks
+    return page.blocks()
 
 
 def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
@@ -121,7 +109,8 @@ def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
         if marker:
             page, inside = "marked", marker in ancestry.tags
         else:
-            page, inside = "named" if is_named else "bare", "content" in ancestry.cues
+            page, inside = "named" if is_named else "bare", CONTENT in ancestry.cues
+        is_amid = densest in block.containers if page == "bare" else inside
         # The text matters most where the markup says least, so each kind of page has its own weights for it.
         return (
             f"{page} inside={inside}",
@@ -135,6 +124,8 @@ def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
             f"{page} sentence={text[-1] in '.!?'}",
             f"{page} copyright={'©' in text}",
             f"alone={len(plain) == 1 and ancestry.is_plain}",
+            f"title={place == title} in_content={CONTENT in ancestry.cues}",
+            *(f"doubt amid={is_amid} {doubt}" for doubt in ancestry.doubts),
         )
 
     return [(block.ancestry, features(place, block)) for place, block in enumerate(blocks)]
@@ -144,7 +135,7 @@ def ancestry_features(ancestry: Ancestry) -> list[str]:
     """Spell out the features that a block has by its place in the DOM."""
     groups = {"in": ancestry.tags, "cue": ancestry.cues, "nearest": ancestry.nearest_cues}
     spelled = [f"{group}={value}" for group, values in groups.items() for value in sorted(values)]
-    return [f"tag={ancestry.tag}", f"plain={ancestry.is_plain}", *spelled]
+    return [f"tag={ancestry.tag}", f"plain={ancestry.cues <= {CONTENT}}", *spelled]
 
 
 def are_siblings(previous: Block, block: Block) -> bool:
@@ -152,81 +143,143 @@ def are_siblings(previous: Block, block: Block) -> bool:
     return previous.containers[1] == block.containers[1] and previous.ancestry.cues == block.ancestry.cues
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class _Element:
-    ancestry: Ancestry
+    """An element that gathers text of its own. A marked inline element has the ``tag`` of the block around it."""
+
+    tag: str
+    tags: frozenset[str]
     containers: tuple[int, ...]
+    mark: Mark
+    is_in_content: bool
+    parts: list[str] = field(default_factory=list)
+    linked: int = 0
+
+
+class _OpenTag(NamedTuple):
+    """A start tag, where it ends in the markup, and the element that gathers the text after it, if any does."""
+
+    tag: str
+    position: int
+    element: _Element | None
 
 
 class _Page:
-    """Follows the open block elements, also where end tags are missing or stray."""
-
-    def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._open = [_Element(Ancestry("body", frozenset(), frozenset(), frozenset()), (0,) * _CONTAINERS)]
-        self._opened = 0
-        self._textless: list[str] = []
-        self._parts: list[str] = []
-        self._in_link, self._link_length = False, 0
-
-    def open(self, tag: str, attributes: str) -> None:
-        if tag in _TEXTLESS_TAGS and not attributes.endswith("/"):
-            self._textless.append(tag)
-        elif self._textless:
-            return
-        elif tag == "a":
-            self._in_link = True
+    """Follows the open elements, also where end tags are missing or stray. Whatever an element holds ends with it."""
+
+    def __init__(self, html: str) -> None:
+        self._html, self._unclosed, self._namings = html, None, {}
+        self._marks = [Mark(None, "body", read_names("body", ""))]
+        self._open = [_OpenTag("body", 0, _Element("body", frozenset(), (0,) * _CONTAINERS, self._marks[0], False))]
+        self._depths: Counter[str] = Counter()
+        self._titled: Mark | None = None
+        self._gathering: list[_Element] = []
+        self._leaves: list[tuple[str, int, _Element]] = []
+
+    def open(self, tag: str, attributes: str, position: int) -> None:
+        if tag in _BLOCK_TAGS:
+            self._make_way(tag)
         elif tag == "br":
-            self._parts.append(" ")
-        elif tag in _BLOCK_TAGS:
-            self.end_block()
-            while (current := self._open[-1].ancestry.tag) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
-                self._open.pop()
-            if tag not in ("html", "body", "hr"):
-                self._enter(tag, _cues(tag, attributes))
+            self.add_text(" ")
+        elif tag == "a" == self._open[-1].tag:
+            self.close(tag)
+        if tag in _VOID_TAGS or tag in ("br", "html", "body") or (attributes[-1:] == "/" and tag in _TEXTLESS_TAGS):
+            return
+        above = self._open[-1].element
+        element = None if above is None or tag in _TEXTLESS_TAGS else self._element(above, tag, attributes, position)
+        # A plain inline element matters only if its end tag could be mistaken for that of another.
+        if element is not above or tag == "a" or self._depths[tag]:
+            self._open.append(_OpenTag(tag, position, element))
+            self._depths[tag] += 1
 
     def close(self, tag: str) -> None:
-        if self._textless:
-            if tag in self._textless:
-                while self._textless.pop() != tag:
-                    continue
-        elif tag == "a":
-            self._in_link = False
-        elif tag in self._open[-1].ancestry.tags:
-            self.end_block()
-            while self._open.pop().ancestry.tag != tag:
-                continue
-        elif tag == "p":
-            self.end_block()
+        if tag == "p" and self._open[-1].element:
+            self._end_blocks()
+        depth = self._depths[tag]
+        while depth and self._depths[tag] == depth:
+            closed = self._open.pop()
+            self._depths[closed.tag] -= 1
+            if closed.element and closed.tag in _BLOCK_TAGS:
+                self._end_blocks()
+            elif self._gathering and self._gathering[-1] is closed.element is not self._open[-1].element:
+                self._end_block(self._gathering.pop())
 
     def add_text(self, text: str) -> None:
-        if text and not self._textless:
-            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-            self._link_length += len(self._parts[-1].strip()) if self._in_link else 0
-
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            element = self._open[-1]
-            self.blocks.append(Block(text, min(self._link_length / len(text), 1), element.ancestry, element.containers))
-        self._parts, self._link_length = [], 0
-
-    def _enter(self, tag: str, cues: frozenset[str]) -> None:
-        parent, self._opened = self._open[-1], self._opened + 1
-        above = parent.ancestry
-        # Whatever holds the main element is a wrapper, however it is named. So is a form around an article.
-        inherited = frozenset() if tag == "main" else above.cues - {"form"} if tag == "article" else above.cues
-        ancestry = Ancestry(tag, above.tags | {tag}, inherited | cues, cues or above.nearest_cues)
-        self._open.append(_Element(ancestry, (self._opened, *parent.containers[:-1])))
-
-
-def _cues(tag: str, attributes: str) -> frozenset[str]:
-    cues = {_CUES.get(tag)}
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
-            cues.add("hidden")
-        # The id of a heading repeats its text.
-        elif name in ("class", "role") or (name == "id" and not tag[-1].isdigit()):
-            names = " ".join(part for part in value.strip("\"'").split() if not _QUALIFIED.search(part))
-            cues.update(_CUES.get(word.lower()) for word in _NAME_WORD.findall(names))
-    return frozenset(cues - {None})
+        if text and (element := self._open[-1].element):
+            if not element.parts:
+                self._gathering.append(element)
+            element.parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            element.linked += len(element.parts[-1].strip()) if self._depths["a"] else 0
+
+    def blocks(self) -> list[Block]:
+        self._end_blocks()
+        readings, blocks = read_marks(self._marks), []
+        for text, linked, element in self._leaves:
+            cues, *others = readings[element.mark]
+            ancestry = Ancestry(element.tag, element.tags, cues | {CONTENT} if element.is_in_content else cues, *others)
+            blocks.append(Block(text, linked / len(text), ancestry, element.containers))
+        return blocks
+
+    def _make_way(self, tag: str) -> None:
+        """End what the start of a block ends. That includes inline elements and controls that are never closed."""
+        while self._open[-1].tag not in _BLOCK_TAGS and self._is_unclosed(self._open[-1].position):
+            self.close(self._open[-1].tag)
+        while (above := self._open[-1].element) and (above.tag == "p" or above.tag in _IMPLIED_ENDS.get(tag, ())):
+            self.close(above.tag)
+        if above:
+            self._end_blocks()
+
+    def _is_unclosed(self, position: int) -> bool:
+        if self._unclosed is None:
+            waiting = defaultdict(list)
+            for markup in _MARKUP.finditer(self._html):
+                starts = waiting[(markup["tag"] or "").lower()]
+                if markup["end"]:
+                    del starts[-1:]
+                else:
+                    starts.append(markup.end())
+            self._unclosed = set().union(*waiting.values())
+        return position in self._unclosed
+
+    def _element(self, above: _Element, tag: str, attributes: str, position: int) -> _Element:
+        """Give the element that a start tag opens, or the one around it if the tag only styles a part of that."""
+        is_block = tag in _BLOCK_TAGS
+        # Inside code, names like "comment" are those of a syntax.
+        if not is_block and (not (attributes or "-" in tag) or "pre" in above.tags):
+            return above
+        if (tag, attributes) not in self._namings:
+            self._namings[tag, attributes] = read_names(tag, attributes)
+        naming: Naming = self._namings[tag, attributes]
+        if not is_block and naming.is_vague:
+            return above
+        mark = above.mark
+        if naming.cues:
+            self._marks.append(mark := Mark(mark, tag, naming))
+        if tag in ("article", "main"):
+            mark.signs.add(tag)
+        if naming.is_content and attributes:
+            mark.signs.add(CONTENT)
+        tag, containers = tag if is_block else above.tag, (position, *above.containers[:-1])
+        return _Element(tag, above.tags | {tag}, containers, mark, above.is_in_content or naming.is_content)
+
+    def _end_blocks(self) -> None:
+        for element in self._gathering:
+            self._end_block(element)
+        self._gathering.clear()
+
+    def _end_block(self, element: _Element) -> None:
+        if text := " ".join("".join(element.parts).split()):
+            self._leaves.append((text, min(element.linked, len(text)), element))
+            element.mark.add(element.tag, *self._leaves[-1][:2])
+            self._follow_title(element)
+        element.parts, element.linked = [], 0
+
+    def _follow_title(self, element: _Element) -> None:
+        """Credit a first-level heading to its own mark, or to content within that which starts right after it."""
+        mark, titled, self._titled = element.mark, self._titled, None
+        if element.tag == "h1":
+            self._titled = mark.parent if element.is_in_content and mark.naming.cues == {"header"} else mark
+            self._titled.signs.add("h1")
+        elif titled and mark.parent is titled and mark.signs:
+            titled.signs.remove("h1")
+            mark.signs.add("h1")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwright.llm.clustering import KMeans
+from classwright.llm.extraction import BlockLearner
 from classwright.llm.jaccard import jaccard_groups
 from classwright.llm.language_model import NgramLearner
 from classwright.llm.mixing import Mix, Weights
@@ -59,6 +60,16 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return edited.select("document.doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, with a field that is trained without annotation.
+
+    Null or empty markup gives an empty text, and long pages are read in full. Null ids and URLs and repeated rows are
+    reported like any others, other columns are ignored, and an empty table gives an empty result.
+    """
+    pages = PAGES.read(spark, data_dir)
+    return BlockLearner().fit_unlabelled(pages).extract(spread(pages))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how many words to take from each document, so that the sources meet their weights."""
     plan = Mix(rotating_weights).plan(_documents(spark, data_dir))
