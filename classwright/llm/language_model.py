@@ -1,6 +1,5 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
-Tokens are the words of a text, lower-cased from A to Z, and one end token, which also stands before the first word.
 Every n-gram of every training text is counted, under a 64-bit hash. Tasks add up their own counts and ship them
 packed, by range of hashes; each range becomes one segment of the filter.
 
@@ -10,33 +9,40 @@ A token's probability interpolates between orders, starting from add-one smoothe
 
 This is Witten-Bell smoothing, with the number of a history's successors estimated from its count by Heaps' law:
 ``a = prior_weight * count(history) ** prior_growth``. So the filter needs to hold nothing but n-gram counts.
+
+Exact counts are kept for single words only, as a baseline. The commonest are broadcast, and each text's other words
+are joined to theirs as narrow rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classwright.llm.arrays import GOLDEN, ranges, run_starts, window_hashes
+from classwright.llm.arrays import offsets_of, run_starts
 from classwright.llm.log_bloom import LogBloom
+from classwright.llm.ngrams import Counts, Ngrams, SortedMap, ngrams_of
 from classwright.llm.rows import column, document_key, in_shards, shard_count, shard_of, text_bytes
-from classwright.llm.segments import Reader, SegmentedMap, answered, by_segment, read_locally
-from classwright.llm.words import Words, chunks
+from classwright.llm.segments import SegmentedMap, answered, by_segment, read_locally
+from classwright.llm.words import chunks
+from classwright.operators.groups import salted_join
 from classwright.session import materialize, releasing_shuffles
+from classwright.sources.folders import read_note, scratch_folder, store, write_note
 
-_RESULT_TYPE = "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
-_PACKED_COUNTS = pa.struct({"segment": pa.int64(), "is_word": pa.bool_(), "keys": pa.binary(), "counts": pa.binary()})
-_END = GOLDEN
+_COUNTS = "array<struct<key: long, count: long>>"
+_SEGMENT_SCHEMA = f"segment long, filter binary, words {_COUNTS}, phrases {_COUNTS}, tokens long"
+_RESULT_TYPE = "struct<n_tokens: long, base_score: double, score: double, rare: array<long>>"
 _COUNTING_CHUNK_BYTES = 8 << 20
-_KEYS_BEFORE_MERGING = 2_000_000
+# Longer n-grams with this count are listed as phrases, so that the commonest need not be asked for by every shard.
+_PHRASE_COUNT = 16
 
 
 @dataclass(frozen=True)
@@ -56,21 +62,20 @@ class NgramLearner:
         texts = docs.select(column(text).alias("text"))
         segments = shard_count(self.order * text_bytes(texts, "text"), self.segment_bytes)
         count = partial(_count, self.order, segments)
-        counts = texts.mapInArrow(count, "segment long, is_word boolean, keys binary, counts binary")
+        counts = texts.mapInArrow(count, "segment long, keys array<long>, counts array<int>, is_word boolean")
 
         def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.RecordBatch.from_pylist([{"segment": key[0].as_py(), **_build(self.layout, batches)}])
+            yield pa.record_batch({"segment": [key[0].as_py()], **_build(self.layout, batches)})
 
-        schema = "segment long, filter binary, words binary, tokens long, types long"
         with releasing_shuffles(docs.sparkSession):
-            built = materialize(counts.groupBy("segment").applyInArrow(build, schema))
-        tokens, types = (total or 0 for total in built.agg(F.sum("tokens"), F.sum("types")).first())
-        return NgramModel(self, built.select("segment", "filter", "words"), segments, tokens, types)
+            built = materialize(counts.groupBy("segment").applyInArrow(build, _SEGMENT_SCHEMA))
+        tokens, types = (total or 0 for total in built.agg(F.sum("tokens"), F.sum(F.size("words"))).first())
+        return NgramModel(self, built, segments, tokens, types)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Each ``segment`` of the ``filter`` and of the exact counts of ``words``, and the training totals.
+    """Each ``segment`` of the ``filter``, with exact counts of its ``words`` and ``phrases``, and the training totals.
 
     A model of no texts gives every token the probability 1.
     """
@@ -81,6 +86,19 @@ class NgramModel:
     tokens: int
     types: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NgramModel:
+        """Open what :meth:`save` stored."""
+        card = read_note(spark, path, "card")
+        settings = NgramLearner(**card["settings"] | {"layout": LogBloom(**card["settings"]["layout"])})
+        return cls(settings, spark.read.schema(_SEGMENT_SCHEMA).parquet(path), *card["totals"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, one file per segment."""
+        self.table.write.option("maxRecordsPerFile", 1).parquet(path)
+        card = {"settings": asdict(self.settings), "totals": [self.segments, self.tokens, self.types]}
+        write_note(spark, path, "card", card)
+
     def score(
         self,
         docs: DataFrame,
@@ -88,35 +106,44 @@ class NgramModel:
         text: str = "text",
         max_broadcast_bytes: int = 192 << 20,
         shard_bytes: int = 6 << 20,
+        common_keys: int = 1 << 19,
     ) -> DataFrame:
         """Give each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text. For comparison, ``base_score`` is that of exact add-one
-        smoothed unigrams, and ``n_known`` counts the tokens that training saw. The filter is broadcast up to
-        ``max_broadcast_bytes``; a larger one is probed where its segments lie, with the same results.
+        smoothed unigrams, and ``n_known`` counts the tokens that training saw.
 
-        Null and empty texts are one end token. Null ids and repeated rows are scored like any others, other columns
-        are ignored, and an empty table gives an empty result.
-        """
-        words, bloom = self._part("words", _read_counts), self._part("filter", self.settings.layout.read)
-        everywhere = bloom.broadcast(max_broadcast_bytes)
-        scorer = _Scorer(self.settings, self.segments, self.tokens + self.types + 1, everywhere)
+        The filter is broadcast up to ``max_broadcast_bytes``, and then no text is shuffled. Of a larger one, only the
+        levels of the ``common_keys`` commonest n-grams are, and shards of texts probe for the others where the
+        segments lie. The results are the same.
 
-        def score_shards(rows: DataFrame, count: int) -> DataFrame:
+        Null and empty texts are one end token, and long ones are worked through in sections of bounded size. Null ids
+        and repeated rows are scored like any others, other columns are ignored, and an empty table gives an empty
+        result.
+        """
+        layout, payloads = self.settings.layout, self.table.select("segment", F.col("filter").alias("payload"))
+        bloom, words = SegmentedMap(payloads, self.segments, layout.read), self.table.select(F.inline("words"))
+        scorer = _Scorer(self.settings, self.tokens + self.types + 1, _commonest(words, "count", common_keys))
+        key = document_key(column(id_column).cast("long"), column(text)).alias("key")
+        texts = docs.select(key, column(text).alias("text"))
+        schema = texts.select("key", F.lit(None).cast(_RESULT_TYPE).alias("result")).schema
+
+        def by_asking(rows: DataFrame, count: int) -> DataFrame:
+            common = _commonest(self._listed_levels(), "level", common_keys)
             shards = rows.withColumn("shard", shard_of(count, "key")).groupBy("shard")
-            answers = words.answers(shards, partial(_distinct_ngrams, 1)).withColumn("is_exact", F.lit(True))
-            if everywhere is None:
-                probed = bloom.answers(shards, partial(_distinct_ngrams, self.settings.order))
-                answers = answers.union(probed.withColumn("is_exact", F.lit(False)))
-            schema = rows.select("key", F.lit(None).cast(_RESULT_TYPE).alias("result")).schema
-            return shards.cogroup(answers.groupBy("shard")).applyInArrow(partial(_Scorer.score, scorer), schema)
+            answers = bloom.answers(shards, partial(_Scorer.questions, scorer, common)).groupBy("shard")
+            return shards.cogroup(answers).applyInArrow(partial(_Scorer.score_answered, scorer, common), schema)
 
-        key = document_key(column(id_column).cast("long"), column(text))
-        scored = in_shards(docs.select(key.alias("key"), column(text).alias("text")), shard_bytes, score_shards)
-        return scored.select(F.col("key.id").alias("doc_id"), "result.*")
+        if everywhere := bloom.broadcast(max_broadcast_bytes):
+            scored = texts.mapInArrow(partial(_Scorer.score_locally, scorer, everywhere, self.segments), schema)
+        else:
+            scored = in_shards(texts, shard_bytes, by_asking)
+        return _with_rare_words(scored.select(F.col("key.id").alias("doc_id"), "result.*"), words)
 
-    def _part(self, name: str, read: Reader) -> SegmentedMap:
-        return SegmentedMap(self.table.select("segment", F.col(name).alias("payload")), self.segments, read)
+    def _listed_levels(self) -> DataFrame:
+        """Give the ``key`` and ``count`` of all words and phrases, and the ``level`` that the filter has for each."""
+        listed = self.table.select("filter", F.concat("words", "phrases").alias("listed"))
+        return listed.mapInArrow(partial(_probe_listed, self.settings.layout), "key long, count long, level long")
 
 
 @dataclass(frozen=True)
@@ -124,110 +151,109 @@ class _Scorer:
     """What a task needs of a model. ``outcomes`` is the denominator of add-one smoothing."""
 
     settings: NgramLearner
-    segments: int
     outcomes: int
-    filter: Broadcast | None
-
-    def score(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        ngrams, position = _ngrams(docs["text"].combine_chunks(), self.settings.order)
-        exact = answered(answers.filter(answers["is_exact"])).take(np.unique(ngrams[0], return_inverse=True)[1])
-        counts = self._counts(ngrams, answers.filter(pc.invert(answers["is_exact"])))
-
+    common_words: Broadcast
+
+    def score_locally(
+        self, bloom: Broadcast, segments: int, docs: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return self._score(docs, partial(read_locally, bloom.value, segments, self.settings.layout.read))
+
+    def questions(self, common: Broadcast, docs: pa.Table) -> np.ndarray:
+        """Give the sorted distinct n-grams of a shard that are not among the ``common`` ones."""
+        parts = (part for chunk in chunks(docs.to_batches()) for part in ngrams_of(chunk["text"], self.settings.order))
+        keys = _distinct(np.concatenate([_distinct(part.hashes) for part in parts]))
+        return keys[common.value.get(keys) == 0]
+
+    def score_answered(self, common: Broadcast, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        asked = SortedMap(self.questions(common, docs), answered(answers))
+        scored = self._score(docs.to_batches(), lambda keys: common.value.get(keys) + asked.get(keys))
+        return pa.Table.from_batches(scored)
+
+    def _score(
+        self, docs: Iterable[pa.RecordBatch], levels_of: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        """Score texts. In the ``base_score``, the ``rare`` words count as unknown for now."""
+        for chunk in chunks(docs):
+            sums, rare = np.zeros((4, len(chunk))), []
+            for ngrams in ngrams_of(chunk["text"], self.settings.order):
+                keys, places = np.unique(ngrams.hashes, return_inverse=True)
+                exact = self.common_words.value.get(keys).take(places[0])
+                chances = self._probabilities(ngrams, self.settings.layout.counts(levels_of(keys)).take(places))
+                terms = 1, exact == 0, np.log10((exact + 1) / self.outcomes), np.log10(chances)
+                sums += [ngrams.per_text(term) for term in terms]
+                rare.append(ngrams.hashes[0, ngrams.counted & (exact == 0)].view(np.int64))
+            lists = pa.ListArray.from_arrays(offsets_of(sums[1]).astype(np.int32), np.concatenate(rare))
+            result = {"n_tokens": sums[0].astype(np.int64), "base_score": sums[2], "score": sums[3], "rare": lists}
+            yield pa.record_batch({"key": chunk["key"], "result": pa.record_batch(result).to_struct_array()})
+
+    def _probabilities(self, ngrams: Ngrams, counts: np.ndarray) -> np.ndarray:
         probability = (counts[0] + 1) / self.outcomes
         for shorter in range(self.settings.order - 1):
             # An n-gram is no more frequent than its beginning or its end, which undoes many false hits.
-            history = np.where(position > shorter, np.roll(counts[shorter], 1), 0)
+            history = np.where(ngrams.position > shorter, np.roll(counts[shorter], 1), 0)
             counts[shorter + 1] = np.minimum(counts[shorter + 1], np.minimum(history, counts[shorter]))
             prior = self.settings.prior_weight * np.maximum(history, 1) ** self.settings.prior_growth
             probability = (counts[shorter + 1] + prior * probability) / (history + prior)
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(np.where(position > 0, values, 0), np.flatnonzero(position == 0))
-
-        result = {
-            "n_tokens": per_text(np.ones_like(position)),
-            "n_known": per_text(exact > 0),
-            "base_score": per_text(np.log10((exact + 1) / self.outcomes)),
-            "score": per_text(np.log10(np.minimum(probability, 1))),
-        }
-        return pa.table({"key": docs["key"], "result": pa.table(result).to_struct_array()})
-
-    def _counts(self, ngrams: np.ndarray, answers: pa.Table) -> np.ndarray:
-        layout = self.settings.layout
-        keys, places = np.unique(ngrams, return_inverse=True)
-        if self.filter is None:
-            return layout.counts(answered(answers)).take(places)
-        return layout.counts(read_locally(self.filter.value, self.segments, layout.read, keys)).take(places)
-
-
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash the n-grams of each length (rows) that end at each token, and give the token's position in its text.
-
-    Position 0 is the end token before the text. An n-gram is part of the text if it doesn't start before that.
-    """
-    words = Words.of(texts, lower=True)
-    position = ranges(0, words.counts + 2)
-    tokens = np.full(order - 1 + len(position), _END, np.uint64)
-    tokens[order + np.arange(len(words.flat)) + 2 * words.text_numbers()] = words.hashes()
-    ngrams = np.stack([window_hashes(tokens[order - length :], length) for length in range(1, order + 1)])
-    ngrams[position < np.arange(order)[:, None]] = 0
-    return ngrams, position
-
-
-def _distinct_ngrams(order: int, docs: pa.Table) -> np.ndarray:
-    keys = np.sort(_ngrams(docs["text"].combine_chunks(), order)[0], axis=None)
+        return np.minimum(probability, 1)
+
+
+def _commonest(counts: DataFrame, value: str, limit: int) -> Broadcast:
+    """Broadcast the ``value`` of each ``key`` from the lowest power of two as ``count`` that leaves ``limit`` keys."""
+    magnitude, kept, least = F.length(F.bin("count")), 0, 64
+    for bits, keys in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        kept += keys
+        least = bits if kept <= limit else least
+    keys, values = (numbers.to_numpy() for numbers in counts.where(magnitude >= least).select("key", value).toArrow())
+    order = np.argsort(keys.view(np.uint64))
+    return counts.sparkSession.sparkContext.broadcast(SortedMap(keys.view(np.uint64)[order], values[order]))
+
+
+def _with_rare_words(scored: DataFrame, words: DataFrame) -> DataFrame:
+    """Credit each text with the counts of its ``rare`` words. Sums are in fixed point, so their order is no matter."""
+    with scratch_folder(scored.sparkSession) as folder, releasing_shuffles(scored.sparkSession):
+        scored = store(scored.withColumn("row", F.monotonically_increasing_id()), folder)
+        found = salted_join(scored.select("row", F.explode("rare").alias("key")), words, ["key"], "row")
+        gain = F.sum((F.log10(F.col("count") + 1) * 2**36 + 0.5).cast("long").cast("decimal(18, 0)"))
+        found = found.groupBy("row").agg(F.count("*").alias("found"), (gain.cast("double") / 2**36).alias("gain"))
+        credited = scored.withColumn("rare", F.size("rare")).join(found, "row", "left").fillna(0, ["found", "gain"])
+        totals = "n_tokens", "n_tokens - rare + found AS n_known", "base_score + gain AS base_score", "score"
+        return materialize(credited.selectExpr("doc_id", *totals))
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys, axis=None)
     return keys[run_starts(keys)]
 
 
 def _count(order: int, segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, size=_COUNTING_CHUNK_BYTES):
-        ngrams, position = _ngrams(chunk["text"], order)
-        for history, hashes in enumerate(ngrams):
-            keys, counts = np.unique(hashes[position >= max(history, 1)], return_counts=True)
-            counts = counts.astype(np.uint32)
-            rows = [
-                (segment, history == 0, keys[part].tobytes(), counts[part].tobytes())
-                for segment, part in by_segment(keys, segments)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _PACKED_COUNTS))
-
-
-class _Tally:
-    """Counts by key. Repeats are merged on the way, so memory follows the distinct keys."""
-
-    def __init__(self) -> None:
-        self._keys, self._counts, self._waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-
-    def add(self, rows: pa.RecordBatch) -> None:
-        self._keys.append(np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64))
-        self._counts.append(np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32))
-        self._waiting += len(self._keys[-1])
-        if self._waiting > _KEYS_BEFORE_MERGING:
-            self.merged()
-
-    def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate(self._keys)
-        order = np.argsort(keys)
-        first = run_starts(keys := keys.take(order))
-        keys, counts = keys.take(first), np.add.reduceat(np.concatenate(self._counts).take(order), first)
-        self._keys, self._counts, self._waiting = [keys], [counts], 0
-        return keys, counts
+        for ngrams in ngrams_of(chunk["text"], order):
+            for history, hashes in enumerate(ngrams.hashes):
+                keys, counts = np.unique(hashes[ngrams.counted & (ngrams.position >= history)], return_counts=True)
+                rows = by_segment(keys, segments, counts=counts.astype(np.int32))
+                yield rows.append_column("is_word", pa.repeat(history == 0, len(rows)))
 
 
 def _build(layout: LogBloom, batches: Iterator[pa.RecordBatch]) -> dict:
-    single, longer = _Tally(), _Tally()
+    single, longer = Counts(), Counts()
+    for batch in batches:
+        for tally, is_own in [(single, batch["is_word"]), (longer, pc.invert(batch["is_word"]))]:
+            keys, counts = (batch[name].filter(is_own).flatten().to_numpy() for name in ("keys", "counts"))
+            tally.add(keys.view(np.uint64), counts)
+    words, phrases = single.merged(), longer.merged()
+
+    def listed(counts: SortedMap, least: int) -> pa.ListArray:
+        keys, values = (numbers[counts.values >= least].view(np.int64) for numbers in counts)
+        return pa.ListArray.from_arrays([0, len(keys)], pa.StructArray.from_arrays([keys, values], ["key", "count"]))
+
+    bits = layout.build(*map(np.concatenate, zip(words, phrases, strict=True)))
+    lists = {"words": listed(words, 1), "phrases": listed(phrases, _PHRASE_COUNT)}
+    return {"filter": [bits], **lists, "tokens": [words.values.sum()]}
+
+
+def _probe_listed(layout: LogBloom, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        single.add(batch.filter(batch["is_word"]))
-        longer.add(batch.filter(pc.invert(batch["is_word"])))
-    words, counts = single.merged()
-    bits = layout.build(*(np.concatenate(both) for both in zip((words, counts), longer.merged(), strict=True)))
-    return {"filter": bits, "words": words.tobytes() + counts.tobytes(), "tokens": counts.sum(), "types": len(words)}
-
-
-def _read_counts(payload: bytes, keys: np.ndarray) -> np.ndarray:
-    """Find exact counts in a segment's sorted words, which are followed by their counts."""
-    words, counts = np.frombuffer(payload, np.uint64).reshape(2, len(payload) // 16)
-    if not len(words):
-        return np.zeros(len(keys), np.int64)
-    places = np.searchsorted(words, keys).clip(max=len(words) - 1)
-    return np.where(words.take(places) == keys, counts.take(places), 0).astype(np.int64)
+        for bits, listed in zip(batch["filter"], batch["listed"], strict=True):
+            levels = layout.read(bits.as_py(), listed.values.field("key").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_struct_array(listed.values).append_column("level", pa.array(levels))

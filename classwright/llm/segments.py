@@ -1,7 +1,8 @@
 """Looking up 64-bit keys in a map that is cut into segments, because it grows with the corpus.
 
 A map that proves small enough is broadcast. Otherwise each shard of documents sends its distinct keys to their
-segments and gets the values back, so that a key that is in every document is asked for once per shard.
+segments and gets the values back. Keys travel as lists that are cut from one array, so however many segments there
+are, no Python object is made per segment. A task holds one segment at a time and streams the questions past it.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from classwright.llm.rows import shard_count
 Reader = Callable[[bytes, np.ndarray], np.ndarray]
 
 _COLLECTED_AT_ONCE = 16 << 20
+_ANSWERED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class SegmentedMap:
-    """Stored rows of a ``segment`` number below ``count`` and a ``payload``, in which ``read`` finds whole numbers.
+    """Stored rows of a ``segment`` number below ``count`` and a ``payload``, in which ``read`` finds small numbers.
 
     A segment without a row holds 0 for all of its keys.
     """
@@ -48,46 +50,51 @@ class SegmentedMap:
         """Look up the sorted distinct keys of each group of a ``shard``. :func:`answered` reads a shard's rows."""
 
         def ask(shard: pa.Table) -> pa.Table:
-            return _questions(shard["shard"][0], keys_of(shard), segments)
+            questions = pa.table(by_segment(keys_of(shard), segments))
+            return questions.append_column("shard", pa.repeat(shard["shard"][0], len(questions)))
 
-        schema, segments = "shard long, segment long, numbers binary", self.count
-        questions = shards.applyInArrow(ask, schema)
-        paired = self.rows.groupBy("segment").cogroup(questions.groupBy("segment"))
-        return paired.applyInArrow(partial(_answer, self.read), schema)
+        segments = self.count
+        questions = shards.applyInArrow(ask, "segment long, keys array<long>, shard long")
+        rows = self.rows.unionByName(questions, allowMissingColumns=True).repartition("segment")
+        in_turn = rows.sortWithinPartitions("segment", F.col("shard").isNotNull())
+        return in_turn.mapInArrow(partial(_answer, self.read), "shard long, segment long, numbers array<short>")
 
 
-def by_segment(keys: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
-    """Yield each segment that some of the sorted keys fall into, and where those lie."""
-    owners = ((keys >> 32) * segments) >> 32
-    for first, end in pairwise([*run_starts(owners), len(keys)]):
-        yield int(owners[first]), slice(first, end)
+def by_segment(keys: np.ndarray, segments: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Give one row for each ``segment`` that some sorted ``keys`` fall into, with lists of them and their values."""
+    owners = (((keys >> 32) * segments) >> 32).view(np.int64)
+    first = run_starts(owners)
+    as_lists = partial(pa.ListArray.from_arrays, np.append(first, len(keys)).astype(np.int32))
+    lists = {name: as_lists(values) for name, values in {"keys": keys.view(np.int64), **columns}.items()}
+    return pa.record_batch({"segment": owners[first], **lists})
 
 
 def read_locally(payloads: Mapping[int, bytes], segments: int, read: Reader, keys: np.ndarray) -> np.ndarray:
     """Look up sorted keys in a broadcast map."""
-    values = np.zeros(len(keys), np.int64)
-    for segment, part in by_segment(keys, segments):
+    values, parts = np.zeros(len(keys), np.int64), by_segment(keys, segments)
+    for segment, (first, end) in zip(parts["segment"].tolist(), pairwise(parts["keys"].offsets.tolist()), strict=True):
         if segment in payloads:
-            values[part] = read(payloads[segment], keys[part])
+            values[first:end] = read(payloads[segment], keys[first:end])
     return values
 
 
 def answered(answers: pa.Table) -> np.ndarray:
     """Give the values that a shard asked for, in the order of its keys."""
-    return np.frombuffer(b"".join(answers.sort_by("segment")["numbers"].to_pylist()), np.int64)
-
-
-def _questions(shard: pa.Scalar, keys: np.ndarray, segments: int) -> pa.Table:
-    parts = dict(by_segment(keys, segments))
-    numbers = pa.array([keys[part].tobytes() for part in parts.values()], pa.binary())
-    owners = {"shard": pa.repeat(shard, len(parts)), "segment": pa.array(list(parts), pa.int64())}
-    return pa.table({**owners, "numbers": numbers})
-
-
-def _answer(read: Reader, segment: pa.Table, questions: pa.Table) -> pa.Table:
-    asked = questions["numbers"].to_pylist()
-    keys = np.frombuffer(b"".join(asked), np.uint64)
-    values = read(segment["payload"][0].as_py(), keys) if len(segment) else np.zeros(len(keys), np.int64)
-    raw, ends = values.tobytes(), np.cumsum([0, *map(len, asked)])
-    numbers = pa.array([raw[first:end] for first, end in pairwise(ends)], pa.binary())
-    return questions.drop("numbers").append_column("numbers", numbers)
+    return answers.sort_by("segment")["numbers"].combine_chunks().flatten().to_numpy()
+
+
+def _answer(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer questions, which follow their segment's payload, in portions of bounded size."""
+    held = {}
+    for batch in batches:
+        segments, portions = batch["segment"].to_numpy(), batch["keys"].offsets.to_numpy()[:-1] // _ANSWERED_AT_ONCE
+        is_question = batch["shard"].is_valid().to_numpy(zero_copy_only=False)
+        for first, end in pairwise([*run_starts(segments, is_question, portions), len(batch)]):
+            segment, rows = segments[first], batch.slice(first, end - first)
+            if not is_question[first]:
+                held = {segment: rows["payload"][0].as_py()}
+                continue
+            keys, offsets = rows["keys"].flatten().to_numpy().view(np.uint64), rows["keys"].offsets.to_numpy()
+            values = read(held[segment], keys) if segment in held else np.zeros(len(keys))
+            numbers = pa.ListArray.from_arrays(offsets - offsets[0], values.astype(np.int16))
+            yield rows.select(["shard", "segment"]).append_column("numbers", numbers)

@@ -6,10 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from classwright.llm import language_model, queries, queries_sql
-from classwright.llm.language_model import NgramLearner
+from classwright.llm import language_model, ngrams, queries, queries_sql, segments
+from classwright.llm.language_model import NgramLearner, NgramModel
 from classwright.llm.log_bloom import LogBloom
 from classwright.session import local_frame
 from tests.helpers import assert_same_rows, copy_tables, failing_at_first, run_sql
@@ -68,25 +69,57 @@ def test_the_query_has_the_exact_baseline_and_beats_it_on_held_out_texts(spark,
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_odd_rows_score_as_with_plain_counts_although_a_task_is_lost(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "_count", failing_at_first(language_model._count))
-    monkeypatch.setattr(language_model, "_KEYS_BEFORE_MERGING", 100)
+    monkeypatch.setattr(ngrams, "_KEYS_BEFORE_MERGING", 100)
+    monkeypatch.setattr("classwright.llm.words.CHUNK_BYTES", 30_000)
     settings = NgramLearner(order, layout=LogBloom(bits_per_entry=2000), segment_bytes=100_000)
     rows = [*odd_rows(), (20, "one unseen ONE one"), (21, prose("long", 40) + " unseen")]
     model = settings.fit(with_clashing_columns(documents(spark, odd_rows())))
-    found = model.score(with_clashing_columns(documents(spark, rows)), shard_bytes=100_000)
+    found = model.score(with_clashing_columns(documents(spark, rows)), common_keys=500)
     expected = local_frame(spark, plain_scores([row[1] for row in odd_rows()], rows, settings), found.schema.toDDL())
     assert_same_rows(found.toArrow(), expected.toArrow())
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores_and_word_order_matters(spark):
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores_and_word_order_matters(spark, tmp_path):
     sentence = words(prose("sentence", 30))
     rows = [(0, " ".join(sentence)), (1, " ".join(random.Random(1).sample(sentence, 30))), (2, prose("junk", 30))]
     training = [(key, f"{prose(key, 20)} {rows[0][1]}") for key in range(200)]
     model, docs = NgramLearner(3, segment_bytes=2000).fit(documents(spark, training)), documents(spark, rows)
     scores = model.score(docs)
-    assert bag(scores) == bag(model.score(docs, max_broadcast_bytes=0, shard_bytes=100))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = NgramModel.load(spark, str(tmp_path / "model"))
+    assert bag(scores) == bag(loaded.score(docs, max_broadcast_bytes=0, shard_bytes=100))
     assert [row.doc_id for row in scores.orderBy("score").collect()] == [2, 1, 0]
 
 
+def test_the_commonest_ngrams_are_never_asked_for_although_one_row_is_a_third_of_the_table(spark, monkeypatch):
+    asked, answer = spark.sparkContext.accumulator(0), segments._answer
+
+    def counting(read, batches):
+        return answer(lambda bits, keys: asked.add(len(keys)) or read(bits, keys), batches)
+
+    monkeypatch.setattr(segments, "_answer", counting)
+    notice = prose("notice", 20)
+    docs = documents(spark, [(key, f"{notice} word{key}") for key in range(200)] + [(None, notice)] * 100)
+    model = NgramLearner().fit(docs)
+    assert bag(model.score(docs, max_broadcast_bytes=0, shard_bytes=2000)) == bag(model.score(docs))
+    assert 2 * 200 <= asked.value < 2 * 200 + 30
+
+
+@pytest.mark.parametrize("count", [7, 10**6])
+def test_rows_follow_the_segments_or_keys_and_questions_are_answered_in_portions(monkeypatch, count):
+    monkeypatch.setattr(segments, "_ANSWERED_AT_ONCE", 2000)
+    keys = np.sort(np.random.default_rng(19).integers(2**64, size=5000, dtype=np.uint64))
+    rows = segments.by_segment(keys, count)
+    assert len(rows) <= min(count, len(keys)) and np.shares_memory(rows["keys"].flatten().to_numpy(), keys)
+
+    question, sizes = rows.slice(0, 1).to_pylist()[0] | {"payload": None}, []
+    payload = question | {"keys": None, "shard": None, "payload": b""}
+    batches = pa.Table.from_pylist([payload, *(question | {"shard": at} for at in range(3000))]).to_batches(1000)
+    answers = segments._answer(lambda _, asked: sizes.append(len(asked)) or np.ones(len(asked)), batches)
+    assert segments.answered(pa.Table.from_batches(answers)).sum() == 3000 * len(question["keys"])
+    assert max(sizes) <= 2000 + len(question["keys"])
+
+
 def test_empty_tables(spark):
     model = NgramLearner().fit(documents(spark, []))
     assert model.score(documents(spark, [])).count() == 0
