@@ -17,6 +17,8 @@ NO_NODE = -1
 
 _ENTRIES = 8
 _AT_ONCE = 256
+# A query remembers the nodes it has met in this many slots. In a larger graph it may forget one and meet it again.
+_MEMORY_BITS = 16
 # A beam entry is one sortable number: the bits of its distance, then its node, then whether it was expanded.
 _EMPTY = np.iinfo(np.int64).max
 
@@ -40,7 +42,8 @@ class GraphBuilder:
             self._link_back(vectors, edges, nodes)
             inserted += len(nodes)
         # One more edge to the next node makes every node reachable, whatever was pruned.
-        return np.column_stack([edges, np.roll(np.arange(len(vectors), dtype=np.int32), -1)])
+        following = np.roll(np.arange(len(vectors), dtype=np.int32), -1)
+        return np.column_stack([edges, np.where((edges == following[:, None]).any(axis=1), NO_NODE, following)])
 
     def prune(self, vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Choose each node's edges, nearest first: strictly diverse ones, and then the relaxed ones that still fit."""
@@ -84,24 +87,28 @@ class GraphBuilder:
 
 def beam_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """Give the ``width`` nearest nodes found for each query, padded with :data:`NO_NODE`."""
-    edges = np.sort(edges, axis=1)
-    edges[:, 1:][edges[:, 1:] == edges[:, :-1]] = NO_NODE
     portions = np.split(queries, range(_AT_ONCE, len(queries), _AT_ONCE))
     return np.concatenate([_search(vectors, edges, portion, width)[0] for portion in portions])
 
 
 def _search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Expand each beam's nearest new node until none is left. Give the beams and the nodes that were expanded."""
-    # The spare last column is where NO_NODE points.
-    seen = np.zeros((len(queries), len(vectors) + 1), bool)
-    seen[:, NO_NODE] = True
+    slots = min(len(vectors), 1 << _MEMORY_BITS)
+    met = np.zeros((len(queries), slots), np.min_scalar_type(len(vectors) // slots + 1))
     beams, active, trail = np.full((len(queries), width), _EMPTY), np.arange(len(queries)), []
     proposed = np.tile(np.arange(min(_ENTRIES, len(vectors))), (len(queries), 1))
     while len(active):
-        bits = _distances(vectors.take(proposed, axis=0), queries[active]).view(np.int32).astype(np.int64)
-        entries = np.where(seen[active[:, None], proposed], _EMPTY, (bits << 32) | (proposed << 1))
-        seen[active[:, None], proposed] = True
-        beams[active] = merged = np.sort(np.hstack([beams[active], entries]), axis=1)[:, :width]
+        lap, slot = np.divmod(proposed, slots)
+        query, edge = np.nonzero((proposed != NO_NODE) & (met[active[:, None], slot] != lap + 1))
+        met[active[query], slot[query, edge]] = lap[query, edge] + 1
+        bits = _distances(vectors.take(proposed, axis=0), queries[active]).view(np.int32)[query, edge]
+        entries = np.full(proposed.shape, _EMPTY)
+        entries[query, edge] = (bits.astype(np.int64) << 32) | (proposed[query, edge] << 1)
+        merged = np.sort(np.hstack([beams[active], entries]), axis=1)
+        if slots < len(vectors):
+            merged[:, :-1][merged[:, :-1] >> 1 == merged[:, 1:] >> 1] = _EMPTY
+            merged.sort(axis=1)
+        beams[active] = merged = merged[:, :width]
 
         is_new = merged & 1 == 0
         going_on = is_new.any(axis=1)

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, over shards that each have a pruned graph.
 
-Every vector is dealt into a shard of bounded size. Blocks of queries search all shards, the few vectors found are
-scored exactly, and the best of them are merged per query.
+Every vector is dealt into a shard of bounded size. A task loads a shard's graph once and streams all blocks of
+queries past it. The few vectors found are scored exactly, and the best of them are merged per query.
 
 A row takes no part if its id or vector is null, or the vector is empty, zero, or holds a null or non-finite value.
 Vectors are only compared with those of the same length. Repeated rows count once, and rows that share an id count
@@ -10,9 +10,11 @@ as one item that is as near as its nearest vector. Other columns are ignored, an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,18 @@ from classwright.functions.scalars import is_finite
 from classwright.llm.arrays import offsets_of, ranges, run_starts, scramble
 from classwright.llm.pruned_graph import NO_NODE, GraphBuilder, beam_search
 from classwright.llm.rows import column, shard_count, shard_of
-from classwright.session import materialize
+from classwright.session import materialize, shuffle_partitions
 
 _NODE_SCHEMA = "shard long, dimensions int, node int, vector array<double>, vec_ids array<long>, edges array<int>"
 _SCORED_AT_ONCE = 128
 _ROUNDING = 1e-12
 
-# Given a shard's unit vectors, its edges, some unit queries and how many nodes each needs, name those to score.
-Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
+# Beams of this width reach a recall of 0.95 among so many vectors without any structure. Larger graphs get wider ones.
+_BEAM_WIDTH, _SMALL_SHARD = 96, 8192
+_SHARD_BYTES = 64 << 20
+
+# Given a shard, some unit queries and how many nodes each needs, name those to score.
+Proposer = Callable[["_Shard", np.ndarray, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -52,15 +58,20 @@ class VectorIndex:
         id_column: str = "vec_id",
         vector: str = "embedding",
         graph: GraphBuilder | None = None,
-        shard_rows: int = 8192,
+        shard_rows: int = 32_768,
     ) -> VectorIndex:
-        """Index every usable row. Copies of a vector are spread over the shards, and share a node within each."""
+        """Index every usable row. Copies of a vector are spread over the shards, and share a node within each.
+
+        A shard holds up to ``shard_rows`` vectors and 64 MB. A small table gets smaller shards, to build side by side.
+        """
 
         def index(shard: pa.Table) -> pa.Table:
             return _build(graph or GraphBuilder(), shard)
 
         usable = _usable(rows, id_column, vector)
-        shards = shard_count(usable.count(), shard_rows)
+        size, values = usable.agg(F.count("*"), F.sum("dimensions")).first()
+        side_by_side = min(shard_count(size, _SMALL_SHARD), shuffle_partitions(rows.sparkSession))
+        shards = max(shard_count(size, shard_rows), shard_count(8 * (values or 0), _SHARD_BYTES), side_by_side)
         dealt = usable.withColumn("shard", shard_of(shards, "vec_id", "vector")).groupBy("shard", "dimensions")
         return cls(materialize(dealt.applyInArrow(index, _NODE_SCHEMA)), shards)
 
@@ -70,16 +81,18 @@ class VectorIndex:
         k: int = 5,
         id_column: str = "vec_id",
         vector: str = "embedding",
-        beam_width: int = 96,
-        block_rows: int = 8192,
+        beam_width: int | None = None,
+        block_rows: int = 1024,
     ) -> DataFrame:
         """Give each ``query_id`` the ``k`` nearest other ids found: ``rank`` from 1, ``vec_id`` and ``score``.
 
-        The score is the cosine of the original vectors in double precision. Ties go to the smaller id.
+        The score is the cosine of the original vectors in double precision. Ties go to the smaller id. Unless it is
+        given, the ``beam_width`` grows with the root of a shard's size.
         """
 
-        def propose(units: np.ndarray, edges: np.ndarray, asked: np.ndarray, needed: int) -> np.ndarray:
-            return beam_search(units.astype(np.float32), edges, asked.astype(np.float32), max(beam_width, needed))
+        def propose(shard: _Shard, asked: np.ndarray, needed: int) -> np.ndarray:
+            width = beam_width or round(_BEAM_WIDTH * max(len(shard.edges) / _SMALL_SHARD, 1) ** 0.5)
+            return beam_search(shard.units, shard.edges, asked.astype(np.float32), max(width, needed))
 
         return self._nearest(_usable(queries, id_column, vector), propose, k, block_rows)
 
@@ -88,22 +101,23 @@ class VectorIndex:
     ) -> DataFrame:
         """Answer like :meth:`search`, but by scoring every node. This is the yardstick for :func:`recall`."""
 
-        def propose(units: np.ndarray, _: np.ndarray, asked: np.ndarray, needed: int) -> np.ndarray:
-            cosines = asked @ units.T
+        def propose(shard: _Shard, asked: np.ndarray, needed: int) -> np.ndarray:
+            cosines = asked @ shard.vectors.T / shard.norms
             lowest = np.partition(cosines, -needed, axis=1)[:, [-needed]] - _ROUNDING
-            return np.where(cosines >= lowest, np.arange(len(units), dtype=np.int32), NO_NODE)
+            return np.where(cosines >= lowest, np.arange(len(shard.edges), dtype=np.int32), NO_NODE)
 
-        return self._nearest(_usable(queries, id_column, vector), propose, k, block_rows=512)
+        return self._nearest(_usable(queries, id_column, vector), propose, k, block_rows=128)
 
     def _nearest(self, queries: DataFrame, propose: Proposer, k: int, block_rows: int) -> DataFrame:
-        blocks, cell = shard_count(queries.count(), block_rows), ("shard", "block", "dimensions")
-
-        def to_every(name: str, count: int, rows: DataFrame) -> DataFrame:
-            return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
-
-        asked = to_every("shard", self.shards, queries.withColumn("block", shard_of(blocks, "vec_id", "vector")))
-        cells = to_every("block", blocks, self.nodes).groupBy(*cell).cogroup(asked.groupBy(*cell))
-        found = cells.applyInArrow(partial(_search, propose, k), "query_id long, vec_id long, score double")
+        block = shard_of(shard_count(queries.count(), block_rows), "vec_id", "vector").alias("block")
+        packed = F.collect_list(F.struct("vec_id", "vector")).alias("queries")
+        shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shards - 1)))
+        blocks = queries.groupBy("dimensions", block).agg(packed).withColumn("shard", shard)
+        partitions = min(self.shards, shuffle_partitions(queries.sparkSession))
+        rows = self.nodes.unionByName(blocks, allowMissingColumns=True)
+        dealt = rows.repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
+        in_turn = dealt.sortWithinPartitions("shard", "dimensions", F.asc_nulls_last("node"))
+        found = in_turn.mapInArrow(partial(_search, propose, k), "query_id long, vec_id long, score double")
         best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -122,9 +136,9 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return materialize(usable.withColumn("dimensions", F.size("vector")))
 
 
-def _vectors(rows: pa.Table) -> np.ndarray:
+def _vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Give the vectors in double precision, scaled by powers of two. That changes no cosine and avoids overflow."""
-    vectors = to_matrix(rows["vector"], rows["dimensions"][0].as_py()).astype(np.float64)
+    vectors = to_matrix(lists, len(lists[0])).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -134,7 +148,7 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
 
 def _build(graph: GraphBuilder, shard: pa.Table) -> pa.Table:
     ids = shard["vec_id"].to_numpy()
-    vectors, place = np.unique(_vectors(shard), axis=0, return_inverse=True)
+    vectors, place = np.unique(_vectors(shard["vector"]), axis=0, return_inverse=True)
     order = np.argsort(scramble(np.arange(1, len(vectors) + 1, dtype=np.uint64)))
     vectors, node = vectors[order], np.argsort(order)[place.ravel()]
     members = pa.ListArray.from_arrays(offsets_of(np.bincount(node)).astype(np.int32), ids[np.lexsort([ids, node])])
@@ -150,35 +164,54 @@ def _build(graph: GraphBuilder, shard: pa.Table) -> pa.Table:
     )
 
 
-def _search(propose: Proposer, k: int, nodes: pa.Table, queries: pa.Table) -> pa.Table:
-    found = [pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
-    if not len(nodes) or not len(queries):
-        return found[0]
-    nodes = nodes.sort_by("node")
-    vectors, asked, query_ids = _vectors(nodes), _vectors(queries), queries["vec_id"].to_numpy()
-    norms, asked_norms = _norms(vectors), _norms(asked)
-    edges = to_matrix(nodes["edges"], len(nodes["edges"][0]))
-    # Of the copies of a vector, only the smallest ids can be among the nearest. One of them may be the query's own.
-    members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
-    offsets, ids = members.offsets.to_numpy(), members.flatten().to_numpy()
-    needed = min((k + 1) * np.unique_counts(ids).counts.max(), len(vectors))
-    proposed = propose(vectors / norms[:, None], edges, asked / asked_norms[:, None], needed)
-
-    for first in range(0, len(asked), _SCORED_AT_ONCE):
-        query, slot = np.nonzero(proposed[first : first + _SCORED_AT_ONCE] != NO_NODE)
-        node = proposed[query := query + first, slot]
-        score = (asked[query] * vectors[node]).sum(axis=1) / (asked_norms[query] * norms[node])
-        copies = offsets[node + 1] - offsets[node]
-        pairs = query_ids[np.repeat(query, copies)], ids[ranges(offsets[node], copies)], np.repeat(score, copies)
-        found.append(_best(*pairs, k))
-    return pa.concat_tables(found)
-
-
-def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+def _search(propose: Proposer, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Load each graph from its nodes, and search it with the blocks of queries that follow them."""
+
+    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [np.asarray(values) for values in (batch["shard"], batch["dimensions"], batch["node"].is_null())]
+            for first, end in pairwise([*run_starts(*keys), len(batch)]):
+                yield tuple(values[first] for values in keys), batch.slice(first, end - first)
+
+    loaded = None
+    for (*graph, are_queries), pieces in groupby(runs(), itemgetter(0)):
+        if not are_queries:
+            loaded, shard = graph, _Shard(pa.Table.from_batches(piece for _, piece in pieces), k)
+        elif graph == loaded:
+            for block in (block for _, piece in pieces for block in piece["queries"]):
+                yield from shard.search(propose, *block.values.flatten())
+
+
+class _Shard:
+    """A loaded graph that answers with the ``k`` best ids."""
+
+    def __init__(self, nodes: pa.Table, k: int):
+        self.vectors, self.edges = _vectors(nodes["vector"]), to_matrix(nodes["edges"], len(nodes["edges"][0]))
+        self.norms = _norms(self.vectors)
+        self.units = (self.vectors / self.norms[:, None]).astype(np.float32)
+        # Of the copies of a vector, only the smallest ids can be among the nearest. One of them may be the query's own.
+        members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
+        self._offsets, self._ids, self._k = members.offsets.to_numpy(), members.flatten().to_numpy(), k
+        self._needed = min((k + 1) * np.unique_counts(self._ids).counts.max(), len(nodes))
+
+    def search(self, propose: Proposer, query_ids: pa.Array, vectors: pa.Array) -> Iterator[pa.RecordBatch]:
+        asked, query_ids = _vectors(vectors), query_ids.to_numpy()
+        norms = _norms(asked)
+        proposed = propose(self, asked / norms[:, None], self._needed)
+        for first in range(0, len(asked), _SCORED_AT_ONCE):
+            query, slot = np.nonzero(proposed[first : first + _SCORED_AT_ONCE] != NO_NODE)
+            node = proposed[query := query + first, slot]
+            score = (asked[query] * self.vectors[node]).sum(axis=1) / (norms[query] * self.norms[node])
+            copies = self._offsets[node + 1] - self._offsets[node]
+            vec_ids = self._ids[ranges(self._offsets[node], copies)]
+            yield _best(query_ids[np.repeat(query, copies)], vec_ids, np.repeat(score, copies), self._k)
+
+
+def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
     """Keep the ``k`` best other ids of each query."""
     order = np.lexsort([-scores, vec_ids, query_ids])
     order = order[run_starts(query_ids[order], vec_ids[order])]
     order = order[query_ids[order] != vec_ids[order]]
     order = order[np.lexsort([-scores[order], query_ids[order]])]
     order = order[ranges(0, np.diff(run_starts(query_ids[order]), append=len(order))) < k]
-    return pa.table({"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]})
+    return pa.record_batch({"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]})

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from classwright.llm import queries
+from classwright.llm import pruned_graph, queries, vector_search
 from classwright.llm.pruned_graph import NO_NODE, GraphBuilder, beam_search
 from classwright.llm.tables import EMBEDDINGS
 from classwright.llm.vector_search import VectorIndex, recall
@@ -46,6 +46,31 @@ def test_a_full_shard_of_unclustered_vectors_reaches_the_recall():
     assert np.mean([np.isin(exact, found) for exact, found in pairs]) >= 0.95
 
 
+@pytest.mark.slow
+def test_the_largest_shard_of_unclustered_vectors_reaches_the_recall(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows = list(enumerate(np.random.default_rng(20).normal(size=(32_768, 64)).astype(np.float32)))
+    table = local_frame(spark, rows, EMBEDDINGS.schema)
+    index = VectorIndex.build(table)
+    found = index.search(table.where("vec_id % 100 = 0"))
+    assert index.shards == 1 and recall(found, brute_force(spark, rows, 100)) >= 0.95
+
+
+def test_many_blocks_of_queries_move_each_node_once(spark, monkeypatch):
+    nodes, search = spark.sparkContext.accumulator(0), vector_search._search
+
+    def counting(propose, k, batches):
+        return search(propose, k, (nodes.add(len(batch["node"].drop_null())) or batch for batch in batches))
+
+    monkeypatch.setattr(vector_search, "_search", counting)
+    monkeypatch.setattr(pruned_graph, "_MEMORY_BITS", 8)
+    rows = list(enumerate(np.random.default_rng(21).normal(size=(900, 8)).astype(np.float32)))
+    table = local_frame(spark, rows, EMBEDDINGS.schema)
+    found = VectorIndex.build(table, shard_rows=300).search(table, block_rows=20).toArrow()
+    assert_same_rows(found, brute_force(spark, rows, 1).toArrow())
+    assert nodes.value == 900
+
+
 def test_the_query_reaches_the_recall_with_exact_scores(spark, large_dir):
     found = queries.nearest_embeddings(spark, large_dir)
     exact = brute_force(spark, stored(large_dir, "embeddings", "vec_id", "embedding"), 50)
