@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from classwright.functions.scalars import ColumnOrName
 from classwright.llm.rows import column
 
-LANES = 64
+LANES = 256
 
 _LANE_BITS = 32
 _ENTRY_BITS = 16

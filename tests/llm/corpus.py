@@ -1,5 +1,6 @@
 """Small made-up corpora, and plain definitions that several tests share."""
 
+import hashlib
 import random
 import re
 import string
@@ -7,6 +8,7 @@ from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from classwright.llm.tables import DOCUMENTS
@@ -96,3 +98,13 @@ def plain_spellings(counts):
 
     rows = [(word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in forms.items()]
     return Counter(rows)
+
+
+def plain_multiset_hash(text, lanes=256):
+    sums = [0] * lanes
+    for paragraph, count in Counter(filter(None, re.split("[\r\n]", text or ""))).items():
+        digest = hashlib.sha256(paragraph.encode()).digest()
+        for lane in range(lanes):
+            entry = xxhash.xxh64_digest(digest, xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42))[:2]
+            sums[lane] += count * int.from_bytes(entry, signed=True)
+    return "".join(f"{lane % 2**32:08x}" for lane in sums)

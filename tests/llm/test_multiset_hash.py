@@ -1,27 +1,15 @@
 """Multiset fingerprints, against summing the vectors in plain Python."""
 
-import hashlib
 import re
 from collections import Counter
 
 import numpy as np
-import xxhash
 from pyspark.sql import functions as F
 
-from classwright.llm.multiset_hash import add, as_hex, fingerprint, fingerprint_documents, likeness, subtract
+from classwright.llm.multiset_hash import LANES, add, as_hex, fingerprint, fingerprint_documents, likeness, subtract
 from classwright.session import local_frame
 from tests.helpers import final_plan
-from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
-
-
-def plain_fingerprint(text):
-    sums = [0] * 64
-    for paragraph, count in Counter(filter(None, re.split("[\r\n]", text or ""))).items():
-        digest = hashlib.sha256(paragraph.encode()).digest()
-        for lane in range(64):
-            entry = xxhash.xxh64_digest(digest, xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42))[:2]
-            sums[lane] += count * int.from_bytes(entry, signed=True)
-    return "".join(f"{lane % 2**32:08x}" for lane in sums)
+from tests.llm.corpus import bag, documents, odd_rows, plain_multiset_hash, prose, with_clashing_columns
 
 
 def of(text):
@@ -31,7 +19,7 @@ def of(text):
 def test_odd_rows_and_lanes_that_wrap_stay_in_the_jvm_without_a_shuffle(spark):
     rows = [*odd_rows(), (20, "again\r\n" * 150_000)]
     found = fingerprint_documents(with_clashing_columns(documents(spark, rows))).select("doc_id", as_hex("fingerprint"))
-    assert bag(found) == Counter((key, plain_fingerprint(text)) for key, text, *_ in rows)
+    assert bag(found) == Counter((key, plain_multiset_hash(text)) for key, text, *_ in rows)
     assert not re.search("Python|Arrow|Exchange", final_plan(found))
     assert fingerprint_documents(documents(spark, [])).count() == 0
 
@@ -48,12 +36,14 @@ def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
     assert row[0] == row[1] and row[2:] == ([-2, 0], [-1, 1])
 
 
-def test_likeness_estimates_the_share_of_common_paragraphs(spark):
+@pytest.mark.parametrize(("lanes", "error"), [(LANES, 0.15), (1024, 0.1)])
+def test_likeness_estimates_the_share_of_common_paragraphs(spark, lanes, error):
     def text(numbers):
         return "\n".join(prose(number, 5) for number in numbers)
 
     rows = [(shared / 20, text(range(20)), text(range(20 - shared, 40 - shared))) for shared in range(21)]
     pairs = local_frame(spark, [*rows, (1.0, None, ""), (0.0, "", "a")], "overlap double, one string, other string")
-    found = np.array(pairs.select("overlap", likeness(fingerprint("one", 1024), fingerprint("other", 1024))).collect())
-    np.testing.assert_allclose(found[:, 1], found[:, 0], atol=0.1)
+    estimate = likeness(fingerprint("one", lanes), fingerprint("other", lanes))
+    found = np.array(pairs.select("overlap", estimate).collect())
+    np.testing.assert_allclose(found[:, 1], found[:, 0], atol=error)
     assert found[-3:, 1].tolist() == [1, 1, 0]
