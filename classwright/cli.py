@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -35,9 +36,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("input_dir", help="the folder of the input tables")
         command.add_argument("output_dir", nargs="?", help="the folder to write to")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+        for setting, default in _settings(job).items():
+            flag = f"--{setting.replace('_', '-')}"
+            command.add_argument(flag, type=int, default=default, metavar="N", help=f"default: {default}")
     options = parser.parse_args(arguments)
 
-    spark, job = get_session(), jobs[options.name]
+    chosen = {setting: getattr(options, setting) for setting in _settings(jobs[options.name])}
+    spark, job = get_session(), partial(jobs[options.name], **chosen)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, options.input_dir, options.output_dir)
     elif options.output_dir:
@@ -48,6 +53,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show)
 
 
+def _settings(job: Callable[..., DataFrame]) -> dict[str, int]:
+    """Give a job's whole-numbered settings, such as its ``workers``, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) is int}
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from threading import Condition
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,29 @@ _PIECE_BYTES = 512 << 10
 _FAN_IN = 64
 
 
+class Budget:
+    """Bytes that threads share. One that asks for more than is left waits, and for more than all runs alone."""
+
+    def __init__(self, size: int):
+        self._size, self._reserved, self._changed = size, 0, Condition()
+
+    @contextmanager
+    def reserve(self, wanted: int) -> Iterator[None]:
+        with self._changed:
+            self._changed.wait_for(lambda: not self._reserved or self._reserved + wanted <= self._size)
+            self._reserved += wanted
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._reserved -= wanted
+                self._changed.notify_all()
+
+
+# However many fits run side by side, this is all that they collect at a time.
+_COLLECTING = Budget(2 * MAX_COLLECTED_BYTES)
+
+
 def as_pieces(origin: int, vector: np.ndarray) -> pa.RecordBatch:
     """Cut a task's vector into rows of :data:`PIECE_SCHEMA`. Origins are numbered from 0."""
     raw = vector.tobytes()
@@ -47,11 +72,13 @@ def add_up(
         pieces = teams.groupBy("team", "piece").applyInArrow(merge, PIECE_SCHEMA)
         origins = math.ceil(origins / _FAN_IN)
 
-    collected, result = pieces.toArrow(), np.zeros(length, dtype)
-    for row in np.argsort(collected["origin"].to_numpy()):
-        numbers = np.frombuffer(collected["numbers"][row].as_buffer(), dtype)
-        start = collected["piece"][row].as_py() * _PIECE_BYTES // result.itemsize
-        result[start : start + len(numbers)] += numbers
+    result = np.zeros(length, dtype)
+    with _COLLECTING.reserve(origins * result.nbytes):
+        collected = pieces.toArrow()
+        for row in np.argsort(collected["origin"].to_numpy()):
+            numbers = np.frombuffer(collected["numbers"][row].as_buffer(), dtype)
+            start = collected["piece"][row].as_py() * _PIECE_BYTES // result.itemsize
+            result[start : start + len(numbers)] += numbers
     return result
 
 
@@ -64,6 +91,7 @@ def add_histograms(
     """
     histograms, tasks = blocks.mapPartitions(count), blocks.getNumPartitions()
     at_once = max(max_bytes // size, 2)
-    if tasks <= at_once:
-        return sum(histograms.collect())
-    return histograms.treeReduce(np.add, depth=math.ceil(math.log(tasks, at_once)))
+    with _COLLECTING.reserve(min(tasks, at_once) * size):
+        if tasks <= at_once:
+            return sum(histograms.collect())
+        return histograms.treeReduce(np.add, depth=math.ceil(math.log(tasks, at_once)))

@@ -106,9 +106,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor() as pool:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Submit independent Spark actions side by side, ``at_once`` at most, and return their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

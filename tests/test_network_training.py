@@ -119,7 +119,7 @@ def test_every_epoch_deals_all_rows_into_other_even_blocks(spark, waves):
 
 
 def test_a_restart_on_other_cores_gives_the_same_history(monkeypatch, tmp_path, samples):
-    settings = replace(QUICK, workers=None, max_epochs=2)
+    settings = replace(QUICK, max_epochs=2)
     unbroken = fit(settings, samples).history
     for cores, pause_after in [(1, 1), (5, None)]:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
@@ -127,11 +127,21 @@ def test_a_restart_on_other_cores_gives_the_same_history(monkeypatch, tmp_path,
     assert resumed == unbroken
 
 
+@pytest.mark.parametrize(("rows", "workers", "steps"), [(240, 2, 15), (240, 10, 3), (48, 2, 3), (4, 10, 1)])
+def test_the_stated_workers_alone_decide_how_far_an_epoch_advances(samples, rows, workers, steps):
+    settings = replace(QUICK, workers=workers, max_epochs=1, local_steps=64)
+    trained = fit(settings, samples.where(F.col("id") < rows * 3 // 2))
+    assert trained.steps == steps and np.isfinite(trained.network.parameters).all()
+    with pytest.raises(ValueError, match="at least one worker"):
+        replace(QUICK, workers=0)
+
+
 def test_the_state_of_other_rows_or_settings_is_refused(tmp_path, samples):
     fit(QUICK, samples, state_dir=str(tmp_path), pause_after=1)
     changes = {"label": "1", "split": "'val'", "cells": "reverse(cells)", "id": "999"}
     others = [samples.withColumn(name, F.expr(f"if(id = 0, {value}, {name})")) for name, value in changes.items()]
-    for settings, rows in [(replace(QUICK, learning_rate=0.02), samples), *((QUICK, other) for other in others)]:
+    changed = [replace(QUICK, learning_rate=0.02), replace(QUICK, workers=2)]
+    for settings, rows in [*((settings, samples) for settings in changed), *((QUICK, other) for other in others)]:
         with pytest.raises(ValueError, match="other settings or other rows"):
             fit(settings, rows, state_dir=str(tmp_path))
 
