@@ -5,9 +5,9 @@ pair is therefore discarded once a coordinate of the table differs by more than
 are compared bit by bit. The table is sorted, so that whole runs of rows are discarded against each other and the
 discarded pairs are never listed.
 
-To divide the table among tasks, the bits are cut into one part more than may differ. Close fingerprints agree on
-one of the parts, and so meet in the cell of that part's value. A cell too large for a task is divided again in the
-same way, by the bits that vary inside it. No link is lost at any step.
+The table is divided only as far as is needed to bound a task. For a cell that is too large, a few of the bits that
+vary inside it are dealt into one part more than may differ. Close fingerprints agree on one of the parts, and so meet
+in the cell of that part's value. No link is lost, and cells keep thousands of fingerprints for the pivots to sort out.
 """
 
 from __future__ import annotations
@@ -31,10 +31,12 @@ BITS = 64
 # A run's sort key is its parent run times this, plus its distance to the pivot.
 _KEY_SPAN = 4 * BITS
 _PAIRS_AT_ONCE = 20_000
+# Cells come out a little uneven.
+_HEADROOM = 1.25
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, pivots: int = 32, cell_size: int = 4096, seed: int = DEFAULT_SEED
+    fingerprints: DataFrame, max_distance: int, pivots: int = 32, cell_size: int = 16_384, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give edges that connect the same values of ``fingerprint`` as all links of up to ``max_distance`` bits do."""
     if not 0 <= max_distance < BITS:
@@ -112,35 +114,31 @@ def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _cells(fingerprints: DataFrame, limit: int, cell_size: int) -> DataFrame:
     """Place distinct fingerprints in cells of bounded size, so that every close pair shares at least one."""
-
-    def divided(rows: DataFrame, masks: Column) -> DataFrame:
-        rows = rows.select("cell", "fingerprint", F.explode(masks).alias("mask"))
-        cell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        return rows.select(cell.alias("cell"), "fingerprint")
-
-    masks = fingerprints.sparkSession.range(1).select(_parts(F.lit(-1).cast("long"), limit + 1)).first()[0]
-    rows = divided(fingerprints.withColumn("cell", F.lit(0)), F.lit(masks).cast("array<long>"))
+    rows, settled = fingerprints.withColumn("cell", F.lit(0).cast("long")), []
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    settled = []
     while True:
         sizes = rows.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
         crowded = sizes.where((F.col("size") > cell_size) & (F.bit_count("varying") > limit))
-        crowded = materialize(crowded.select("cell", _parts(F.col("varying"), limit + 1).alias("masks")))
+        # A cell that is still too large holds near copies, which a few bits hardly divide. So later levels take more.
+        needed = F.ceil(F.log2(_HEADROOM * F.col("size") / cell_size)) * 4 ** min(len(settled), 3)
+        crowded = materialize(crowded.select("cell", _parts(F.col("varying"), limit + 1, needed).alias("masks")))
         if crowded.count() == 0:
             return reduce(DataFrame.unionByName, settled, rows)
         marked = materialize(look_up(rows, crowded, ["cell"], "fingerprint", "left"))
         settled.append(marked.where(F.col("masks").isNull()).drop("masks"))
-        rows = divided(marked, F.col("masks"))
+        rows = marked.select("cell", "fingerprint", F.explode("masks").alias("mask"))
+        cell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        rows = rows.select(cell.alias("cell"), "fingerprint")
 
 
-def _parts(bits: Column, count: int) -> Column:
-    """Deal the set bits of a number out to ``count`` masks in turn."""
+def _parts(bits: Column, count: int, per_part: Column) -> Column:
+    """Deal set bits of a number out to ``count`` masks in turn, until each has ``per_part`` or none are left."""
     one, nothing = F.lit(1).cast("long"), F.lit(0).cast("long")
     single_bits = F.array(*[F.shiftleft(one, position) for position in range(BITS)])
     present = F.filter(single_bits, lambda bit: bits.bitwiseAND(bit) != 0)
 
     def mask(part: Column) -> Column:
-        own = F.filter(present, lambda _, place: place % count == part)
+        own = F.filter(present, lambda _, place: (place % count == part) & (place < count * per_part))
         return F.aggregate(own, nothing, lambda so_far, bit: so_far.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), mask)

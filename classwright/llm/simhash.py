@@ -17,7 +17,7 @@ from classwright.llm.arrays import ranges
 from classwright.llm.components import connected_components
 from classwright.llm.pivots import link_fingerprints
 from classwright.llm.rows import column, document_key, repeat_number
-from classwright.llm.words import Words, chunks
+from classwright.llm.words import Words, chunks, sections
 from classwright.operators.groups import look_up, unused_name
 from classwright.session import materialize
 
@@ -33,9 +33,10 @@ def near_duplicates(
     fingerprint has the bits that are set in the XXH64 of more than half of them, so a tie gives 0. Fingerprints are
     linked if they differ in ``max_distance`` bits at most.
 
-    Null and empty texts have the fingerprint zero, which links like any other. Long texts count in full. Repeated
-    rows are reported as often as they occur, and a shared id links nothing. A null id is never a ``component_id``
-    unless its whole group has no other. Other columns are ignored, and an empty table gives an empty result.
+    Null and empty texts have the fingerprint zero, which links like any other. Long texts count in full, and are
+    worked through in sections of bounded size. Repeated rows are reported as often as they occur, and a shared id
+    links nothing. A null id is never a ``component_id`` unless its whole group has no other. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     groups = _groups(docs, id_column, text, shingle, max_distance)
     return groups.select(F.col("key.id").alias("doc_id"), "fingerprint", F.col("leader.id").alias("component_id"))
@@ -57,8 +58,14 @@ def drop_near_duplicates(
     return single.join(leaders, key).drop(key, number)
 
 
-def fingerprints_of(words: Words, shingle: int) -> np.ndarray:
-    """Give the unsigned fingerprint of each text."""
+def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
+    """Give the unsigned fingerprint of each text of a chunk."""
+    leads = sum(_leads(section.words, shingle) for section in sections(texts, shingle - 1, lower=True))
+    return np.packbits(leads > 0, axis=1, bitorder="little").view("<u8").ravel()
+
+
+def _leads(words: Words, shingle: int) -> np.ndarray:
+    """Give, for each text and bit, how many more of its shingles have that bit set than not."""
     sizes = np.where(words.counts > 0, np.maximum(words.counts - shingle + 1, 1), 0)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     first = ranges(words.bounds[:-1], sizes)
@@ -73,7 +80,7 @@ def fingerprints_of(words: Words, shingle: int) -> np.ndarray:
         np.bincount(owner * 256 + byte, minlength=256 * len(sizes)).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(2 * np.hstack(votes) > sizes[:, None], axis=1, bitorder="little").view("<u8").ravel()
+    return 2 * np.hstack(votes) - sizes[:, None]
 
 
 def _groups(docs: DataFrame, id_column: str, text: str, shingle: int, max_distance: int) -> DataFrame:
@@ -96,5 +103,5 @@ def _groups(docs: DataFrame, id_column: str, text: str, shingle: int, max_distan
 
 def _fingerprint(shingle: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        fingerprints = fingerprints_of(Words.of(chunk["text"], lower=True), shingle)
+        fingerprints = fingerprints_of(chunk["text"], shingle)
         yield pa.record_batch({"key": chunk["key"], "fingerprint": fingerprints.view(np.int64)})

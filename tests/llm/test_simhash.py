@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -103,6 +104,19 @@ def test_the_pivots_discard_all_pairs_of_unrelated_fingerprints():
     assert sum(len(left) for left, _ in pivots.surviving_pairs(np.zeros(4096), table, 2)) == 0
 
 
+@pytest.mark.parametrize(("size", "cells"), [(1000, 1), (3000, 12)])
+def test_fingerprints_are_divided_no_further_than_a_task_needs(spark, size, cells):
+    table = local_frame(spark, [(value,) for value in cloud(7, size, 1, 0).view(np.int64)], "fingerprint long")
+    sizes = bag(pivots._cells(table, 2, 1000), "cell").values()
+    assert len(sizes) == cells and 600 < min(sizes) <= max(sizes) <= 1000
+
+
+@pytest.mark.parametrize("text", [prose(1, 300), f"two{' ' * 99}WORDS{' ' * 99}", " " * 99], ids=len)
+def test_a_text_in_sections_has_the_fingerprint_of_the_whole(monkeypatch, text):
+    monkeypatch.setattr("classwright.llm.words.CHUNK_BYTES", 40)
+    assert simhash.fingerprints_of(pa.array([text]), 3).tolist() == [plain_fingerprint(text)]
+
+
 @pytest.mark.parametrize("limit", [1, 2])
 def test_crowded_cells_are_divided_without_losing_a_link(spark, settings, limit):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
