@@ -8,28 +8,32 @@ anchors. Neighbouring windows mostly share theirs, and form a *stretch*. Only on
 3. The remaining stretches, at the edges of shared passages and around edits, are compared window by window.
 
 Confirmed windows that follow each other in both documents are joined into a passage, which is cut out of the
-earlier document's text.
+earlier document's text. A document that is quoted for more than its length is copied to several tasks for that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classwright.llm.arrays import ranges, run_starts, scramble, window_hashes, window_minima
-from classwright.llm.words import Words, chunks
-from classwright.operators.groups import salted_join
+from classwright.llm.arrays import offsets_of, ranges, run_starts, scramble, window_hashes, window_minima
+from classwright.llm.rows import shard_of
+from classwright.llm.words import chunks, sections
+from classwright.operators.groups import look_up, salted_join
 from classwright.session import materialize, releasing_shuffles
 from classwright.sources.folders import scratch_folder, store
 
 # ``length`` windows from the word ``start`` on. ``edition`` tells apart different texts that share an id.
 _RUN_SCHEMA = "doc_id long, edition long, start int, length int, digest long"
 _PASSAGE_KEY = ["first_doc_id", "first_edition", "first_start", "n_words"]
+_WORDS_PER_PART = 1 << 18
+_CUT_BYTES = 2 << 20
 
 
 def recurring_passages(texts: DataFrame, window: int, shard: Column) -> DataFrame:
@@ -56,15 +60,29 @@ def recurring_passages(texts: DataFrame, window: int, shard: Column) -> DataFram
         repeated = _joined(confirmed, window).select(shard.alias("shard"), *_PASSAGE_KEY).distinct()
         repeated = store(repeated, f"{folder}/repeated")
 
-        spans = F.collect_set(F.struct("first_start", "n_words")).alias("spans")
-        wanted = repeated.groupBy("first_doc_id", "first_edition").agg(spans).toDF("doc_id", "edition", "spans")
         schema = "first_doc_id long, first_edition long, first_start int, n_words int, passage string"
-        passages = involved.drop("unsettled").join(wanted, ["doc_id", "edition"]).mapInArrow(_cut, schema)
+        passages = _with_spans(involved.drop("unsettled"), repeated).mapInArrow(partial(_cut, window), schema)
         routed = salted_join(repeated, passages, _PASSAGE_KEY, "shard")
         with releasing_shuffles(spark):
             return materialize(routed.select("shard", "first_doc_id", "passage"))
 
 
+def _with_spans(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give each quoted text its ``spans``, in as many rows as it takes for those not to outweigh the text."""
+    source = ["doc_id", "edition"]
+    spans = repeated.select(*_PASSAGE_KEY).distinct().toDF(*source, "start", "n_words")
+    room = F.greatest(F.max(F.col("start") + F.col("n_words")), F.lit(_WORDS_PER_PART))
+    hot = materialize(spans.groupBy(*source).agg(F.ceil(F.sum("n_words") / room).alias("parts")).where("parts > 1"))
+    if hot.count():
+        spans, texts = (look_up(side, hot, source, F.spark_partition_id(), "left") for side in (spans, texts))
+        parts, source = F.coalesce("parts", F.lit(1)), [*source, "part"]
+        texts = texts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        spans = spans.withColumn("part", shard_of(parts, "start", "n_words"))
+    wanted = spans.groupBy(*source).agg(F.collect_list(F.struct("start", "n_words")).alias("spans"))
+    # Were the spans broadcast, all copies of a text would stay in its task.
+    return texts.join(wanted.hint("merge"), source)
+
+
 def _with_earliest(runs: DataFrame, key: str, path: str) -> DataFrame:
     """Store the runs whose key occurs in several documents, with its ``earliest`` run and whether the text varies."""
     with scratch_folder(runs.sparkSession) as folder:
@@ -92,25 +110,36 @@ def _joined(confirmed: DataFrame, window: int) -> DataFrame:
 def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     phrase = (window + 2) // 3
     for chunk in chunks(batches):
-        words = Words.of(chunk["text"])
-        hashes, counts = words.hashes(), np.maximum(words.counts - window + 1, 0)
-        places, rows = ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(chunk)), counts)
-        anchors = window_minima(window_hashes(hashes, phrase), window - phrase + 1).take(places)
-        first = run_starts(rows, anchors)
-        lengths = np.diff(first, append=len(places))
-        ordered = scramble(window_hashes(hashes, window).take(places) + ranges(0, lengths).view(np.uint64))
-        starts = places[first] - words.bounds[rows[first]]
-        runs = _runs(chunk, rows[first], starts, lengths, np.add.reduceat(ordered, first))
-        yield runs.append_column("anchor", pa.array(anchors[first].view(np.int64)))
+        for words, skipped, _ in sections(chunk["text"], window - 1):
+            hashes, counts = words.hashes(), np.maximum(words.counts - window + 1, 0)
+            places, rows = ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(chunk)), counts)
+            anchors = window_minima(window_hashes(hashes, phrase), window - phrase + 1).take(places)
+            first = run_starts(rows, anchors)
+            lengths = np.diff(first, append=len(places))
+            ordered = scramble(window_hashes(hashes, window).take(places) + ranges(0, lengths).view(np.uint64))
+            starts = skipped + places[first] - words.bounds[rows[first]]
+            runs = _runs(chunk, rows[first], starts, lengths, np.add.reduceat(ordered, first))
+            yield runs.append_column("anchor", pa.array(anchors[first].view(np.int64)))
 
 
 def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words, stretches = Words.of(chunk["text"]), chunk["unsettled"]
-        first, lengths = (field.to_numpy() for field in stretches.flatten().flatten())
-        starts, rows = ranges(first, lengths), np.repeat(stretches.value_parent_indices().to_numpy(), lengths)
-        digests = window_hashes(words.hashes(), window).take(words.bounds[rows] + starts)
-        yield _runs(chunk, rows, starts, np.ones_like(starts), digests)
+        rows, *stretches = _spans(chunk["unsettled"])
+        for words, skipped, _ in sections(chunk["text"], window - 1):
+            first, end = _clipped(*stretches, skipped, np.maximum(words.counts[rows] - window + 1, 0))
+            starts, owners = ranges(first, end - first), np.repeat(rows, end - first)
+            digests = window_hashes(words.hashes(), window).take(words.bounds[owners] + starts)
+            yield _runs(chunk, owners, skipped + starts, np.ones_like(starts), digests)
+
+
+def _spans(lists: pa.ListArray) -> list[np.ndarray]:
+    """Give the row, the start and the length of every listed span."""
+    return [values.to_numpy() for values in (lists.value_parent_indices(), *lists.flatten().flatten())]
+
+
+def _clipped(starts: np.ndarray, lengths: np.ndarray, skipped: int, room: np.ndarray) -> np.ndarray:
+    """Give where spans start and end within a section that begins after ``skipped`` words."""
+    return np.clip([starts - skipped, starts + lengths - skipped], 0, room)
 
 
 def _runs(
@@ -121,14 +150,15 @@ def _runs(
     return pa.record_batch(owners | spans)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the passages in batches of bounded size. One that spans sections comes as overlapping pieces."""
     for chunk in chunks(batches):
-        words, spans = Words.of(chunk["text"]), chunk["spans"]
-        rows = spans.value_parent_indices().to_numpy()
-        starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
-        spaced, spaces = words.spaced()
-        first = words.bounds[rows] + starts
-        edges = zip(spaces[first], spaces[first + lengths], strict=True)
-        passages = pa.array([spaced[left + 1 : right] for left, right in edges], pa.binary()).view(pa.string())
-        owners = chunk.select(["doc_id", "edition"]).take(rows).columns
-        yield pa.record_batch([*owners, starts, lengths, passages], names=[*_PASSAGE_KEY, "passage"])
+        rows, starts, lengths = _spans(chunk["spans"])
+        keys = pa.record_batch([*chunk.select(["doc_id", "edition"]).take(rows).columns, starts, lengths], _PASSAGE_KEY)
+        for words, skipped, _ in sections(chunk["text"], window - 1):
+            first, end = words.bounds[rows] + _clipped(starts, lengths, skipped, words.counts[rows])
+            (spaced, spaces), present = words.spaced(), np.flatnonzero(end - first >= window)
+            left, right = spaces[first[present]] + 1, spaces[end[present]]
+            for portion in starmap(slice, pairwise([*run_starts(offsets_of(right - left)[:-1] // _CUT_BYTES), None])):
+                passages = pa.array(map(spaced.__getitem__, map(slice, left[portion], right[portion])), pa.binary())
+                yield keys.take(present[portion]).append_column("passage", passages.view(pa.string()))

@@ -8,10 +8,9 @@ for, but no word is removed on the strength of a hash.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 
 import ahocorasick
 import numpy as np
@@ -20,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classwright.llm.arrays import offsets_of
 from classwright.llm.passages import recurring_passages
 from classwright.llm.rows import column, document_key, in_shards, shard_of
-from classwright.llm.words import Words
+from classwright.llm.words import Words, chunks, sections
 
 _RESULT_TYPE = "struct<text: string, n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_WORD_AND_SPACE = re.compile(rb"\S+\s*")
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # An automaton takes about 200 bytes per word. Long passages go in as overlapping parts, which keeps its trie shallow.
 _AUTOMATON_WORDS = 400_000
@@ -50,8 +50,9 @@ def remove_repeated_passages(
     ``keep_layout`` a kept word keeps the white space after it; otherwise words are joined by single spaces.
 
     A null text has no words and stays null. Texts shorter than the window lose nothing, and long ones are searched
-    in full. Repeats within a document, or among rows that share an id, are not earlier and stay. Repeated rows are
-    edited alike. A row with a null id neither loses words nor causes a loss. An empty table gives an empty result.
+    in full, in overlapping sections; editing one takes a few times its size. Repeats within a document, or among rows
+    that share an id, are not earlier and stay. Repeated rows are edited alike. A row with a null id neither loses
+    words nor causes a loss. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -72,26 +73,26 @@ def remove_repeated_passages(
 
 
 def _edit_shard(window: int, keep_layout: bool, docs: pa.Table, passages: pa.Table) -> pa.Table:
-    texts = docs["text"].combine_chunks()
-    words = Words.of(pa.concat_arrays([texts, passages["passage"].combine_chunks()]))
+    pieces = list(chunks(docs.to_batches()))
+    patterns = [chunk["passage"] for chunk in chunks(passages.to_batches(), "passage")]
+    symbols, width, bounds = _as_symbols([*(chunk["text"] for chunk in pieces), *patterns])
     ids = pc.struct_field(docs["key"], "id").fill_null(np.iinfo(np.int64).min).to_numpy()
-    is_removed = _covered(words, ids, passages["first_doc_id"].to_numpy(), window)
-    bounds = words.bounds[: len(texts) + 1]
-    losses = np.diff(np.searchsorted(np.flatnonzero(is_removed), bounds))
+    is_removed = _covered(symbols, width, bounds, ids, passages["first_doc_id"].to_numpy(), window)
+    bounds = bounds[: len(docs) + 1]
+    losses = np.diff(np.cumulative_sum(is_removed, dtype=np.int32, include_initial=True)[bounds]).astype(np.int64)
 
     if keep_layout:
-        kept = texts.cast(pa.binary()).to_pylist()
+        kept = docs["text"].cast(pa.binary()).to_pylist()
     else:
-        spaced, spaces = words.spaced()
-        kept = [spaced[left + 1 : right] for left, right in zip(spaces[bounds[:-1]], spaces[bounds[1:]], strict=True)]
+        kept = [text for chunk in pieces for text in _single_spaced(chunk["text"])]
     spans = [[] for _ in kept]
     for row in np.flatnonzero(losses):
         edges = np.flatnonzero(np.diff(is_removed[bounds[row] : bounds[row + 1]], prepend=False, append=False))
         spans[row] = list(batched(edges.tolist(), 2))
-        kept[row] = _without(kept[row], spans[row])
+        kept[row] = _without(kept[row], edges)
 
     columns = {
-        "text": pa.array(kept, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False)).view(pa.string()),
+        "text": pa.array(kept, pa.binary(), mask=docs["text"].is_null().to_numpy()).view(pa.string()),
         "n_words": np.diff(bounds),
         "n_removed": losses,
         "removed": pa.array(spans, _SPANS),
@@ -99,39 +100,58 @@ def _edit_shard(window: int, keep_layout: bool, docs: pa.Table, passages: pa.Tab
     return docs.drop(["text", "shard"]).append_column("result", pa.table(columns).to_struct_array())
 
 
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    words, kept, end = _WORD_AND_SPACE.findall(text), [], 0
-    for start, next_end in spans:
-        kept += words[end:start]
-        end = next_end
-    return b"".join(kept + words[end:]).rstrip()
+def _single_spaced(texts: pa.Array) -> Iterator[bytes]:
+    def joined(words: Words) -> list[bytes]:
+        spaced, spaces = words.spaced()
+        return [spaced[left + 1 : right] for left, right in pairwise(spaces[words.bounds])]
+
+    return map(b" ".join, zip(*[joined(section.words) for section in sections(texts)], strict=True))
+
+
+def _without(text: bytes, edges: np.ndarray) -> bytes:
+    """Cut out the words from each even edge to the next, with the white space after them."""
+    is_space = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
+    starts = np.flatnonzero(np.append(is_space[:-1] > is_space[1:], True))
+    return b"".join(text[left:right] for left, right in batched([starts[0], *starts[edges], len(text)], 2)).rstrip()
 
 
-def _covered(words: Words, ids: np.ndarray, first_ids: np.ndarray, window: int) -> np.ndarray:
-    """Mark the documents' words that lie in a passage of an earlier one. ``words`` has documents, then passages."""
-    bounds = words.bounds[: len(ids) + 1]
-    depth = np.zeros(bounds[-1] + 1, np.int64)
-    symbols, width = _as_symbols(words)
-    for automaton in _automata(symbols, width, words.bounds[len(ids) :], first_ids, window):
-        for matches in batched(automaton.iter(symbols[: bounds[-1] * width]), _MATCHES_AT_ONCE):
+def _covered(
+    symbols: str, width: int, bounds: np.ndarray, ids: np.ndarray, first_ids: np.ndarray, window: int
+) -> np.ndarray:
+    """Mark the documents' words that lie in a passage of an earlier one. The symbols spell documents, then passages."""
+    own = bounds[: len(ids) + 1]
+    depth = np.zeros(own[-1] + 1, np.int32)
+    for automaton in _automata(symbols, width, bounds[len(ids) :], first_ids, window):
+        for matches in batched(automaton.iter(symbols[: own[-1] * width]), _MATCHES_AT_ONCE):
             ends = (np.array([last for last, _ in matches]) + 1) // width
             first_id, lengths = np.array([found for _, found in matches]).T
-            rows = np.searchsorted(bounds, ends) - 1
-            counts = (ends - lengths >= bounds[rows]) & (first_id < ids[rows])
+            rows = np.searchsorted(own, ends) - 1
+            counts = (ends - lengths >= own[rows]) & (first_id < ids[rows])
             np.add.at(depth, (ends - lengths)[counts], 1)
             np.add.at(depth, ends[counts], -1)
-    return np.cumsum(depth[:-1]) > 0
-
-
-def _as_symbols(words: Words) -> tuple[str, int]:
-    """Spell each distinct word with the same number of symbols. A word's first symbol occurs nowhere else in one."""
-    distinct, codes = words.distinct()
-    width = len(distinct).bit_length() // _SYMBOL_BITS + 1
-    symbols = np.empty((len(codes), width), np.uint8)
-    for digit in range(width):
-        symbols[:, digit] = (codes >> (_SYMBOL_BITS * digit)) & ((1 << _SYMBOL_BITS) - 1)
-    symbols[:, 0] += 1 << _SYMBOL_BITS
-    return (symbols + 1).tobytes().decode("latin-1"), width
+    return np.cumsum(depth, out=depth)[:-1] > 0
+
+
+def _as_symbols(pieces: list[pa.Array]) -> tuple[str, int, np.ndarray]:
+    """Spell each distinct word of some chunks with the same number of symbols. Also give the texts' bounds in words.
+
+    A word's first symbol occurs nowhere else in one.
+    """
+    encoded, counts = [], []
+    for texts in pieces:
+        counts.append(0)
+        for words, _, _ in sections(texts):
+            encoded.append(words.flat.dictionary_encode())
+            counts[-1] += words.counts
+    encoded, spelled = pa.chunked_array(encoded).unify_dictionaries().chunks, []
+    width = len(encoded[0].dictionary).bit_length() // _SYMBOL_BITS + 1
+    for section in encoded:
+        codes, symbols = section.indices.to_numpy(), np.empty((len(section), width), np.uint8)
+        for digit in range(width):
+            symbols[:, digit] = (codes >> (_SYMBOL_BITS * digit)) & ((1 << _SYMBOL_BITS) - 1)
+        symbols[:, 0] += 1 << _SYMBOL_BITS
+        spelled.append((symbols + 1).tobytes().decode("latin-1"))
+    return "".join(spelled), width, offsets_of(np.concatenate(counts))
 
 
 def _automata(

@@ -53,6 +53,7 @@ def test_odd_rows_and_a_lost_task(spark, monkeypatch):
 def test_repetitive_texts_in_many_shards_and_automata(spark, monkeypatch, window, alphabet):
     monkeypatch.setattr(substrings, "_AUTOMATON_WORDS", 40)
     monkeypatch.setattr(substrings, "_PART_WINDOWS", 3)
+    monkeypatch.setattr("classwright.llm.words.CHUNK_BYTES", 50)
     rng = random.Random(window)
     texts = [" ".join(rng.choices(alphabet, k=rng.randint(0, 60))) for _ in range(60)]
     texts += ["a " * 90, "a b " * 40, "b a " * 41, "a " * 30, *rng.choices(texts, k=10)]
@@ -68,6 +69,25 @@ def test_a_passage_in_a_third_of_the_documents_and_a_third_of_copies(spark):
     assert edit(documents(spark, rows), shard_bytes=5000) == brute_force(rows, 50)
 
 
+def test_a_third_of_the_documents_quote_different_spans_of_one(spark, monkeypatch):
+    cut, rows_per_source = passages._cut, spark.sparkContext.accumulator(0)
+
+    def bounded(window, batches):
+        batches = list(batches)
+        rows_per_source.add(sum(batch["doc_id"].to_pylist().count(0) for batch in batches))
+        assert all(len(spans) < 50 for batch in batches for spans in batch["spans"])
+        for batch in cut(window, batches):
+            assert batch["passage"].nbytes < 5000 + 1500
+            yield batch
+
+    for name, value in {"_cut": bounded, "_WORDS_PER_PART": 1, "_CUT_BYTES": 5000}.items():
+        monkeypatch.setattr(passages, name, value)
+    source = prose("source", 3000).split()
+    rows = [(key, prose(key, 20) if key % 3 else " ".join(source[3 * key : 3 * key + 200])) for key in range(1, 900)]
+    rows.append((0, " ".join(source)))
+    assert edit(documents(spark, rows), shard_bytes=50_000) == brute_force(rows, 50) and rows_per_source.value > 15
+
+
 def test_one_row_repeated_as_a_third_of_the_table_and_one_id_with_a_third_of_the_texts(spark):
     rows = [(5, f"{prose(1, 60)} again")] * 80 + [(2, prose(number, 60)) for number in range(80)]
     rows += [(10 + number, prose(number, 55) + " again" * (number % 2)) for number in range(80)]
