@@ -28,7 +28,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 32_
     """Give every piece of :func:`~classwright.llm.tokens.token_pieces` a ``sequence_id`` and its ``offset`` there.
 
     Offsets run from 0 without gaps. Only lengths are shuffled: the ids are replaced by their checksum ``ids_crc32``,
-    and :func:`assemble_sequences` brings them back. Equal lengths are placed in the order of the other columns, so
+    and :func:`with_ids` brings them back. Equal lengths are placed in the order of the other columns, so
     reruns agree. Repeated pieces are each given a place, null document ids are allowed, and other columns are
     ignored. A length that is null, not positive or above ``capacity`` is an error.
     """
@@ -45,11 +45,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 32_
     return dealt.groupBy("shard").applyInArrow(pack, schema)
 
 
-def assemble_sequences(placed: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Give each ``sequence_id`` its ``length``, its concatenated ``ids``, and the ``offsets`` of its pieces."""
-    key = F.struct(*_PIECE_COLUMNS).alias("key")
-    contents = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key, "ids").dropDuplicates(["key"])
-    filled = placed.select(key, "sequence_id", "offset", "length").join(contents, "key")
+def with_ids(placed: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Give placed pieces their ``ids`` back. That shuffles the ids of each distinct piece once."""
+    key = F.struct(*_PIECE_COLUMNS)
+    contents = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key.alias("key"), "ids").dropDuplicates(["key"])
+    return placed.withColumn("key", key).join(contents, "key").drop("key")
+
+
+def assemble_sequences(placed: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
+    """Give each ``sequence_id`` its ``length``, its concatenated ``ids``, and the ``offsets`` of its pieces.
+
+    The ``pieces`` are needed only if the placed ones don't have their ids yet.
+    """
+    filled = placed if pieces is None else with_ids(placed, pieces)
     return filled.groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classwright.llm.mixing import Mix
-from classwright.llm.packing import pack_pieces
+from classwright.llm.packing import pack_pieces, with_ids
 from classwright.llm.queries import rotating_weights, tokenizer_file, toxicity_model
 from classwright.llm.simhash import drop_near_duplicates
 from classwright.llm.substrings import remove_repeated_passages
 from classwright.llm.tables import DOCUMENTS
 from classwright.llm.tokens import token_pieces
 from classwright.llm.toxicity import drop_toxic
-from classwright.session import get_session, releasing_shuffles, spread
+from classwright.session import get_session, materialize, releasing_shuffles, spread
 from classwright.sources.runs import new_run
 
 
@@ -52,8 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every document, once for each of its copies, in sequences of 4,096 tokens."""
-    return pack_pieces(token_pieces(_as_documents(docs), tokenizer_file()))
+    """Place the pieces of every document, once for each of its copies, in sequences of 4,096 tokens.
+
+    The pieces keep their token ids, so ``assemble_sequences`` needs nothing but this stage's table.
+    """
+    pieces = materialize(token_pieces(_as_documents(docs), tokenizer_file()))
+    return with_ids(pack_pieces(pieces), pieces)
 
 
 STAGES = [

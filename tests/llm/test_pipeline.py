@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from classwright.llm.packing import assemble_sequences
 from classwright.llm.tables import DOCUMENTS, LABELS
 from classwright.session import local_frame, materialize
 from classwright.sources.runs import latest_run
@@ -47,6 +48,8 @@ def test_planted_cases_are_caught_and_the_rest_is_mixed_and_packed(spark, tmp_pa
     np.testing.assert_allclose(taken, weights / weights.sum() * edited.text.map(words).map(len).sum(), rtol=0.02)
     assert Counter(pieces.doc_id[pieces.piece == 0]) == Counter(mixed.doc_id)
     assert pieces.length.sum() / pieces.sequence_id.nunique() > 0.99 * 4096
+    sequences = to_pandas(assemble_sequences(run.read("best_fit_packing")), "sequence_id")
+    assert sequences.ids.map(len).tolist() == (4 * pieces.groupby("sequence_id").length.sum()).tolist()
 
 
 def test_every_stage_takes_odd_rows(spark, small_dir):
