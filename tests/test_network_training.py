@@ -128,10 +128,11 @@ def test_a_restart_on_other_cores_gives_the_same_history(monkeypatch, tmp_path,
 
 
 @pytest.mark.parametrize(("rows", "workers", "steps"), [(240, 2, 15), (240, 10, 3), (48, 2, 3), (4, 10, 1)])
-def test_the_stated_workers_alone_decide_how_far_an_epoch_advances(samples, rows, workers, steps):
+def test_the_stated_workers_alone_decide_how_far_an_epoch_advances(caplog, samples, rows, workers, steps):
     settings = replace(QUICK, workers=workers, max_epochs=1, local_steps=64)
     trained = fit(settings, samples.where(F.col("id") < rows * 3 // 2))
     assert trained.steps == steps and np.isfinite(trained.network.parameters).all()
+    assert ("use fewer workers" in caplog.text) == (steps == 1)
     with pytest.raises(ValueError, match="at least one worker"):
         replace(QUICK, workers=0)
 

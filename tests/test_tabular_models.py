@@ -1,6 +1,7 @@
 """Linear and tree models: against direct solutions, on held-out rows, and after saving and loading."""
 
 import math
+import time
 from dataclasses import replace
 from functools import partial
 
@@ -18,12 +19,12 @@ from classwright.models.forest import Forest
 from classwright.models.linear import LinearModel, Logistic
 from classwright.models.mllib import MllibLearner, MllibModel
 from classwright.models.packaged import PackagedClassifier
-from classwright.models.partial_sums import PIECE_SCHEMA, add_histograms, add_up, as_pieces
+from classwright.models.partial_sums import PIECE_SCHEMA, Budget, add_histograms, add_up, as_pieces
 from classwright.models.trees import TooManyNodes, TreeModel, Trees, score_with_trees, split_gains
 from classwright.operators.scaling import Scaling
 from classwright.plans import credit_training
 from classwright.plans.common_sql import APPLICATIONS
-from classwright.session import local_frame
+from classwright.session import concurrently, local_frame
 from tests.helpers import area_under_curve, assert_same_rows, failing_at_first, run_sql, to_pandas
 
 NAMES = ("strong", "coarse", "noise", "constant")
@@ -300,3 +301,17 @@ def test_the_bureau_score_gains_most_in_boosting(spark, tiny_dir):
     top = to_pandas(credit_training.boosted_top_features(spark, tiny_dir), "place")
     assert top.feature.nunique() == 15 and top.importance.is_monotonic_decreasing and top.importance.sum() <= 1
     assert top.feature[0] == "credit_score"
+
+
+def test_fits_side_by_side_share_one_budget_and_an_oversized_pass_runs_alone(spark):
+    budget, held, seen = Budget(100), [], []
+
+    def collect(size):
+        with budget.reserve(size):
+            held.append(size)
+            time.sleep(0.02)
+            seen.append(sorted(held))
+            held.remove(size)
+
+    concurrently(spark, [partial(collect, size) for size in [40] * 8 + [500]])
+    assert [40, 40] in seen and [500] in seen and all(sum(sizes) <= 100 or sizes == [500] for sizes in seen)
