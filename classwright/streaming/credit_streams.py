@@ -23,7 +23,7 @@ from classwright.datasets.saved_models import TREE_NODES
 from classwright.functions.scalars import category_of, is_finite, predicted_class, sigmoid, utc_day
 from classwright.models.trees import in_portions, total_of_leaves
 from classwright.operators import binary
-from classwright.session import concurrently
+from classwright.session import concurrently, materialize
 from classwright.sources.bucketed import bucketed_copy
 from classwright.sources.folders import change_stamp
 from classwright.sources.keyed_table import KeyedTable
@@ -88,7 +88,8 @@ def stream_class_balance(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_binary_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``daily_metrics`` at each credit model's outcome counts and rates for each UTC day.
 
-    The applications' ``outcomes`` are stored once, in buckets of their ids, so a batch shuffles only its own rows.
+    The applications' ``outcomes`` are stored once, in sorted buckets of their ids. So a batch shuffles only its own
+    rows, and reads only the outcomes between its lowest and its highest application id.
     """
     key, folder = ["model_id", "day"], output_folder(spark, "stream_binary_metrics", output_dir)
     stamp = change_stamp(spark, APPLICANTS.path(data_dir))
@@ -97,8 +98,12 @@ def stream_binary_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     def count(arrivals: DataFrame) -> DataFrame:
         # Spark doesn't split skewed joins in streams, so an application's predictions are counted before the join.
         verdicts = arrivals.groupBy(ID, *key, "prediction").agg(F.count("*").alias("n"))
+        in_range = outcomes
+        if not verdicts.isStreaming:
+            verdicts = materialize(verdicts)
+            in_range = outcomes.where(F.col(ID).between(*verdicts.agg(F.min(ID), F.max(ID)).first()))
         # A batch has a bounded size. Hashing it lets the outcomes stream past without being sorted.
-        return binary.count_outcomes(verdicts.hint("shuffle_hash").join(outcomes, ID), key, weight=F.col("n"))
+        return binary.count_outcomes(verdicts.hint("shuffle_hash").join(in_range, ID), key, weight=F.col("n"))
 
     scores = CREDIT_PREDICTIONS.stream(spark, data_dir).where(is_finite("score"))
     verdict, day = predicted_class("score").alias("prediction"), utc_day("scored_at").alias("day")
