@@ -14,6 +14,8 @@ from classwright.sources.runs import new_run
 
 PRECEDENTS = 5
 
+_ROUND_SCHEMA = "round int, searchers long, visits long, trips long, cells long"
+
 
 def nearest_decided_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the five nearest decided applications, with their outcomes, for every complete but undecided one.
@@ -27,7 +29,7 @@ def nearest_decided_applications(spark: SparkSession, data_dir: str, output_dir:
         NeighbourIndex.build(decided, ID, "features", PRECEDENTS, run.path("index")).save()
         found, rounds = NeighbourIndex.load(spark, run.path("index")).nearest_to(undecided, "features")
         numbered = [(number, *work) for number, work in enumerate(rounds, start=1)]
-        run.write(search_rounds=local_frame(spark, numbered, "round int, searchers long, visits long, cells long"))
+        run.write(search_rounds=local_frame(spark, numbered, _ROUND_SCHEMA))
         outcomes = decided.select(F.col(ID).alias("neighbour_id"), F.col(LABEL).alias("neighbour_creditworthy"))
         judged = salted_join(found, outcomes, ["neighbour_id"], ID)
         return run.store("precedents", judged.select(*found.columns, "neighbour_creditworthy"))
