@@ -54,6 +54,17 @@ def test_rates_are_capped_exponential_tilts_that_meet_the_targets(spark, monkeyp
         assert own.copies @ own["size"] == pytest.approx(own.target.max(), abs=6)
 
 
+def test_rates_equal_those_of_solving_each_source_by_bisection(spark):
+    plan = to_pandas(Mix(WEIGHTS).plan(documents(spark, ROWS)), "doc_id")
+    for source in ("hot", "down", "up"):
+        sizes, own = SIZES[[name == source for *_, name in ROWS]], plan[plan.source == source]
+        low, high = -1.0, 1.0
+        for _ in range(80):
+            rates = np.exp(np.minimum((middle := (low + high) / 2) * sizes, np.log(3)))
+            low, high = (middle, high) if rates @ sizes < own.target.max() else (low, middle)
+        np.testing.assert_allclose(own.rate, rates, rtol=1e-4, atol=1e-9)
+
+
 def test_rounding_keeps_the_total_and_follows_the_rates():
     rng, sizes = np.random.default_rng(13), np.sort(SIZES[:200])[::-1]
     wanted = rng.uniform(0, 3, 200)
