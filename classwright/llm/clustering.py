@@ -93,7 +93,7 @@ class Centroids:
 
     def assign(self, rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """Give each usable row's ``vec_id``, nearest ``cluster`` and squared ``distance``. The smaller wins a tie."""
-        tree = rows.sparkSession.sparkContext.broadcast(VantageTree.build(self.positions))
+        tree = self._broadcast_tree(rows.sparkSession)
         points = _usable(rows, id_column, vector, self.positions.shape[1])
         return points.mapInArrow(partial(_assign, tree, self.scale), "vec_id long, cluster int, distance long")
 
@@ -108,7 +108,7 @@ class Centroids:
 
     def moved(self, points: DataFrame) -> Centroids:
         """Replace every centroid by the rounded-down mean of the ``vector`` column nearest to it. Empty ones stay."""
-        tree = points.sparkSession.sparkContext.broadcast(VantageTree.build(self.positions))
+        tree = self._broadcast_tree(points.sparkSession)
         schema = "cluster long, size long, sums array<long>"
         sums = points.select("vector").mapInArrow(partial(_sum_clusters, tree, self.scale), schema)
         cells = sums.select("cluster", "size", F.posexplode(F.col("sums").cast("array<decimal(27, 0)>")))
@@ -120,6 +120,10 @@ class Centroids:
         positions[cluster, axis] = mean
         return replace(self, positions=positions)
 
+    def _broadcast_tree(self, spark: SparkSession) -> Broadcast:
+        """Send the tree as plain arrays, which executors can unpickle without this package."""
+        return spark.sparkContext.broadcast(vars(VantageTree.build(self.positions)))
+
 
 def _usable(rows: DataFrame, id_column: str, vector: str, dimensions: int) -> DataFrame:
     typed = rows.select(column(id_column).cast("long").alias("vec_id"), column(vector).alias("vector"))
@@ -134,19 +138,21 @@ def _whole_numbers(vectors: pa.Array, dimensions: int, scale: float) -> np.ndarr
     return scaled.astype(np.int64)
 
 
-def _assign(tree: Broadcast, scale: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign(arrays: Broadcast, scale: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = VantageTree(**arrays.value)
     for batch in batches:
-        found = tree.value.nearest(_whole_numbers(batch["vector"], tree.value.centroids.shape[1], scale))
+        found = tree.nearest(_whole_numbers(batch["vector"], tree.centroids.shape[1], scale))
         columns = {"cluster": found.cluster.astype(np.int32), "distance": found.distance}
         yield pa.record_batch({"vec_id": batch["vec_id"], **columns})
 
 
-def _sum_clusters(tree: Broadcast, scale: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros_like(tree.value.centroids)
+def _sum_clusters(arrays: Broadcast, scale: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = VantageTree(**arrays.value)
+    sums = np.zeros_like(tree.centroids)
     sizes = np.zeros(len(sums), np.int64)
     for batch in batches:
         vectors = _whole_numbers(batch["vector"], sums.shape[1], scale)
-        clusters = tree.value.nearest(vectors).cluster
+        clusters = tree.nearest(vectors).cluster
         order = np.argsort(clusters)
         first = run_starts(clusters[order])
         sums[clusters[order[first]]] += np.add.reduceat(vectors[order], first)

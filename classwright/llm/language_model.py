@@ -163,11 +163,11 @@ class _Scorer:
         """Give the sorted distinct n-grams of a shard that are not among the ``common`` ones."""
         parts = (part for chunk in chunks(docs.to_batches()) for part in ngrams_of(chunk["text"], self.settings.order))
         keys = _distinct(np.concatenate([_distinct(part.hashes) for part in parts]))
-        return keys[common.value.get(keys) == 0]
+        return keys[SortedMap(*common.value).get(keys) == 0]
 
     def score_answered(self, common: Broadcast, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = SortedMap(self.questions(common, docs), answered(answers))
-        scored = self._score(docs.to_batches(), lambda keys: common.value.get(keys) + asked.get(keys))
+        known, asked = SortedMap(*common.value), SortedMap(self.questions(common, docs), answered(answers))
+        scored = self._score(docs.to_batches(), lambda keys: known.get(keys) + asked.get(keys))
         return pa.Table.from_batches(scored)
 
     def _score(
@@ -178,7 +178,7 @@ class _Scorer:
             sums, rare = np.zeros((4, len(chunk))), []
             for ngrams in ngrams_of(chunk["text"], self.settings.order):
                 keys, places = np.unique(ngrams.hashes, return_inverse=True)
-                exact = self.common_words.value.get(keys).take(places[0])
+                exact = SortedMap(*self.common_words.value).get(keys).take(places[0])
                 chances = self._probabilities(ngrams, self.settings.layout.counts(levels_of(keys)).take(places))
                 terms = 1, exact == 0, np.log10((exact + 1) / self.outcomes), np.log10(chances)
                 sums += [ngrams.per_text(term) for term in terms]
@@ -206,7 +206,7 @@ def _commonest(counts: DataFrame, value: str, limit: int) -> Broadcast:
         least = bits if kept <= limit else least
     keys, values = (numbers.to_numpy() for numbers in counts.where(magnitude >= least).select("key", value).toArrow())
     order = np.argsort(keys.view(np.uint64))
-    return counts.sparkSession.sparkContext.broadcast(SortedMap(keys.view(np.uint64)[order], values[order]))
+    return counts.sparkSession.sparkContext.broadcast((keys.view(np.uint64)[order], values[order]))
 
 
 def _with_rare_words(scored: DataFrame, words: DataFrame) -> DataFrame:
