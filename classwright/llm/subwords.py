@@ -15,7 +15,8 @@ from classwright.llm.words import Words
 
 SHORTEST, LONGEST = 3, 6
 
-_SPELLINGS_AT_ONCE = 1 << 15
+# So few that the working arrays stay in the cache.
+_SPELLINGS_AT_ONCE = 1 << 11
 
 
 class _Portion(NamedTuple):

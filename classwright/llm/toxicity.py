@@ -39,6 +39,8 @@ _SEED_LENGTH = 0.05
 _SIGNIFICANT = 2.0
 # Every standard error includes that of this many uses, so that one lucky use proves nothing.
 _PRIOR_USES = 3.0
+# The standard errors change slowly, and cost as much as a gradient.
+_STEPS_PER_NOISE = 5
 _BIAS_STEPS = 4
 
 
@@ -175,9 +177,11 @@ class SubwordLearner:
             if step == self.steps:
                 break
             gradients = model.gradients(bags, errors)
-            # Half of the noise is what the errors show, and half what the model expects of them.
-            noise = bags.credit((errors**2 + importance * spread) / (2 * sizes**2), len(met), power=2)
-            evidence = gradients.pull / np.sqrt(noise + _PRIOR_USES * np.mean(errors**2) / np.median(sizes) ** 2)
+            if step % _STEPS_PER_NOISE == 0:
+                # Half of the noise is what the errors show, and half what the model expects of them.
+                noise = bags.credit((errors**2 + importance * spread) / (2 * sizes**2), len(met), power=2)
+                noise = np.sqrt(noise + _PRIOR_USES * np.mean(errors**2) / np.median(sizes) ** 2)
+            evidence = gradients.pull / noise
             stride = np.float32(self.embedding_rate * evidence / np.abs(evidence).max(initial=_SIGNIFICANT))
             for axis, share in zip(embeddings.T, _to_unit(gradients.direction), strict=True):
                 axis -= share * stride * np.sqrt(axis**2 + _SEED_LENGTH**2)
