@@ -40,7 +40,7 @@ from classwright.sources.folders import read_note, scratch_folder, store, write_
 _COUNTS = "array<struct<key: long, count: long>>"
 _SEGMENT_SCHEMA = f"segment long, filter binary, words {_COUNTS}, phrases {_COUNTS}, tokens long"
 _RESULT_TYPE = "struct<n_tokens: long, base_score: double, score: double, rare: array<long>>"
-_COUNTING_CHUNK_BYTES = 8 << 20
+_COUNTING_CHUNK_BYTES, _SCORING_CHUNK_BYTES = 4 << 20, 1 << 20
 # Longer n-grams with this count are listed as phrases, so that the commonest need not be asked for by every shard.
 _PHRASE_COUNT = 16
 
@@ -53,7 +53,7 @@ class NgramLearner:
     prior_weight: float = 20.0
     prior_growth: float = 0.75
     layout: LogBloom = field(default_factory=LogBloom)
-    segment_bytes: int = 16 << 20
+    segment_bytes: int = 8 << 20
 
     def fit(self, docs: DataFrame, text: str = "text") -> NgramModel:
         """Count all whole texts, repeats included. A null text is empty, and so is just an end token."""
@@ -135,7 +135,7 @@ class NgramModel:
             return shards.cogroup(answers).applyInArrow(partial(_Scorer.score_answered, scorer, common), schema)
 
         if everywhere := bloom.broadcast(max_broadcast_bytes):
-            scored = texts.mapInArrow(partial(_Scorer.score_locally, scorer, everywhere, self.segments), schema)
+            scored = texts.mapInArrow(partial(_Scorer.score_locally, scorer, everywhere), schema)
         else:
             scored = in_shards(texts, shard_bytes, by_asking)
         return _with_rare_words(scored.select(F.col("key.id").alias("doc_id"), "result.*"), words)
@@ -154,10 +154,8 @@ class _Scorer:
     outcomes: int
     common_words: Broadcast
 
-    def score_locally(
-        self, bloom: Broadcast, segments: int, docs: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        return self._score(docs, partial(read_locally, bloom.value, segments, self.settings.layout.read))
+    def score_locally(self, bloom: Broadcast, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._score(docs, partial(read_locally, *bloom.value, self.settings.layout.read))
 
     def questions(self, common: Broadcast, docs: pa.Table) -> np.ndarray:
         """Give the sorted distinct n-grams of a shard that are not among the ``common`` ones."""
@@ -174,7 +172,7 @@ class _Scorer:
         self, docs: Iterable[pa.RecordBatch], levels_of: Callable[[np.ndarray], np.ndarray]
     ) -> Iterator[pa.RecordBatch]:
         """Score texts. In the ``base_score``, the ``rare`` words count as unknown for now."""
-        for chunk in chunks(docs):
+        for chunk in chunks(docs, size=_SCORING_CHUNK_BYTES):
             sums, rare = np.zeros((4, len(chunk))), []
             for ngrams in ngrams_of(chunk["text"], self.settings.order):
                 keys, places = np.unique(ngrams.hashes, return_inverse=True)

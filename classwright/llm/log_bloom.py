@@ -14,6 +14,9 @@ import numpy as np
 
 from classwright.llm.arrays import GOLDEN, scramble
 
+# Probing makes a dozen arrays, which for so many keys stay in the cache.
+KEYS_AT_ONCE = 1 << 15
+
 _BITS_PER_PROBE = 5
 
 
@@ -48,16 +51,21 @@ class LogBloom:
         """Make a filter that is sized for these distinct 64-bit keys and their counts."""
         levels = self.levels(counts)
         words = np.zeros(int(levels.sum()) * self.bits_per_entry // 64 + 1, np.uint64)
-        for level in range(1, levels.max(initial=0) + 1):
-            keys, levels = keys[levels >= level], levels[levels >= level]
-            np.bitwise_or.at(words, *_probe(keys, level, len(words)))
+        for first in range(0, len(keys), KEYS_AT_ONCE):
+            some, heights = keys[first : first + KEYS_AT_ONCE], levels[first : first + KEYS_AT_ONCE]
+            for level in range(1, heights.max() + 1):
+                some, heights = some[heights >= level], heights[heights >= level]
+                np.bitwise_or.at(words, *_probe(some, level, len(words)))
         return words.tobytes()
 
-    def read(self, bits: bytes, keys: np.ndarray) -> np.ndarray:
-        """Give the level of each key."""
+    def read(self, bits: bytes, keys: np.ndarray, spans: np.ndarray | None = None) -> np.ndarray:
+        """Give each key's level. If ``bits`` holds several filters, ``spans`` has each key's first and end byte."""
         words, levels, present = np.frombuffer(bits, np.uint64), np.zeros(len(keys), np.int64), np.arange(len(keys))
+        first, end = np.broadcast_to([[0], [len(words)]] if spans is None else spans // 8, (2, len(keys)))
+        sizes = (end - first).view(np.uint64)
         for level in range(1, math.ceil(math.log(2**63, self.base))):
-            place, mask = _probe(keys.take(present), level, len(words))
+            place, mask = _probe(keys.take(present), level, sizes.take(present))
+            place += first[present]
             present = present[words.take(place) & mask == mask]
             if not len(present):
                 break
@@ -65,7 +73,7 @@ class LogBloom:
         return levels
 
 
-def _probe(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _probe(keys: np.ndarray, level: int, words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give the word, and the bits inside it, that stand for each key at a level."""
     hashes = scramble(keys + level * GOLDEN % 2**64)
     mask = np.zeros_like(hashes)

@@ -7,7 +7,7 @@ are, no Python object is made per segment. A task holds one segment at a time an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,13 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from classwright.llm.arrays import run_starts
+from classwright.llm.arrays import offsets_of, run_starts
+from classwright.llm.log_bloom import KEYS_AT_ONCE
 from classwright.llm.rows import shard_count
 
-Reader = Callable[[bytes, np.ndarray], np.ndarray]
+# Given a payload and keys, or several payloads, keys and the span of bytes for each, give the keys' values.
+Reader = Callable[..., np.ndarray]
 
+_EMPTY_PAYLOAD = bytes(8)
 _COLLECTED_AT_ONCE = 16 << 20
-_ANSWERED_AT_ONCE = 1 << 20
+_ANSWERED_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -39,12 +42,13 @@ class SegmentedMap:
     read: Reader
 
     def broadcast(self, max_bytes: int) -> Broadcast | None:
-        """Send the payloads to all workers, unless they take more than ``max_bytes``."""
+        """Send the joined payloads and their offsets to all workers, unless they take more than ``max_bytes``."""
         size = self.rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
         if size > max_bytes:
             return None
         rows = self.rows.coalesce(shard_count(size, _COLLECTED_AT_ONCE)).toLocalIterator()
-        return self.rows.sparkSession.sparkContext.broadcast({row.segment: bytes(row.payload) for row in rows})
+        payloads = list((dict.fromkeys(range(self.count), _EMPTY_PAYLOAD) | dict(rows)).values())
+        return self.rows.sparkSession.sparkContext.broadcast((b"".join(payloads), offsets_of([*map(len, payloads)])))
 
     def answers(self, shards: GroupedData, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Look up the sorted distinct keys of each group of a ``shard``. :func:`answered` reads a shard's rows."""
@@ -62,20 +66,19 @@ class SegmentedMap:
 
 def by_segment(keys: np.ndarray, segments: int, **columns: np.ndarray) -> pa.RecordBatch:
     """Give one row for each ``segment`` that some sorted ``keys`` fall into, with lists of them and their values."""
-    owners = (((keys >> 32) * segments) >> 32).view(np.int64)
+    owners = _segment_of(keys, segments)
     first = run_starts(owners)
     as_lists = partial(pa.ListArray.from_arrays, np.append(first, len(keys)).astype(np.int32))
     lists = {name: as_lists(values) for name, values in {"keys": keys.view(np.int64), **columns}.items()}
     return pa.record_batch({"segment": owners[first], **lists})
 
 
-def read_locally(payloads: Mapping[int, bytes], segments: int, read: Reader, keys: np.ndarray) -> np.ndarray:
-    """Look up sorted keys in a broadcast map."""
-    values, parts = np.zeros(len(keys), np.int64), by_segment(keys, segments)
-    for segment, (first, end) in zip(parts["segment"].tolist(), pairwise(parts["keys"].offsets.tolist()), strict=True):
-        if segment in payloads:
-            values[first:end] = read(payloads[segment], keys[first:end])
-    return values
+def read_locally(payloads: bytes, offsets: np.ndarray, read: Reader, keys: np.ndarray) -> np.ndarray:
+    """Look up keys in a broadcast map."""
+    values = []
+    for some in np.split(keys, range(KEYS_AT_ONCE, len(keys), KEYS_AT_ONCE)):
+        values.append(read(payloads, some, offsets[_segment_of(some, len(offsets) - 1) + [[0], [1]]]))
+    return np.concatenate(values)
 
 
 def answered(answers: pa.Table) -> np.ndarray:
@@ -83,6 +86,10 @@ def answered(answers: pa.Table) -> np.ndarray:
     return answers.sort_by("segment")["numbers"].combine_chunks().flatten().to_numpy()
 
 
+def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    return (((keys >> 32) * segments) >> 32).view(np.int64)
+
+
 def _answer(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer questions, which follow their segment's payload, in portions of bounded size."""
     held = {}
@@ -95,6 +102,6 @@ def _answer(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 held = {segment: rows["payload"][0].as_py()}
                 continue
             keys, offsets = rows["keys"].flatten().to_numpy().view(np.uint64), rows["keys"].offsets.to_numpy()
-            values = read(held[segment], keys) if segment in held else np.zeros(len(keys))
+            values = read(held.get(segment, _EMPTY_PAYLOAD), keys)
             numbers = pa.ListArray.from_arrays(offsets - offsets[0], values.astype(np.int16))
             yield rows.select(["shard", "segment"]).append_column("numbers", numbers)
