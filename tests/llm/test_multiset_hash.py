@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from classwright.llm.multiset_hash import LANES, add, as_hex, fingerprint, fingerprint_documents, likeness, subtract
