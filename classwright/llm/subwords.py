@@ -58,14 +58,16 @@ class SubwordBags:
     def merged(self) -> SubwordBags:
         """List each spelling once per text, which pays where the bags are used many times."""
         pairs, uses = np.unique_counts(self.text_numbers << 32 | self.places)
-        return replace(self, text_numbers=pairs >> 32, places=pairs % 2**32, uses=uses)
+        numbers, places, uses = (values.astype(np.int32) for values in (pairs >> 32, pairs % 2**32, uses))
+        return replace(self, text_numbers=numbers, places=places, uses=uses)
 
-    def renumbered(self, buckets: int) -> tuple[np.ndarray, SubwordBags]:
-        """Give the buckets that occur, and bags that name each by its place among those."""
+    def renumber(self, buckets: int) -> np.ndarray:
+        """Give the buckets that occur, and from now on name each by its place among those."""
         is_met = self.credit(np.ones(len(self.sizes)), buckets) > 0
         places = np.cumsum(is_met, dtype=np.int32) - 1
-        portions = [own._replace(buckets=places.take(own.buckets)) for own in self.portions]
-        return np.flatnonzero(is_met), replace(self, portions=portions)
+        for own in self.portions:
+            own.buckets[:] = places.take(own.buckets)
+        return np.flatnonzero(is_met)
 
     def sums(self, by_bucket: np.ndarray) -> np.ndarray:
         """Add up, over each text's n-grams, a value that is given for every bucket."""
@@ -75,7 +77,10 @@ class SubwordBags:
 
     def credit(self, by_text: np.ndarray, buckets: int, power: int = 1) -> np.ndarray:
         """Add each text's value to the buckets of its n-grams, times a ``power`` of their word's uses there."""
-        by_spelling = np.bincount(self.places, by_text.take(self.text_numbers) * self.uses**power)
+        by_use = by_text.take(self.text_numbers)
+        for _ in range(power):
+            by_use *= self.uses
+        by_spelling = np.bincount(self.places, by_use)
         shares = np.split(by_spelling, range(_SPELLINGS_AT_ONCE, len(by_spelling), _SPELLINGS_AT_ONCE))
         totals = np.zeros(buckets)
         for own, share in zip(self.portions, shares, strict=True):
@@ -102,4 +107,4 @@ def _take_apart(spellings: pa.Array, bucket_bits: int) -> _Portion:
             subwords.append(hashes.take(fitting))
             spelling_of.append(spelling.take(fitting))
     buckets = (np.concatenate(subwords) >> (64 - bucket_bits)).astype(np.int32)
-    return _Portion(buckets, np.concatenate(spelling_of), len(spellings))
+    return _Portion(buckets, np.concatenate(spelling_of).astype(np.int16), len(spellings))

@@ -138,8 +138,7 @@ class SubwordLearner:
         if not sampled.all():
             bias = np.log(sampled + [1, 0.5])
             return SubwordClassifier(np.zeros((2, 1), np.float32), np.zeros((1, 2), np.float32), bias)
-        bags = SubwordBags.of(Words.of(sample["text"].combine_chunks(), lower=True), self.bucket_bits).merged()
-        model = self.train(bags, sample["label"].to_numpy())
+        model = self.train(sample["text"].combine_chunks(), sample["label"].to_numpy())
         model.bias[:] += np.log(by_id.agg(*[F.count_if(F.col("label") == value) for value in (0, 1)]).first() / sampled)
         return model
 
@@ -158,10 +157,14 @@ class SubwordLearner:
         chosen = F.broadcast(local_frame(texts.sparkSession, fitting, "doc_id long"))
         return drawn.join(chosen, "doc_id").toArrow().sort_by("doc_id")
 
-    def train(self, bags: SubwordBags, labels: np.ndarray) -> SubwordClassifier:
+    def train(self, texts: pa.Array, labels: np.ndarray) -> SubwordClassifier:
         """Descend the cross-entropy, with a step for the embeddings, the layer and the bias in every pass."""
         weights = np.random.default_rng(self.seed).normal(size=(self.dimensions, 2)).astype(np.float32)
-        met, bags = bags.renumbered(2**self.bucket_bits)
+        words = Words.of(texts, lower=True)
+        # Arrow would hold on to the several copies of the sample that gathering and splitting it have made.
+        pa.default_memory_pool().release_unused()
+        bags = SubwordBags.of(words, self.bucket_bits).merged()
+        met = bags.renumber(2**self.bucket_bits)
         embeddings = np.zeros((len(met), self.dimensions), np.float32, "F")
         model = SubwordClassifier(embeddings, weights, np.log(np.bincount(labels)))
         sizes = np.maximum(bags.sizes, 1)
