@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from classwright.llm.arrays import offsets_of, run_starts
 from classwright.llm.log_bloom import LogBloom
 from classwright.llm.ngrams import Counts, Ngrams, SortedMap, ngrams_of
-from classwright.llm.rows import column, document_key, in_shards, shard_count, shard_of, text_bytes
+from classwright.llm.rows import column, document_key, in_shards, shard_count, shard_of, small_batches, text_bytes
 from classwright.llm.segments import SegmentedMap, answered, by_segment, read_locally
 from classwright.llm.words import chunks
 from classwright.operators.groups import salted_join
@@ -67,7 +67,7 @@ class NgramLearner:
         def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"segment": [key[0].as_py()], **_build(self.layout, batches)})
 
-        with releasing_shuffles(docs.sparkSession):
+        with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
             built = materialize(counts.groupBy("segment").applyInArrow(build, _SEGMENT_SCHEMA))
         tokens, types = (total or 0 for total in built.agg(F.sum("tokens"), F.sum(F.size("words"))).first())
         return NgramModel(self, built, segments, tokens, types)
@@ -134,11 +134,12 @@ class NgramModel:
             answers = bloom.answers(shards, partial(_Scorer.questions, scorer, common)).groupBy("shard")
             return shards.cogroup(answers).applyInArrow(partial(_Scorer.score_answered, scorer, common), schema)
 
-        if everywhere := bloom.broadcast(max_broadcast_bytes):
-            scored = texts.mapInArrow(partial(_Scorer.score_locally, scorer, everywhere), schema)
-        else:
-            scored = in_shards(texts, shard_bytes, by_asking)
-        return _with_rare_words(scored.select(F.col("key.id").alias("doc_id"), "result.*"), words)
+        with small_batches(docs.sparkSession):
+            if everywhere := bloom.broadcast(max_broadcast_bytes):
+                scored = texts.mapInArrow(partial(_Scorer.score_locally, scorer, everywhere), schema)
+            else:
+                scored = in_shards(texts, shard_bytes, by_asking)
+            return _with_rare_words(scored.select(F.col("key.id").alias("doc_id"), "result.*"), words)
 
     def _listed_levels(self) -> DataFrame:
         """Give the ``key`` and ``count`` of all words and phrases, and the ``level`` that the filter has for each."""

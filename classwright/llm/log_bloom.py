@@ -58,7 +58,7 @@ class LogBloom:
                 np.bitwise_or.at(words, *_probe(some, level, len(words)))
         return words.tobytes()
 
-    def read(self, bits: bytes, keys: np.ndarray, spans: np.ndarray | None = None) -> np.ndarray:
+    def read(self, bits: bytes | np.ndarray, keys: np.ndarray, spans: np.ndarray | None = None) -> np.ndarray:
         """Give each key's level. If ``bits`` holds several filters, ``spans`` has each key's first and end byte."""
         words, levels, present = np.frombuffer(bits, np.uint64), np.zeros(len(keys), np.int64), np.arange(len(keys))
         first, end = np.broadcast_to([[0], [len(words)]] if spans is None else spans // 8, (2, len(keys)))

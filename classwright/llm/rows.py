@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from classwright.functions.scalars import ColumnOrName
 from classwright.llm.arrays import run_starts
 from classwright.operators.groups import look_up, salted_join, unused_name
-from classwright.session import materialize, shuffle_partitions
+from classwright.session import materialize, shuffle_partitions, with_setting
 
 # What a row costs in a task besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 32
@@ -75,6 +76,11 @@ def numbered_rows(counted: DataFrame, rows: str) -> DataFrame:
     return firsts.withColumn("number", F.explode(F.sequence("number", last)))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python 8 MB at a time. The JVM and the worker each hold several copies of a batch."""
+    return with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def text_bytes(frame: DataFrame, text: ColumnOrName) -> int:
     """Measure how much a table's texts take in a task."""
     return frame.agg(F.sum(_row_bytes(text))).first()[0] or 0

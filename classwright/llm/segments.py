@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from classwright.llm.arrays import offsets_of, run_starts
+from classwright.llm.arrays import run_starts
 from classwright.llm.log_bloom import KEYS_AT_ONCE
 from classwright.llm.rows import shard_count
 
@@ -42,13 +42,16 @@ class SegmentedMap:
     read: Reader
 
     def broadcast(self, max_bytes: int) -> Broadcast | None:
-        """Send the joined payloads and their offsets to all workers, unless they take more than ``max_bytes``."""
+        """Send the joined payloads and their spans to all workers, unless they take more than ``max_bytes``."""
         size = self.rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
         if size > max_bytes:
             return None
-        rows = self.rows.coalesce(shard_count(size, _COLLECTED_AT_ONCE)).toLocalIterator()
-        payloads = list((dict.fromkeys(range(self.count), _EMPTY_PAYLOAD) | dict(rows)).values())
-        return self.rows.sparkSession.sparkContext.broadcast((b"".join(payloads), offsets_of([*map(len, payloads)])))
+        filled = len(_EMPTY_PAYLOAD)
+        payloads, spans = np.zeros(filled + size, np.uint8), np.tile([[0], [filled]], self.count)
+        for segment, payload in self.rows.coalesce(shard_count(size, _COLLECTED_AT_ONCE)).toLocalIterator():
+            spans[:, segment] = start, filled = filled, filled + len(payload)
+            payloads[start:filled] = np.frombuffer(payload, np.uint8)
+        return self.rows.sparkSession.sparkContext.broadcast((payloads, spans))
 
     def answers(self, shards: GroupedData, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Look up the sorted distinct keys of each group of a ``shard``. :func:`answered` reads a shard's rows."""
@@ -73,11 +76,11 @@ def by_segment(keys: np.ndarray, segments: int, **columns: np.ndarray) -> pa.Rec
     return pa.record_batch({"segment": owners[first], **lists})
 
 
-def read_locally(payloads: bytes, offsets: np.ndarray, read: Reader, keys: np.ndarray) -> np.ndarray:
+def read_locally(payloads: np.ndarray, spans: np.ndarray, read: Reader, keys: np.ndarray) -> np.ndarray:
     """Look up keys in a broadcast map."""
     values = []
     for some in np.split(keys, range(KEYS_AT_ONCE, len(keys), KEYS_AT_ONCE)):
-        values.append(read(payloads, some, offsets[_segment_of(some, len(offsets) - 1) + [[0], [1]]]))
+        values.append(read(payloads, some, spans.take(_segment_of(some, spans.shape[1]), axis=1)))
     return np.concatenate(values)
 
 
