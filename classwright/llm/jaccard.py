@@ -1,4 +1,4 @@
-"""An exact join of documents by the Jaccard similarity of their word shingles, reported as connected groups.
+"""An exact join of documents by the Jaccard similarity of their word shingles, as connected groups or as pairs.
 
 Equal texts are joined as one node. :mod:`classwright.llm.pigeonhole` finds every pair of nodes that could link, and
 :mod:`classwright.llm.tiles` verifies them on the words themselves.
@@ -6,19 +6,46 @@ Equal texts are joined as one node. :mod:`classwright.llm.pigeonhole` finds ever
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classwright.llm.pigeonhole import BANDS_TYPE, Partitioning, list_roles, promising_bands
 from classwright.llm.rows import column
-from classwright.llm.tiles import linked_roots
+from classwright.llm.tiles import linked_pairs, linked_roots
 from classwright.operators.groups import look_up
 from classwright.session import materialize, releasing_shuffles
 from classwright.sources.folders import scratch_folder, store
 
 _THRESHOLD_STEPS = 1_000_000
+_BLOCK_BYTES = 2 << 20
+
+
+class JaccardJoin(NamedTuple):
+    """The links between different texts, and the rows that each text stands for.
+
+    ``pairs`` has ``left_id``, ``right_id``, ``n_shared``, ``n_union`` and ``similarity``. Its ids are those of
+    representatives, the smaller on the left. ``members`` has each row's ``doc_id`` and ``n_shingles``, the smallest id
+    with the very same text as ``representative_id``, and as ``n_links`` how many other rows it links with, copies
+    included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+class _Candidates(NamedTuple):
+    """The stored ``rows``, their distinct texts as ``nodes``, and the ``texts`` and ``roles`` of likely nodes."""
+
+    partitioning: Partitioning
+    rows: DataFrame
+    nodes: DataFrame
+    texts: DataFrame
+    roles: DataFrame
 
 
 def jaccard_groups(
@@ -27,7 +54,7 @@ def jaccard_groups(
     text: str = "text",
     shingle: int = 5,
     threshold: float = 0.8,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """Give each row's ``doc_id``, its ``n_shingles``, and the smallest id that links lead to, ``component_id``.
 
@@ -40,6 +67,47 @@ def jaccard_groups(
     nothing. A null id is never a ``component_id`` unless its whole group has no other. Other columns are ignored, and
     an empty table gives an empty result.
     """
+    with _candidates(docs, id_column, text, shingle, threshold) as found:
+        groups = _name_groups(found.nodes, linked_roots(found.roles, found.texts, found.partitioning, block_bytes))
+        named = look_up(found.rows, groups, ["digest"], F.spark_partition_id(), "left")
+        component = F.coalesce("component_id", "doc_id").alias("component_id")
+        return materialize(named.select("doc_id", "n_shingles", component))
+
+
+def jaccard_join(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    shingle: int = 5,
+    threshold: float = 0.8,
+    block_bytes: int = _BLOCK_BYTES,
+) -> JaccardJoin:
+    """Give every link that :func:`jaccard_groups` follows, with its exact similarity, and count each row's links.
+
+    Equal texts are never expanded into pairs, however many there are. Different texts are, so a crowd of near copies
+    costs the square of its size, spread over tiles. Where groups are enough, :func:`jaccard_groups` avoids that.
+
+    Odd rows are treated as they are there. A row without words represents itself and has no links, repeated rows link
+    with each other, and a text that only null ids carry has a null representative, which comes first in a pair.
+    """
+    with _candidates(docs, id_column, text, shingle, threshold) as found:
+        links = linked_pairs(found.roles, found.texts, found.partitioning, block_bytes)
+        for end, far_end in [("node", "other"), ("other", "node")]:
+            facts = found.nodes.select("node", "first_id", "copies").toDF(end, f"{end}_id", f"{end}_copies")
+            links = materialize(look_up(links, facts, [end], far_end))
+        named = look_up(found.rows, _count_links(found.nodes, links), ["digest"], F.spark_partition_id(), "left")
+        members = named.selectExpr(
+            "doc_id", "n_shingles", "coalesce(first_id, doc_id) AS representative_id", "coalesce(n_links, 0) AS n_links"
+        )
+        pairs = links.withColumn("ids", F.sort_array(F.array("node_id", "other_id"))).selectExpr(
+            "ids[0] AS left_id", "ids[1] AS right_id", "n_shared", "n_union", "n_shared / n_union AS similarity"
+        )
+        return JaccardJoin(pairs, materialize(members))
+
+
+@contextmanager
+def _candidates(docs: DataFrame, id_column: str, text: str, shingle: int, threshold: float) -> Iterator[_Candidates]:
+    """Index the documents in a scratch folder that lasts as long as the block."""
     share = Fraction(threshold).limit_denominator(_THRESHOLD_STEPS)
     if shingle < 1 or not 0 < share <= 1:
         raise ValueError("a shingle needs at least one word, and the threshold must lie above 0 and not above 1")
@@ -58,16 +126,20 @@ def jaccard_groups(
         involved = texts.drop("doc_id").dropDuplicates(["digest"]).join(materialize(promising), "digest")
         involved = store(involved.drop("digest"), f"{folder}/involved")
         roles = list_roles(involved, partitioning, f"{folder}/roles")
-        groups = _name_groups(nodes, linked_roots(roles, involved, partitioning, block_bytes))
+        yield _Candidates(partitioning, rows.drop("bands"), nodes.drop("bands"), involved, roles)
 
-        named = look_up(rows.drop("bands"), groups, ["digest"], F.spark_partition_id(), "left")
-        component = F.coalesce("component_id", "doc_id").alias("component_id")
-        return materialize(named.select("doc_id", "n_shingles", component))
+
+def _count_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the ``first_id`` of each text's ``digest`` and the ``n_links`` of each of its rows, unless that is 0."""
+    ends = links.select("node", "other_copies").union(links.select("other", "node_copies"))
+    counted = nodes.join(ends.groupBy("node").agg(F.sum("other_copies").alias("partners")), "node", "left")
+    counted = counted.selectExpr("digest", "first_id", "copies - 1 + coalesce(partners, 0) AS n_links")
+    return materialize(counted.where("n_links > 0"))
 
 
 def _name_groups(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Give the ``component_id`` of each text's ``digest``, unless a single row is all of its group."""
-    rooted = nodes.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = materialize(rooted)
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("rows"))
     named = look_up(rooted, materialize(groups.where("rows > 1")), ["root"], "node")

@@ -53,3 +53,64 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tok
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY line, doc_id, held_out, train_tokens
 """
+
+SIMILAR_DOCUMENT_GROUPS = f"""
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, doc_id, list_distinct(list_transform(
+        range(greatest(len(words) - 2, least(len(words), 1))),
+        lambda place: array_to_string(words[place + 1:place + 3], ' ')
+    )) AS shingles
+    FROM (SELECT doc_id, {_WORDS} AS words FROM (SELECT doc_id, {_LOWER.format("text")} AS text FROM documents))
+),
+members AS MATERIALIZED (SELECT line, len(shingles) AS size, unnest(shingles) AS shingle FROM texts),
+links AS MATERIALIZED (
+    SELECT own.line, other.line AS partner
+    FROM members AS own JOIN members AS other USING (shingle)
+    WHERE 100 * least(own.size, other.size) >= 90 * greatest(own.size, other.size)
+    GROUP BY own.line, other.line, own.size, other.size
+    HAVING 100 * count(*) >= 90 * (own.size + other.size - count(*))
+),
+reached(line, found) AS (
+    SELECT line, doc_id FROM texts UNION SELECT partner, found FROM reached JOIN links USING (line)
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id
+FROM texts JOIN (SELECT line, min(found) AS component_id FROM reached GROUP BY line) USING (line)
+"""
+
+_ASSIGNMENT = """
+assigned_{0} AS MATERIALIZED (
+    SELECT *, list_sum(list_transform(point, lambda x, axis: (x - centroid[axis]) * (x - centroid[axis]))) AS distance
+    FROM points, centroids_{0}
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY distance, cluster) = 1
+)"""
+_MOVE = """
+means_{0} AS (
+    SELECT cluster, axis, (sum(x) - (sum(x) % count(*) + count(*)) % count(*)) // count(*) AS mean
+    FROM (SELECT cluster, unnest(point) AS x, generate_subscripts(point, 1) AS axis FROM assigned_{0})
+    GROUP BY cluster, axis
+),
+centroids_{1} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids_{0} LEFT JOIN (
+        SELECT cluster, list(mean::BIGINT ORDER BY axis) AS moved FROM means_{0} GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, vec_id,
+           list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+),
+centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), point) - 1)::INT AS cluster, point AS centroid
+    FROM points QUALIFY cluster < 16
+),
+{"".join(f"{_ASSIGNMENT},{_MOVE},".format(step, step + 1) for step in range(3))}
+{_ASSIGNMENT.format(3)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""

@@ -6,14 +6,17 @@ yet, and the tile returns one edge per node at most.
 
 A party too large for a tile is first linked in blocks. That usually leaves one large component, whose members need
 not be compared with each other any more. Only the *strays* outside it then meet all blocks, so no link is lost.
+
+Where the links themselves are wanted, nothing is skipped for being connected, and all blocks of a party meet.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +36,13 @@ from classwright.sources.folders import scratch_folder, store
 _BRIDGES = 8
 _ROW_BYTES = 256
 _FIRST_PORTION = 4
+_PAIRS_AT_ONCE = 1 << 16
+_PAIR_COLUMNS = ("node", "other", "n_shared", "n_union")
 
 
 def linked_roots(roles: DataFrame, texts: DataFrame, partitioning: Partitioning, block_bytes: int) -> DataFrame:
     """Give the ``root`` of every ``node`` that verified links lead to a smaller one. A tile holds two blocks."""
-    size = F.count("*").alias("size")
-    with scratch_folder(roles.sparkSession) as folder:
-        members = store(_parties(roles).join(texts.select("node", "text"), "node"), f"{folder}/members")
-        crowds = materialize(members.groupBy("party").agg(size, _blocks(block_bytes).alias("blocks")))
-        crowds = crowds.where("blocks > 1")
-        members = look_up(members, crowds, ["party"], "node", "left")
+    with _members(roles, texts, block_bytes) as (members, crowds, folder):
         roots = connected_components(_link(_inside_blocks(members.withColumn("root", F.col("node"))), partitioning))
         if crowds.count() == 0:
             return roots
@@ -51,6 +51,28 @@ def linked_roots(roles: DataFrame, texts: DataFrame, partitioning: Partitioning,
         return connected_components(roots.union(_link(_across_blocks(crowded, block_bytes), partitioning)))
 
 
+def linked_pairs(roles: DataFrame, texts: DataFrame, partitioning: Partitioning, block_bytes: int) -> DataFrame:
+    """Give each verified link once, as a ``node`` and an ``other`` with their ``n_shared`` and ``n_union`` shingles."""
+    with _members(roles, texts, block_bytes) as (members, crowds, _):
+        members = members.withColumn("root", F.col("node"))
+        tiled = _inside_blocks(members.where("blocks IS NULL"))
+        if crowds.count():
+            crowded = members.where("blocks > 1").drop("size", "blocks")
+            tiled = tiled.unionByName(_across_blocks(crowded, block_bytes), allowMissingColumns=True)
+        schema = ", ".join(f"{name} long" for name in _PAIR_COLUMNS)
+        return materialize(_deal(tiled).mapInArrow(partial(_pair_tiles, partitioning), schema).distinct())
+
+
+@contextmanager
+def _members(roles: DataFrame, texts: DataFrame, block_bytes: int) -> Iterator[tuple[DataFrame, DataFrame, str]]:
+    """Yield the parties' members with their texts, the parties that fill several ``blocks``, and a scratch folder."""
+    figures = F.count("*").alias("size"), _blocks(block_bytes).alias("blocks")
+    with scratch_folder(roles.sparkSession) as folder:
+        members = store(_parties(roles).join(texts.select("node", "text"), "node"), f"{folder}/members")
+        crowds = materialize(members.groupBy("party").agg(*figures)).where("blocks > 1")
+        yield look_up(members, crowds, ["party"], "node", "left"), crowds, folder
+
+
 def _parties(roles: DataFrame) -> DataFrame:
     """Give each ``party`` and ``node`` the lists that it ``probes``, and the probed ones that it is ``filed`` in."""
     probed = roles.groupBy("list").agg(F.min("node").alias("party"), F.bool_or("is_probe").alias("is_probed"))
@@ -102,11 +124,42 @@ def _across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     return tiled.withColumn("tile", F.xxhash64(*meeting, "rows", "columns"))
 
 
-def _link(tiled: DataFrame, partitioning: Partitioning) -> DataFrame:
+def _deal(tiled: DataFrame) -> DataFrame:
     rows = tiled.select("tile", "node", "root", "probes", "filed", "text")
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile")
+
+
+def _link(tiled: DataFrame, partitioning: Partitioning) -> DataFrame:
     # Edges are tiny beside the texts, and would be stored as thousands of nearly empty files.
-    return dealt.mapInArrow(partial(_link_tiles, partitioning), EDGE_SCHEMA).hint("rebalance", "node")
+    return _deal(tiled).mapInArrow(partial(_link_tiles, partitioning), EDGE_SCHEMA).hint("rebalance", "node")
+
+
+class _TileSets:
+    """The shingle sets of a tile's rows. A row is compared only with rows whose turn, by size, comes before its own."""
+
+    def __init__(self, partitioning: Partitioning, tile: pa.RecordBatch) -> None:
+        self._partitioning, self._sets = partitioning, ShingleSets.numbered(tile["text"], partitioning.width)
+        self.sizes, self._sketches = self._sets.sizes, self._sets.sketches()
+        self._turn = np.argsort(np.lexsort([tile["node"].to_numpy(), self.sizes]))
+        self._is_own = np.zeros(len(self._sets.members), bool)
+
+    def plausible(self, row: int, is_candidate: np.ndarray) -> np.ndarray:
+        """Give the earlier candidates whose sketches leave room for a link."""
+        others = np.flatnonzero(is_candidate & (self._turn < self._turn[row]))
+        flipped = self._sketches.take(others, axis=1) ^ self._sketches[:, row, None]
+        return others[self._may_differ(row, others, np.bitwise_count(flipped).sum(axis=0, dtype=np.int64))]
+
+    def verify(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give those of one or more ``others`` that link with the row, and how many shingles each shares with it."""
+        own, theirs = self._sets.members[self._sets.bounds[row] : self._sets.bounds[row + 1]], self._sets.take(others)
+        self._is_own[own] = True
+        shared = np.add.reduceat(self._is_own.take(theirs.members), theirs.bounds[:-1], dtype=np.int64)
+        self._is_own[own] = False
+        links = self._may_differ(row, others, self.sizes[others] + self.sizes[row] - 2 * shared)
+        return others[links], shared[links]
+
+    def _may_differ(self, row: int, others: np.ndarray, differences: np.ndarray) -> np.ndarray:
+        return differences <= self._partitioning.most_differences(self.sizes[others] + self.sizes[row])
 
 
 def _link_tiles(partitioning: Partitioning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,31 +169,40 @@ def _link_tiles(partitioning: Partitioning, batches: Iterator[pa.RecordBatch]) -
 
 def _link_tile(partitioning: Partitioning, tile: pa.RecordBatch) -> pa.RecordBatch:
     """Let each node probe for sets that come before it by size, and unite the components of those that link."""
-    sets = ShingleSets.numbered(tile["text"], partitioning.width)
-    sizes, sketches, is_own = sets.sizes, sets.sketches(), np.zeros(len(sets.members), bool)
-    turn = np.argsort(np.lexsort([tile["node"].to_numpy(), sizes]))
+    sets = _TileSets(partitioning, tile)
     roots, component = np.unique(tile["root"].to_numpy(), return_inverse=True)
     merged = np.arange(len(roots))
 
     for row, is_candidate in _candidates(tile):
-        others = np.flatnonzero(is_candidate & (turn < turn[row]) & (component != component[row]))
-        at_least = np.bitwise_count(sketches.take(others, axis=1) ^ sketches[:, row, None]).sum(axis=0, dtype=np.int64)
-        others, portion = others[at_least <= partitioning.most_differences(sizes[others] + sizes[row])], _FIRST_PORTION
-        own = sets.members[sets.bounds[row] : sets.bounds[row + 1]]
-        is_own[own] = True
+        others, portion = sets.plausible(row, is_candidate & (component != component[row])), _FIRST_PORTION
         while len(others):
             some, others, portion = others[:portion], others[portion:], 4 * portion
-            theirs, total = sets.take(some), sizes[some] + sizes[row]
-            shared = np.add.reduceat(is_own.take(theirs.members), theirs.bounds[:-1], dtype=np.int64)
-            united = component[np.append(some[total - 2 * shared <= partitioning.most_differences(total)], row)]
+            united = component[np.append(sets.verify(row, some)[0], row)]
             if len(united) > 1:
                 merged[united] = united.min()
                 merged, component = merged[merged], merged[component]
                 others = others[component[others] != component[row]]
-        is_own[own] = False
     return star_edges(roots, merged)
 
 
+def _pair_tiles(partitioning: Partitioning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield every link of every tile, in batches of bounded size."""
+    pending, size = [], 0
+    for tile in chain.from_iterable(whole_groups(batches, "tile")):
+        sets, nodes = _TileSets(partitioning, tile), tile["node"].to_numpy()
+        for row, is_candidate in _candidates(tile):
+            if len(others := sets.plausible(row, is_candidate & (nodes != nodes[row]))):
+                linked, shared = sets.verify(row, others)
+                union = sets.sizes[linked] + sets.sizes[row] - shared
+                pending.append(np.stack([np.full_like(shared, nodes[row]), nodes[linked], shared, union]))
+                size += len(others)
+            if size >= _PAIRS_AT_ONCE:
+                yield pa.record_batch(list(np.hstack(pending)), _PAIR_COLUMNS)
+                pending, size = [], 0
+    if pending:
+        yield pa.record_batch(list(np.hstack(pending)), _PAIR_COLUMNS)
+
+
 def _candidates(tile: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     """Yield each row that probes, with a mark on every row that is filed in one of its lists."""
     filed, probes = defaultdict(list), tile["probes"]

@@ -8,11 +8,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from classwright.llm import queries, tiles
-from classwright.llm.jaccard import jaccard_groups
+from classwright.llm import queries, queries_sql, tiles
+from classwright.llm.jaccard import jaccard_groups, jaccard_join
 from classwright.llm.pigeonhole import BANDS_TYPE, Partitioning, allocate, list_roles
 from classwright.session import local_frame
-from tests.helpers import failing_at_first
+from tests.helpers import assert_same_rows, failing_at_first, run_sql
 from tests.llm.corpus import bag, documents, odd_rows, prose, stored, with_clashing_columns, words
 
 
@@ -42,6 +42,24 @@ def plain_groups(rows, width, percent):
     return Counter((row[0], len(own), first) for row, own, first in zip(rows, sets, ids, strict=True))
 
 
+def plain_join(rows, width, percent):
+    sets, degrees, pairs = [shingles(text, width) for _, text, *_ in rows], Counter(), {}
+    first = {}
+    for key, text, *_ in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        first.setdefault(text, key)
+    for left, right in plain_links(sets, percent):
+        degrees.update([left, right])
+        if len(texts := frozenset([rows[left][1], rows[right][1]])) == 2:
+            ids = sorted((first[text] for text in texts), key=lambda key: (key is not None, key or 0))
+            shared, union = len(sets[left] & sets[right]), len(sets[left] | sets[right])
+            pairs[texts] = (*ids, shared, union, shared / union)
+    members = (
+        (key, len(sets[place]), first[text] if sets[place] else key, degrees[place])
+        for place, (key, text, *_) in enumerate(rows)
+    )
+    return Counter(pairs.values()), Counter(members)
+
+
 def variants(seed, length, count, most_edits):
     """Copy a text, each time with some words replaced, dropped or added, mostly from a small common stock."""
     rng, texts = random.Random(seed), []
@@ -60,7 +78,9 @@ def numbered(texts):
 
 def test_the_stored_documents_are_grouped_as_by_comparing_all_pairs(spark, small_dir):
     expected = plain_groups(stored(small_dir, "documents", "doc_id", "text"), 3, 90)
-    assert bag(queries.similar_document_groups(spark, small_dir)) == expected
+    found = queries.similar_document_groups(spark, small_dir)
+    assert bag(found) == expected
+    assert_same_rows(found.toArrow(), run_sql(small_dir, queries_sql.SIMILAR_DOCUMENT_GROUPS))
 
 
 @pytest.mark.parametrize("percent", [90, 55])
@@ -124,3 +144,30 @@ def test_odd_rows_ties_and_empty_tables(spark):
     assert jaccard_groups(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="threshold"):
         jaccard_groups(documents(spark, []), threshold=0)
+
+
+def test_the_join_lists_every_link_once_from_small_tiles_and_lost_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_pair_tiles", failing_at_first(tiles._pair_tiles))
+    monkeypatch.setattr(tiles, "_PAIRS_AT_ONCE", 50)
+    few = [text for seed in range(20) for text in variants(seed, 90, 4, 2)]
+    rows = numbered([*variants("crowd", 70, 300, 3), *variants("long", 400, 40, 14), *few])
+    pairs, members = plain_join(rows, 3, 85)
+    found = jaccard_join(documents(spark, rows), shingle=3, threshold=0.85, block_bytes=20_000)
+    assert len(pairs) > 500 and bag(found.pairs) == pairs and bag(found.members) == members
+
+
+def test_the_join_counts_copies_without_pairing_them(spark):
+    template = prose("template", 40)
+    docs = documents(spark, [(key, f"{template} {key // 6000}") for key in range(9000)])
+    found = jaccard_join(docs)
+    assert bag(found.pairs, "left_id", "right_id", "n_shared", "n_union") == {(0, 6000, 36, 38): 1}
+    assert bag(found.members, "representative_id", "n_links") == {(0, 8999): 6000, (6000, 8999): 3000}
+
+
+def test_the_join_of_odd_rows_ties_and_empty_tables(spark):
+    twelve = prose("tie", 12).split()
+    rows = [*odd_rows(), (20, " ".join(twelve), "a"), (None, " ".join(twelve[:-1]), "a"), (23, " oNE\n", "a")]
+    rows += [(27, f"{prose('long', 60_000)} and more", "a")]
+    found = jaccard_join(with_clashing_columns(documents(spark, rows)), shingle=3, threshold=0.9)
+    assert tuple(map(bag, found)) == plain_join(rows, 3, 90) and (None, 20, 9, 10, 0.9) in bag(found.pairs)
+    assert [frame.count() for frame in jaccard_join(documents(spark, []))] == [0, 0]
