@@ -20,6 +20,7 @@ _BOILERPLATE = {
 # Names that sound like boilerplate, but that sites give to whole layouts and to the sections of articles.
 _LAYOUT_NAMES = ["page sidebar-left", "fixed-header", "comments-closed", "ad-free", "menu-collapsed", "social news"]
 _SECTION_NAMES = ["related-work", "legal-status", "immune-responses", "market-share", "search-strategy", "rail-links"]
+_CAPTIONS = ["Comments", "12 comments", "Leave a reply", "Related posts", "Advertisement"]
 # What may lie around a page's top, middle and bottom, and how often.
 _FRAMES = {"{}{}{}": 5, "<div>{}{}{}</div>": 3, "<table><tr><td>{}</td><td>{}</td></tr><tr><td>{}</td></tr></table>": 2}
 
@@ -31,16 +32,18 @@ def composed_page(seed: int) -> tuple[str, list[str]]:
 
 
 class _Composer:
-    """Writes a page with semantic elements, with telling class names, or with neither."""
+    """Writes a page with semantic elements, with telling class names, or with neither. Some mark only boilerplate."""
 
     def __init__(self, seed: int):
         self.main_blocks: list[str] = []
         self._random = random.Random(seed)
         self._style = self._random.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._names_content = self._style != "bare" and self._chance(0.8)
 
     def page(self) -> str:
         if self._chance(0.08):
             only = self._content(self._random.choice(["body", "p", "div"]), self._prose(8))
+            only = f"<a href='/'>{only}</a>" if self._style == "semantic" and self._chance(0.3) else only
             return self._some(0.3, "menu") + (f"<main>{only}</main>" if self._style == "semantic" else only)
         before = self._some(0.6, "notice", "header", "menu", "advert") + self._some(0.25, "sidebar", "form", "hidden")
         middle = self._article() + self._some(0.5, "comments")
@@ -48,7 +51,7 @@ class _Composer:
             middle += self._section(lambda tag, text: f"<{tag}>{text}</{tag}>")
         if self._chance(0.5):
             beside = self._stray() + self._some(0.3, "sidebar", "form")
-            middle = self._wrap("main", ["main", "content"], middle + beside)
+            middle = self._wrap_content("main", ["main", "content"], middle + beside)
         after = self._some(0.35, "sidebar", "advert", "form", "notice") + self._some(0.9, "footer")
         frame = self._random.choices(list(_FRAMES), _FRAMES.values())[0]
         body = frame.format(before + self._stray(), middle, self._stray() + after)
@@ -57,17 +60,21 @@ class _Composer:
 
     def _article(self) -> str:
         parts = [self._content("h1", self._words(1, 12))] if self._chance(0.85) else []
-        if parts and self._style != "bare" and self._chance(0.25):
+        if parts and self._names_content and self._chance(0.25):
             byline = f"<p>{self._words(2, 6)}</p>" * self._chance(0.5)
             parts = [self._wrap("header", ["entry-header"], parts[0] + byline)]
         above = parts.pop() if parts and self._chance(0.1) else ""
         paragraph = self._random.choice(["p", "p", "p", "div"])
         body = [self._body_part(paragraph) for _ in range(self._random.choice([1, 1, 2, 4, 7, 12]))]
-        parts.append(self._wrap("section", ["entry-content"], "".join(body)) if self._chance(0.3) else "".join(body))
+        text = "".join(body)
+        if parts and self._style == "named" and not self._names_content and text.startswith("<p>"):
+            above = f"<div class='page-header'>{parts.pop()}</div>" if self._chance(0.5) else ""
+        parts.append(self._wrap_content("section", ["entry-content"], text) if self._chance(0.3) else text)
+        parts.append(self._captioned() * self._chance(0.1))
         tag = self._random.choice(["article", "article", "main"])
-        if self._chance(0.06):
+        if self._names_content and self._chance(0.08):
             return f"{above}<{tag} class='post {self._random.choice(_LAYOUT_NAMES)}'>{''.join(parts)}</{tag}>"
-        return above + self._wrap(tag, ["post", "story"], "".join(parts))
+        return above + self._wrap_content(tag, ["post", "story"], "".join(parts))
 
     def _body_part(self, paragraph: str) -> str:
         kinds = {"text": 14, "section": 2, "heading": 2, "list": 2, "quote": 1, "table": 1, "code": 1}
@@ -87,6 +94,7 @@ class _Composer:
             return self._content("pre", self._words(3, 30))
         inserted = self._some(0.03, "advert", "sidebar", "form", "notice", "hidden", "comments", "footer", "menu")
         unnamed = f"<div>{self._links()}</div>" * self._chance(0.04)
+        unnamed += f"<{paragraph}>Advertisement</{paragraph}>" * self._chance(0.03)
         return self._content(paragraph, self._prose(200)) + unnamed + (inserted if self._style != "bare" else "")
 
     def _section(self, block: Callable[[str, str], str]) -> str:
@@ -131,6 +139,12 @@ class _Composer:
             inner = prose + f"<a href='/'>{self._words(1, 3)}</a>" * self._chance(0.4)
         return self._wrap(*_BOILERPLATE[kind], inner)
 
+    def _captioned(self) -> str:
+        """Boilerplate that only its heading gives away."""
+        tag, heading = self._random.choice(["section", "div"]), self._random.choice(["h2", "h3"])
+        remarks = "".join(f"<p>{self._prose(90)}</p>" for _ in range(self._random.randint(1, 3)))
+        return f"<{tag}><{heading}>{self._random.choice(_CAPTIONS)}</{heading}>{remarks}</{tag}>"
+
     def _stray(self) -> str:
         """Boilerplate that nothing names."""
         kinds = [self._links(), self._prose(25), f"© {self._prose(8)}", f"<p>{self._prose(50)}</p>"]
@@ -142,6 +156,9 @@ class _Composer:
         links = [f"<a href='/'>{self._words(1, 4)}</a>" for _ in range(self._random.randint(2, 5))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else " | ".join(links)
 
+    def _wrap_content(self, tag: str, names: list[str], inner: str) -> str:
+        return self._wrap(tag, names, inner) if self._names_content else f"<div class='box'>{inner}</div>"
+
     def _wrap(self, tag: str | None, names: list[str], inner: str) -> str:
         if self._style == "semantic" and tag:
             return f"<{tag}>{inner}</{tag}>"

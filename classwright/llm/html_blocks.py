@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 from classwright.llm.html_marks import CONTENT, Mark, Naming, read_marks, read_names
@@ -41,6 +42,19 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# Elements that stress or link a few words. Within a paragraph, they are dropped only if hidden or advertising.
+_PHRASE_TAGS = frozenset("a abbr b cite code em i mark q strong".split())
+# The captions by which boilerplate announces itself to readers.
+_ANNOUNCEMENT = re.compile(
+    r"""((\d+|no|all|reader|readers'?|user)\ )?(comments?|replies)(\ \(\d+\))?:?
+    | (leave|add|post|write)\ a\ (comment|reply):?
+    | (advertisement|sponsored)(\ content|\ links)?:?
+    | (related|recommended|more|popular)\ (articles|posts|stories):?
+    | share\ this(\ \w+)?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_FRAME_CUES = frozenset({"menu", "header", "footer", "sidebar"})
+
 _CONTAINERS = 7
 
 
@@ -66,6 +80,12 @@ class Ancestry(NamedTuple):
         """Whether this is a first-level heading, and not just the site's name in the page's header."""
         return self.tag == "h1" and (self.is_plain or self.cues == {CONTENT, "header"})
 
+    @property
+    def heads_content(self) -> bool:
+        """Whether this is a heading or a table's head cell, in a header that belongs to a part of the content."""
+        is_heading = self.tag[-1].isdigit() and bool(self.tags & {"article", "main", "section"})
+        return (is_heading or self.tag == "th") and self.cues == {CONTENT, "header"}
+
 
 class Block(NamedTuple):
     """A run of text. ``containers`` are the numbers of its element and of that element's nearest ancestors."""
@@ -94,7 +114,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
     """Give each block's ancestry, and the features of its text and of its place on the page."""
-    plain = [block for block in blocks if block.ancestry.is_plain]
+    announced = _announced(blocks)
+    plain = [block for place, block in enumerate(blocks) if block.ancestry.is_plain and place not in announced]
     mass: Counter[int] = Counter()
     for block in plain:
         for closeness, container in zip((1.0, 1.1, 0.6), block.containers, strict=False):
@@ -102,15 +123,15 @@ def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
     densest = max(mass, key=mass.get, default=None)
     marker = next((tag for tag in ("article", "main") if any(tag in block.ancestry.tags for block in plain)), None)
     is_named = any(block.ancestry.cues for block in plain)
-    title = max((place for place, block in enumerate(blocks) if block.ancestry.may_be_title), default=-1)
+    is_framed = any(block.ancestry.cues & _FRAME_CUES for block in blocks)
+    page = "marked" if marker else "named" if is_named else "framed" if is_framed else "bare"
+    title = _title(blocks, densest)
+    titled = _nearest_shared(blocks[title], plain) if title >= 0 else None
 
     def features(place: int, block: Block) -> tuple[str, ...]:
         text, ancestry = block.text, block.ancestry
-        if marker:
-            page, inside = "marked", marker in ancestry.tags
-        else:
-            page, inside = "named" if is_named else "bare", CONTENT in ancestry.cues
-        is_amid = densest in block.containers if page == "bare" else inside
+        inside = marker in ancestry.tags if marker else CONTENT in ancestry.cues
+        is_amid = inside if marker or is_named else densest in block.containers
         # The text matters most where the markup says least, so each kind of page has its own weights for it.
         return (
             f"{page} inside={inside}",
@@ -118,19 +139,52 @@ def describe(blocks: list[Block]) -> list[tuple[Ancestry, tuple[str, ...]]]:
             f"{page} densest={densest in block.containers}",
             f"{page} densest={densest in block.containers} tag={ancestry.tag}",
             f"{page} before_title={place < title}",
-            f"{page} with_title={blocks[title].containers[1] in block.containers if title >= 0 else None}",
+            f"{page} with_title={titled in block.containers if title >= 0 else None}",
             f"{page} length={min(len(text).bit_length(), 10)}",
             f"{page} links={round(3 * block.link_share)}",
             f"{page} sentence={text[-1] in '.!?'}",
             f"{page} copyright={'©' in text}",
             f"alone={len(plain) == 1 and ancestry.is_plain}",
             f"title={place == title} in_content={CONTENT in ancestry.cues}",
+            f"title={place == title} h1={ancestry.tag == 'h1'} plain={ancestry.is_plain}",
+            *["announced"] * (place in announced),
             *(f"doubt amid={is_amid} {doubt}" for doubt in ancestry.doubts),
         )
 
     return [(block.ancestry, features(place, block)) for place, block in enumerate(blocks)]
 
 
+def _title(blocks: list[Block], densest: int | None) -> int:
+    """Give the place of the article's title, or -1. One in a header counts if the densest prose starts right there."""
+    titles = [place for place, block in enumerate(blocks) if block.ancestry.may_be_title] or [
+        place
+        for place, (block, after) in enumerate(pairwise(blocks))
+        if (block.ancestry.tag, block.ancestry.cues, after.ancestry.tag) == ("h1", {"header"}, "p")
+        and "header" not in block.ancestry.tags
+        and densest in after.containers
+    ]
+    return max(titles, default=-1)
+
+
+def _nearest_shared(title: Block, blocks: list[Block]) -> int | None:
+    """Give the title's nearest container that holds another of the blocks, however the title itself is wrapped."""
+    filled = {container for block in blocks if block is not title for container in block.containers}
+    return next((container for container in title.containers[1:] if container in filled), None)
+
+
+def _announced(blocks: list[Block]) -> set[int]:
+    """Give the places of the captions of boilerplate. A heading also covers its container, up to one of its rank."""
+    places, heading = set(), None
+    for place, block in enumerate(blocks):
+        tag = block.ancestry.tag
+        if heading and (heading.containers[1] not in block.containers or "h1" <= tag <= heading.ancestry.tag):
+            heading = None
+        if heading or (tag in ("h2", "h3", "h4", "h5", "h6", "div", "p") and _ANNOUNCEMENT.fullmatch(block.text)):
+            places.add(place)
+            heading = heading or (block if tag[-1].isdigit() else None)
+    return places
+
+
 def ancestry_features(ancestry: Ancestry) -> list[str]:
     """Spell out the features that a block has by its place in the DOM."""
     groups = {"in": ancestry.tags, "cue": ancestry.cues, "nearest": ancestry.nearest_cues}
@@ -217,6 +271,8 @@ class _Page:
         for text, linked, element in self._leaves:
             cues, *others = readings[element.mark]
             ancestry = Ancestry(element.tag, element.tags, cues | {CONTENT} if element.is_in_content else cues, *others)
+            if ancestry.heads_content:
+                ancestry = ancestry._replace(cues=frozenset({CONTENT}), nearest_cues=frozenset())
             blocks.append(Block(text, linked / len(text), ancestry, element.containers))
         return blocks
 
@@ -250,13 +306,15 @@ class _Page:
         if (tag, attributes) not in self._namings:
             self._namings[tag, attributes] = read_names(tag, attributes)
         naming: Naming = self._namings[tag, attributes]
-        if not is_block and naming.is_vague:
+        is_phrase = tag in _PHRASE_TAGS and above.tag == "p" and not naming.cues & {"advert", "hidden"}
+        if is_phrase or (not is_block and naming.is_vague):
             return above
         mark = above.mark
         if naming.cues:
             self._marks.append(mark := Mark(mark, tag, naming))
         if tag in ("article", "main"):
             mark.signs.add(tag)
+            mark.articles += tag == "article"
         if naming.is_content and attributes:
             mark.signs.add(CONTENT)
         tag, containers = tag if is_block else above.tag, (position, *above.containers[:-1])

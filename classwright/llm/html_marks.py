@@ -11,7 +11,9 @@ import math
 import operator
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import filterfalse
 from typing import NamedTuple
 
 CONTENT = "content"
@@ -21,17 +23,17 @@ _CUE_WORDS = {
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pager pagination toolbar topbar",
     "header": "header masthead banner",
     "footer": "footer contentinfo copyright colophon",
-    "sidebar": "aside sidebar complementary widget widgets",
-    "notice": "notice cookie cookies consent gdpr alert dialog modal popup disclaimer",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo",
+    "sidebar": "aside sidebar complementary",
+    "notice": "notice cookie cookies consent gdpr alert dialog modal popup disclaimer paywall",
+    "advert": "ad ads adsbygoogle adv advert adverts advertisement advertising sponsor sponsored promo",
     "form": "form newsletter subscribe signup login",
-    "comments": "comment comments commentlist reply replies respond",
+    "comments": "comment comments disqus reply replies respond",
     CONTENT: "article main content post entry story prose",
 }
 # Words that name boilerplate as often as they name a topic.
 _VAGUE_WORDS = {
     "footer": "foot legal",
-    "sidebar": "side rail related recommended trending share social",
+    "sidebar": "side rail related recommended trending share sharing social widget widgets",
     "advert": "promotion",
     "form": "search",
     "comments": "responses discussion feedback",
@@ -39,10 +41,23 @@ _VAGUE_WORDS = {
 _CUES, _VAGUE_CUES = (
     {word: cue for cue, words in table.items() for word in words.split()} for table in (_CUE_WORDS, _VAGUE_WORDS)
 )
+# Words for a place or a part, which names run together with telling ones, as in "adbox" or "usercomments".
+_FILLERS = """area bar block body bottom box container inner left links list outer page panel reader right section site
+    slot text thread top unit user wrap wrapper zone""".split()
+_COMPOUND = re.compile("({0})({0})({0})?".format("|".join([*_CUES, *_VAGUE_CUES, *_FILLERS])))
+# The attributes that name an element, by what they are as reliable as.
+_SOURCES = {"role": "tag", "id": "id", "aria-label": "id"} | dict.fromkeys(
+    ["class", "itemprop", "data-testid", "data-component", "data-module", "data-role"], "class"
+)
+_LONGEST_LABEL = 3
+# On these elements, "header" means the head of a section or a table, and not that of the page.
+_HEAD_TAGS = frozenset("h2 h3 h4 h5 h6 caption th thead".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Class names like "has-sidebar" or "tag-social" say something about an element, but not what it is.
 _QUALIFIED = re.compile(r"(?:^|[-_])(?:has|with|no|is|category|tag)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A part of a name in which a letter follows a digit is generated, unless it is a size such as "300x250".
+_GENERATED = re.compile(r"\d(?!x\d)[A-Za-z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # In the search for the core, a mark's own prose counts so many times for each sign that it holds.
@@ -50,38 +65,64 @@ _SIGNS = {"h1": 6, "article": 6, "main": 3, CONTENT: 2}
 # Without any sign, only these cues may be those of a layout, and only around so many characters.
 _LAYOUT_CUES, _LAYOUT_PROSE = frozenset({"menu", "header", "sidebar", "form"}), 120
 _UNMARKED_HEAD_START = 20
+_APPENDAGE = 0.2
 
 
 class Naming(NamedTuple):
-    """An element's boilerplate ``cues``, their ``source`` (tag, class or id), and whether it is named as content."""
+    """An element's boilerplate ``cues``, their ``source`` (tag, class or id), and whether it is named as content.
+
+    ``classes`` are its class names that gave a cue.
+    """
 
     cues: frozenset[str]
     source: str
     is_vague: bool
     is_content: bool
+    classes: frozenset[str]
 
 
 def read_names(tag: str, attributes: str) -> Naming:
     """Read an element's tag and attributes. Vague words count only where no others speak."""
-    firm, vague, is_content = {}, {}, False
-    names = [("tag", tag)] if "-" not in tag else [("class", tag)]
-    for attribute, value in _ATTRIBUTE.findall(attributes):
-        attribute = attribute.lower()
-        if attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value)):
-            firm["hidden"] = "tag"
-        # The id of a heading repeats its text.
-        elif attribute in ("class", "role") or (attribute == "id" and not tag[-1].isdigit()):
-            source = "tag" if attribute == "role" else attribute
-            names += [(source, name) for name in value.strip("\"'").split() if not _QUALIFIED.search(name)]
-    for source, name in names:
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
+    firm, vague, is_content, classes = {}, {}, False, set()
+    for source, name in _names(tag, attributes):
+        words = _words(name)
         cues, doubts = ({table[word] for word in words if word in table} for table in (_CUES, _VAGUE_CUES))
         is_content |= cues == {CONTENT} and not doubts
-        firm = dict.fromkeys(cues - {CONTENT}, source) | firm
+        cues -= {CONTENT, "header"} if tag in _HEAD_TAGS else {CONTENT}
+        firm = dict.fromkeys({name} if (source, name) == ("tag", "hidden") else cues, source) | firm
         vague = dict.fromkeys(doubts, source) | vague
+        if source == "class" and (cues or doubts):
+            classes.add(name)
     found = firm or vague
     source = min(found.values(), key=("tag", "class", "id").index, default="")
-    return Naming(frozenset(found), source, not firm and source != "tag", is_content)
+    return Naming(frozenset(found), source, not firm and source != "tag", is_content, frozenset(classes))
+
+
+def _names(tag: str, attributes: str) -> Iterator[tuple[str, str]]:
+    """Yield everything that an element is called, each with its source."""
+    yield "class" if "-" in tag else "tag", tag
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute = attribute.lower()
+        if attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value)):
+            yield "tag", "hidden"
+        elif f"{attribute}-".startswith("data-ad-"):
+            yield "class", "ad"
+        # The id of a heading repeats its text, and a long label describes a text instead of naming it.
+        elif (source := _SOURCES.get(attribute)) and not (source == "id" and tag[-1].isdigit()):
+            names = value.strip("\"'").split()
+            if attribute == "aria-label":
+                names = ["-".join(names)] if len(names) <= _LONGEST_LABEL else []
+            yield from ((source, name) for name in names if not _QUALIFIED.search(name))
+
+
+def _words(name: str) -> list[str]:
+    """Split a name into words, also where they are run together."""
+    words = []
+    for part in filterfalse(_GENERATED.search, name.replace("_", "-").split("-")):
+        for word in map(str.lower, _NAME_WORD.findall(part)):
+            compound = word not in _CUES and _COMPOUND.fullmatch(word)
+            words += filter(None, compound.groups()) if compound else [word]
+    return words
 
 
 @dataclass(eq=False)
@@ -94,9 +135,15 @@ class Mark:
     signs: set[str] = field(default_factory=set)
     block_tags: set[str] = field(default_factory=set)
     heading: str = ""
+    articles: int = 0
     prose: int = 0
     linked: int = 0
 
+    @property
+    def kind(self) -> tuple[str, Naming]:
+        """What marks that are alike have in common."""
+        return self.tag, self.naming._replace(classes=frozenset())
+
     def add(self, tag: str, text: str, linked: int) -> None:
         """Take note of a block."""
         is_heading = tag[-1].isdigit()
@@ -105,13 +152,18 @@ class Mark:
         self.prose += 0 if is_heading else len(text) - linked
         self.linked += linked
 
-    def merit(self) -> int:
-        """Weigh the mark's own prose by its signs of being the main text."""
-        return self.prose * math.prod(_SIGNS[sign] for sign in self.signs)
+    def merit(self) -> float:
+        """Weigh the mark's own prose by its signs of being the main text.
+
+        Beside other text, a mark without the title that lists articles or opens with a heading is likely an appendage.
+        """
+        is_beside_text = self.parent and (self.parent.prose or "h1" in self.parent.signs)
+        is_appendage = is_beside_text and "h1" not in self.signs and (self.articles > 1 or self.heading)
+        return self.prose * math.prod(_SIGNS[sign] for sign in self.signs) * (_APPENDAGE if is_appendage else 1)
 
     def is_doubtful(self) -> bool:
         """Tell whether the name is vague, or only the anchor of a section that its heading explains."""
-        cues, source, is_vague, _ = self.naming
+        cues, source, is_vague, *_ = self.naming
         echoed = {_CUES.get(word.lower()) for word in _NAME_WORD.findall(self.heading)} - {"comments"}
         return is_vague or (self.tag == "section" and source == "id" and cues <= echoed)
 
@@ -126,14 +178,18 @@ class Reading(NamedTuple):
 
 def read_marks(marks: list[Mark]) -> dict[Mark, Reading]:
     """Interpret a page's marks, which come in order with the page itself first."""
-    readings, wrapper = {}, _core(marks)
+    core = _core(marks)
+    readings, wrapper = {}, core
     while wrapper:
         readings[wrapper], wrapper = Reading(), wrapper.parent
     for mark in marks:
         if mark in readings:
             continue
         above = readings[mark.parent]
-        if mark.is_doubtful():
+        # Page builders give every piece of an article the same vague class.
+        if mark.naming.is_vague and mark.parent is core.parent and mark.naming.classes & core.naming.classes:
+            readings[mark] = above
+        elif mark.is_doubtful():
             readings[mark] = above._replace(doubts=above.doubts or _doubts(mark))
         else:
             readings[mark] = Reading(above.cues | mark.naming.cues, mark.naming.cues)
@@ -142,16 +198,19 @@ def read_marks(marks: list[Mark]) -> dict[Mark, Reading]:
 
 def _core(marks: list[Mark]) -> Mark:
     """Find the mark whose own text most likely is the main text. The marks around a text make that less likely."""
-    page, alike = marks[0], Counter((mark.tag, mark.naming) for mark in marks)
+    page, alike = marks[0], Counter(mark.kind for mark in marks)
     trust, cues, merits = {page: 1.0}, {page: frozenset()}, {page: page.merit() + _UNMARKED_HEAD_START}
     for mark in marks[1:]:
         own = 0.5 if mark.naming.is_vague or mark.tag == "form" else 0.01 if mark.naming.source == "tag" else 0.15
         # Layouts stack unrelated names, while a comment among comments confirms the name around it.
         combine = operator.mul if mark.naming.cues & cues[mark.parent] else min
-        trust[mark] = combine(trust[mark.parent], own / alike[mark.tag, mark.naming])
+        trust[mark] = combine(trust[mark.parent], own / alike[mark.kind])
         cues[mark] = cues[mark.parent] | mark.naming.cues
         if mark.signs or (cues[mark] <= _LAYOUT_CUES and mark.prose >= _LAYOUT_PROSE):
             merits[mark] = mark.merit() * trust[mark]
+        # An article may keep all its prose in sections with doubtful names.
+        if "h1" in mark.parent.signs and mark.is_doubtful():
+            merits[mark.parent] += mark.prose * trust[mark.parent]
     return max(merits, key=merits.get)
 
 
@@ -159,4 +218,6 @@ def _doubts(mark: Mark) -> tuple[str, ...]:
     """Describe how much a mark is built like a section of an article."""
     anchored = f"section={mark.tag in ('section', 'p')} by_id={mark.naming.source == 'id'}"
     filled = f"paragraphs={'div' not in mark.block_tags} linked={2 * mark.linked > mark.prose}"
-    return "any", anchored, filled, f"headed={bool(mark.heading)}", f"{anchored} {filled}"
+    # A section holds paragraphs, where a list of comments or teasers holds articles of its own.
+    holds = f"holds_content={bool(mark.signs - {'h1'})}"
+    return "any", anchored, filled, holds, f"headed={bool(mark.heading)}", f"{anchored} {filled}"
