@@ -13,6 +13,7 @@ from classwright.functions.scalars import code_of
 from classwright.functions.tensors import all_finite, has_length, has_shape
 from classwright.session import spread
 from classwright.sources.tables import Table
+from classwright.sources.wide_rows import read_in_batches
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,11 @@ class SampleSet:
     shape: tuple[int, int]
     classes: tuple
 
+    @property
+    def row_bytes(self) -> int:
+        """The size of a well-formed sample's values."""
+        return 4 * math.prod(self.shape)
+
     def is_well_formed(self) -> Column:
         """Tell whether a sample has the expected shape and just as many finite values. Never null."""
         return has_shape("shape", self.shape) & has_length(self.values, math.prod(self.shape)) & all_finite(self.values)
@@ -50,8 +56,8 @@ class SampleSet:
         )
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read all samples."""
-        return self.table.read(spark, data_dir)
+        """Read all samples, few enough at a time to fit a task's memory."""
+        return read_in_batches(spark, lambda session: self.table.read(session, data_dir), self.row_bytes)
 
     def labelled(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the samples whose class is known, whatever their values are."""

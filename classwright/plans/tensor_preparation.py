@@ -13,8 +13,9 @@ from classwright.functions import draws, tensors
 from classwright.functions.scalars import code_of
 from classwright.operators import augmentation, features
 from classwright.operators.splits import TEST, VALIDATION, Split, stratified_split
-from classwright.session import local_frame
+from classwright.session import local_frame, writing_side_by_side
 from classwright.sources.runs import Run, new_run
+from classwright.sources.wide_rows import row_group_options
 
 # Each part's share of the rows that the parts before it have left.
 EMOTION_HOLDOUTS = {TEST: 0.20, VALIDATION: 0.15}
@@ -101,7 +102,9 @@ def write_emotion_sets(run: Run, data_dir: str) -> Split:
     rows = split.rows.select("clip_id", "label", "split", tensors.add_channel_axis("shape").alias("shape"), "cells")
     classes = local_frame(spark, enumerate(EMOTIONS), "code int, name string")
     run.write(rejected=CLIPS.rejected(spark, data_dir), classes=classes)
-    return replace(split, rows=run.store("sets", CLIPS.spread(rows), ["split"]))
+    with writing_side_by_side(spark, len(split.sizes)):
+        stored = run.store("sets", CLIPS.spread(rows), ["split"], **row_group_options(CLIPS.row_bytes))
+    return replace(split, rows=stored)
 
 
 def write_digit_sets(run: Run, data_dir: str, keep_copies_together: bool = False) -> Split:

@@ -11,6 +11,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,7 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,7 +30,7 @@ _SESSION_SETTINGS = {
     # Materialised frames are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task writes the few folders of a partitioned table side by side instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    _OPEN_WRITERS: "4",
     # The ids that a stream has seen are kept on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -91,11 +93,30 @@ def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Give a copy of a session that differs in some settings. The original, and threads that use it, see no change."""
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Hand a frame over to another session. A union belongs to the session of its first part, here an empty one."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in frame.schema]
+    return spark.range(1).select(*columns).limit(0).union(frame)
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files as soon as it ends, instead of at a later garbage collection."""
     return with_setting(spark, _RELEASE_SHUFFLES, "true")
 
 
+def writing_side_by_side(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Have each task keep a file open in all ``folders`` of a partitioned table, instead of sorting its rows."""
+    return with_setting(spark, _OPEN_WRITERS, str(folders + 1))
+
+
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large input is not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -29,9 +29,9 @@ class Run:
         """Write independent tables side by side."""
         concurrently(self.spark, [partial(self._write_one, name, frame) for name, frame in tables.items()])
 
-    def store(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options: int) -> DataFrame:
         """Write a Parquet table and return the stored rows, so that later steps don't compute them again."""
-        frame.write.partitionBy(*partition_by).parquet(self.path(name))
+        frame.write.options(**options).partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
     def read(self, name: str) -> DataFrame:
