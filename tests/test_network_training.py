@@ -1,6 +1,8 @@
 """Gradients against finite differences, and distributed training on a task that is quick to learn."""
 
+import time
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -118,6 +120,22 @@ def test_every_epoch_deals_all_rows_into_other_even_blocks(spark, waves):
     assert len(first) == 3 * waves and np.ptp([len(block) for block in first]) == 1
 
 
+def test_epochs_leave_no_shuffled_copies_of_the_rows_behind(spark):
+    rows = spark.range(100).selectExpr("xxhash64(id) AS ticket", "int(id) AS label", "array(float(id)) AS values")
+    blocks = Blocks.of(rows, 100, 3, 2)
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    assert sum(wave.toArrow().num_rows for wave in blocks.epoch(np.random.default_rng(1))) == 6
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
 def test_a_restart_on_other_cores_gives_the_same_history(monkeypatch, tmp_path, samples):
     settings = replace(QUICK, max_epochs=2)
     unbroken = fit(settings, samples).history
