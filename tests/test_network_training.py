@@ -10,7 +10,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from classwright.functions.tensors import argmax
-from classwright.models.neural import architectures, network
+from classwright.models.neural import architectures, network, training
 from classwright.models.neural.blocks import Blocks, unpack
 from classwright.models.neural.network import Network, Stack
 from classwright.models.neural.training import Training
@@ -136,6 +136,16 @@ def test_epochs_leave_no_shuffled_copies_of_the_rows_behind(spark):
     assert not shuffle_files() - before
 
 
+def test_many_workers_are_averaged_on_the_executors_to_the_same_weights(monkeypatch, samples):
+    settings = replace(QUICK, architecture=("flatten", ("dense", 2_000), ("softmax", 3)), workers=12, max_epochs=1)
+    collect, collected = type(samples).toArrow, []
+    monkeypatch.setattr(type(samples), "toArrow", lambda frame: collected.append(collect(frame)) or collected[-1])
+    merged = fit(settings, samples).network.parameters
+    assert sum(table.nbytes for table in collected) < 4 * merged.nbytes
+    monkeypatch.setattr(training, "_MAX_WAVE_BYTES", 2**30)
+    np.testing.assert_array_equal(fit(settings, samples).network.parameters, merged)
+
+
 def test_a_restart_on_other_cores_gives_the_same_history(monkeypatch, tmp_path, samples):
     settings = replace(QUICK, max_epochs=2)
     unbroken = fit(settings, samples).history
