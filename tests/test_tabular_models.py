@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LinearSVC
 
 from classwright.datasets import applicants
@@ -315,3 +316,19 @@ def test_fits_side_by_side_share_one_budget_and_an_oversized_pass_runs_alone(spa
 
     concurrently(spark, [partial(collect, size) for size in [40] * 8 + [500]])
     assert [40, 40] in seen and [500] in seen and all(sum(sizes) <= 100 or sizes == [500] for sizes in seen)
+
+
+def test_boosting_starts_no_more_tasks_than_its_rows_are_worth(monkeypatch, frame):
+    monkeypatch.setattr(base, "_MAX_TASK_ROWS", 50)
+    divided, tasks = TrainingRows.of(frame, "label", NAMES), []
+
+    def counting(blocks, *given):
+        tasks.append(blocks.getNumPartitions())
+        return add_histograms(blocks, *given)
+
+    monkeypatch.setattr(boosting, "add_histograms", counting)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    nodes = Boosting(trees=1, depth=2).fit(divided).nodes
+    assert tasks == [2, 2]
+    monkeypatch.setattr(boosting, "_TASK_ROWS", 100)
+    assert Boosting(trees=1, depth=2).fit(divided).nodes == nodes and tasks[2:] == [6, 6]
