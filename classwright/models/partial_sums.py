@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from threading import Condition
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ PIECE_SCHEMA = "origin long, piece long, numbers binary"
 
 MAX_COLLECTED_BYTES = 128 << 20
 
+# Trees take thousands of passes, so only the histograms of a very small one are collected from all of its tasks.
+MAX_UNMERGED_BYTES = 256 << 10
+
 _PIECE_BYTES = 512 << 10
 _FAN_IN = 64
 
@@ -83,15 +87,42 @@ def add_up(
 
 
 def add_histograms(
-    blocks: RDD, count: Callable[[Iterable], Iterator[np.ndarray]], size: int, max_bytes: int = MAX_COLLECTED_BYTES
+    blocks: RDD, count: Callable[[Iterable], Iterator[np.ndarray]], size: int, max_bytes: int = MAX_UNMERGED_BYTES
 ) -> np.ndarray:
     """Sum the one array of whole numbers, of ``size`` bytes, that ``count`` yields for each partition.
 
-    Whole numbers add up to the same in any order. If they are too many to collect, the executors merge them first.
+    Whole numbers add up to the same in any order. The executors merge them, in groups of 64, until no more than two
+    arrays or ``max_bytes`` are left to collect.
     """
-    histograms, tasks = blocks.mapPartitions(count), blocks.getNumPartitions()
-    at_once = max(max_bytes // size, 2)
-    with _COLLECTING.reserve(min(tasks, at_once) * size):
-        if tasks <= at_once:
-            return sum(histograms.collect())
-        return histograms.treeReduce(np.add, depth=math.ceil(math.log(tasks, at_once)))
+    histograms, tasks = blocks.mapPartitions(count).map(_Compressed.of), blocks.getNumPartitions()
+    while tasks > 2 and tasks * size > max_bytes:
+        tasks = math.ceil(tasks / _FAN_IN)
+        histograms = histograms.mapPartitionsWithIndex(_with_team).partitionBy(tasks, int).mapPartitions(_merged)
+    with _COLLECTING.reserve(tasks * size):
+        return sum(histogram.restored() for histogram in histograms.collect())
+
+
+class _Compressed(NamedTuple):
+    """An array of whole numbers in transit. Bytes of equal rank lie together, since the high ones rarely differ."""
+
+    content: bytes
+    shape: tuple[int, ...]
+    dtype: np.dtype
+
+    @classmethod
+    def of(cls, numbers: np.ndarray) -> _Compressed:
+        by_rank = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.copy()
+        return cls(pa.compress(by_rank, "zstd", asbytes=True), numbers.shape, numbers.dtype)
+
+    def restored(self) -> np.ndarray:
+        raw = pa.decompress(self.content, math.prod(self.shape) * self.dtype.itemsize, "zstd")
+        by_rank = np.frombuffer(raw, np.uint8).reshape(self.dtype.itemsize, -1)
+        return np.stack(by_rank, axis=1).view(self.dtype).reshape(self.shape)
+
+
+def _with_team(task: int, histograms: Iterable[_Compressed]) -> Iterator[tuple[int, _Compressed]]:
+    return ((task // _FAN_IN, histogram) for histogram in histograms)
+
+
+def _merged(team: Iterable[tuple[int, _Compressed]]) -> Iterator[_Compressed]:
+    yield _Compressed.of(sum(histogram.restored() for _, histogram in team))

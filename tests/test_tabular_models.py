@@ -1,13 +1,14 @@
 """Linear and tree models: against direct solutions, on held-out rows, and after saving and loading."""
 
 import math
+import pickle
 import time
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.classification import LinearSVC
 
 from classwright.datasets import applicants
@@ -332,3 +333,26 @@ def test_boosting_starts_no_more_tasks_than_its_rows_are_worth(monkeypatch, fram
     assert tasks == [2, 2]
     monkeypatch.setattr(boosting, "_TASK_ROWS", 100)
     assert Boosting(trees=1, depth=2).fit(divided).nodes == nodes and tasks[2:] == [6, 6]
+
+
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The size of everything that is collected from an RDD."""
+    collect, sizes = RDD.collect, []
+
+    def measuring(rdd):
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measuring)
+    return sizes
+
+
+@pytest.mark.parametrize(("tasks", "arrays"), [(3, 1), (12, 1), (70, 2)])
+def test_many_tasks_send_their_histograms_merged_and_compressed(spark, collected_bytes, tasks, arrays):
+    numbers = np.random.default_rng(1).integers(-(2**20), 2**20, (2, 21, 8, 64))
+    blocks = spark.sparkContext.parallelize(range(tasks), tasks)
+    total = add_histograms(blocks, lambda own: [numbers + sum(own)], numbers.nbytes)
+    np.testing.assert_array_equal(total, tasks * numbers + sum(range(tasks)))
+    assert sum(collected_bytes) < arrays * 0.7 * numbers.nbytes
