@@ -13,7 +13,7 @@ from pyspark.ml.classification import LinearSVC
 
 from classwright.datasets import applicants
 from classwright.datasets.saved_models import AVERAGED_MODELS, TREE_NODES
-from classwright.models import base, boosting, forest, trees
+from classwright.models import base, binned, boosting, forest, trees
 from classwright.models.base import TrainingRows
 from classwright.models.binned import Binning
 from classwright.models.boosting import Boosting
@@ -356,3 +356,22 @@ def test_many_tasks_send_their_histograms_merged_and_compressed(spark, collected
     total = add_histograms(blocks, lambda own: [numbers + sum(own)], numbers.nbytes)
     np.testing.assert_array_equal(total, tasks * numbers + sum(range(tasks)))
     assert sum(collected_bytes) < arrays * 0.7 * numbers.nbytes
+
+
+def test_small_batches_are_joined_into_blocks_of_bounded_size(settings, monkeypatch, rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    blocks = Binning.fit(rows, 8).pack(rows).collect()
+    assert len(blocks) == rows.partitions and sum(labels.sum() for _, labels, _ in blocks) == LABELS.sum()
+    monkeypatch.setattr(binned, "MAX_BLOCK_ROWS", 600)
+    assert [bins.shape for bins, _, _ in binned._filled(blocks * 3)] == [(len(NAMES), 600)] * 3
+
+
+@pytest.mark.parametrize("level", [0, 1, 6, 7, 10])
+def test_whole_columns_are_routed_as_single_rows_are(level):
+    rng, tree = np.random.default_rng(level), binned.BinnedTree(10)
+    tree.level, tree.feature[:] = level, rng.integers(0, 4, len(tree.edge))
+    tree.edge[:] = rng.choice([0, 90, 128, 160, binned.UNSPLIT], len(tree.edge))
+    bins, expected = rng.integers(0, 256, (4, 500), np.uint8), [1] * 500
+    for _ in range(level):
+        expected = [2 * at + int(bins[tree.feature[at], row] > tree.edge[at]) for row, at in enumerate(expected)]
+    assert tree.route(bins).tolist() == expected and tree.route(bins, np.arange(0, 500, 7)).tolist() == expected[::7]
