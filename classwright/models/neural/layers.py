@@ -7,16 +7,20 @@ which it may overwrite, fills ``weight_gradient`` and ``bias_gradient``, and ret
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from numpy.random import Generator
 
+from classwright.models.neural import winograd
+
 NORM_EPSILON = 0.001
 
 # Convolutions unfold this many values at a time, so that they are still in the cache when they are multiplied.
 _UNFOLDED_AT_ONCE = 2**18
+# With fewer channels, transforming tiles costs more than the multiplications that it saves.
+_MIN_TILED_CHANNELS = 16
 
 
 class Layer:
@@ -148,6 +152,35 @@ class Pool(Layer):
         return x[(*before, slice(0, -1, 2))], x[(*before, slice(1, None, 2))]
 
 
+class FrozenConv(Conv):
+    """A convolution that only predicts, in double precision, with the ``norm`` and ``pool`` after it if it has them.
+
+    Bias, ReLU and norm keep the order of a channel's values, or reverse it where the gain is negative. So with those
+    channels negated, pooling can come first, and leaves them a quarter of the values.
+    """
+
+    def __init__(self, conv: Conv, norm: Norm | None = None, pool: Pool | None = None):
+        self._norm, self._pool = norm, pool
+        self._signs = np.where(norm.weights[0] < 0, -1.0, 1.0) if norm else np.ones_like(conv.bias)
+        super().__init__(conv.weights * self._signs, conv.bias)
+        self._tile_kernel = winograd.transformed(self.weights)
+
+    def forward(self, x, rng):
+        y = self._pool.forward(self._products(x), None) if self._pool else self._products(x)
+        y = _affine(y, self._signs, self.bias, self._buffer("y", y.shape))
+        np.maximum(y, np.zeros(y.shape[2:]), out=y)
+        return self._norm.forward(y, None) if self._norm else y
+
+    def _products(self, x: np.ndarray) -> np.ndarray:
+        if x.shape[3] >= _MIN_TILED_CHANNELS:
+            return winograd.convolve(x, self._tile_kernel, self._buffer)
+        filters = len(self.bias)
+        products = self._buffer("products", (*x.shape[:3], filters))
+        for part, patches in self._unfold(x, "x"):
+            np.matmul(patches, self.weights.reshape(-1, filters), out=products[part].reshape(-1, filters))
+        return products
+
+
 class Average(Layer):
     """The mean of each channel."""
 
@@ -286,6 +319,16 @@ class BiLstmLast(BiLstm):
         return self._run_back(d_hidden)
 
 
+def frozen(layers: Sequence[Layer]) -> list[Layer]:
+    """Give layers that predict the same in double precision, but sooner. They don't follow changes to the weights."""
+    result, left = [], list(layers)
+    while left:
+        taken = 3 if [type(layer) for layer in left[:3]] == [Conv, Norm, Pool] else 1
+        result.append(FrozenConv(*left[:taken]) if isinstance(left[0], Conv) else left[0])
+        del left[:taken]
+    return result
+
+
 def _channel_sums(x: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
     """Sum x, or x times another array, per channel. Whole image rows give NumPy long inner loops."""
     rows = x.reshape(-1, x.shape[2] * x.shape[3])

@@ -146,14 +146,18 @@ class Stack:
         else:
             step = math.ceil(_CONVOLVED_VALUES_AT_ONCE / math.prod(tensors.shape[1:]))
         probabilities = np.empty((len(tensors), self._classes))
+        chain = layers.frozen(self.layers) if self.parameters.dtype == np.float64 else self.layers
         for start in range(0, len(tensors), step):
-            probabilities[start : start + step] = self.forward(tensors[start : start + step], None)
+            probabilities[start : start + step] = self._through(chain, tensors[start : start + step], None)
         return probabilities
 
     def forward(self, batch: np.ndarray, rng: Generator | None) -> np.ndarray:
         """Give one batch's class probabilities, in training mode if there is a generator."""
+        return self._through(self.layers, batch, rng)
+
+    def _through(self, chain: Sequence[layers.Layer], batch: np.ndarray, rng: Generator | None) -> np.ndarray:
         x = _as_input(self._first_kind, batch.astype(self.parameters.dtype, copy=False))
-        for layer in self.layers:
+        for layer in chain:
             x = layer.forward(x, rng)
         odds = np.exp(x - x.max(axis=1, keepdims=True), dtype=np.float64)
         return odds / odds.sum(axis=1, keepdims=True)
