@@ -1,0 +1,84 @@
+"""A 3 by 3 convolution as many small matrix products over overlapping views of its input.
+
+Unfolding every patch copies a value nine times, and BLAS then repacks those large matrices. Here a value is copied
+three times, and each product is small enough to be multiplied where it lies. A new ``buffer`` must hold zeros.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+Buffers = Callable[[str, tuple[int, ...]], np.ndarray]
+
+# OpenBLAS repacks no operands for up to this many multiplications.
+_SMALL_PRODUCT = 10**6
+# Long sums are cut where OpenBLAS cuts them in single precision with AVX-512, so that they round as whole products do.
+_RUN, _RUN_UNIT = 448, 16
+
+
+def convolve(x: np.ndarray, kernel: np.ndarray, out: np.ndarray, buffer: Buffers) -> Iterator[np.ndarray]:
+    """Fill ``out`` with the patches of ``x`` times ``kernel``, and yield a few finished samples at a time."""
+    count, height, width, channels = x.shape
+    filters, weights = kernel.shape[1], buffer("kernel", kernel.shape)
+    weights[:] = kernel
+    step = min(max(_SMALL_PRODUCT // (width * _runs(len(kernel))[0].stop * filters), 1), count)
+    padded = buffer(f"padded to {channels}", (step, height + 2, width + 2, channels))
+    # A strip is three columns wide, so the patches down its middle column overlap in memory.
+    columns = sliding_window_view(padded, 3, axis=2).transpose(0, 2, 1, 4, 3)
+    strips = buffer("strips", columns.shape)
+    patches = sliding_window_view(strips.reshape(step * width, -1), len(kernel), axis=1)[:, :: 3 * channels]
+    for start in range(0, count, step):
+        part, size = slice(start, start + step), min(step, count - start)
+        padded[:size, 1:-1, 1:-1] = x[part]
+        strips[:size] = columns[:size]
+        products = multiply(patches[: size * width].swapaxes(0, 1), weights, buffer)
+        out[part] = products.reshape(height, size, width, filters).swapaxes(0, 1)
+        yield out[part]
+
+
+def correlate(x: np.ndarray, other: np.ndarray, step: int, buffer: Buffers) -> np.ndarray:
+    """Sum, ``step`` samples at a time, each patch of ``x`` times the channels of ``other`` at its middle."""
+    count, height, width, channels = x.shape
+    step, others = min(step, count), other.shape[3]
+    at_once = math.gcd(channels, 2 ** int(math.log2(max(_SMALL_PRODUCT // (_RUN * others), 1))))
+    padded = buffer(f"padded to {channels}", (step, height + 2, width + 2, channels))
+    if step == 1:
+        # Within one sample, a shift down the rows needs no copy.
+        shifts = sliding_window_view(padded[0], 3, axis=1).transpose(3, 0, 1, 2)
+        copies = buffer("strips", shifts.shape)
+        shifted = sliding_window_view(copies, 3, axis=1).transpose(4, 0, 1, 2, 3)
+    else:
+        shifts = sliding_window_view(padded, (3, 3), axis=(1, 2)).transpose(4, 5, 0, 1, 2, 3)
+        shifted = copies = buffer("strips", shifts.shape)
+    patches = shifted.reshape(3, 3, -1, channels // at_once, at_once, copy=False).transpose(0, 1, 3, 4, 2)
+    total = np.zeros((9 * channels, others), x.dtype)
+    for start in range(0, count, step):
+        middles = other[start : start + step].reshape(-1, others)
+        padded[: count - start, 1:-1, 1:-1] = x[start : start + step]
+        copies[:] = shifts
+        total += multiply(patches[..., : len(middles)], middles, buffer).reshape(total.shape)
+    return total
+
+
+def multiply(left: np.ndarray, right: np.ndarray, buffer: Buffers) -> np.ndarray:
+    """Multiply a stack of matrices by one matrix, a run of terms at a time. The next call overwrites the result."""
+    shape = (*left.shape[:-1], right.shape[1])
+    first, *rest = _runs(len(right))
+    total = np.matmul(left[..., first], right[first], out=buffer("total", shape))
+    for run in rest:
+        total += np.matmul(left[..., run], right[run], out=buffer("run", shape))
+    return total
+
+
+def _runs(terms: int) -> list[slice]:
+    """Cut a sum into full runs, except that the last two share their terms about evenly."""
+    runs, start = [], 0
+    while (left := terms - start) > _RUN:
+        size = min(_RUN, math.ceil(left // 2 / _RUN_UNIT) * _RUN_UNIT)
+        runs.append(slice(start, start + size))
+        start += size
+    return [*runs, slice(start, terms)]
