@@ -120,6 +120,18 @@ def test_every_epoch_deals_all_rows_into_other_even_blocks(spark, waves):
     assert len(first) == 3 * waves and np.ptp([len(block) for block in first]) == 1
 
 
+@pytest.mark.parametrize("waves", [1, 2])
+def test_tensors_are_dealt_as_bytes_and_arrive_unchanged_with_their_labels(spark, waves):
+    rows = spark.range(50).selectExpr("xxhash64(id) AS ticket", "int(id) AS label", "array(id / 3, -id) AS values")
+    blocks = Blocks.of(rows, 50, 2, waves)
+    assert not any(kind.startswith("array") for _, kind in blocks.rows.dtypes)
+    stored = (wave.toArrow().to_batches() for wave in blocks.epoch(np.random.default_rng(1)))
+    _, labels, tensors = zip(*(block for batches in stored for block in unpack(batches, [2])), strict=True)
+    labels = np.concatenate(labels)
+    assert sorted(labels) == list(range(50))
+    np.testing.assert_array_equal(np.concatenate(tensors), np.stack([labels / 3, -labels], axis=1).astype(np.float32))
+
+
 def test_epochs_leave_no_shuffled_copies_of_the_rows_behind(spark):
     rows = spark.range(100).selectExpr("xxhash64(id) AS ticket", "int(id) AS label", "array(float(id)) AS values")
     blocks = Blocks.of(rows, 100, 3, 2)
