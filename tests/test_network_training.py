@@ -1,6 +1,7 @@
 """Gradients against finite differences, and distributed training on a task that is quick to learn."""
 
 import time
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -148,6 +149,23 @@ def test_epochs_leave_no_shuffled_copies_of_the_rows_behind(spark):
     assert not shuffle_files() - before
 
 
+def test_every_task_packs_equally_many_blocks(spark):
+    rows = spark.range(160).selectExpr("xxhash64(id) AS ticket", "int(id) AS label", "array(float(id)) AS values")
+    waves = Blocks.of(rows, 160, 4, 4).epoch(np.random.default_rng(1))
+    writers = Counter(Path(file).name.split("-")[1] for wave in waves for file in wave.inputFiles())
+    assert list(writers.values()) == [2] * 8
+
+
+def test_large_samples_are_all_validated_by_more_tasks_than_there_are_workers(spark, monkeypatch):
+    columns = "id", "int(id % 2) AS label", "if(id < 8, 'train', 'val') AS split", "array_repeat(1F, 16384) AS cells"
+    measure, seen = training.loss_and_accuracy, []
+    monkeypatch.setattr(training, "loss_and_accuracy", lambda rows: seen.append(rows) or measure(rows))
+    settings = Training(("flatten", ("softmax", 2)), (128, 128), batch_size=8, workers=1, max_epochs=1)
+    fit(settings, spark.range(200).selectExpr(*columns))
+    tasks = Counter(row[0] for row in seen[0].select(F.spark_partition_id()).collect())
+    assert len(tasks) == 3 and tasks.total() == 192
+
+
 def test_many_workers_are_averaged_on_the_executors_to_the_same_weights(monkeypatch, samples):
     settings = replace(QUICK, architecture=("flatten", ("dense", 2_000), ("softmax", 3)), workers=12, max_epochs=1)
     collect, collected = type(samples).toArrow, []
