@@ -18,7 +18,7 @@ from classwright.models.neural.training import Training
 from classwright.models.neural.worker import Worker
 from classwright.operators import histories
 from classwright.plans.network_training import DIGIT_TASK, EMOTION_TASK, train_and_predict
-from classwright.session import local_frame
+from classwright.session import local_frame, shared_folder
 from tests.helpers import failing_at_first, to_pandas
 
 SHAPE = (7, 6)
@@ -166,6 +166,21 @@ def test_large_samples_are_all_validated_by_more_tasks_than_there_are_workers(sp
     assert len(tasks) == 3 and tasks.total() == 192
 
 
+def test_the_next_epoch_is_dealt_ahead_and_removed_if_training_stops_early(spark, monkeypatch, samples):
+    run_epoch, shared, waiting = Training._run_epoch, Path(shared_folder(spark)), []
+    before = set(shared.glob("scratch-*"))
+
+    def watched(*arguments):
+        upcoming = run_epoch(*arguments)
+        waiting.append(len(set(shared.glob("scratch-*")) - before))
+        return upcoming
+
+    monkeypatch.setattr(Training, "_run_epoch", watched)
+    monkeypatch.setattr(training, "kept_epoch", lambda history: min(len(history), 1))
+    assert len(fit(replace(QUICK, patience=1), samples).history) == 2
+    assert waiting == [1, 1] and set(shared.glob("scratch-*")) == before
+
+
 def test_many_workers_are_averaged_on_the_executors_to_the_same_weights(monkeypatch, samples):
     settings = replace(QUICK, architecture=("flatten", ("dense", 2_000), ("softmax", 3)), workers=12, max_epochs=1)
     collect, collected = type(samples).toArrow, []
